@@ -8,10 +8,10 @@ judged AS (
                WHEN length(iso_code) <> 3 THEN 'bad_code'
                WHEN is_accepted IS NULL THEN 'conflict'
                WHEN row_number() OVER (PARTITION BY country_name, iso_code, year) > 1 THEN 'repeat'
-               WHEN list_count([*COLUMNS('_electricity')]) = 0 THEN 'no_generation'
+               WHEN list_count(amounts) = 0 THEN 'no_generation'
                ELSE 'loaded'
            END AS verdict
-    FROM $typed_extract
+    FROM (SELECT *, [*COLUMNS('_electricity')] AS amounts FROM $typed_extract)
     LEFT JOIN accepted USING (country_name, iso_code, year)
 )
 SELECT outcome, count(verdict) AS row_count

@@ -115,14 +115,23 @@ class Warehouse:
         for name in self.names():
             self.read(Table(name)).createOrReplaceTempView(name.replace(".", "_"))
 
+    def in_use(self) -> list[str]:
+        """The version folders that hold current files."""
+        versions = {
+            f"{_home(name)}/{folder.partition('/')[0]}"
+            for name, entry in self._entries().items()
+            for folder in entry["folders"]
+        }
+        return sorted(map(self.folder.url, versions))
+
     def superseded(self) -> list[str]:
-        """The version folders that no table uses. Those of an unfinished load are among them."""
-        unused = []
-        for name, entry in self._entries().items():
-            in_use = {folder.partition("/")[0] for folder in entry["folders"]}
-            versions = set(self.folder.names(f"{_home(name)}/version=*")) - in_use
-            unused += [self.folder.url(f"{_home(name)}/{version}") for version in versions]
-        return sorted(unused)
+        """All other version folders. Those of a load that is still running are among them."""
+        versions = {
+            self.folder.url(f"{_home(name)}/{version}")
+            for name in self._entries()
+            for version in self.folder.names(f"{_home(name)}/version=*")
+        }
+        return sorted(versions.difference(self.in_use()))
 
     def _catalog(self) -> tuple[int, dict[str, _Entry]]:
         newest = self.folder.last_name("_catalog/*.json")

@@ -1 +1,5 @@
 """Tests of the warehouse library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")
