@@ -9,8 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from starmart.jobs import all_jobs
-from starmart.plans.inputs import loaded_star
-from starmart.plans.load.dimensions import energy_sources
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
 from starmart.session import build_session
 from starmart.sources.deliveries import read_lines
@@ -21,13 +19,9 @@ _SHOWN_ROWS = 40
 
 _FEED_STREAMS = {
     "daily_revisions": revisions.follow_daily_revisions,
-    "fact_keys": lambda feed, into, every: revisions.follow_fact_keys(
-        feed, into, loaded_star(into), every
-    ),
+    "fact_keys": revisions.follow_fact_keys,
     "latest_figures": figures.follow_latest_figures,
-    "group_totals": lambda feed, into, every: figures.follow_group_totals(
-        feed, into, energy_sources(into.spark), every
-    ),
+    "group_totals": figures.follow_group_totals,
     "solar_cohorts": figures.follow_solar_cohorts,
 }
 

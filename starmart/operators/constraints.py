@@ -18,13 +18,17 @@ ALL_COLUMNS = "*"
 class Constraints:
     """What a table's rows must satisfy. ``ALL_COLUMNS`` in ``not_null`` forbids any null.
 
-    Keys are compared only where they are complete, so list their columns in ``not_null`` too.
+    Keys are compared only where they are complete, so ``not_null`` must cover the primary key.
     """
 
     not_null: tuple[str, ...]
     primary_key: tuple[str, ...]
     unique: tuple[tuple[str, ...], ...] = ()
 
+    def __post_init__(self) -> None:
+        if ALL_COLUMNS not in self.not_null and not set(self.primary_key) <= set(self.not_null):
+            raise ValueError("The columns of a primary key must be declared not null")
+
     @property
     def keys(self) -> list[tuple[str, tuple[str, ...]]]:
         """Each key's constraint type and columns."""
@@ -70,7 +74,18 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 
 def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
-    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint."""
+    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint.
+
+    Clean rows, the usual case, cost one aggregate per key. The full report is made only if that
+    finds a repeat or a null.
+    """
+    suspect = (F.count("*") > 1) | F.bool_or(_has_null(rows, constraints.not_null))
+    checks = (
+        rows.groupBy(*key).agg(suspect.alias("suspect")).where("suspect").select("suspect")
+        for _, key in constraints.keys
+    )
+    if reduce(DataFrame.union, checks).isEmpty():
+        return
     broken = constraint_report(rows, constraints).where(F.col("violating_rows") > 0).collect()
     if broken:
         raise ConstraintViolation(table, rows, broken)
@@ -78,8 +93,13 @@ def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
 
 def conforming_rows(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """The rows that take part in no violation. All rows of a repeated key go, none is preferred."""
-    kept = rows.where(~_has_null(rows, constraints.not_null))
-    for _, key in constraints.keys:
+    others = [name for name in rows.columns if name not in constraints.primary_key]
+    kept = (
+        rows.groupBy(*constraints.primary_key)
+        .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in others))
+        .where((F.col("_rows") == 1) & ~_has_null(rows, constraints.not_null))
+    )
+    for key in constraints.unique:
         kept = lookup(kept, _repeated_keys(rows, key).select(*key), key, "left_anti")
     return kept.select(*rows.columns)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.sizing import fits_broadcast, known_small
+from starmart.scratch import checkpoint
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_SAMPLE_FRACTION = 0.01
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,6 +45,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     number it comes out the same when a lost task runs again.
     """
     hot_keys = F.broadcast(_hot_keys(rows, keys))
+    if hot_keys.isEmpty():
+        return rows.join(table, list(keys), how)
     is_hot = F.struct(*keys) == F.col("_hot_key")
     tasks = F.coalesce("_tasks", F.lit(1))
     salted = rows.join(hot_keys, is_hot, "left").select(
@@ -58,15 +62,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys, null included, that would overfill a shuffle partition, and the tasks each needs.
 
     There are always fewer such keys than shuffle partitions, so the result is safe to broadcast.
+    It is estimated from a sample, which affects the balance of the join but never its result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = rows.select(F.count("*") / partitions).scalar()
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            F.struct(*keys).alias("_hot_key"),
-            F.ceil(F.col("_rows") / fair_share).cast("int").alias("_tasks"),
-        )
-        .where(F.col("_tasks") > 1)
-    )
+    sample = rows.select(F.struct(*keys).alias("_hot_key")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("_hot_key").count()
+    fair_share = counts.select(F.sum("count") / partitions).scalar()
+    tasks = F.ceil(F.col("count") / fair_share).cast("int")
+    return checkpoint(counts.select("_hot_key", tasks.alias("_tasks")).where(F.col("_tasks") > 1))

@@ -15,6 +15,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     If one fails, its error is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -72,18 +72,20 @@ def loss_funnel(raw: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(
-    staged: DataFrame, years: DataFrame, fact: DataFrame, sources: DataFrame
+    raw: DataFrame, years: DataFrame, fact: DataFrame, sources: DataFrame
 ) -> DataFrame:
     """Each source's staged total, beside the four places where that generation ended up.
 
     Every figure is summed on its own, none by subtraction, so they add up only if nothing is lost.
     """
+    staged = staging.staged_rows(raw).groupBy(staging.has_country_code().alias("is_country"))
+    staged = materialize(staged.agg(*(F.sum(s.value_column).alias(s.value_column) for s in SOURCES)))
     repeats = years.where(~F.col("conflicting") & (F.col("copies") > 1))
     loaded = fact.join(F.broadcast(sources), "source_key").groupBy("source_code")
     parts = {
         "staged_twh": _source_sums(staged),
-        "non_country_twh": _source_sums(staged.where(~staging.has_country_code())),
-        "quarantined_twh": _source_sums(staging.conflicting_rows(staged, years)),
+        "non_country_twh": _source_sums(staged.where(~F.col("is_country"))),
+        "quarantined_twh": _source_sums(staging.staged_rows(staging.conflicting_rows(raw, years))),
         "repeated_twh": _source_sums(repeats, times=F.col("copies") - 1),
         "loaded_twh": loaded.agg(F.sum("electricity_twh").alias("twh")),
     }
@@ -114,10 +116,10 @@ def duplicate_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each source's total in the extract with that in the fact a load builds from it."""
-    staged, sources = staging.read_staged(spark, data_dir), energy_sources(spark)
-    years = materialize(staging.country_years(staged))
+    raw, sources = read_table(spark, data_dir, "energy_raw"), energy_sources(spark)
+    years = materialize(staging.country_years(staging.staged_rows(raw)))
     fact = fact_rows(years, country_versions(years), sources, DEFAULT_LOAD_TIME)
-    return reconcile_totals(staged, years, fact, sources)
+    return reconcile_totals(raw, years, fact, sources)
 
 
 def _source_sums(wide: DataFrame, times: Column | int = 1) -> DataFrame:

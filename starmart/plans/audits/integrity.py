@@ -7,9 +7,8 @@ from starmart.operators.constraints import constraint_report
 from starmart.operators.measures import total
 from starmart.operators.reshape import labeled_union, unpivot
 from starmart.operators.star import Star
-from starmart.plans import tables
 from starmart.plans.energy import FACT_KEYS
-from starmart.plans.inputs import read_star, read_table
+from starmart.plans.inputs import STAR_INPUTS, read_star, read_table
 
 _ORPHAN_FLAGS = {
     "dim_date": "no_date",
@@ -71,8 +70,8 @@ def audit_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a stored star against the constraints that a load of this warehouse would enforce."""
-    reports = {}
-    for table in (tables.FACT, tables.DIM_DATE, tables.DIM_COUNTRY, tables.DIM_SOURCE):
-        name = table.name.removeprefix("dw.")
-        reports[name] = constraint_report(read_table(spark, data_dir, name), table.constraints)
+    reports = {
+        name: constraint_report(read_table(spark, data_dir, name), table.constraints)
+        for name, table in STAR_INPUTS.items()
+    }
     return labeled_union(reports, "table_name")

@@ -1,10 +1,14 @@
-"""The input tables of the jobs: ``<data_dir>/<name>.parquet``, each a file or a folder."""
+"""The input tables of the jobs.
+
+``data_dir`` holds each as ``<name>.parquet``, a file or a folder. It may also be a warehouse, so
+that any job on the extract or the star can run on what a refresh has loaded.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.star import Dimension, Star
 from starmart.plans import tables
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import StoredTables, Warehouse
 
 # Declared schemas spare every job a pass over file footers. The extract has none on purpose: its
 # layout comes from outside, and staging must notice when a column is gone.
@@ -32,22 +36,35 @@ SCHEMAS = {
     ),
 }
 
+_STAR_TABLES = (tables.FACT, tables.DIM_DATE, tables.DIM_COUNTRY, tables.DIM_SOURCE)
+STAR_INPUTS = {table.name.removeprefix("dw."): table for table in _STAR_TABLES}
+_LOADED_INPUTS = {"energy_raw": tables.RAW, **STAR_INPUTS}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return spark.read.load(f"{data_dir}/{name}.parquet", format="parquet", schema=SCHEMAS[name])
+    return _read_tables(spark, data_dir, name)[0]
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star whose four tables lie in ``data_dir``."""
-    names = ("fact_energy_generation", "dim_date", "dim_country", "dim_energy_source")
-    return _star(*(read_table(spark, data_dir, name) for name in names))
+    return _star(*_read_tables(spark, data_dir, *STAR_INPUTS))
+
+
+def loaded_star(stored: StoredTables) -> Star:
+    """The star of a load, or of a warehouse's snapshot."""
+    return _star(*map(stored.read, _STAR_TABLES))
 
 
-def loaded_star(warehouse: Warehouse) -> Star:
-    """The star that was loaded into a warehouse."""
-    parts = (tables.FACT, tables.DIM_DATE, tables.DIM_COUNTRY, tables.DIM_SOURCE)
-    return _star(*map(warehouse.read, parts))
+def _read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    stored = Warehouse(spark, data_dir).snapshot()
+    loaded = {name: table for name, table in _LOADED_INPUTS.items() if table.name in stored.names()}
+    return [
+        stored.read(loaded[name])
+        if name in loaded
+        else spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS[name])
+        for name in names
+    ]
 
 
 def _star(fact: DataFrame, dates: DataFrame, countries: DataFrame, sources: DataFrame) -> Star:

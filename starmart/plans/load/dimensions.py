@@ -1,5 +1,7 @@
 """The three dimensions: a yearly calendar, the energy sources and the versioned countries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starmart.plans.energy import (
     RENEWABLE,
     SOURCES,
 )
+from starmart.plans.inputs import read_table
 from starmart.plans.load import staging
 from starmart.plans.load.normalized import with_bands
 from starmart.sources.warehouse import Load, Warehouse
@@ -53,12 +56,17 @@ def country_versions(years: DataFrame) -> DataFrame:
     return scd2.build_dimension(band_snapshots(years), COUNTRY_HISTORY)
 
 
-def load_dimensions(load: Load, current_year: int) -> None:
-    """Store and check all three dimensions for the screened country-years."""
+def store_countries(load: Load) -> None:
+    """Store and check the country dimension for the load's country-years."""
+    load.write(tables.DIM_COUNTRY, country_versions(load.read(tables.COUNTRY_YEARS)))
+
+
+def store_dimensions(load: Load, current_year: int) -> None:
+    """Store and check all three dimensions for the load's country-years."""
     years = load.read(tables.COUNTRY_YEARS)
     concurrently(
         load.spark,
-        lambda: load.write(tables.DIM_COUNTRY, country_versions(years)),
+        lambda: store_countries(load),
         lambda: load.write(tables.DIM_DATE, calendar(years, current_year)),
         lambda: load.write(tables.DIM_SOURCE, energy_sources(load.spark)),
     )
@@ -77,9 +85,9 @@ def date_dimension(
 
 def country_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild and store the Type 2 country dimension, quarantining conflicting country-years."""
-    load = Warehouse(spark, location).load()
-    staging.screen(load, staging.read_staged(spark, data_dir))
-    load.write(tables.DIM_COUNTRY, country_versions(load.read(tables.COUNTRY_YEARS)))
+    raw, load = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location).load()
+    staging.store_country_years(load, staging.staged_rows(raw))
+    load.step("dimension", store_countries, partial(staging.quarantine_conflicts, raw=raw))
     load.publish()
     return load.read(tables.DIM_COUNTRY)
 

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starmart.plans import tables
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY, DEFAULT_LOAD_TIME, FACT_MEASURES
 from starmart.plans.inputs import SCHEMAS, read_table
 from starmart.plans.load import staging
-from starmart.plans.load.dimensions import load_dimensions
+from starmart.plans.load.dimensions import store_dimensions
 from starmart.plans.load.normalized import observations
 from starmart.sources.warehouse import Load, Warehouse
 
@@ -48,7 +49,7 @@ def fact_rows(
     )
 
 
-def load_fact(load: Load, loaded_at: datetime) -> None:
+def store_fact(load: Load, loaded_at: datetime) -> None:
     """Store and check the fact for the load's own country-years and dimensions."""
     inputs = map(load.read, (tables.COUNTRY_YEARS, tables.DIM_COUNTRY, tables.DIM_SOURCE))
     load.write(tables.FACT, fact_rows(*inputs, loaded_at))
@@ -87,10 +88,14 @@ def star_load(
     Country keys shift whenever the extract changes, so the four tables are checked first and then
     published in one step.
     """
-    load = Warehouse(spark, location).load()
-    staging.screen(load, staging.read_staged(spark, data_dir))
-    load_dimensions(load, loaded_at.year)
-    load_fact(load, loaded_at)
+    raw, load = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location).load()
+    staging.store_country_years(load, staging.staged_rows(raw))
+    load.step(
+        "dimensions",
+        partial(store_dimensions, current_year=loaded_at.year),
+        partial(staging.quarantine_conflicts, raw=raw),
+    )
+    store_fact(load, loaded_at)
     load.publish()
     return load.read(tables.FACT)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sorted_list
-from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import EXTRACT_COLUMNS, MISSING_TOKENS
 from starmart.plans.inputs import read_table
@@ -17,13 +16,14 @@ def landed_rows(lines: DataFrame) -> DataFrame:
     return deliveries.read_by_name(lines, EXTRACT_COLUMNS, MISSING_TOKENS)
 
 
-def land(load: Load, lines: DataFrame) -> None:
-    """Store the raw table, and quarantine the lines that didn't make it there."""
-    concurrently(
-        load.spark,
-        lambda: load.write(tables.RAW, landed_rows(lines)),
-        lambda: load.write(tables.MALFORMED_LINES, deliveries.malformed_lines(lines)),
-    )
+def store_raw(load: Load, lines: DataFrame) -> None:
+    """Store the well-formed records as the raw table."""
+    load.write(tables.RAW, landed_rows(lines))
+
+
+def quarantine_lines(load: Load, lines: DataFrame) -> None:
+    """Store the lines that don't make it into the raw table."""
+    load.write(tables.MALFORMED_LINES, deliveries.malformed_lines(lines))
 
 
 def delivery_report(lines: DataFrame, malformed: DataFrame) -> DataFrame:

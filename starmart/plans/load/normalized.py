@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import guarded_ratio, positive
 from starmart.operators.reshape import unpivot
-from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_YEAR, INCOME_BANDS, POPULATION_BANDS, SOURCES
 from starmart.plans.load.staging import country_rows, read_staged
@@ -51,14 +50,14 @@ def observations(countries: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def normalize(load: Load) -> None:
-    """Store the metrics and observations of the staged extract."""
-    countries = country_rows(load.read(tables.STAGED))
-    concurrently(
-        load.spark,
-        lambda: load.write(tables.METRICS, metrics(countries)),
-        lambda: load.write(tables.OBSERVATIONS, observations(countries)),
-    )
+def store_metrics(load: Load) -> None:
+    """Store the metrics of the load's staging table."""
+    load.write(tables.METRICS, metrics(country_rows(load.read(tables.STAGED))))
+
+
+def store_observations(load: Load) -> None:
+    """Store the observations of the load's staging table."""
+    load.write(tables.OBSERVATIONS, observations(country_rows(load.read(tables.STAGED))))
 
 
 def country_year_metrics(

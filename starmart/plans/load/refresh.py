@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,16 @@ from starmart.operators.reshape import labeled_union
 from starmart.plans import tables
 from starmart.plans.energy import DEFAULT_LOAD_TIME
 from starmart.plans.inputs import loaded_star, read_table
-from starmart.plans.load.dimensions import load_dimensions
-from starmart.plans.load.fact import load_fact
-from starmart.plans.load.landing import land
-from starmart.plans.load.normalized import normalize
-from starmart.plans.load.staging import stage
-from starmart.plans.reports.generation import group_totals
+from starmart.plans.load import landing, staging
+from starmart.plans.load.dimensions import store_dimensions
+from starmart.plans.load.fact import store_fact
+from starmart.plans.load.normalized import store_metrics, store_observations
 from starmart.plans.reports.publishing import REPORTS, store_and_export, store_reports
+from starmart.plans.reports.summary import store_summary
 from starmart.sources.warehouse import Load, Table, Warehouse, new_run_id
 
-Steps = Mapping[str, Callable[[Load], None]]
+# Each step's actions are independent of each other, and run side by side.
+Steps = dict[str, list[Callable[[Load], None]]]
 
 ROW_COUNTS = Table("analytics.validation_row_counts")
 
@@ -40,9 +41,13 @@ def control_totals(contents: Mapping[Table, DataFrame]) -> DataFrame:
 def star_steps(extract: Callable[[Load], DataFrame], loaded_at: datetime) -> Steps:
     """The steps from a text extract to a loaded star."""
     return {
-        "staging": lambda load: stage(load, extract(load)),
-        "dimensions": lambda load: load_dimensions(load, loaded_at.year),
-        "fact": lambda load: load_fact(load, loaded_at),
+        "staging": [lambda load: staging.store_staged(load, extract(load))],
+        "screening": [lambda load: staging.store_country_years(load, load.read(tables.STAGED))],
+        "dimensions": [
+            partial(store_dimensions, current_year=loaded_at.year),
+            lambda load: staging.quarantine_conflicts(load, extract(load)),
+        ],
+        "fact": [partial(store_fact, loaded_at=loaded_at)],
     }
 
 
@@ -54,8 +59,8 @@ def run_steps(load: Load, steps: Steps, stop_after: str | None = None) -> None:
     """
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"There is no step {stop_after!r}; the steps are {', '.join(steps)}")
-    for name, action in steps.items():
-        load.step(name, action)
+    for name, actions in steps.items():
+        load.step(name, *actions)
         if name == stop_after:
             return
     load.step("publish", Load.publish)
@@ -69,7 +74,8 @@ def refresh_star(
     stop_after: str | None = None,
 ) -> None:
     """Rebuild staging, the star and its summary from an extract that is already a table."""
-    steps = {**star_steps(lambda _: raw, loaded_at), "summary": _store_summary}
+    steps = star_steps(lambda _: raw, loaded_at)
+    steps["summary"] = [lambda load: store_summary(load, loaded_star(load))]
     run_steps(warehouse.load(run_id), steps, stop_after)
 
 
@@ -86,20 +92,25 @@ def refresh_warehouse(
     call this again with the same ``run_id``.
     """
     steps = {
-        "landing": lambda load: land(load, lines),
+        "landing": [
+            partial(landing.store_raw, lines=lines),
+            partial(landing.quarantine_lines, lines=lines),
+        ],
         **star_steps(lambda load: load.read(tables.RAW), loaded_at),
-        "normalized": normalize,
-        "summary": _store_summary,
-        "reports": lambda load: store_reports(load, loaded_star(load)),
-        "row_counts": lambda load: _store_row_counts(load, load.read(tables.RAW)),
+        "reports": [
+            lambda load: store_reports(load, loaded_star(load)),
+            lambda load: _store_row_counts(load, load.read(tables.RAW)),
+        ],
     }
+    steps["screening"] += [store_metrics, store_observations]
     run_steps(warehouse.load(run_id), steps, stop_after)
 
 
 def refresh_totals(warehouse: Warehouse) -> DataFrame:
     """The control totals of a refreshed warehouse's layers, summary and reports."""
-    stored = (*tables.LOADED_LAYERS, tables.ANNUAL_SUMMARY, *(report.table for report in REPORTS))
-    return control_totals({table: warehouse.read(table) for table in stored})
+    stored = warehouse.snapshot()
+    listed = (*tables.LOADED_LAYERS, tables.ANNUAL_SUMMARY, *REPORTS)
+    return control_totals({table: stored.read(table) for table in listed})
 
 
 def warehouse_refresh(
@@ -142,19 +153,13 @@ def audit_row_counts(
 ) -> DataFrame:
     """Load the extract and count every layer, to show where rows are lost or multiplied."""
     raw, warehouse = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location)
-    steps = {
-        **star_steps(lambda _: raw, loaded_at),
-        "normalized": normalize,
-        "row_counts": lambda load: _store_row_counts(load, raw),
-    }
+    steps = star_steps(lambda _: raw, loaded_at)
+    steps["screening"] += [store_metrics, store_observations]
+    steps["row_counts"] = [partial(_store_row_counts, raw=raw)]
     run_steps(warehouse.load(), steps)
     return warehouse.read(ROW_COUNTS)
 
 
-def _store_summary(load: Load) -> None:
-    load.write(tables.ANNUAL_SUMMARY, group_totals(loaded_star(load)))
-
-
 def _store_row_counts(load: Load, raw: DataFrame) -> None:
     layers = {t: raw if t == tables.RAW else load.read(t) for t in tables.LOADED_LAYERS}
     store_and_export(load, ROW_COUNTS, control_totals(layers).drop("total_twh"), ["object_name"])

@@ -22,12 +22,8 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     absent = sorted(set(EXTRACT_COLUMNS) - set(raw.columns))
     if absent:
         raise ValueError(f"The extract lacks the columns {', '.join(absent)}")
-    return raw.select(
-        null_tokens(F.col("country"), MISSING_TOKENS).alias("country_name"),
-        null_tokens(F.col("iso_code"), MISSING_TOKENS).alias("iso_code"),
-        parse_year(F.col("year")).alias("year"),
-        *(parse_number(F.col(name)).alias(name) for name in NUMBER_COLUMNS),
-    )
+    numbers = (parse_number(F.col(name)).alias(name) for name in NUMBER_COLUMNS)
+    return raw.select(*_typed_country_year(), *numbers)
 
 
 def staged_rows(raw: DataFrame) -> DataFrame:
@@ -55,25 +51,29 @@ def accepted_rows(years: DataFrame) -> DataFrame:
     return years.where(~F.col("conflicting")).drop("copies", "conflicting")
 
 
-def conflicting_rows(staged: DataFrame, years: DataFrame) -> DataFrame:
-    """All staged rows of the country-years delivered with different figures.
+def conflicting_rows(raw: DataFrame, years: DataFrame) -> DataFrame:
+    """All rows, as delivered, of the country-years that came with different figures.
 
     Nothing says which of them is right, so none is loaded.
     """
-    conflicts = years.where("conflicting").select(*COUNTRY_YEAR)
-    return lookup(staged, conflicts, COUNTRY_YEAR, "left_semi")
+    conflicts = years.where("conflicting").select(F.struct(*COUNTRY_YEAR).alias("_key"))
+    keyed = raw.withColumn("_key", F.struct(*_typed_country_year()))
+    return lookup(keyed, conflicts, ["_key"], "left_semi").drop("_key")
+
+
+def store_staged(load: Load, raw: DataFrame) -> None:
+    """Store the typed staging table."""
+    load.write(tables.STAGED, staged_rows(raw))
 
 
-def screen(load: Load, staged: DataFrame) -> None:
-    """Store the country-years that the star is built from, and quarantine the conflicting rows."""
+def store_country_years(load: Load, staged: DataFrame) -> None:
+    """Store the country-years that the dimensions and the fact are built from."""
     load.write(tables.COUNTRY_YEARS, country_years(staged))
-    load.write(tables.CONFLICTS, conflicting_rows(staged, load.read(tables.COUNTRY_YEARS)))
 
 
-def stage(load: Load, raw: DataFrame) -> None:
-    """Store the typed staging table and screen it."""
-    load.write(tables.STAGED, staged_rows(raw))
-    screen(load, load.read(tables.STAGED))
+def quarantine_conflicts(load: Load, raw: DataFrame) -> None:
+    """Store the extract's rows for the load's conflicting country-years."""
+    load.write(tables.CONFLICTS, conflicting_rows(raw, load.read(tables.COUNTRY_YEARS)))
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Turn the text extract into the typed staging table."""
     return Warehouse(spark, location).replace(tables.STAGED, read_staged(spark, data_dir))
+
+
+def _typed_country_year() -> list[Column]:
+    return [
+        null_tokens(F.col("country"), MISSING_TOKENS).alias("country_name"),
+        null_tokens(F.col("iso_code"), MISSING_TOKENS).alias("iso_code"),
+        parse_year(F.col("year")).alias("year"),
+    ]

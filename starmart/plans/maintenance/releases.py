@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import unpivot
+from starmart.parallel import concurrently
 from starmart.plans import tables
-from starmart.plans.energy import COUNTRY, COUNTRY_YEAR, SOURCES
+from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, SOURCES
 from starmart.plans.inputs import read_table
 from starmart.plans.load import staging
 from starmart.plans.load.landing import landed_rows
@@ -18,19 +19,21 @@ MERGED_RELEASES = Table("oltp.merged_country_years")
 RELEASE_CONFLICTS = Table(f"{tables.CONFLICTS.name}_by_release")
 
 
-def changed_figures(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
+def changed_figures(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """The generation figures added, removed or changed, for the countries in the new release.
 
     Both releases are compared wide, and only then split by source.
     """
     values = F.struct(*(source.value_column for source in SOURCES))
 
-    def figures(staged: DataFrame, release: str) -> DataFrame:
-        accepted = staging.accepted_rows(staging.country_years(staged))
+    def figures(raw: DataFrame, release: str) -> DataFrame:
+        accepted = staging.accepted_rows(staging.country_years(staging.staged_rows(raw)))
         return accepted.select(*COUNTRY_YEAR, values.alias(release))
 
-    new = materialize(figures(new_staged, "new"))
-    restated = lookup(old_staged, new.select(*COUNTRY).distinct(), COUNTRY, "left_semi")
+    new = materialize(figures(new_raw, "new"))
+    # Staging keeps names and codes as they are, so the other countries can go before any parsing.
+    countries = new.select(F.col("country_name").alias("country"), "iso_code").distinct()
+    restated = lookup(old_raw, countries, countries.columns, "left_semi")
     both = figures(restated, "old").join(new, list(COUNTRY_YEAR), "full")
     by_source = [
         {
@@ -49,33 +52,39 @@ def changed_figures(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_release(warehouse: Warehouse, staged: DataFrame, origin: str) -> None:
+def merge_release(warehouse: Warehouse, raw: DataFrame, origin: str) -> None:
     """Upsert a release by country and year, and quarantine the country-years that conflict in it.
 
     A new row replaces the stored one whole, so its nulls erase figures. ``origin`` names the
     release on its rows; merging the same release again changes neither table.
     """
     load, label = warehouse.load(), F.lit(origin).alias("origin")
-    years = materialize(staging.country_years(staged))
+    years = materialize(staging.country_years(staging.staged_rows(raw)))
     accepted = staging.accepted_rows(years).select("*", label)
-    load.merge(MERGED_RELEASES, accepted.select(*COUNTRY_YEAR), accepted)
-    conflicts = staging.conflicting_rows(staged, years).select("*", label)
-    load.merge(RELEASE_CONFLICTS, warehouse.spark.range(1).select(label), conflicts)
+    conflicts = staging.conflicting_rows(raw, years).select(*EXTRACT_COLUMNS, label)
+    concurrently(
+        load.spark,
+        lambda: load.merge(MERGED_RELEASES, accepted.select(*COUNTRY_YEAR), accepted),
+        lambda: load.merge(RELEASE_CONFLICTS, load.spark.range(1).select(label), conflicts),
+    )
     load.publish()
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the generation figures that the delivered files add to, remove from or change."""
-    return changed_figures(staging.read_staged(spark, data_dir), _new_release(spark, data_dir))
+    """List the generation figures that the delivered files add, remove or change."""
+    return changed_figures(*_releases(spark, data_dir).values())
 
 
 def release_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the extract, upsert the delivered files into it, and return the merged observations."""
     warehouse = Warehouse(spark, location)
-    merge_release(warehouse, staging.read_staged(spark, data_dir), "old")
-    merge_release(warehouse, _new_release(spark, data_dir), "new")
+    for origin, raw in _releases(spark, data_dir).items():
+        merge_release(warehouse, raw, origin)
     return observations(warehouse.read(MERGED_RELEASES), "origin")
 
 
-def _new_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.staged_rows(landed_rows(read_table(spark, data_dir, "energy_csv_lines")))
+def _releases(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "old": read_table(spark, data_dir, "energy_raw"),
+        "new": landed_rows(read_table(spark, data_dir, "energy_csv_lines")),
+    }

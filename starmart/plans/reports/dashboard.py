@@ -17,7 +17,12 @@ from starmart.operators.series import Series, mark_evenly, trailing_periods
 from starmart.operators.star import Star
 from starmart.plans.energy import FOCUS_COUNTRY
 from starmart.plans.inputs import read_star
-from starmart.plans.reports.generation import country_totals, country_trend, renewable_leaders
+from starmart.plans.reports.generation import (
+    country_totals,
+    country_trend,
+    latest_breakdown,
+    renewable_leaders,
+)
 from starmart.plans.reports.trends import GENERATION, generation_series
 
 # Chart layout: about this many markers per line and year ticks per axis, the step that the value
@@ -97,7 +102,7 @@ def line_chart_data(spark: SparkSession, data_dir: str, country: str = FOCUS_COU
 def bar_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the ranking chart: the top ten from smallest to largest, scaled to the largest."""
     twh, chart = F.col("renewable_twh"), Window.partitionBy("year")
-    leaders = renewable_leaders(read_star(spark, data_dir)).where(twh.isNotNull())
+    leaders = renewable_leaders(latest_breakdown(read_star(spark, data_dir))).where(twh.isNotNull())
     return leaders.select(
         F.row_number().over(chart.orderBy(comparable(twh), "country_name")).alias("bar_position"),
         "*",

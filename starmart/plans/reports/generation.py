@@ -13,7 +13,7 @@ from starmart.functions.numbers import rounded_percentage
 from starmart.operators.measures import Measure, row_count, total, total_where
 from starmart.operators.ranking import best_first
 from starmart.operators.star import Star
-from starmart.plans.energy import FOCUS_COUNTRY, RENEWABLE, SOURCES, is_renewable
+from starmart.plans.energy import FOCUS_COUNTRY, SOURCES, is_renewable
 from starmart.plans.inputs import read_star
 from starmart.sources.warehouse import Table, Warehouse
 
@@ -32,26 +32,30 @@ def country_trend(
     )
 
 
-def renewable_totals(star: Star) -> DataFrame:
-    """Renewable generation by year and country."""
-    return star.slice(source_group=RENEWABLE).aggregate(
-        ["year", "country_name"], renewable_twh=total("electricity_twh")
+def group_totals(star: Star) -> DataFrame:
+    """Generation by year, country and source group."""
+    return star.aggregate(
+        ["year", "country_name", "source_group"], electricity_twh=total("electricity_twh")
     )
 
 
-def renewable_leaders(star: Star, k: int = TOP_COUNTRIES) -> DataFrame:
-    """The ``k`` countries with the most renewable generation in the fact's latest year."""
-    totals = renewable_totals(star.latest("year"))
-    return totals.orderBy(*best_first("country_name", "renewable_twh")).limit(k)
+def latest_breakdown(star: Star) -> DataFrame:
+    """``group_totals`` for the latest year that any fact refers to."""
+    return group_totals(star.latest("year"))
 
 
-def group_totals(star: Star) -> DataFrame:
-    """Generation by year, country and source group."""
-    return star.aggregate(
-        ["year", "country_name", "source_group"], electricity_twh=total("electricity_twh")
+def renewable_totals(breakdown: DataFrame) -> DataFrame:
+    """The renewable group's part of ``group_totals``."""
+    return breakdown.where(is_renewable()).select(
+        "year", "country_name", F.col("electricity_twh").alias("renewable_twh")
     )
 
 
+def renewable_leaders(breakdown: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
+    """The ``k`` countries with the most renewable generation in one year's breakdown."""
+    return renewable_totals(breakdown).orderBy(*best_first("country_name", "renewable_twh")).limit(k)
+
+
 def country_totals(star: Star) -> DataFrame:
     """Renewable and total generation by year and country."""
     return star.aggregate(
@@ -93,12 +97,12 @@ def top_renewable_countries(
     spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES
 ) -> DataFrame:
     """Rank the countries with the most renewable generation in the latest year."""
-    return renewable_leaders(read_star(spark, data_dir), k)
+    return renewable_leaders(latest_breakdown(read_star(spark, data_dir)), k)
 
 
 def generation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the latest year's generation down by country and source group."""
-    return group_totals(read_star(spark, data_dir).latest("year"))
+    return latest_breakdown(read_star(spark, data_dir))
 
 
 def renewable_share_kpi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Storing the standard reports and audits in the analytics layer, and exporting them as CSV."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,79 +15,38 @@ from starmart.plans.audits import integrity
 from starmart.plans.inputs import read_star
 from starmart.plans.reports import generation
 from starmart.plans.reports.adoption import solar_retention
-from starmart.plans.reports.summary import latest_summary
+from starmart.plans.reports.summary import latest_summary, store_summary
+from starmart.scratch import materialize
 from starmart.sources.exports import export_name, read_export, write_export
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 
-class Report(NamedTuple):
-    """A table of the analytics layer, how to compute it, and the order of its export.
-
-    ``compute`` gets the star, and the warehouse that holds the star's annual summary.
-    """
-
-    name: str
-    compute: Callable[[Star, Warehouse], DataFrame]
-    order: tuple[str, ...] = ()
-
-    @property
-    def table(self) -> Table:
-        """The table that the report is stored as."""
-        return Table(f"analytics.{self.name}")
-
-
-def _latest_breakdown(star: Star, _: Warehouse) -> DataFrame:
-    return generation.group_totals(star.latest("year"))
-
-
-RENEWABLE_SHARES = Report(
-    "q5_renewable_share_kpi_country_year",
-    lambda star, _: generation.renewable_shares(star),
-    ("year", "country_name"),
-)
-
-# The published table names, which downstream readers depend on. The last two hold the same
-# breakdown from the star and from the summary, so that the two can be compared.
-REPORTS = (
-    Report(
-        "q1_brazil_renewable_evolution",
-        lambda star, _: generation.country_trend(star).drop("country_name"),
-        ("year", "source_name"),
-    ),
-    Report(
-        "q2_top10_renewable_latest_year",
-        lambda star, _: generation.renewable_leaders(star),
-        ("-renewable_twh", "country_name"),
-    ),
-    Report(
-        "q3_generation_by_group_country_latest_year",
-        _latest_breakdown,
-        ("country_name", "source_group"),
-    ),
-    Report(
-        "q4_solar_threshold_cohort_retention",
-        lambda star, _: solar_retention(star),
-        ("cohort_year", "years_since_threshold"),
-    ),
-    RENEWABLE_SHARES,
-    Report("validation_fk_nulls", lambda star, _: integrity.null_key_counts(star.fact)),
-    Report(
-        "validation_integrity",
-        lambda star, _: integrity.orphan_counts(star),
-        ("relationship_name",),
-    ),
-    Report(
-        "validation_generation_by_source",
-        lambda star, _: integrity.source_totals(star),
-        ("source_group", "source_name"),
-    ),
-    Report("performance_reference_fact", _latest_breakdown, ("country_name", "source_group")),
-    Report(
-        "performance_reference_aggregated",
-        lambda _, warehouse: latest_summary(warehouse),
-        ("country_name", "source_group"),
-    ),
-)
+# The published tables, whose names downstream readers depend on. The last two hold the latest
+# breakdown once from the star and once from the summary, so that the two can be compared.
+COUNTRY_TREND = Table("analytics.q1_brazil_renewable_evolution")
+LEADERS = Table("analytics.q2_top10_renewable_latest_year")
+BREAKDOWN = Table("analytics.q3_generation_by_group_country_latest_year")
+RETENTION = Table("analytics.q4_solar_threshold_cohort_retention")
+SHARES = Table("analytics.q5_renewable_share_kpi_country_year")
+NULL_KEYS = Table("analytics.validation_fk_nulls")
+ORPHANS = Table("analytics.validation_integrity")
+SOURCE_TOTALS = Table("analytics.validation_generation_by_source")
+FROM_STAR = Table("analytics.performance_reference_fact")
+FROM_SUMMARY = Table("analytics.performance_reference_aggregated")
+
+# Every report, with the order of its export.
+REPORTS = {
+    COUNTRY_TREND: ("year", "source_name"),
+    LEADERS: ("-renewable_twh", "country_name"),
+    BREAKDOWN: ("country_name", "source_group"),
+    RETENTION: ("cohort_year", "years_since_threshold"),
+    SHARES: ("year", "country_name"),
+    NULL_KEYS: (),
+    ORPHANS: ("relationship_name",),
+    SOURCE_TOTALS: ("source_group", "source_name"),
+    FROM_STAR: ("country_name", "source_group"),
+    FROM_SUMMARY: ("country_name", "source_group"),
+}
 
 
 def store_and_export(load: Load, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
@@ -98,12 +56,38 @@ def store_and_export(load: Load, table: Table, rows: DataFrame, order: Sequence[
 
 
 def store_reports(load: Load, star: Star) -> None:
-    """Store and export every report of a star whose summary is already in the load."""
+    """Store the star's annual summary, and store and export every report.
+
+    A report that follows from the summary or from another report is taken from there, which saves
+    a pass over the fact.
+    """
+
+    def store(table: Table, rows: DataFrame) -> None:
+        store_and_export(load, table, rows, REPORTS[table])
+
+    def store_all(reports: dict[Table, DataFrame]) -> None:
+        concurrently(load.spark, *(partial(store, *report) for report in reports.items()))
+
+    def from_latest_year() -> None:
+        breakdown = materialize(generation.latest_breakdown(star))
+        leaders = generation.renewable_leaders(breakdown)
+        store_all({BREAKDOWN: breakdown, FROM_STAR: breakdown, LEADERS: leaders})
 
-    def store(report: Report) -> None:
-        store_and_export(load, report.table, report.compute(star, load), report.order)
+    def from_summary() -> None:
+        store_summary(load, star)
+        summary = Star(load.read(tables.ANNUAL_SUMMARY), dimensions=())
+        store_all({SHARES: generation.renewable_shares(summary), FROM_SUMMARY: latest_summary(load)})
 
-    concurrently(load.spark, *(partial(store, report) for report in REPORTS))
+    concurrently(
+        load.spark,
+        from_summary,
+        from_latest_year,
+        lambda: store(COUNTRY_TREND, generation.country_trend(star).drop("country_name")),
+        lambda: store(RETENTION, solar_retention(star)),
+        lambda: store(NULL_KEYS, integrity.null_key_counts(star.fact)),
+        lambda: store(ORPHANS, integrity.orphan_counts(star)),
+        lambda: store(SOURCE_TOTALS, integrity.source_totals(star)),
+    )
 
 
 def export_inventory(warehouse: Warehouse) -> DataFrame:
@@ -117,7 +101,7 @@ def export_inventory(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    described = concurrently(warehouse.spark, *(partial(describe, r.table) for r in REPORTS))
+    described = concurrently(warehouse.spark, *(partial(describe, table) for table in REPORTS))
     return labeled_union(dict(described), "object_name")
 
 
@@ -125,7 +109,6 @@ def analytics_publish(spark: SparkSession, data_dir: str, location: str | None =
     """Store and export all reports and audits of the star, and list the exports as read back."""
     star, warehouse = read_star(spark, data_dir), Warehouse(spark, location)
     load = warehouse.load()
-    load.write(tables.ANNUAL_SUMMARY, generation.group_totals(star))
     store_reports(load, star)
     load.publish()
     return export_inventory(warehouse)
@@ -135,11 +118,11 @@ def ordered_report_export(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Export the renewable-share report as sorted CSV, and return its records as they stand."""
-    table, load = RENEWABLE_SHARES.table, Warehouse(spark, location).load()
+    load = Warehouse(spark, location).load()
     # Sorting samples its input first, so the report is stored to compute it only once.
     shares = generation.renewable_shares(read_star(spark, data_dir))
-    store_and_export(load, table, shares, RENEWABLE_SHARES.order)
+    store_and_export(load, SHARES, shares, REPORTS[SHARES])
     load.publish()
-    records = read_export(load, table, shares.schema)
+    records = read_export(load, SHARES, shares.schema)
     numbered = number_records(records, "row_position", per_file=False)
     return numbered.select("row_position", *shares.columns)

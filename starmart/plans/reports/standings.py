@@ -8,7 +8,7 @@ from starmart.operators.ranking import concentration, top_per_period
 from starmart.operators.reshape import labeled_union
 from starmart.operators.star import Star
 from starmart.plans.inputs import read_star
-from starmart.plans.reports.generation import TOP_COUNTRIES, renewable_totals
+from starmart.plans.reports.generation import TOP_COUNTRIES, group_totals, renewable_totals
 from starmart.plans.reports.trends import generation_series
 from starmart.sources.warehouse import Table, Warehouse
 
@@ -47,7 +47,8 @@ def yearly_renewable_ranking(
     spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES
 ) -> DataFrame:
     """Give the top renewable producers of every year, with each one's rank the year before."""
-    totals = renewable_totals(read_star(spark, data_dir).with_values("electricity_twh"))
+    star = read_star(spark, data_dir).with_values("electricity_twh")
+    totals = renewable_totals(group_totals(star))
     return top_per_period(totals, "year", "country_name", "renewable_twh", k).select(
         "year",
         F.col("rank").cast("bigint").alias("year_rank"),

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.changes import reconcile
+from starmart.operators.star import Star
 from starmart.plans import tables
 from starmart.plans.inputs import read_star
 from starmart.plans.reports.generation import group_totals
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Load, StoredTables, Warehouse
 
 DRIFT_TOLERANCE_TWH = 1e-6
 
 
-def latest_summary(warehouse: Warehouse) -> DataFrame:
+def store_summary(load: Load, star: Star) -> None:
+    """Store the star's generation by year, country and source group."""
+    load.write(tables.ANNUAL_SUMMARY, group_totals(star))
+
+
+def latest_summary(warehouse: StoredTables) -> DataFrame:
     """The stored summary's latest year. It reads that year's files alone and shuffles nothing."""
     years = warehouse.partitions(tables.ANNUAL_SUMMARY)
     return warehouse.read(tables.ANNUAL_SUMMARY, partitions=sorted(years)[-1:])
@@ -33,7 +39,7 @@ def annual_summary_build(
     """
     warehouse = Warehouse(spark, location)
     for _ in range(runs):
-        _store_summary(warehouse, data_dir)
+        _publish_summary(warehouse, data_dir)
     return warehouse.read(tables.ANNUAL_SUMMARY)
 
 
@@ -42,11 +48,11 @@ def summary_latest_year(
 ) -> DataFrame:
     """Store the summary, then answer the latest year's breakdown from it alone."""
     warehouse = Warehouse(spark, location)
-    _store_summary(warehouse, data_dir)
+    _publish_summary(warehouse, data_dir)
     return latest_summary(warehouse)
 
 
-def _store_summary(warehouse: Warehouse, data_dir: str) -> None:
+def _publish_summary(warehouse: Warehouse, data_dir: str) -> None:
     load = warehouse.load()
-    load.write(tables.ANNUAL_SUMMARY, group_totals(read_star(warehouse.spark, data_dir)))
+    store_summary(load, read_star(warehouse.spark, data_dir))
     load.publish()

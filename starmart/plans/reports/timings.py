@@ -1,10 +1,9 @@
 """What the log of timed report runs says about each way of answering a report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import positive
-from starmart.operators.joins import lookup
 from starmart.plans.inputs import read_table
 from starmart.plans.reports.publishing import store_and_export
 from starmart.sources.warehouse import Table, Warehouse
@@ -31,12 +30,9 @@ def timing_summary(runs: DataFrame, baseline: str = BASELINE_QUERY) -> DataFrame
             F.max_by("rows_returned", F.struct("run_no", "run_id")).alias("rows_returned"),
         )
     )
-    baselines = variants.where(F.col("query_name") == baseline).select(
-        "benchmark_id", F.col("avg_ms").alias("baseline_ms")
-    )
-    speedup = F.col("baseline_ms") / positive(F.col("avg_ms"))
-    compared = lookup(variants, baselines, ["benchmark_id"], "left")
-    return compared.select(*variants.columns, speedup.alias("speedup"))
+    own_if_baseline = F.when(F.col("query_name") == baseline, F.col("avg_ms"))
+    baseline_ms = F.max(own_if_baseline).over(Window.partitionBy("benchmark_id"))
+    return variants.withColumn("speedup", baseline_ms / positive(F.col("avg_ms")))
 
 
 def benchmark_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

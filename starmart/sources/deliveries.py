@@ -7,7 +7,7 @@ work is done on *lines*: rows of ``file_name``, ``line_no`` (from 1, the header)
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_integer, null_tokens, parse_number, split_record
@@ -63,26 +63,30 @@ def read_by_name(lines: DataFrame, columns: Sequence[str], missing: Sequence[str
     field, including the second use of a name, is kept in ``other_columns`` as a name and a value,
     so that a new layout loses nothing and doesn't change the table's schema.
     """
-    header, fields = F.col("header"), F.col("fields")
+    header = F.col("header")
     wanted = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
     layouts = (
         read_headers(lines)
         .withColumn("wanted", wanted.cast("array<int>"))
         .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), "wanted"))
     )
-    records = read_records(lines, layouts).where(F.isnull("fault"))
-    picked = records.select(
-        "file_name",
-        F.transform("wanted", lambda at: null_tokens(F.get(fields, at), missing)).alias("values"),
-        F.transform(
-            "others",
-            lambda at: F.struct(
-                header[at].alias("name"), null_tokens(fields[at], missing).alias("value")
-            ),
-        ).alias(OTHER_COLUMNS),
+
+    def value(at: Column) -> Column:
+        return null_tokens(F.get("fields", at), missing)
+
+    def named_value(at: Column) -> Column:
+        return F.struct(header[at].alias("name"), value(at).alias("value"))
+
+    places = F.col("wanted")
+    return (
+        read_records(lines, layouts)
+        .where(F.isnull("fault"))
+        .select(
+            "file_name",
+            *(value(places[index]).alias(name) for index, name in enumerate(columns)),
+            F.transform("others", named_value).alias(OTHER_COLUMNS),
+        )
     )
-    values = (F.col("values")[index].alias(name) for index, name in enumerate(columns))
-    return picked.select("file_name", *values, OTHER_COLUMNS)
 
 
 def infer_types(lines: DataFrame, missing: Sequence[str]) -> DataFrame:

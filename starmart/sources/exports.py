@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.warehouse import Load, Table, Warehouse
+from starmart.operators.sizing import known_small
+from starmart.sources.warehouse import Load, StoredTables, Table
 
 # Spark's defaults would trim text and escape quotes with a backslash.
 _DIALECT = {
@@ -30,7 +31,7 @@ def export_name(table: Table) -> str:
     return table.name.replace(".", "_")
 
 
-def export_path(warehouse: Warehouse, table: Table) -> str:
+def export_path(warehouse: StoredTables, table: Table) -> str:
     """The folder that holds the table's current export."""
     return warehouse.path(f"exports.{export_name(table)}")
 
@@ -39,13 +40,15 @@ def write_export(load: Load, table: Table, rows: DataFrame, order: Sequence[str]
     """Replace the table's export with ``rows``, as one or more CSV files that each have a header.
 
     The files, taken in name order, keep the ``order`` of the given columns; a leading '-' means
-    descending. No rows give a header alone.
+    descending. A small ordered export is a single file, and no rows give a header alone.
     """
     ordered = _sorted(rows, order) if order else rows
     load.save(f"exports.{export_name(table)}", ordered.write.options(**_DIALECT).csv)
 
 
-def read_export(warehouse: Warehouse, table: Table, schema: StructType | None = None) -> DataFrame:
+def read_export(
+    warehouse: StoredTables, table: Table, schema: StructType | None = None
+) -> DataFrame:
     """Read the table's export: with a ``schema`` that the headers must match, or else as text."""
     reader = warehouse.spark.read.options(
         **_DIALECT,
@@ -59,6 +62,8 @@ def read_export(warehouse: Warehouse, table: Table, schema: StructType | None =
 
 def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     by = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
+    if known_small(rows):
+        return rows.coalesce(1).sortWithinPartitions(*by)
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
         return rows.orderBy(*by)
     return rows.repartitionByRange(_MAX_ORDERED_FILES, *by).sortWithinPartitions(*by)

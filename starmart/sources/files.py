@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def url(self, path: str) -> str:
@@ -36,7 +37,7 @@ class Folder:
         """The content of a JSON file."""
         stream = self._files.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -45,7 +46,7 @@ class Folder:
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):

@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from typing import Any, TypedDict
+from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.changes import replace_keys
 from starmart.operators.constraints import Constraints, enforce
+from starmart.parallel import concurrently
 from starmart.scratch import new_folder
 from starmart.sources.files import Folder
 
@@ -49,29 +52,19 @@ class _Entry(TypedDict):
     """The catalog's record of a table, or of a folder of other files if there is no schema."""
 
     folders: list[str]
-    schema: dict[str, Any] | None
+    schema: dict | None
 
 
-def new_run_id() -> str:
-    """An id for a resumable load that no other load has."""
-    return uuid.uuid4().hex
+class StoredTables(ABC):
+    """Read access to the tables of a warehouse, or of a load into one."""
 
-
-def _home(name: str) -> str:
-    return name.replace(".", "/")
-
-
-def _partition_of(folder: str) -> int | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
-
-
-class Warehouse:
-    """The tables published at ``location``, by default a new folder on shared scratch storage."""
-
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
-        self.folder = Folder(spark, location or new_folder(spark, "warehouse"))
+        self.folder = folder
+
+    @abstractmethod
+    def _entries(self) -> dict[str, _Entry]:
+        """What is stored, by name."""
 
     def names(self) -> list[str]:
         """The names of all tables."""
@@ -94,16 +87,42 @@ class Warehouse:
         (folder,) = self._entry(name)["folders"]
         return self.folder.url(f"{_home(name)}/{folder}")
 
+    def _entry(self, name: str) -> _Entry:
+        entries = self._entries()
+        if name not in entries:
+            raise LookupError(f"Nothing is published as {name} in {self.folder.root}")
+        return entries[name]
+
+    def _scan(self, name: str, entry: _Entry) -> DataFrame:
+        schema, home = StructType.fromJson(entry["schema"]), self.folder.url(_home(name))
+        if not entry["folders"]:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        paths = [f"{home}/{folder}" for folder in entry["folders"]]
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=home)
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+
+
+class Warehouse(StoredTables):
+    """The tables published at ``location``, by default a new folder on shared scratch storage."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, Folder(spark, location or new_folder(spark, "warehouse")))
+
     def load(self, run_id: str | None = None) -> Load:
         """Begin a load. One with a ``run_id`` can be resumed by beginning it again."""
         return Load(self, run_id)
 
+    def snapshot(self) -> StoredTables:
+        """All tables as they are now, for reading several that must fit together."""
+        return Load(self)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write, check and publish a single table, and return it as stored."""
         load = self.load()
         load.write(table, rows)
         load.publish()
-        return self.read(table)
+        return load.read(table)
 
     def attach(self, table: Table, schema: StructType) -> str:
         """Publish a table whose folder a streaming file sink fills, and return that folder."""
@@ -112,8 +131,9 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` as the view <layer>_<table>."""
-        for name in self.names():
-            self.read(Table(name)).createOrReplaceTempView(name.replace(".", "_"))
+        tables = self.snapshot()
+        for name in tables.names():
+            tables.read(Table(name)).createOrReplaceTempView(name.replace(".", "_"))
 
     def in_use(self) -> list[str]:
         """The version folders that hold current files."""
@@ -133,6 +153,9 @@ class Warehouse:
         }
         return sorted(versions.difference(self.in_use()))
 
+    def _entries(self) -> dict[str, _Entry]:
+        return self._catalog()[1]
+
     def _catalog(self) -> tuple[int, dict[str, _Entry]]:
         newest = self.folder.last_name("_catalog/*.json")
         if newest is None:
@@ -144,33 +167,17 @@ class Warehouse:
             number, entries = self._catalog()
             self.folder.create_json(f"_catalog/{number + 1:012d}.json", entries | changes)
 
-    def _entries(self) -> dict[str, _Entry]:
-        return self._catalog()[1]
 
-    def _entry(self, name: str) -> _Entry:
-        entries = self._entries()
-        if name not in entries:
-            raise LookupError(f"Nothing is published as {name} in {self.folder.root}")
-        return entries[name]
-
-    def _scan(self, name: str, entry: _Entry) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
-            return self.spark.createDataFrame([], schema).limit(0)
-        home = self.folder.url(_home(name))
-        reader = self.spark.read.schema(schema).option("basePath", home)
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in entry["folders"]))
-        return rows.select(*schema.names)
-
-
-class Load(Warehouse):
+class Load(StoredTables):
     """A private view of a warehouse, whose writes others see together once it is published."""
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
-        super().__init__(warehouse.spark, warehouse.folder.root)
-        self.run_id = run_id
-        self._before = super()._entries()
+        super().__init__(warehouse.spark, warehouse.folder)
+        self._warehouse = warehouse
+        self._run_id = run_id
+        self._before = warehouse._entries()
         self._written: dict[str, _Entry] = {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table. Raises ``ConstraintViolation`` if the rows break its declaration."""
@@ -195,7 +202,7 @@ class Load(Warehouse):
         """
         touched = []
         if table.partition_by:
-            touched = [row[0] for row in keys.select(table.partition_by).distinct().collect()]
+            touched = keys.select(table.partition_by).distinct().toArrow()[0].to_pylist()
         if table.name not in self._entries():
             self.write(table, replacements)
         elif table.partition_by:
@@ -209,20 +216,20 @@ class Load(Warehouse):
         """Replace files that are not a table, such as an export: ``write_files`` gets a path."""
         self._written[name] = _Entry(folders=[self._new_version(name, write_files)], schema=None)
 
-    def step(self, name: str, action: Callable[[Load], object]) -> None:
-        """Run ``action`` on this load, unless an earlier attempt at the same run finished it.
+    def step(self, name: str, *actions: Callable[[Load], object]) -> None:
+        """Run the actions side by side, unless an earlier attempt at this run finished them.
 
         A step is recorded only after all its tables are written and checked, so whatever a
         crashed step left behind is never read.
         """
-        record = f"_runs/{self.run_id}/{name}.json"
-        if self.run_id and self.folder.exists(record):
+        record = f"_runs/{self._run_id}/{name}.json"
+        if self._run_id and self.folder.exists(record):
             _log.info("Step %s was finished by an earlier attempt", name)
             self._written.update(self.folder.read_json(record))
             return
         _log.info("Running step %s", name)
-        action(self)
-        if self.run_id:
+        concurrently(self.spark, *(partial(action, self) for action in actions))
+        if self._run_id:
             self.folder.create_json(record, self._written)
 
     def publish(self) -> None:
@@ -231,11 +238,18 @@ class Load(Warehouse):
         Raises ``FileExistsError`` if another process published at the same moment; calling it
         again is safe.
         """
-        self._publish(self._written)
+        self._warehouse._publish(self._written)
 
     def _entries(self) -> dict[str, _Entry]:
         return self._before | self._written
 
+    def _scan(self, name: str, entry: _Entry) -> DataFrame:
+        # Opening a table lists all its files, which is worth doing only once per load.
+        key = (name, *entry["folders"])
+        if key not in self._scans or not entry["folders"]:
+            self._scans[key] = super()._scan(name, entry)
+        return self._scans[key]
+
     def _folders(self, table: Table) -> list[str]:
         entry = self._entries().get(table.name)
         return entry["folders"] if entry else []
@@ -247,8 +261,7 @@ class Load(Warehouse):
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
         if table.columns:
-            fields = StructType.fromDDL(table.columns)
-            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+            rows = _coerce(rows, StructType.fromDDL(table.columns))
         if table.partition_by:
             # Rebalancing gives files of a good size and splits a large partition over many tasks.
             writer = rows.hint("rebalance", table.partition_by).write
@@ -261,3 +274,21 @@ class Load(Warehouse):
         if table.constraints:
             enforce(table.name, self._scan(table.name, entry), table.constraints)
         self._written[table.name] = entry
+
+
+def new_run_id() -> str:
+    """An id for a resumable load that no other load has."""
+    return uuid.uuid4().hex
+
+
+def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
+
+
+def _home(name: str) -> str:
+    return name.replace(".", "/")
+
+
+def _partition_of(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)

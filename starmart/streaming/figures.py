@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.duplicates import last_per_key
 from starmart.plans.energy import ADOPTION_THRESHOLD_PCT, FIGURE, REVISION_ORDER
+from starmart.plans.load.dimensions import energy_sources
 from starmart.plans.maintenance.revisions import complete_revisions
 from starmart.sources.warehouse import Load, Table, Warehouse
 from starmart.streaming.runner import apply_stream
@@ -57,11 +58,15 @@ def follow_latest_figures(
 def follow_group_totals(
     feed: DataFrame,
     warehouse: Warehouse,
-    sources: DataFrame,
     every: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    sources: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the number and sum of standing figures by year and by their group in ``sources``."""
+    """Keep the number and sum of standing figures by year and source group.
+
+    The groups come from the dimension ``sources``, by default that of the nine modeled sources.
+    """
+    sources = energy_sources(warehouse.spark) if sources is None else sources
     groups = F.broadcast(sources.select("source_code", "source_group"))
     grain, twh = ["year", "source_group"], F.sum("electricity_twh").alias("electricity_twh")
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.star import Star
 from starmart.parallel import concurrently
-from starmart.plans.inputs import SCHEMAS
+from starmart.plans.inputs import SCHEMAS, loaded_star
 from starmart.plans.maintenance.corrections import RESOLVED, resolve_keys
 from starmart.sources.warehouse import Load, Table, Warehouse
 from starmart.streaming.runner import apply_stream, read_inbox
@@ -27,12 +27,16 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def follow_fact_keys(
-    feed: DataFrame, warehouse: Warehouse, star: Star, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, star: Star | None = None
 ) -> StreamingQuery:
-    """Append revisions with their surrogate keys in ``star``, and quarantine those without."""
+    """Append revisions with their surrogate keys, and quarantine those that don't resolve.
+
+    Keys come from ``star``, or else from the warehouse's own star as it is at each batch.
+    """
 
     def route(load: Load, revisions: DataFrame) -> None:
-        keyed, resolved = resolve_keys(revisions, star), F.col("status") == RESOLVED
+        keyed = resolve_keys(revisions, star or loaded_star(load))
+        resolved = F.col("status") == RESOLVED
         concurrently(
             load.spark,
             lambda: load.append(KEYED_REVISIONS, keyed.where(resolved)),
