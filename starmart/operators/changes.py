@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import null_safe_lookup
 
 
 def replace_keys(stored: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -14,9 +14,8 @@ def replace_keys(stored: DataFrame, keys: DataFrame, replacements: DataFrame) ->
     This one step updates, inserts (a key that wasn't stored) and deletes (a key without a
     replacement). Nulls in a key equal each other. Applying it twice is the same as once.
     """
-    key = F.struct(*keys.columns).alias("_key")
-    kept = lookup(stored.select("*", key), keys.select(key), ["_key"], "left_anti")
-    return kept.select(*stored.columns).unionByName(replacements.select(*stored.columns))
+    kept = null_safe_lookup(stored, keys, keys.columns, "left_anti")
+    return kept.unionByName(replacements.select(*stored.columns))
 
 
 def reconcile(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, null_safe_lookup
 from starmart.operators.reshape import unpivot
 from starmart.operators.scd2 import History
 from starmart.scratch import materialize
@@ -43,7 +43,8 @@ def with_version_key(rows: DataFrame, versions: DataFrame, history: History) ->
         .agg(F.max(F.when(is_valid(history), F.col(history.key))).alias(history.key))
         .withColumn("known_entity", F.lit(True))
     )
-    return lookup(rows, materialize(answers), question, "left").fillna({"known_entity": False})
+    answered = null_safe_lookup(rows, materialize(answers), question, "left")
+    return answered.fillna({"known_entity": False})
 
 
 def count_overlaps(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

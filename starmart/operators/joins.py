@@ -27,6 +27,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _salted_join(rows, table, keys, how)
 
 
+def null_safe_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` in which null keys match each other."""
+    key = F.struct(*keys).alias("_key")
+    keyed_table = table.select("*", key).drop(*keys)
+    return lookup(rows.select("*", key), keyed_table, ["_key"], how).drop("_key")
+
+
 def with_group_size(rows: DataFrame, **keys: str) -> DataFrame:
     """Add, under each given name, the number of rows that share the row's value of that column.
 

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.equivalent_sql import statements
@@ -8,26 +10,34 @@ from tests.comparing import assert_same_rows, run_sql
 
 JOBS, STATEMENTS = all_jobs(), statements()
 
-every_stated_job = pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS.keys()))
-
+# The fixtures for each case's session and input folder.
+CASES = {
+    "typical": ("spark", "small_dir"),
+    "odd_and_shuffled": ("shuffling_spark", "odd_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 
-def check(name, spark, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
 
+@pytest.fixture(scope="module")
+def results(request):
+    """The pending result of each selected case. On tiny inputs one job alone leaves cores idle."""
 
-@every_stated_job
-def test_on_typical_tables(name, spark, small_dir):
-    check(name, spark, small_dir)
+    def run(name, spark, data_dir):
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
-
-@every_stated_job
-def test_on_odd_rows_with_nothing_small_enough_to_broadcast(name, shuffling_spark, odd_dir):
-    check(name, shuffling_spark, odd_dir)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, case): pool.submit(run, name, *map(request.getfixturevalue, CASES[case]))
+        for name, case in (map(item.callspec.params.get, ("name", "case")) for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_stated_job
-def test_on_empty_tables(name, spark, empty_dir):
-    check(name, spark, empty_dir)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS.keys()))
+@pytest.mark.parametrize("case", CASES)
+def test_job_matches_its_statement(results, name, case):
+    assert_same_rows(*results[name, case].result())
 
 
 def test_only_exports_estimates_and_models_lack_a_statement():
