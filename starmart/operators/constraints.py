@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -36,15 +36,15 @@ class Constraints:
 
 
 class ConstraintViolation(ValueError):
-    """Rows offered to a table break its constraints. ``offered`` holds them for inspection."""
+    """Some of the rows ``offered`` to a table break its constraints."""
 
-    def __init__(self, table: str, offered: DataFrame, broken: Sequence[Row]):
-        details = "; ".join(
-            f"{row.violating_rows} rows break {row.constraint_type}({row.column_names})"
-            for row in broken
-        )
-        super().__init__(f"Load of {table} refused: {details}")
-        self.offered = offered
+    def __init__(self, table: str, offered: DataFrame, constraints: Constraints, violating: int):
+        super().__init__(f"Load of {table} refused: {violating} rows break {constraints}")
+        self.offered, self.constraints, self.violating_rows = offered, constraints, violating
+
+    def report(self) -> DataFrame:
+        """Which constraints are broken, and by how many rows each."""
+        return constraint_report(self.offered, self.constraints).where(F.col("violating_rows") > 0)
 
 
 def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
@@ -74,30 +74,21 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 
 def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
-    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint.
-
-    Clean rows, the usual case, cost one aggregate per key. The full report is made only if that
-    finds a repeat or a null.
-    """
-    suspect = (F.count("*") > 1) | F.bool_or(_has_null(rows, constraints.not_null))
-    checks = (
-        rows.groupBy(*key).agg(suspect.alias("suspect")).where("suspect").select("suspect")
-        for _, key in constraints.keys
-    )
-    if reduce(DataFrame.union, checks).isEmpty():
-        return
-    broken = constraint_report(rows, constraints).where(F.col("violating_rows") > 0).collect()
-    if broken:
-        raise ConstraintViolation(table, rows, broken)
+    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint."""
+    tally = rows.select(F.lit(1)).union(conforming_rows(rows, constraints).select(F.lit(-1)))
+    violating = tally.groupBy().sum().first()[0]
+    if violating:
+        raise ConstraintViolation(table, rows, constraints, violating)
 
 
 def conforming_rows(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """The rows that take part in no violation. All rows of a repeated key go, none is preferred."""
     others = [name for name in rows.columns if name not in constraints.primary_key]
+    conforms = (F.count("*") == 1) & ~F.bool_or(_has_null(rows, constraints.not_null))
     kept = (
         rows.groupBy(*constraints.primary_key)
-        .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in others))
-        .where((F.col("_rows") == 1) & ~_has_null(rows, constraints.not_null))
+        .agg(conforms.alias("_conforms"), *(F.first(name).alias(name) for name in others))
+        .where("_conforms")
     )
     for key in constraints.unique:
         kept = lookup(kept, _repeated_keys(rows, key).select(*key), key, "left_anti")

@@ -11,6 +11,9 @@ from starmart.scratch import checkpoint
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SAMPLE_FRACTION = 0.01
 
+# Pieces of hot keys land in partitions at random, so they must be well below a partition's size.
+_PIECES_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a smaller ``table`` that may itself grow with the data.
@@ -48,7 +51,7 @@ def with_group_size(rows: DataFrame, **keys: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over as many tasks as it fills, copying only its rows of ``table``.
+    """Spread each hot key over as many tasks as it needs, copying only its rows of ``table``.
 
     The salt is the row's input partition. That also splits identical rows, and unlike a random
     number it comes out the same when a lost task runs again.
@@ -68,14 +71,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys, null included, that would overfill a shuffle partition, and the tasks each needs.
+    """Keys, null included, that would crowd a shuffle partition, and the tasks each needs.
 
-    There are always fewer such keys than shuffle partitions, so the result is safe to broadcast.
+    There are at most a few such keys per shuffle partition, so the result is safe to broadcast.
     It is estimated from a sample, which affects the balance of the join but never its result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.struct(*keys).alias("_hot_key")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("_hot_key").count()
-    fair_share = counts.select(F.sum("count") / partitions).scalar()
+    fair_share = counts.select(F.sum("count") / (partitions * _PIECES_PER_PARTITION)).scalar()
     tasks = F.ceil(F.col("count") / fair_share).cast("int")
     return checkpoint(counts.select("_hot_key", tasks.alias("_tasks")).where(F.col("_tasks") > 1))

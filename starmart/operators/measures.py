@@ -1,53 +1,59 @@
 """Aggregates that can be computed in two steps, before and after a join. All of them skip nulls."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Aggregate = Callable[[Column], Column]
 
-class Measure(NamedTuple):
-    """An aggregate in one step (``whole``), and as a ``partial`` result with its ``merge``."""
 
-    whole: Column
-    partial: Column
-    merge: Callable[[Column], Column]
+@dataclass(frozen=True)
+class Measure:
+    """A value, aggregated in one step by ``whole``, or in two by ``partial`` and then ``merge``."""
 
+    value: Column
+    whole: Aggregate
+    partial: Aggregate
+    merge: Aggregate
 
-def total(value: Column | str) -> Measure:
-    """The sum; null without any value."""
-    summed = F.sum(value)
-    return Measure(summed, summed, F.sum)
+    def where(self, condition: Column) -> Measure:
+        """The same measure over the rows that meet a condition."""
+        return replace(self, value=F.when(condition, self.value))
 
+    def or_zero(self) -> Measure:
+        """The same measure with every missing value counted as zero."""
+        return replace(self, value=F.coalesce(self.value, F.lit(0)))
 
-def total_where(condition: Column, value: str) -> Measure:
-    """The sum over the rows that meet ``condition``; zero without any value."""
-    return total(F.coalesce(F.when(condition, F.col(value)), F.lit(0.0)))
+
+def total(column: str) -> Measure:
+    """The sum; null without any value."""
+    return Measure(F.col(column), F.sum, F.sum, F.sum)
 
 
 def row_count() -> Measure:
     """The number of rows."""
-    counted = F.count("*")
-    return Measure(counted, counted, F.sum)
+    return Measure(F.lit(1), F.count, F.count, F.sum)
 
 
-def greatest(value: Column | str) -> Measure:
+def greatest(column: str) -> Measure:
     """The largest value."""
-    largest = F.max(value)
-    return Measure(largest, largest, F.max)
+    return Measure(F.col(column), F.max, F.max, F.max)
 
 
-def least(value: Column | str) -> Measure:
+def least(column: str) -> Measure:
     """The smallest value."""
-    smallest = F.min(value)
-    return Measure(smallest, smallest, F.min)
+    return Measure(F.col(column), F.min, F.min, F.min)
 
 
-def mean(value: Column | str) -> Measure:
+def mean(column: str) -> Measure:
     """The unweighted mean of the rows' values."""
     return Measure(
-        F.avg(value),
-        F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")),
+        F.col(column),
+        F.avg,
+        lambda value: F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")),
         lambda partial: F.try_divide(F.sum(partial["sum"]), F.sum(partial["count"])),
     )

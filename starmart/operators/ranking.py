@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import comparable
 from starmart.scratch import materialize
 
-# Values in one histogram bin are within about 0.1% of each other.
-_BINS_PER_LOG_UNIT = 1024
+# Values in one histogram bin are within about 0.4% of each other.
+_BINS_PER_LOG_UNIT = 256
 
 # A fraction counts as reached if it is so at nine decimal places.
 _FRACTION_TOLERANCE = 5e-10

@@ -1,4 +1,4 @@
-"""Changing a table's shape: wide to long, long to a full grid, several tables to one."""
+"""Changing a table's shape: wide to long, several tables to one, a span to its periods."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -33,18 +33,10 @@ def unpivot(
     return rows.select(*carried, F.inline(F.array(*structs)))
 
 
-def dense_grid(cells: DataFrame, entity: str, row: str, column: str, value: str) -> DataFrame:
-    """Complete each entity's cells to a grid of its own rows and columns, null where missing.
-
-    Meant for chart axes, whose length doesn't depend on the size of the data.
-    """
-    with_axis = cells.withColumn("_axis", F.collect_set(column).over(Window.partitionBy(entity)))
-    lines = with_axis.groupBy(entity, row).agg(
-        F.first("_axis").alias("_axis"),
-        F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"),
-    )
-    grid = lines.withColumn(column, F.explode("_axis"))
-    return grid.select(entity, row, column, F.try_element_at("_cells", column).alias(value))
+def trim_grid(cells: DataFrame, entity: str, axis: str, value: str) -> DataFrame:
+    """Drop from each entity's full grid the lines along ``axis`` that hold no value at all."""
+    line = Window.partitionBy(entity, axis)
+    return cells.withColumn("_kept", F.count(value).over(line) > 0).where("_kept").drop("_kept")
 
 
 def period_spine(rows: DataFrame, period: str, through: int) -> DataFrame:

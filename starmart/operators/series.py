@@ -20,6 +20,11 @@ class Series:
     period: str
     value: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of a point."""
+        return (*self.keys, self.period, self.value)
+
     @property
     def whole(self) -> WindowSpec:
         """A window over all points of a series."""

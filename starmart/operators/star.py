@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.measures import Measure
+from starmart.operators.reshape import unpivot
 from starmart.operators.sizing import fits_broadcast
 
 
@@ -119,15 +120,42 @@ class Star:
             else:
                 large[dimension.key] = table
         if not large:
-            return rows.groupBy(*by).agg(*(m.whole.alias(name) for name, m in measures.items()))
+            whole = (measure.whole(measure.value).alias(name) for name, measure in measures.items())
+            return rows.groupBy(*by).agg(*whole)
 
         grain = [name for name in rows.columns if name in by or name in large]
-        rows = rows.groupBy(*grain).agg(*(m.partial.alias(name) for name, m in measures.items()))
+        parts = (measure.partial(measure.value).alias(name) for name, measure in measures.items())
+        rows = rows.groupBy(*grain).agg(*parts)
         for key, table in large.items():
             rows = rows.join(table, key)
         merged = (measure.merge(F.col(name)).alias(name) for name, measure in measures.items())
         return rows.groupBy(*by).agg(*merged)
 
+    def aggregate_across(
+        self, attribute: str, by: Sequence[str], together: str | None = None, **measures: Measure
+    ) -> DataFrame:
+        """Like ``aggregate``, with each group split by a fixed-size dimension's ``attribute``.
+
+        A group gets a row for every value of the attribute, with null measures where it has no
+        facts. These rows pass all shuffles as one wide row, which is several times less to move,
+        and are split up at the end. Those with the same value in the column ``together`` end up in
+        one partition, so that windows within it need no further shuffle.
+        """
+        members = self._owner(attribute).rows.select(attribute).toArrow()[0].unique().to_pylist()
+        cells = {
+            f"_{name}_{index}": measure.where(F.col(attribute) == member)
+            for index, member in enumerate(members)
+            for name, measure in measures.items()
+        }
+        if not cells:
+            return self.aggregate([*by, attribute], **measures)
+        wide = self.aggregate(by, **cells)
+        branches = [
+            {attribute: F.lit(member), **{name: F.col(f"_{name}_{index}") for name in measures}}
+            for index, member in enumerate(members)
+        ]
+        return unpivot(wide.repartition(together) if together else wide, by, branches)
+
     def flag_orphans(self) -> DataFrame:
         """Every fact row, with a column per dimension that is true where its key has no match.
 

@@ -23,6 +23,8 @@ def value_history(
     state = F.col("_state")
     runs = (
         events.select(*keys, time, time_slice.alias("_slice"), F.struct(value).alias("_state"))
+        # The join below would add this filter to one side only, and the two could share no shuffle.
+        .where(F.isnotnull("_slice"))
         .withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(in_slice)))
         .where("_changed")
         .withColumns({"_run": F.row_number().over(in_slice), "_until": F.lead(time).over(in_slice)})
@@ -31,8 +33,8 @@ def value_history(
         F.count("*").alias("_runs"),
         F.min(time).alias("_first_start"),
         F.min("_until").alias("_second_start"),
-        F.min_by(state, time).alias("_first"),
-        F.max_by(state, time).alias("_last"),
+        F.struct(F.min_by(state[value], time)).alias("_first"),
+        F.struct(F.max_by(state[value], time)).alias("_last"),
     )
     placed = _place_slices(slices, Window.partitionBy(*keys))
     return (

@@ -23,27 +23,27 @@ from starmart.scratch import materialize
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per numeric column of the text extract: missing, readable and unreadable values, and range."""
     names = ("year", *NUMBER_COLUMNS)
-    text, value = F.col("text"), F.col("value")
-    parsed = F.when(F.col("column_name") == "year", parse_year(text)).otherwise(parse_number(text))
-    missing = null_tokens(text, MISSING_TOKENS).isNull()
+    text, value, is_year = F.col("text"), F.col("value"), F.col("index") == 0
+    given = F.count(null_tokens(text, MISSING_TOKENS))
     counts = {
-        "missing_values": F.count_if(missing),
+        "missing_values": F.count("*") - given,
         "readable_values": F.count(value),
-        "unreadable_values": F.count_if(~missing & value.isNull()),
+        "unreadable_values": given - F.count(value),
         "negative_values": F.count_if(value < 0),
     }
     profile = (
-        unpivot(raw, [], [{"column_name": F.lit(name), "text": F.col(name)} for name in names])
-        .withColumn("value", parsed)
-        .groupBy("column_name")
+        raw.select(F.posexplode(F.array(*names)).alias("index", "text"))
+        .withColumn("value", parse_number(text))
+        .withColumn("value", F.when(is_year, parse_year(text)).otherwise(value))
+        .groupBy("index")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
     )
-    columns = inline_table(raw.sparkSession, [(name,) for name in names], "column_name STRING")
-    return columns.join(profile, "column_name", "left").fillna(0, list(counts))
+    columns = inline_table(raw.sparkSession, [*enumerate(names)], "index INT, column_name STRING")
+    return columns.join(profile, "index", "left").fillna(0, list(counts)).drop("index")
 
 
 def loss_funnel(raw: DataFrame) -> DataFrame:

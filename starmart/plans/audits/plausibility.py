@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import comparable, percentage, positive
 from starmart.operators.measures import mean, total
 from starmart.operators.series import with_neighbor_median
-from starmart.plans.energy import COUNTRY_YEAR, FIGURE
+from starmart.plans.energy import COUNTRY_YEAR
 from starmart.plans.inputs import read_star
 from starmart.plans.reports.trends import GENERATION, generation_series
 
@@ -19,8 +19,11 @@ def audit_share_consistency(
 ) -> DataFrame:
     """Find reported source shares that disagree with those that the generation figures imply."""
     star = read_star(spark, data_dir).with_values("electricity_twh")
-    figures = star.aggregate(
-        FIGURE, reported_pct=mean("electricity_share_pct"), twh=total("electricity_twh")
+    figures = star.aggregate_across(
+        "source_code",
+        COUNTRY_YEAR,
+        reported_pct=mean("electricity_share_pct"),
+        twh=total("electricity_twh"),
     )
     all_sources = F.sum("twh").over(Window.partitionBy(*COUNTRY_YEAR))
     gap = F.abs(F.col("reported_pct") - F.col("computed_pct"))

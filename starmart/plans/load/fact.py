@@ -66,8 +66,7 @@ def offer_fact(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         if _IMPORTED_FACT.name not in warehouse.names():
             raise
         _log.warning("%s", refusal)
-        offered = refusal.offered.count()
-        violating = offered - conforming_rows(refusal.offered, _IMPORTED_FACT.constraints).count()
+        offered, violating = refusal.offered.count(), refusal.violating_rows
     return warehouse.read(_IMPORTED_FACT).agg(
         F.lit(offered).cast("bigint").alias("offered_rows"),
         F.lit(violating).cast("bigint").alias("violating_rows"),

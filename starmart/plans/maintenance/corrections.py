@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.changes import replace_keys
 from starmart.operators.duplicates import last_per_key
 from starmart.operators.intervals import with_version_key
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, null_safe_lookup
 from starmart.operators.star import Star
 from starmart.parallel import concurrently
 from starmart.plans import tables
@@ -51,20 +51,23 @@ def resolve_keys(revisions: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def fact_changes(keyed: DataFrame) -> DataFrame:
-    """The winning revision per fact key as a fact row, with its ``year`` and ``country_name``.
+def keyed_winners(revisions: DataFrame, star: Star) -> DataFrame:
+    """Each figure's winning revision with its keys and status, stored for repeated use.
 
-    The changes are stored, because a merge reads them both to remove rows and to add them.
+    The winners are chosen first, so a figure that is revised all the time is resolved only once.
     """
-    resolved = keyed.where(F.col("status") == RESOLVED)
-    revisions = resolved.select(*FACT_KEYS, *REVISION_ORDER, *FACT_MEASURES, *_TOUCHED)
-    winners = last_per_key(revisions, FACT_KEYS, REVISION_ORDER)
-    return materialize(winners.withColumnRenamed("revised_at", "created_at"))
+    needed = revisions.select(*FIGURE, *REVISION_ORDER, *FACT_MEASURES)
+    return materialize(resolve_keys(materialize(last_per_key(needed, FIGURE, REVISION_ORDER)), star))
 
 
-def corrected_star(star: Star, changes: DataFrame) -> Star:
-    """The star as it is after the changes, without storing it."""
-    return star.with_fact(replace_keys(star.fact, changes.select(*FACT_KEYS), _standing(changes)))
+def corrected_star(star: Star, winners: DataFrame) -> Star:
+    """The star as it is after the corrections, without storing it."""
+    return star.with_fact(replace_keys(star.fact, *_fact_changes(winners)))
+
+
+def touched_country_years(winners: DataFrame) -> DataFrame:
+    """The years and country names that have a correction, even one that changes no value."""
+    return _resolved(winners).select(*_TOUCHED).distinct()
 
 
 def apply_revisions(warehouse: Warehouse, revisions: DataFrame, star: Star) -> None:
@@ -72,31 +75,34 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame, star: Star) -> N
 
     Only the years with a correction are rewritten. Revisions that don't resolve are quarantined.
     """
-    load, keyed = warehouse.load(), resolve_keys(revisions, star)
-
-    def merge() -> None:
-        changes = fact_changes(keyed)
-        load.merge(tables.UNCHECKED_FACT, changes.select(*FACT_KEYS), _standing(changes))
-
-    unresolved = keyed.where(F.col("status") != RESOLVED).distinct()
-    concurrently(load.spark, merge, lambda: load.write(UNRESOLVED_REVISIONS, unresolved))
+    load, winners = warehouse.load(), keyed_winners(revisions, star)
+    failures = winners.where(F.col("status") != RESOLVED).select(*FIGURE, "status")
+    unresolved = null_safe_lookup(revisions, failures, FIGURE).distinct()
+    concurrently(
+        load.spark,
+        lambda: load.merge(tables.UNCHECKED_FACT, *_fact_changes(winners)),
+        lambda: load.write(UNRESOLVED_REVISIONS, unresolved),
+    )
     load.publish()
 
 
-def refresh_summary(warehouse: Warehouse, star: Star, touched: DataFrame) -> None:
-    """Sum the ``touched`` years and country names anew from ``star``, in the stored summary.
+def refresh_summary(warehouse: Warehouse, star: Star, winners: DataFrame) -> None:
+    """Sum the corrected country-years anew and replace them in the stored summary.
 
-    A country-year is summed over all versions of that name, not only the corrected one.
+    A country-year is summed over all versions of that name, not only the corrected one. It makes
+    no difference whether the corrections have already been applied to ``star``.
     """
-    touched_keys = (
+    touched = materialize(touched_country_years(winners))
+    touched_keys = materialize(
         lookup(star.dimension("dim_country"), touched, ["country_name"])
         .join(F.broadcast(star.dimension("dim_date")), "year")
         .select("date_key", "country_key")
     )
     facts = star.fact.select(*FACT_KEYS, "electricity_twh")
-    facts = lookup(facts, materialize(touched_keys), touched_keys.columns, "left_semi")
+    facts = materialize(lookup(facts, touched_keys, touched_keys.columns, "left_semi"))
+    sums = group_totals(corrected_star(star.with_fact(facts), winners))
     load = warehouse.load()
-    load.merge(tables.ANNUAL_SUMMARY, touched, group_totals(star.with_fact(facts)))
+    load.merge(tables.ANNUAL_SUMMARY, touched, sums)
     load.publish()
 
 
@@ -113,29 +119,30 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Store the annual summary, then refresh only the country-years that corrections touch."""
     star, warehouse = read_star(spark, data_dir), Warehouse(spark, location)
-    _, changes = concurrently(
+    _, winners = concurrently(
         spark,
         lambda: warehouse.replace(tables.ANNUAL_SUMMARY, group_totals(star)),
-        lambda: _read_changes(spark, data_dir, star),
+        lambda: keyed_winners(read_table(spark, data_dir, "observation_revisions"), star),
     )
-    touched = changes.select(*_TOUCHED).distinct()
-    refresh_summary(warehouse, corrected_star(star, changes), touched)
-    marks = touched.withColumn("refreshed", F.lit(True))
+    refresh_summary(warehouse, star, winners)
+    marks = touched_country_years(winners).withColumn("refreshed", F.lit(True))
     return warehouse.read(tables.ANNUAL_SUMMARY).join(marks, _TOUCHED, "left").fillna(False)
 
 
 def audit_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a summary made before the corrections disagrees with the corrected detail."""
     star = read_star(spark, data_dir)
-    corrected = corrected_star(star, _read_changes(spark, data_dir, star))
-    return summary_drift(group_totals(star), group_totals(corrected))
+    winners = keyed_winners(read_table(spark, data_dir, "observation_revisions"), star)
+    return summary_drift(group_totals(star), group_totals(corrected_star(star, winners)))
 
 
-def _read_changes(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
-    return fact_changes(resolve_keys(read_table(spark, data_dir, "observation_revisions"), star))
+def _resolved(winners: DataFrame) -> DataFrame:
+    return winners.where(F.col("status") == RESOLVED)
 
 
-def _standing(changes: DataFrame) -> DataFrame:
-    return changes.where(F.isnotnull("electricity_twh")).select(
-        *FACT_KEYS, *FACT_MEASURES, "created_at"
-    )
+def _fact_changes(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact keys whose stored rows go, and the rows that take their place."""
+    resolved = _resolved(winners)
+    standing = resolved.where(F.isnotnull("electricity_twh"))
+    rows = standing.select(*FACT_KEYS, *FACT_MEASURES, F.col("revised_at").alias("created_at"))
+    return resolved.select(*FACT_KEYS), rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.years import decade
 from starmart.operators.duplicates import last_per_key
 from starmart.operators.joins import lookup
-from starmart.operators.measures import greatest, total, total_where
+from starmart.operators.measures import greatest, total
 from starmart.operators.numbering import with_previous
 from starmart.operators.reshape import unpivot
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY, is_renewable
@@ -34,7 +34,7 @@ def generation_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
     per_country = star.with_dimension("dim_country", materialize(classed)).aggregate(
         ["year", "country_name", *bases],
         total_twh=total("electricity_twh"),
-        renewable_twh=total_where(is_renewable(), "electricity_twh"),
+        renewable_twh=total("electricity_twh").where(is_renewable()).or_zero(),
     )
     by_basis = [{"basis": F.lit(basis), band: F.col(basis)} for basis in bases]
     return (
@@ -58,7 +58,7 @@ def low_carbon_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
         ["year", "population_band", *COUNTRY],
         people=greatest("population"),
         twh=total("electricity_twh"),
-        low_carbon_twh=total_where(F.col("is_low_carbon"), "electricity_twh"),
+        low_carbon_twh=total("electricity_twh").where(F.col("is_low_carbon")).or_zero(),
     )
     people = F.sum("people")
     return (

@@ -12,7 +12,7 @@ from starmart.functions.numbers import (
     rounded_percentage,
 )
 from starmart.operators.measures import mean
-from starmart.operators.reshape import dense_grid
+from starmart.operators.reshape import trim_grid
 from starmart.operators.series import Series, mark_evenly, trailing_periods
 from starmart.operators.star import Star
 from starmart.plans.energy import FOCUS_COUNTRY
@@ -54,8 +54,14 @@ def mean_shares(star: Star) -> DataFrame:
 def share_grids(star: Star, years: int = HEATMAP_YEARS) -> DataFrame:
     """Each country's mean shares over its own last ``years`` years, as a grid without holes."""
     shares = Series(("country_name",), "year", "electricity_share_pct")
-    cells = trailing_periods(mean_shares(star), shares, years)
-    grid = dense_grid(cells, "country_name", "year", "source_name", shares.value)
+    cells = star.with_values(shares.value).aggregate_across(
+        "source_name",
+        ["country_name", "year"],
+        together="country_name",
+        electricity_share_pct=mean(shares.value),
+    )
+    recent = trailing_periods(cells, shares, years).drop("last_period")
+    grid = trim_grid(recent, "country_name", "source_name", shares.value)
     filled = F.coalesce(shares.value, F.lit(0.0))
     return grid.withColumns(
         {

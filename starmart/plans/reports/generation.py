@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import rounded_percentage
-from starmart.operators.measures import Measure, row_count, total, total_where
+from starmart.operators.measures import Measure, row_count, total
 from starmart.operators.ranking import best_first
 from starmart.operators.star import Star
 from starmart.plans.energy import FOCUS_COUNTRY, SOURCES, is_renewable
@@ -60,7 +60,7 @@ def country_totals(star: Star) -> DataFrame:
     """Renewable and total generation by year and country."""
     return star.aggregate(
         ["year", "country_name"],
-        renewable_twh=total_where(is_renewable(), "electricity_twh"),
+        renewable_twh=total("electricity_twh").where(is_renewable()).or_zero(),
         total_modeled_twh=total("electricity_twh"),
     )
 
@@ -77,12 +77,8 @@ def renewable_shares(star: Star) -> DataFrame:
 
 def totals_by_source(star: Star, by: Sequence[str], **more_measures: Measure) -> DataFrame:
     """Generation with one column per source, <code>_twh, which is null without any value."""
-    columns = {
-        f"{source.code}_twh": total(
-            F.when(F.col("source_code") == source.code, F.col("electricity_twh"))
-        )
-        for source in SOURCES
-    }
+    twh, code = total("electricity_twh"), F.col("source_code")
+    columns = {f"{source.code}_twh": twh.where(code == source.code) for source in SOURCES}
     return star.aggregate(by, **columns, **more_measures)
 
 

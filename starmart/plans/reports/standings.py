@@ -60,7 +60,8 @@ def yearly_renewable_ranking(
 
 def generation_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each source's generation is concentrated in a few countries, year by year."""
-    producers = generation_series(read_star(spark, data_dir)).where(F.col("electricity_twh") > 0)
+    points = generation_series(read_star(spark, data_dir), together=None)
+    producers = points.where(F.col("electricity_twh") > 0)
     measured = concentration(producers, ["year", "source_code"], "electricity_twh", fraction=0.8)
     return measured.withColumnsRenamed(
         {"members": "producers", "total": "total_twh", "members_needed": "countries_for_80_pct"}
@@ -81,12 +82,12 @@ def approx_country_counts(
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of reported shares across countries, each of which weighs the same."""
     percentiles = (10, 50, 90)
-    reported = read_star(spark, data_dir).with_values("electricity_share_pct")
-    shares = reported.aggregate(
-        ["year", "source_code", "country_name"], share=mean("electricity_share_pct")
+    shares = read_star(spark, data_dir).aggregate_across(
+        "source_code", ["year", "country_name"], share=mean("electricity_share_pct")
     )
+    reported = shares.where(F.isnotnull("share"))
     quantiles = F.percentile_approx("share", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
-    return shares.groupBy("year", "source_code").agg(
+    return reported.groupBy("year", "source_code").agg(
         F.count("*").alias("countries"),
         *(quantiles[index].alias(f"p{p}_pct") for index, p in enumerate(percentiles)),
     )

@@ -14,11 +14,15 @@ GENERATION = Series(("country_name", "source_code"), "year", "electricity_twh")
 _MIN_TREND_POINTS = 3
 
 
-def generation_series(star: Star) -> DataFrame:
-    """The points of every series. A year without any value is a gap, while zero is a value."""
-    return star.with_values("electricity_twh").aggregate(
-        ["country_name", "source_code", "year"], electricity_twh=total("electricity_twh")
+def generation_series(star: Star, together: str | None = "country_name") -> DataFrame:
+    """The points of every series, by default partitioned for windows within a country.
+
+    A year without any value is a gap, while zero is a value.
+    """
+    points = star.aggregate_across(
+        "source_code", ["country_name", "year"], together, electricity_twh=total("electricity_twh")
     )
+    return points.where(F.isnotnull("electricity_twh")).select(*GENERATION.columns)
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +70,6 @@ def leading_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         generation_series(read_star(spark, data_dir))
         .where(twh > 0)
-        # One shuffle by country serves both the choice of leader and the window after it.
-        .repartition("country_name")
         .groupBy("country_name", "year")
         .agg(F.min(candidate).alias("leader"))
         .select(

@@ -40,11 +40,13 @@ def test_a_summary_refresh_changes_the_touched_country_years_only(spark, warehou
     stale = warehouse.replace(
         tables.ANNUAL_SUMMARY, group_totals(star).withColumn("electricity_twh", F.lit(-1.0))
     )
-    touched = frame(spark, [(2020, "Brazil")], "year INT, country_name STRING")
     is_touched = (F.col("year") == 2020) & (F.col("country_name") == "Brazil")
-    expected = stale.where(~is_touched).union(group_totals(star).where(is_touched)).toArrow()
-    for _ in range(2):
-        corrections.refresh_summary(warehouse, star, touched)
+    feed = read_table(spark, odd_dir, "observation_revisions").where(is_touched)
+    winners = corrections.keyed_winners(feed, star)
+    corrected = corrections.corrected_star(star, winners)
+    expected = stale.where(~is_touched).union(group_totals(corrected).where(is_touched)).toArrow()
+    for current in (star, corrected):
+        corrections.refresh_summary(warehouse, current, winners)
         assert_same_rows(warehouse.read(tables.ANNUAL_SUMMARY), expected)
 
 

@@ -49,11 +49,12 @@ def test_overlapping_loads_keep_each_others_tables(warehouse, rows):
     assert warehouse.names() == [BY_YEAR.name, PLAIN.name]
 
 
-@pytest.mark.parametrize("bad_row", [(None, "b"), (2, "a")])
-def test_a_refused_load_leaves_the_stored_rows(warehouse, rows, bad_row):
+@pytest.mark.parametrize("bad_row, broken", [((None, "b"), "not_null"), ((2, "a"), "primary_key")])
+def test_a_refused_load_leaves_the_stored_rows(warehouse, rows, bad_row, broken):
     warehouse.replace(CHECKED, rows((1, "kept")))
-    with pytest.raises(ConstraintViolation, match="test.checked refused"):
+    with pytest.raises(ConstraintViolation, match="test.checked refused") as refusal:
         warehouse.replace(CHECKED, rows((2, "a"), bad_row))
+    assert tuples(refusal.value.report().select("constraint_type")) == [(broken,)]
     assert tuples(warehouse.read(CHECKED)) == [(1, "kept")]
 
 
