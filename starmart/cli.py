@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from starmart.jobs import all_jobs
+from starmart.plans.energy import MISSING_TOKENS
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
 from starmart.session import build_session
-from starmart.sources.deliveries import read_lines
+from starmart.sources.deliveries import Delivery, read_lines
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import extract, figures, revisions
 
@@ -38,8 +39,8 @@ def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the whole warehouse from headed CSV files."""
     warehouse = Warehouse(build_session(), options.warehouse)
     loaded_at = options.loaded_at or datetime.now(UTC).replace(tzinfo=None)
-    lines = read_lines(warehouse.spark, options.csv)
-    refresh_warehouse(warehouse, lines, loaded_at, options.run_id)
+    delivery = Delivery(read_lines(warehouse.spark, options.csv), MISSING_TOKENS, options.delimiter)
+    refresh_warehouse(warehouse, delivery, loaded_at, options.run_id)
     _deliver(refresh_totals(warehouse))
 
 
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result; default: show its top")
 
     refresh.add_argument("--csv", required=True, help="a file, folder or glob")
+    refresh.add_argument("--delimiter", default=",", help="between fields; default: a comma")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to resume it")
     refresh.add_argument("--loaded-at", type=datetime.fromisoformat, help="in UTC; default: now")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")

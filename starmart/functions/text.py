@@ -1,6 +1,7 @@
 """Reading values out of delivered text without ever failing on bad input."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,10 +13,6 @@ _INTEGER = r"\A\s*+[+-]?\d{1,18}\s*+\z"
 
 # Possessive quantifiers keep matching linear, and the stack flat, on very long fields.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r'[^",]*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_TEXT = rf'\G,"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+'
 
 
 def null_tokens(text: Column, tokens: Sequence[str]) -> Column:
@@ -41,14 +38,22 @@ def parse_year(text: Column) -> Column:
     return F.when(is_year, number).cast("int")
 
 
-def split_record(line: Column) -> Column:
-    """The unquoted fields of one comma-separated line, or null if its quoting is broken.
+def split_record(line: Column, delimiter: str = ",") -> Column:
+    """The unquoted fields of one CSV line, or null if its quoting is broken.
 
     Fields may be enclosed in double quotes, with inner quotes doubled. A backslash is plain text.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_TEXT))
-    unquoted = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError(f"A delimiter is one character other than the quote, not {delimiter!r}")
+    gap = re.escape(delimiter)
+    bare_text = f'[^"{gap}]*+'
+    field = f'(?:"{_QUOTED_TEXT}"|{bare_text})'
+    well_quoted = line.rlike(rf"\A{field}(?:{gap}{field})*+\z")
+
+    next_text = rf'\G{gap}"?+((?<="){_QUOTED_TEXT}|{bare_text})"?+'
+    texts = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(next_text))
+    unquoted = F.transform(texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, gap)).when(well_quoted, unquoted)
 
 
 def sorted_list(names: Column) -> Column:

@@ -13,7 +13,7 @@ from starmart.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges of two node columns: each ``node`` with the least one connected to it, its ``root``.
+    """For edges of two columns: each ``node`` with the least one connected to it, its ``root``.
 
     Roots themselves have no row.
     """
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def group_pairs(pairs: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """Add ``name``: the least ``left`` value among all pairs chained to the row's by either column."""
+    """Add ``name``: the least ``left`` value of all pairs chained to this one by either column."""
     hubs = pairs.groupBy(right).agg(F.min(left).alias("_hub"))
     roots = component_roots(lookup(pairs, hubs, [right]).select(left, "_hub"))
     rooted = lookup(pairs, roots.withColumnRenamed("node", left), [left], "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import null_tokens, parse_number, parse_year, sorted_list
 from starmart.operators.duplicates import collapse_copies, describe_duplicates
-from starmart.operators.reshape import inline_table, labeled_union, unpivot
+from starmart.operators.reshape import inline_table, labeled_union
 from starmart.plans.energy import (
     COUNTRY_YEAR,
     DEFAULT_LOAD_TIME,
@@ -21,7 +21,7 @@ from starmart.scratch import materialize
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per numeric column of the text extract: missing, readable and unreadable values, and range."""
+    """Per numeric column of the extract: missing, readable and unreadable values, and range."""
     names = ("year", *NUMBER_COLUMNS)
     text, value, is_year = F.col("text"), F.col("value"), F.col("index") == 0
     given = F.count(null_tokens(text, MISSING_TOKENS))
@@ -78,8 +78,11 @@ def reconcile_totals(
 
     Every figure is summed on its own, none by subtraction, so they add up only if nothing is lost.
     """
-    staged = staging.staged_rows(raw).groupBy(staging.has_country_code().alias("is_country"))
-    staged = materialize(staged.agg(*(F.sum(s.value_column).alias(s.value_column) for s in SOURCES)))
+    staged = materialize(
+        staging.staged_rows(raw)
+        .groupBy(staging.has_country_code().alias("is_country"))
+        .agg(*(F.sum(source.value_column).alias(source.value_column) for source in SOURCES))
+    )
     repeats = years.where(~F.col("conflicting") & (F.col("copies") > 1))
     loaded = fact.join(F.broadcast(sources), "source_key").groupBy("source_code")
     parts = {

@@ -1,4 +1,4 @@
-"""Audits that look for figures which are well-formed but probably wrong."""
+"""Audits that look for figures which are well-formed but probably wrong or incomplete."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from starmart.operators.measures import mean, total
 from starmart.operators.series import with_neighbor_median
 from starmart.plans.energy import COUNTRY_YEAR
 from starmart.plans.inputs import read_star
+from starmart.plans.reports.generation import country_totals
 from starmart.plans.reports.trends import GENERATION, generation_series
 
 _NEIGHBOR_YEARS = 3
@@ -42,3 +43,26 @@ def generation_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0)
         .withColumn("ratio", F.col("electricity_twh") / positive(F.col("neighbor_median")))
         .where((F.col("neighbors") >= _MIN_NEIGHBORS) & (comparable(F.col("ratio")) > factor))
     )
+
+
+def audit_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each year is, before trusting a report on the latest one.
+
+    ``started`` and ``stopped`` count the countries with values in only this year or only the one
+    before. ``coverage_pct`` is the part of the earlier year's generation that is reported again.
+    """
+    totals = country_totals(read_star(spark, data_dir).with_values("electricity_twh"))
+    now = totals.select("country_name", "year", F.col("total_modeled_twh").alias("twh"))
+    before = now.withColumn("year", F.col("year") + 1).withColumnRenamed("twh", "earlier")
+    reported_again = F.when(F.isnotnull("twh"), F.col("earlier"))
+    return (
+        now.join(before, ["country_name", "year"], "full")
+        .groupBy("year")
+        .agg(
+            F.count("twh").alias("countries"),
+            F.count_if(F.isnull("earlier")).alias("started"),
+            F.count_if(F.isnull("twh")).alias("stopped"),
+            percentage(F.zeroifnull(F.sum(reported_again)), F.sum("earlier")).alias("coverage_pct"),
+        )
+        .where(F.col("countries") > 0)
+    )

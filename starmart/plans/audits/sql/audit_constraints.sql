@@ -16,7 +16,8 @@ WITH group_sizes(table_name, constraint_type, column_names, sizes) AS (VALUES
         SELECT count(*) FROM dim_energy_source GROUP BY source_code HAVING count(source_code) > 1))
 ),
 null_counts(table_name, column_names, violating_rows) AS (
-    SELECT 'fact_energy_generation', unnest(['date_key', 'country_key', 'source_key', 'created_at']),
+    SELECT 'fact_energy_generation',
+           unnest(['date_key', 'country_key', 'source_key', 'created_at']),
            count(*) - unnest([count(date_key), count(country_key), count(source_key),
                               count(created_at)])
     FROM fact_energy_generation

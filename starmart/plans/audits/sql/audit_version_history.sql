@@ -8,7 +8,8 @@ WITH judged AS (
             FROM dim_country other
             WHERE other.country_name = this.country_name AND other.iso_code = this.iso_code
               AND other.country_key < this.country_key
-              AND greatest(other.start_year, this.start_year) <= least(other.end_year, this.end_year)
+              AND greatest(other.start_year, this.start_year)
+                  <= least(other.end_year, this.end_year)
            ) AS clashes
     FROM dim_country this
 )

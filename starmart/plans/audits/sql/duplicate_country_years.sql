@@ -1,6 +1,8 @@
 -- The country-years with several rows, and the columns in which those differ.
 WITH repeated AS (
-    SELECT * FROM $country_rows QUALIFY count(*) OVER (PARTITION BY country_name, iso_code, year) > 1
+    SELECT *
+    FROM $country_rows
+    QUALIFY count(*) OVER (PARTITION BY country_name, iso_code, year) > 1
 ),
 counts AS (
     SELECT country_name, iso_code, year, count(*) AS row_count,
@@ -11,7 +13,8 @@ counts AS (
 differing AS (
     SELECT country_name, iso_code, year, column_name
     FROM repeated
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (country_name, iso_code, year))))
+    UNPIVOT INCLUDE NULLS
+        (cell FOR column_name IN (COLUMNS(* EXCLUDE (country_name, iso_code, year))))
     GROUP BY ALL
     HAVING count(DISTINCT [cell]) > 1
 )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.intervals import count_overlaps, is_valid, with_version_key
 from starmart.operators.measures import row_count
+from starmart.operators.star import Star
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY
 from starmart.plans.inputs import read_star, read_table
 from starmart.scratch import materialize
@@ -44,14 +45,8 @@ def history_faults(versions: DataFrame) -> DataFrame:
     )
 
 
-def audit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored country dimension for backward ranges, overlaps and wrong current flags."""
-    return history_faults(read_table(spark, data_dir, "dim_country"))
-
-
-def audit_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find facts tied to a version that wasn't valid in their year, and name the one that was."""
-    star = read_star(spark, data_dir)
+def misplaced_facts(star: Star) -> DataFrame:
+    """The facts outside their version's range, by key and year, with the ``valid_country_key``."""
     versions = star.dimension("dim_country")
     usage = star.using("dim_date").aggregate(["country_key", "year"], fact_rows=row_count())
     misplaced = (
@@ -66,3 +61,13 @@ def audit_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_rows",
         F.col("country_key").alias("valid_country_key"),
     )
+
+
+def audit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored country dimension for backward ranges, overlaps and wrong current flags."""
+    return history_faults(read_table(spark, data_dir, "dim_country"))
+
+
+def audit_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find facts tied to a version that wasn't valid in their year, and name the one that was."""
+    return misplaced_facts(read_star(spark, data_dir))

@@ -7,38 +7,39 @@ from starmart.functions.text import sorted_list
 from starmart.plans import tables
 from starmart.plans.energy import EXTRACT_COLUMNS, MISSING_TOKENS
 from starmart.plans.inputs import read_table
-from starmart.sources import deliveries
+from starmart.sources.deliveries import OTHER_COLUMNS, Delivery
 from starmart.sources.warehouse import Load, Warehouse
 
 
-def landed_rows(lines: DataFrame) -> DataFrame:
+def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The delivered files whose lines are kept as a table in ``data_dir``."""
+    return Delivery(read_table(spark, data_dir, "energy_csv_lines"), MISSING_TOKENS)
+
+
+def landed_rows(delivery: Delivery) -> DataFrame:
     """The well-formed records of all files, with the extract's columns found by header name."""
-    return deliveries.read_by_name(lines, EXTRACT_COLUMNS, MISSING_TOKENS)
+    return delivery.read(EXTRACT_COLUMNS)
 
 
-def store_raw(load: Load, lines: DataFrame) -> None:
+def store_raw(load: Load, delivery: Delivery) -> None:
     """Store the well-formed records as the raw table."""
-    load.write(tables.RAW, landed_rows(lines))
+    load.write(tables.RAW, landed_rows(delivery))
 
 
-def quarantine_lines(load: Load, lines: DataFrame) -> None:
+def quarantine_lines(load: Load, delivery: Delivery) -> None:
     """Store the lines that don't make it into the raw table."""
-    load.write(tables.MALFORMED_LINES, deliveries.malformed_lines(lines))
+    load.write(tables.MALFORMED_LINES, delivery.malformed_lines())
 
 
-def delivery_report(lines: DataFrame, malformed: DataFrame) -> DataFrame:
+def delivery_report(delivery: Delivery, malformed: DataFrame) -> DataFrame:
     """Per headed file: its records, its ``malformed`` lines, and how its header has drifted."""
-    records = (
-        lines.where(F.col("line_no") != deliveries.HEADER_LINE)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("records"))
-    )
+    records = delivery.body().groupBy("file_name").agg(F.count("*").alias("records"))
     faults = malformed.groupBy("file_name").agg(
         F.count("*").alias("malformed_records"), F.min("line_no").alias("first_malformed_line")
     )
     header, expected = F.coalesce("header", F.array()), F.lit(list(EXTRACT_COLUMNS))
     return (
-        deliveries.read_headers(lines)
+        delivery.headers()
         .join(records, "file_name", "left")
         .join(faults, "file_name", "left")
         .fillna({"records": 0, "malformed_records": 0})
@@ -54,21 +55,24 @@ def csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None)
     Malformed records are skipped and missing-value tokens become null. The stored table also keeps
     the columns that the warehouse doesn't know.
     """
-    lines = read_table(spark, data_dir, "energy_csv_lines")
-    raw = Warehouse(spark, location).replace(tables.RAW, landed_rows(lines))
-    return raw.drop(deliveries.OTHER_COLUMNS)
+    rows = landed_rows(read_delivery(spark, data_dir))
+    return Warehouse(spark, location).replace(tables.RAW, rows).drop(OTHER_COLUMNS)
+
+
+def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every column of the delivered files with inferred types, to explore a new delivery."""
+    return read_delivery(spark, data_dir).read_typed()
 
 
 def csv_delivery_report(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Check each file for malformed records and header drift, and quarantine the bad lines."""
-    lines = read_table(spark, data_dir, "energy_csv_lines")
-    warehouse = Warehouse(spark, location)
-    malformed = warehouse.replace(tables.MALFORMED_LINES, deliveries.malformed_lines(lines))
-    return delivery_report(lines, malformed)
+    delivery, warehouse = read_delivery(spark, data_dir), Warehouse(spark, location)
+    malformed = warehouse.replace(tables.MALFORMED_LINES, delivery.malformed_lines())
+    return delivery_report(delivery, malformed)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its records, so that drift between files shows."""
-    return deliveries.infer_types(read_table(spark, data_dir, "energy_csv_lines"), MISSING_TOKENS)
+    return read_delivery(spark, data_dir).column_types()

@@ -17,6 +17,7 @@ from starmart.plans.load.fact import store_fact
 from starmart.plans.load.normalized import store_metrics, store_observations
 from starmart.plans.reports.publishing import REPORTS, store_and_export, store_reports
 from starmart.plans.reports.summary import store_summary
+from starmart.sources.deliveries import Delivery
 from starmart.sources.warehouse import Load, Table, Warehouse, new_run_id
 
 # Each step's actions are independent of each other, and run side by side.
@@ -81,20 +82,20 @@ def refresh_star(
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    lines: DataFrame,
+    delivery: Delivery,
     loaded_at: datetime,
     run_id: str | None = None,
     stop_after: str | None = None,
 ) -> None:
-    """Rebuild every layer, report, audit and export from the lines of delivered CSV files.
+    """Rebuild every layer, report, audit and export from delivered CSV files.
 
     Readers keep seeing the earlier warehouse until the last step. To resume a run that stopped,
     call this again with the same ``run_id``.
     """
     steps = {
         "landing": [
-            partial(landing.store_raw, lines=lines),
-            partial(landing.quarantine_lines, lines=lines),
+            partial(landing.store_raw, delivery=delivery),
+            partial(landing.quarantine_lines, delivery=delivery),
         ],
         **star_steps(lambda load: load.read(tables.RAW), loaded_at),
         "reports": [
@@ -126,7 +127,7 @@ def warehouse_refresh(
     """
     warehouse = Warehouse(spark, location)
     for _ in range(runs):
-        refresh_warehouse(warehouse, read_table(spark, data_dir, "energy_csv_lines"), loaded_at)
+        refresh_warehouse(warehouse, landing.read_delivery(spark, data_dir), loaded_at)
     return refresh_totals(warehouse)
 
 

@@ -1,7 +1,8 @@
 -- The conforming rows are loaded. All rows are then accepted only if that is the same set.
 WITH judged AS (
     SELECT electricity_twh,
-           coalesce(date_key + country_key + source_key IS NOT NULL AND created_at IS NOT NULL, false)
+           date_key IS NOT NULL AND country_key IS NOT NULL AND source_key IS NOT NULL
+           AND created_at IS NOT NULL
            AND count(*) OVER (PARTITION BY date_key, country_key, source_key) = 1 AS conforms
     FROM fact_energy_generation
 ),

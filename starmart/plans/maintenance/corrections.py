@@ -57,7 +57,8 @@ def keyed_winners(revisions: DataFrame, star: Star) -> DataFrame:
     The winners are chosen first, so a figure that is revised all the time is resolved only once.
     """
     needed = revisions.select(*FIGURE, *REVISION_ORDER, *FACT_MEASURES)
-    return materialize(resolve_keys(materialize(last_per_key(needed, FIGURE, REVISION_ORDER)), star))
+    winners = materialize(last_per_key(needed, FIGURE, REVISION_ORDER))
+    return materialize(resolve_keys(winners, star))
 
 
 def corrected_star(star: Star, winners: DataFrame) -> Star:

@@ -8,8 +8,9 @@ from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
 from starmart.parallel import concurrently
 from starmart.plans import tables
+from starmart.plans.audits.versions import misplaced_facts
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY
-from starmart.plans.inputs import read_table
+from starmart.plans.inputs import read_star, read_table
 from starmart.plans.load import staging
 from starmart.plans.load.dimensions import band_snapshots
 from starmart.scratch import materialize
@@ -97,6 +98,25 @@ def surrogate_rekey(spark: SparkSession, data_dir: str, location: str | None = N
     )
 
 
+def fact_version_repair(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Store the fact with each misplaced row moved to the country version valid in its year.
+
+    Totals by country don't change, but reports by band do. A row stays if no version is valid.
+    """
+    star = read_star(spark, data_dir)
+    dates = F.broadcast(star.dimension("dim_date"))
+    keys = ["date_key", "country_key"]
+    moves = misplaced_facts(star).join(dates, "year").select(*keys, "valid_country_key")
+    repaired = (
+        lookup(star.fact, materialize(moves), keys, "left")
+        .withColumn("country_key", F.coalesce("valid_country_key", "country_key"))
+        .select(*star.fact.columns)
+    )
+    return Warehouse(spark, location).replace(tables.UNCHECKED_FACT, repaired)
+
+
 def _require_one_current(versions: DataFrame) -> None:
     current = versions.groupBy(*COUNTRY).agg(F.count_if("is_current").alias("current_versions"))
     offender = current.where(F.col("current_versions") != 1).first()

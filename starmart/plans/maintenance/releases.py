@@ -10,7 +10,7 @@ from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, SOURCES
 from starmart.plans.inputs import read_table
 from starmart.plans.load import staging
-from starmart.plans.load.landing import landed_rows
+from starmart.plans.load.landing import landed_rows, read_delivery
 from starmart.plans.load.normalized import observations
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Table, Warehouse
@@ -86,5 +86,5 @@ def release_merge(spark: SparkSession, data_dir: str, location: str | None = Non
 def _releases(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "old": read_table(spark, data_dir, "energy_raw"),
-        "new": landed_rows(read_table(spark, data_dir, "energy_csv_lines")),
+        "new": landed_rows(read_delivery(spark, data_dir)),
     }

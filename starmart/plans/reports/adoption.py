@@ -66,7 +66,7 @@ def solar_threshold_spells(
 def first_crossings(
     spark: SparkSession, data_dir: str, threshold: float = ADOPTION_THRESHOLD_PCT
 ) -> DataFrame:
-    """Find the year each country first reached the threshold in each source, and its cohort size."""
+    """Find when each country first reached the threshold in each source, and its cohort's size."""
     crossings = (
         read_star(spark, data_dir)
         .where(F.col("electricity_share_pct") >= threshold)

@@ -53,7 +53,8 @@ def renewable_totals(breakdown: DataFrame) -> DataFrame:
 
 def renewable_leaders(breakdown: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """The ``k`` countries with the most renewable generation in one year's breakdown."""
-    return renewable_totals(breakdown).orderBy(*best_first("country_name", "renewable_twh")).limit(k)
+    ranking = best_first("country_name", "renewable_twh")
+    return renewable_totals(breakdown).orderBy(*ranking).limit(k)
 
 
 def country_totals(star: Star) -> DataFrame:

@@ -75,8 +75,8 @@ def store_reports(load: Load, star: Star) -> None:
 
     def from_summary() -> None:
         store_summary(load, star)
-        summary = Star(load.read(tables.ANNUAL_SUMMARY), dimensions=())
-        store_all({SHARES: generation.renewable_shares(summary), FROM_SUMMARY: latest_summary(load)})
+        shares = generation.renewable_shares(Star(load.read(tables.ANNUAL_SUMMARY), dimensions=()))
+        store_all({SHARES: shares, FROM_SUMMARY: latest_summary(load)})
 
     concurrently(
         load.spark,

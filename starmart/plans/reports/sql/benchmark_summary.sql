@@ -8,6 +8,7 @@ WITH variants AS (
 )
 SELECT *,
        CASE WHEN avg_ms > 0 THEN
-           max(avg_ms) FILTER (query_name = 'fact_original') OVER (PARTITION BY benchmark_id) / avg_ms
+           max(avg_ms) FILTER (query_name = 'fact_original') OVER (PARTITION BY benchmark_id)
+               / avg_ms
        END AS speedup
 FROM variants

@@ -9,5 +9,6 @@ WITH ranked AS (
 )
 SELECT this.*, earlier.year_rank AS previous_rank
 FROM ranked this
-LEFT JOIN ranked earlier ON earlier.country_name = this.country_name AND earlier.year = this.year - 1
+LEFT JOIN ranked earlier
+    ON earlier.country_name = this.country_name AND earlier.year = this.year - 1
 WHERE this.year_rank <= 10

@@ -1,11 +1,13 @@
 """Headed CSV files whose layouts differ from file to file.
 
 Spark's CSV reader lines files up by column position, and which records it drops depends on the
-columns that a query selects. Here every record is read under its own file's header instead. The
-work is done on *lines*: rows of ``file_name``, ``line_no`` (from 1, the header) and ``line_text``.
+columns that a query selects. Here every record is read under its own file's header instead.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,102 +16,128 @@ from starmart.functions.text import is_integer, null_tokens, parse_number, split
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_records
 
-HEADER_LINE = 1
 OTHER_COLUMNS = "other_columns"
 
+_HEADER_LINE = 1
+
 # From the narrowest type to the one that holds any text.
 _TYPES = ("BIGINT", "DOUBLE", "STRING")
 
+# More distinct names than this means that data lines are being taken for headers.
+_MAX_COLUMNS = 2000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at a path, folder or glob. Large files are read by many tasks."""
     scan = spark.read.schema("line_text STRING").text(path)
-    return number_records(scan, "line_no", per_file=True).select(
-        "file_name", "line_no", "line_text"
-    )
-
+    numbered = number_records(scan, "line_no", per_file=True)
+    return numbered.select("file_name", "line_no", "line_text")
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` as an array of names; null if its quoting is broken."""
-    return lines.where(F.col("line_no") == HEADER_LINE).select(
-        "file_name", split_record(F.col("line_text")).alias("header")
-    )
 
+@dataclass(frozen=True)
+class Delivery:
+    """Files with one record per line, in which the ``missing`` tokens stand for null.
 
-def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below a header, with its columns, their ``fields`` and their ``fault``, if any."""
-    records = lines.where(F.col("line_no") != HEADER_LINE).withColumn(
-        "fields", split_record(F.col("line_text"))
-    )
-    fault = (
-        F.when(F.trim("line_text") == "", "blank")
-        .when(F.isnull("fields"), "broken_quotes")
-        .when(F.isnull("header"), "broken_header")
-        .when(F.size("fields") != F.size("header"), "field_count")
-    )
-    return lookup(records, headers, ["file_name"]).withColumn("fault", fault)
-
+    ``lines`` has a ``file_name``, a ``line_no`` that is 1 for the header, and the ``line_text``.
+    """
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that ``read_by_name`` skips, each with its ``fault``."""
-    records = read_records(lines, read_headers(lines))
-    return records.where(F.isnotnull("fault")).select("file_name", "line_no", "fault", "line_text")
+    lines: DataFrame
+    missing: Sequence[str] = ("",)
+    delimiter: str = ","
+
+    def headers(self) -> DataFrame:
+        """Each file's ``header`` as an array of names; null if its quoting is broken."""
+        first_lines = self.lines.where(F.col("line_no") == _HEADER_LINE)
+        return first_lines.select("file_name", self._fields().alias("header"))
+
+    def body(self) -> DataFrame:
+        """All other lines."""
+        return self.lines.where(F.col("line_no") != _HEADER_LINE)
+
+    def malformed_lines(self) -> DataFrame:
+        """The lines that reading skips, each with its ``fault``."""
+        skipped = self._records(self.headers(), "left").where(F.isnotnull("fault"))
+        return skipped.select("file_name", "line_no", "fault", "line_text")
+
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """One row of text per well-formed record: ``file_name``, ``columns`` and ``other_columns``.
+
+        A column that a file lacks is null. Every further field, including the second use of a
+        name, is kept in ``other_columns`` as a name and a value, so that a new layout loses nothing
+        and doesn't change the table's schema.
+        """
+        header, wanted = F.col("header"), F.col("wanted")
+        places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
+        layouts = (
+            self.headers()
+            .withColumn("wanted", places.cast("array<int>"))
+            .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), wanted))
+        )
 
+        def value(at: Column) -> Column:
+            return null_tokens(F.get("fields", at), self.missing)
 
-def read_by_name(lines: DataFrame, columns: Sequence[str], missing: Sequence[str]) -> DataFrame:
-    """One row of text per well-formed record: ``file_name``, ``columns`` and ``other_columns``.
+        def named_value(at: Column) -> Column:
+            return F.struct(header[at].alias("name"), value(at).alias("value"))
 
-    A column that a file lacks is null, as is a value among the ``missing`` tokens. Every further
-    field, including the second use of a name, is kept in ``other_columns`` as a name and a value,
-    so that a new layout loses nothing and doesn't change the table's schema.
-    """
-    header = F.col("header")
-    wanted = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
-    layouts = (
-        read_headers(lines)
-        .withColumn("wanted", wanted.cast("array<int>"))
-        .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), "wanted"))
-    )
-
-    def value(at: Column) -> Column:
-        return null_tokens(F.get("fields", at), missing)
-
-    def named_value(at: Column) -> Column:
-        return F.struct(header[at].alias("name"), value(at).alias("value"))
-
-    places = F.col("wanted")
-    return (
-        read_records(lines, layouts)
-        .where(F.isnull("fault"))
-        .select(
+        return self._well_formed(layouts).select(
             "file_name",
-            *(value(places[index]).alias(name) for index, name in enumerate(columns)),
+            *(value(wanted[index]).alias(name) for index, name in enumerate(columns)),
             F.transform("others", named_value).alias(OTHER_COLUMNS),
         )
-    )
 
+    def read_typed(self) -> DataFrame:
+        """Every column of any file, in name order, as the narrowest type for all its values."""
+        found = self.headers().select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
+        if len(found) > _MAX_COLUMNS:
+            raise ValueError(f"The headers name more than {_MAX_COLUMNS} different columns")
+        names = sorted(name for (name,) in found)
+        if not names:
+            return self.lines.select("file_name").where(F.lit(False))
+        # Headers may hold any text, so the columns go by their position until the end.
+        places = [f"_{index}" for index in range(len(names))]
+        text = self.read(names).toDF("file_name", *places, OTHER_COLUMNS)
+        types = text.agg(*(_narrowest_type(F.col(place)) for place in places)).first()
+        typed = (F.col(place).cast(kind) for place, kind in zip(places, types, strict=True))
+        return text.select("file_name", *typed).toDF("file_name", *names)
+
+    def column_types(self) -> DataFrame:
+        """Per file and header field, the narrowest type for all its values, and their number."""
+        text = null_tokens(F.col("text"), self.missing)
+        seen = (
+            self._well_formed(self.headers())
+            .select("file_name", F.posexplode("fields").alias("index", "text"))
+            .groupBy("file_name", "index")
+            .agg(_narrowest_type(text).alias("inferred_type"), F.count(text).alias("value_count"))
+        )
+        declared = self.headers().select("file_name", F.posexplode("header").alias("index", "name"))
+        return declared.join(seen, ["file_name", "index"], "left").select(
+            "file_name",
+            (F.col("index") + 1).alias("column_position"),
+            F.col("name").alias("column_name"),
+            F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type"),
+            F.zeroifnull("value_count").alias("value_count"),
+        )
 
-def infer_types(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
-    """Per file and header field, the narrowest type that holds all its values, and their number.
+    def _fields(self) -> Column:
+        return split_record(F.col("line_text"), self.delimiter)
 
-    A column without values is 'STRING'.
-    """
-    headers = read_headers(lines)
-    text = F.col("text")
-    width = F.when(is_integer(text), 0).when(F.isnotnull(parse_number(text)), 1).otherwise(2)
-    seen = (
-        read_records(lines, headers)
-        .where(F.isnull("fault"))
-        .select("file_name", F.posexplode("fields").alias("index", "text"))
-        .where(~text.isin(*missing))
-        .groupBy("file_name", "index")
-        .agg(F.max(width).alias("width"), F.count("*").alias("value_count"))
-    )
-    declared = headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
-    return declared.join(seen, ["file_name", "index"], "left").select(
-        "file_name",
-        (F.col("index") + 1).alias("column_position"),
-        "column_name",
-        F.coalesce(F.get(F.lit(list(_TYPES)), "width"), F.lit(_TYPES[-1])).alias("inferred_type"),
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
-    )
+    def _records(self, headers: DataFrame, how: str) -> DataFrame:
+        fault = (
+            F.when(F.isnull("header"), "no_readable_header")
+            .when(F.trim("line_text") == "", "blank")
+            .when(F.isnull("fields"), "broken_quotes")
+            .when(F.size("fields") != F.size("header"), "field_count")
+        )
+        records = self.body().withColumn("fields", self._fields())
+        return lookup(records, headers, ["file_name"], how).withColumn("fault", fault)
+
+    def _well_formed(self, headers: DataFrame) -> DataFrame:
+        return self._records(headers, "inner").where(F.isnull("fault"))
+
+
+def _narrowest_type(text: Column) -> Column:
+    """An aggregate that names the first of the types to hold every value; 'STRING' without any."""
+    is_number = F.isnotnull(parse_number(text))
+    rank = F.when(is_integer(text), 0).when(is_number, 1).when(text.isNotNull(), 2)
+    return F.coalesce(F.get(F.lit(list(_TYPES)), F.max(rank)), F.lit("STRING"))

@@ -30,7 +30,7 @@ _GROUP_SUBTOTALS = Table("live.group_totals_by_bucket", partition_by=BUCKET)
 SOLAR_COHORTS = Table("live.solar_cohorts", partition_by=BUCKET)
 _SOLAR_FIGURES = Table("live.solar_cohorts_figures", partition_by=BUCKET)
 
-# Choose enough buckets for one to be a few hundred megabytes, and keep the number for a table's life.
+# Choose enough for a bucket to be a few hundred megabytes, and keep the number for a table's life.
 DEFAULT_BUCKETS = 8
 
 

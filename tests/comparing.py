@@ -24,7 +24,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows in any order, doubles up to rounding error."""
-    left, right = (_sorted(t if isinstance(t, pa.Table) else t.toArrow()) for t in (actual, expected))
+    left, right = _sorted(actual), _sorted(expected)
     assert [(f.name, f.type) for f in left.schema] == [(f.name, f.type) for f in right.schema]
     assert left.num_rows == right.num_rows
     for field in left.schema:
@@ -41,8 +41,9 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     """Order by the exact columns first, so that rounding error cannot change the order."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rough = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(index): column for index, column in enumerate([*exact, *rough])})

@@ -202,9 +202,9 @@ def _odd_revisions(random: Random) -> list[tuple]:
         day = datetime(2026, pick([3, 6, 9]), pick([7, 8, 9, 30]))
         made = day + timedelta(hours=pick([0, 2.5, 12, 23.75]))
         delay = timedelta(hours=pick([-1, 0, 23.5, 24, 24.5, 48, 900]))
-        busy = ("Brazil", "BRZ", 2020, "solar")
+        figure = pick([figure, figure, ("Brazil", "BRZ", 2020, "solar")])
         measures = (pick([None, 1.0, 1.0, 2.5]), *_odd_measures(random)[1:])
-        rows.append((revision_id, *pick([figure, figure, busy]), *measures, made, made + delay, None))
+        rows.append((revision_id, *figure, *measures, made, made + delay, None))
     return rows
 
 

@@ -2,60 +2,96 @@
 
 import gzip
 
-from starmart.sources import deliveries
-from tests.comparing import tuples
+import pytest
+
+from starmart.plans.load.landing import csv_ingest, csv_union_by_name
+from starmart.plans.load.staging import typed_rows
+from starmart.sources.deliveries import Delivery, read_lines
+from tests.comparing import assert_same_rows, tuples
 from tests.samples import columns_of, frame, line_rows
 
 FILES = {
     "first.csv": 'a,b\n1,"x,y"\n1,"x,y"\n2\n3,4,5\n\n"6,7\nNA, NA',
-    "second.csv": 'B,b,"a",b\n1.5,2,3,4\n2,,1e3,n/a',
-    "third.csv": "a,b",
+    "second.csv": 'B,b,"a",b,c.d\n1.5,2,3,4, +7\n2,,1e3,n/a,',
+    "third.csv": "a,e",
 }
 
 
-def lines(spark):
-    return frame(spark, line_rows(FILES), columns_of("energy_csv_lines"))
+def delivery_of(spark, rows, delimiter=","):
+    return Delivery(frame(spark, rows, columns_of("energy_csv_lines")), ("", "NA"), delimiter)
+
+
+@pytest.fixture
+def delivery(spark):
+    return delivery_of(spark, [*line_rows(FILES), ("headless.csv", 9, "1,2")])
 
 
-def test_each_file_is_read_under_its_own_header(spark):
-    landed = deliveries.read_by_name(lines(spark), ["a", "b", "c"], ["", "NA"])
+def test_each_file_is_read_under_its_own_header(delivery):
+    landed = delivery.read(["a", "b", "c.d"])
     assert tuples(landed) == [
         ("first.csv", None, " NA", None, []),
         ("first.csv", "1", "x,y", None, []),
         ("first.csv", "1", "x,y", None, []),
         ("second.csv", "1e3", None, None, [("B", "2"), ("b", "n/a")]),
-        ("second.csv", "3", "2", None, [("B", "1.5"), ("b", "4")]),
+        ("second.csv", "3", "2", " +7", [("B", "1.5"), ("b", "4")]),
     ]
     assert landed.count() == landed.select("a").count() == 5
 
 
-def test_every_skipped_line_is_reported_with_its_fault(spark):
-    assert tuples(deliveries.malformed_lines(lines(spark)).select("line_no", "fault")) == [
+def test_every_skipped_line_is_reported_with_its_fault(delivery):
+    assert tuples(delivery.malformed_lines().select("line_no", "fault")) == [
         (4, "field_count"),
         (5, "field_count"),
         (6, "blank"),
         (7, "broken_quotes"),
+        (9, "no_readable_header"),
     ]
 
 
-def test_one_value_is_enough_to_widen_a_column(spark):
-    types = deliveries.infer_types(lines(spark), ["", "NA"]).where("file_name <> 'first.csv'")
+def test_one_value_is_enough_to_widen_a_column(delivery):
+    types = delivery.column_types().where("file_name <> 'first.csv'")
     assert tuples(types.drop("column_name")) == [
         ("second.csv", 1, "DOUBLE", 2),
         ("second.csv", 2, "BIGINT", 1),
         ("second.csv", 3, "DOUBLE", 2),
         ("second.csv", 4, "STRING", 2),
+        ("second.csv", 5, "BIGINT", 1),
         ("third.csv", 1, "STRING", 0),
         ("third.csv", 2, "STRING", 0),
     ]
 
 
+def test_a_typed_read_has_every_column_of_any_file(delivery):
+    typed = delivery.read_typed()
+    kinds = {"B": "double", "a": "double", "b": "string", "c.d": "bigint", "e": "string"}
+    assert typed.dtypes[1:] == list(kinds.items())
+    assert tuples(typed)[2:] == [
+        ("first.csv", None, 1, "x,y", None, None),
+        ("second.csv", 1.5, 3, "2", 7, None),
+        ("second.csv", 2, 1000, None, None, None),
+    ]
+
+
+def test_a_typed_read_stages_to_the_same_values_as_the_landed_text(spark, small_dir, empty_dir):
+    typed = csv_union_by_name(spark, small_dir)
+    as_text = typed.select(*(typed[name].cast("string") for name in typed.columns))
+    assert_same_rows(typed_rows(as_text), typed_rows(csv_ingest(spark, small_dir)))
+    assert csv_union_by_name(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("delimiter", [";", "|", "\t"])
+def test_other_delimiters(spark, delimiter):
+    text = 'a_b\n1,5_x\n"y_z"_'.replace("_", delimiter)
+    landed = delivery_of(spark, line_rows({"file": text}), delimiter).read(["a", "b"])
+    assert tuples(landed.select("a", "b")) == [("1,5", "x"), (f"y{delimiter}z", None)]
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     long_text = "\r\n".join(["id,name", *(f"{n},é{n}" if n % 50 else "" for n in range(3000))])
     (tmp_path / "long.csv").write_text(long_text, encoding="utf-8-sig", newline="")
     (tmp_path / "short.csv.gz").write_bytes(gzip.compress(b"name\nx\n"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    read = tuples(deliveries.read_lines(session, str(tmp_path)))
+    read = tuples(read_lines(session, str(tmp_path)))
     expected = line_rows({"long.csv": long_text, "short.csv.gz": "name\nx"})
     assert [(name.rpartition("/")[2], *line) for name, *line in read] == expected

@@ -31,7 +31,8 @@ def test_null_tokens_match_exactly(spark):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     readable = {"1": 1, " +12.50\t": 12.5, "-.5": -0.5, "7.": 7, "1E-2": 0.01, "3\n": 3}
-    unreadable = [None, "", ".", "NaN", "inf", "1e999", "-1e999", "1,5", "2d", "0x1p3", "٣", "\xa01"]
+    not_finite = ["NaN", "inf", "1e999", "-1e999"]
+    unreadable = [None, "", ".", "1,5", "2d", "0x1p3", "٣", "\xa01", *not_finite]
     assert_maps(spark, parse_number, "STRING", readable | dict.fromkeys(unreadable))
 
 

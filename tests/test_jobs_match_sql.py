@@ -40,8 +40,9 @@ def test_job_matches_its_statement(results, name, case):
     assert_same_rows(*results[name, case].result())
 
 
-def test_only_exports_estimates_and_models_lack_a_statement():
+def test_the_jobs_without_a_statement_are_those_with_tests_of_their_own():
     assert JOBS.keys() - STATEMENTS.keys() == {
+        "csv_union_by_name",
         "analytics_publish",
         "ordered_report_export",
         "approx_country_counts",

@@ -49,7 +49,8 @@ def assert_exact_neighbors(found, vectors, k):
     k = min(k, len(vectors) - 1)
     assert names == list(vectors.index.repeat(k))
     assert ranks == list(range(1, k + 1)) * len(vectors)
-    assert len({pair for pair in zip(names, neighbors, strict=True) if pair[0] != pair[1]}) == len(names)
+    pairs = {(name, other) for name, other in zip(names, neighbors, strict=True) if name != other}
+    assert len(pairs) == len(names)
     apart = np.linalg.norm(vectors.loc[names].values - vectors.loc[neighbors].values, axis=1)
     np.testing.assert_allclose(reported, apart, atol=1e-12)
     best = np.sort(distances(vectors, vectors))[:, 1 : k + 1]
@@ -79,8 +80,8 @@ def test_country_counts_are_within_five_percent(spark, data_dir):
         for period in ("year", "decade")
         for (source, start), names in producers.groupby(["source_code", period]).country_name
     }
-    estimates = {row[:3]: row[3] for row in tuples(standings.approx_country_counts(spark, data_dir))}
-    assert estimates == pytest.approx(exact, rel=0.05)
+    estimates = tuples(standings.approx_country_counts(spark, data_dir))
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05)
 
 
 def test_share_quantiles_are_shares_of_about_the_right_rank(spark, data_dir):
@@ -238,12 +239,15 @@ def test_every_example_gets_a_label_that_test_labels_dont_affect(spark, odd_dir)
     )
     splits = np.where(facts.year >= 2021, "test", "train")
     splits = np.where(facts.gdp_per_capita_band == "Unknown", "unlabeled", splits)
-    assert [row[:3] for row in one] == sorted({*zip(facts.country_key, facts.year, splits, strict=True)})
+    expected = set(zip(facts.country_key, facts.year, splits, strict=True))
+    assert [row[:3] for row in one] == sorted(expected)
     assert {row[3] for row in one} <= set(INCOME_BANDS.labels)
     assert one == other
 
 
-@pytest.mark.parametrize(("kept_band", "expected"), [("Baixo", "Baixo"), ("Alto", "Alto"), ("", "Médio")])
+@pytest.mark.parametrize(
+    ("kept_band", "expected"), [("Baixo", "Baixo"), ("Alto", "Alto"), ("", "Médio")]
+)
 def test_a_classifier_with_one_label_or_none_still_answers(spark, odd_dir, kept_band, expected):
     examples = income.income_examples(read_star(spark, odd_dir)).checkpoint()
     model = income.train_classifier(examples.where(F.col("stored_band") == kept_band))

@@ -216,7 +216,8 @@ def test_replacing_keys_updates_inserts_and_deletes(spark):
     columns = "id INT, value STRING"
     stored = frame(spark, [(None, "old"), (1, "old"), (1, "old"), (2, "old"), (3, "old")], columns)
     keys = frame(spark, [(None,), (1,), (2,), (4,)], "id INT")
-    merged = replace_keys(stored, keys, frame(spark, [(None, "new"), (1, "new"), (4, "new")], columns))
+    replacements = frame(spark, [(None, "new"), (1, "new"), (4, "new")], columns)
+    merged = replace_keys(stored, keys, replacements)
     assert tuples(merged) == [(None, "new"), (1, "new"), (3, "old"), (4, "new")]
 
 

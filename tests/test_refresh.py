@@ -19,6 +19,9 @@ from tests.samples import EDGE_CSV, columns_of, extract_rows, frame
 
 LOADED_AT = datetime(2026, 1, 1)
 
+# Made up for the test: a country-year with two different figures, and a malformed line.
+FLAWED_CSV = "year,iso_code,country,gdp\n2020,DUN,Dun,1\n2020,DUN,Dun,2\nx\n"
+
 LATEST_BREAKDOWN = [
     (2022, "Arden", "Fossil", 60),
     (2022, "Arden", "Low Carbon", 30),
@@ -41,7 +44,7 @@ def commands_share_the_session(spark):
 def loaded(spark, tmp_path_factory):
     inbox, location = tmp_path_factory.mktemp("csv"), str(tmp_path_factory.mktemp("warehouse"))
     (inbox / "edge.csv").write_text(EDGE_CSV)
-    (inbox / "late.csv").write_text("year,iso_code,country,gdp\n2020,DUN,Dun,1\n2020,DUN,Dun,2\nx\n")
+    (inbox / "late.csv").write_text(FLAWED_CSV)
     main(["refresh", "--csv", str(inbox), "--warehouse", location, "--loaded-at", "2026-01-01"])
     return Warehouse(spark, location)
 
@@ -59,7 +62,8 @@ def test_row_counts_show_where_rows_are_lost_and_multiplied(loaded):
 def test_conflicts_and_malformed_lines_are_quarantined(loaded):
     conflicts = loaded.read(tables.CONFLICTS).select("country", "gdp")
     assert tuples(conflicts) == [("Dun", "1"), ("Dun", "2")]
-    assert tuples(loaded.read(tables.MALFORMED_LINES).drop("file_name")) == [(4, "field_count", "x")]
+    malformed = loaded.read(tables.MALFORMED_LINES).drop("file_name")
+    assert tuples(malformed) == [(4, "field_count", "x")]
 
 
 def test_the_calendar_tells_the_clocks_year_from_the_datas(loaded):
@@ -152,8 +156,8 @@ def test_an_unknown_step_is_refused(warehouse, raw):
 
 def test_a_crashed_refresh_shows_nothing_and_resumes_where_it_stopped(warehouse, raw, monkeypatch):
     def countries():
-        summary = warehouse.read(tables.ANNUAL_SUMMARY).select("country_name")
-        return {*tuples(summary), *tuples(warehouse.read(tables.DIM_COUNTRY).select("country_name"))}
+        both = map(warehouse.read, (tables.DIM_COUNTRY, tables.ANNUAL_SUMMARY))
+        return {row for table in both for row in tuples(table.select("country_name"))}
 
     def crash_midway(load, loaded_at):
         load.write(tables.FACT, load.read(tables.FACT).limit(1))

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
 from starmart.equivalent_sql import statements
+from starmart.plans.energy import FACT_KEYS
 from starmart.plans.inputs import read_star
 from starmart.sources.warehouse import Load
 from starmart.streaming import extract, figures, revisions
@@ -61,14 +62,15 @@ def test_observations_equal_the_batch_loads(warehouse, deliver, odd_dir):
     assert_same_rows(warehouse.read(extract.LIVE_OBSERVATIONS), expected)
 
 
-def test_each_revision_is_keyed_once_despite_a_crash(spark, warehouse, deliver, odd_dir, monkeypatch):
-    follow, publish = partial(revisions.follow_fact_keys, star=read_star(spark, odd_dir)), Load.publish
+def test_a_crash_doubles_no_keyed_revision(spark, warehouse, deliver, odd_dir, monkeypatch):
+    follow = partial(revisions.follow_fact_keys, star=read_star(spark, odd_dir))
+    publish = Load.publish
 
     def publish_and_crash(load):
         publish(load)
         raise OSError("lost before the stream saved its progress")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(Load, "publish", publish_and_crash)
         deliver(follow, FEED[:400])
     deliver(follow, FEED[400:])
@@ -76,7 +78,7 @@ def test_each_revision_is_keyed_once_despite_a_crash(spark, warehouse, deliver,
     keyed, rejected = map(warehouse.read, (revisions.KEYED_REVISIONS, revisions.REJECTED_REVISIONS))
     expected = run_sql(statements()["keyed_revisions"], odd_dir)
     assert_same_rows(keyed.union(rejected).drop("status"), expected)
-    assert keyed.count() == len(expected.select(["date_key", "country_key", "source_key"]).drop_null())
+    assert keyed.count() == len(expected.select(FACT_KEYS).drop_null())
 
 
 def test_daily_counts_take_every_revision_once(warehouse, deliver):

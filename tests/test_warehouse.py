@@ -86,7 +86,8 @@ def test_an_empty_partitioned_table_keeps_its_columns(warehouse, rows):
 
 
 def test_an_export_reads_back_without_loss(spark, warehouse):
-    names = [*ODD_NAMES, None, "", " ", "NA", '"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "\tx", "name"]
+    line_breaks = ["a\nb", "a\r\nb", "a\rb"]
+    names = [*ODD_NAMES, *line_breaks, None, "", " ", "NA", '"', '""', '\\"', "\tx", "name"]
     values = [0.1 + 0.2, 1e300, -5e-324, None]
     table = frame(spark, [(n, v) for n in names for v in values], "name STRING, value DOUBLE")
     load = warehouse.load()
