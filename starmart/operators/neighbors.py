@@ -16,6 +16,9 @@ _SMALLEST_CELL, _LARGEST_CELL = 256, 100_000
 # Together these bound the sample that the cells are cut from to about a million vectors.
 _SAMPLE_PER_CELL, _MAX_CELLS = 16, 65_536
 
+# Keeps a neighbor that lies exactly on the radius from being lost to rounding.
+_RADIUS_MARGIN = 1 + 1e-12
+
 
 def nearest_neighbors(rows: DataFrame, name: str, vector: str, k: int) -> DataFrame:
     """Each row's ``k`` nearest others by Euclidean distance: ``rank``, ``neighbor``, ``distance``.
@@ -56,7 +59,7 @@ def _search_cells(candidates: DataFrame, k: int) -> DataFrame:
 
     def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
         asking = cell.loc[cell["copy"] == 1, "vector"].to_numpy()
-        radii = nearest(np.stack(cell["vector"]), np.stack(asking), k)[0][:, -1]
+        radii = nearest(np.stack(cell["vector"]), np.stack(asking), k)[0][:, -1] * _RADIUS_MARGIN
         at, reached = cells.value.leaves_within(np.stack(asking), radii)
         return pd.DataFrame({"cell": reached, "vector": asking[at], "radius": radii[at]})
 

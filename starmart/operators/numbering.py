@@ -2,22 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.scratch import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, numbering all rows from 1 in ascending ``order``.
-
-    The rows are range-sorted and numbered within each range. That layout is stored before it is
-    counted, because range bounds are sampled and could differ in a recomputation.
-    """
-    placed = rows.orderBy(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    return _number_blocks(materialize(placed), [], ["_range"], name).drop("_range")
+    """Add ``name``, numbering all rows from 1 in ascending ``order``, range by sorted range."""
+    in_ranges = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    return _number_blocks(in_ranges, ["_range"], name).drop("_range")
 
 
 def number_records(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
@@ -25,34 +20,11 @@ def number_records(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
 
     The numbers start again in each file if ``per_file``, else run through the files in name order.
     """
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-    )
-    groups, blocks = (["file_name"], ["_split"]) if per_file else ([], ["file_name", "_split"])
-    return _number_blocks(placed, groups, blocks, name).drop("_split")
-
-
-def _number_blocks(
-    placed: DataFrame, groups: Sequence[str], blocks: Sequence[str], name: str
-) -> DataFrame:
-    """Turn ``_place``, which counts up within each block, into one count per group.
-
-    Only the shifts pass through a window and a broadcast. They are one row per task or file split,
-    a list that Spark holds in one place anyway to schedule the scan.
-    """
-    sizes = placed.groupBy(*groups, *blocks).agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last")
-    )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(*blocks))
-    shifts = sizes.select(*groups, *blocks, (rows_so_far - F.col("_last")).alias("_shift"))
-    return (
-        placed.join(F.broadcast(shifts), [*groups, *blocks])
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_place", "_shift")
+    in_splits = scan.withColumns(
+        {"file_name": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
     )
+    restart_by = "file_name" if per_file else None
+    return _number_blocks(in_splits, ["file_name", "_split"], name, restart_by).drop("_split")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,3 +39,25 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         F.struct(*rows.columns).alias("previous"),
     )
     return numbered.join(shifted, ["_position", *keys]).drop("_position")
+
+
+def _number_blocks(
+    rows: DataFrame, block: list[str], name: str, restart_by: str | None = None
+) -> DataFrame:
+    """Number rows that come in blocks, each of which one task reads in order.
+
+    Every task counts on its own, and each block is then shifted behind those before it. There is
+    one shift per task or file split, no more than Spark itself tracks to schedule the work. The
+    counts are stored first, since range bounds and file splits can differ in a recomputation.
+    """
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    blocks = sizes.toArrow().sort_by([(column, "ascending") for column in block])
+    counts = blocks.to_pandas()
+    rows_so_far = (counts.groupby(restart_by) if restart_by else counts)["_rows"].cumsum()
+    shifts = blocks.select(block).append_column("_shift", pa.array(rows_so_far - counts["_last"]))
+    return (
+        placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), block)
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop("_place", "_shift")
+    )

@@ -141,7 +141,10 @@ class Star:
         and are split up at the end. Those with the same value in the column ``together`` end up in
         one partition, so that windows within it need no further shuffle.
         """
-        members = self._owner(attribute).rows.select(attribute).toArrow()[0].unique().to_pylist()
+        owner = self._owner(attribute)
+        if not owner.fixed_size:
+            raise ValueError(f"{owner.name} grows, so it cannot be spread over columns")
+        members = owner.rows.select(attribute).toArrow()[0].unique().to_pylist()
         cells = {
             f"_{name}_{index}": measure.where(F.col(attribute) == member)
             for index, member in enumerate(members)

@@ -58,7 +58,7 @@ def loaded_star(stored: StoredTables) -> Star:
 
 def _read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     stored = Warehouse(spark, data_dir).snapshot()
-    loaded = {name: table for name, table in _LOADED_INPUTS.items() if table.name in stored.names()}
+    loaded = {name: table for name, table in _LOADED_INPUTS.items() if table in stored}
     return [
         stored.read(loaded[name])
         if name in loaded

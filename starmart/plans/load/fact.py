@@ -63,7 +63,7 @@ def offer_fact(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     try:
         offered, violating = warehouse.replace(_IMPORTED_FACT, rows).count(), 0
     except ConstraintViolation as refusal:
-        if _IMPORTED_FACT.name not in warehouse.names():
+        if _IMPORTED_FACT not in warehouse:
             raise
         _log.warning("%s", refusal)
         offered, violating = refusal.offered.count(), refusal.violating_rows

@@ -39,8 +39,7 @@ def delivery_report(delivery: Delivery, malformed: DataFrame) -> DataFrame:
     )
     header, expected = F.coalesce("header", F.array()), F.lit(list(EXTRACT_COLUMNS))
     return (
-        delivery.headers()
-        .join(records, "file_name", "left")
+        delivery.headers.join(records, "file_name", "left")
         .join(faults, "file_name", "left")
         .fillna({"records": 0, "malformed_records": 0})
         .withColumn("missing_columns", sorted_list(F.array_except(expected, header)))

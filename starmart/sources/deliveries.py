@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from starmart.functions.text import is_integer, null_tokens, parse_number, split_record
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_records
+from starmart.operators.sizing import known_small
+from starmart.scratch import checkpoint
 
 OTHER_COLUMNS = "other_columns"
 
@@ -45,10 +48,12 @@ class Delivery:
     missing: Sequence[str] = ("",)
     delimiter: str = ","
 
+    @cached_property
     def headers(self) -> DataFrame:
         """Each file's ``header`` as an array of names; null if its quoting is broken."""
         first_lines = self.lines.where(F.col("line_no") == _HEADER_LINE)
-        return first_lines.select("file_name", self._fields().alias("header"))
+        headers = first_lines.select("file_name", self._fields().alias("header"))
+        return headers if known_small(self.lines) else checkpoint(headers)
 
     def body(self) -> DataFrame:
         """All other lines."""
@@ -56,7 +61,7 @@ class Delivery:
 
     def malformed_lines(self) -> DataFrame:
         """The lines that reading skips, each with its ``fault``."""
-        skipped = self._records(self.headers(), "left").where(F.isnotnull("fault"))
+        skipped = self._records(self.headers, "left").where(F.isnotnull("fault"))
         return skipped.select("file_name", "line_no", "fault", "line_text")
 
     def read(self, columns: Sequence[str]) -> DataFrame:
@@ -68,11 +73,9 @@ class Delivery:
         """
         header, wanted = F.col("header"), F.col("wanted")
         places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
-        layouts = (
-            self.headers()
-            .withColumn("wanted", places.cast("array<int>"))
-            .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), wanted))
-        )
+        others = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), wanted)
+        layouts = self.headers.withColumn("wanted", places.cast("array<int>"))
+        layouts = layouts.withColumn("others", others)
 
         def value(at: Column) -> Column:
             return null_tokens(F.get("fields", at), self.missing)
@@ -88,7 +91,7 @@ class Delivery:
 
     def read_typed(self) -> DataFrame:
         """Every column of any file, in name order, as the narrowest type for all its values."""
-        found = self.headers().select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
+        found = self.headers.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
         if len(found) > _MAX_COLUMNS:
             raise ValueError(f"The headers name more than {_MAX_COLUMNS} different columns")
         names = sorted(name for (name,) in found)
@@ -105,12 +108,12 @@ class Delivery:
         """Per file and header field, the narrowest type for all its values, and their number."""
         text = null_tokens(F.col("text"), self.missing)
         seen = (
-            self._well_formed(self.headers())
+            self._well_formed(self.headers)
             .select("file_name", F.posexplode("fields").alias("index", "text"))
             .groupBy("file_name", "index")
             .agg(_narrowest_type(text).alias("inferred_type"), F.count(text).alias("value_count"))
         )
-        declared = self.headers().select("file_name", F.posexplode("header").alias("index", "name"))
+        declared = self.headers.select("file_name", F.posexplode("header").alias("index", "name"))
         return declared.join(seen, ["file_name", "index"], "left").select(
             "file_name",
             (F.col("index") + 1).alias("column_position"),

@@ -66,6 +66,9 @@ class StoredTables(ABC):
     def _entries(self) -> dict[str, _Entry]:
         """What is stored, by name."""
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._entries()
+
     def names(self) -> list[str]:
         """The names of all tables."""
         return sorted(name for name, entry in self._entries().items() if entry["schema"])
@@ -113,6 +116,10 @@ class Warehouse(StoredTables):
         """Begin a load. One with a ``run_id`` can be resumed by beginning it again."""
         return Load(self, run_id)
 
+    def progress_folder(self, run_id: str) -> str:
+        """Where a resumable load records its finished steps."""
+        return self.folder.url(_progress_of(run_id))
+
     def snapshot(self) -> StoredTables:
         """All tables as they are now, for reading several that must fit together."""
         return Load(self)
@@ -184,7 +191,7 @@ class Load(StoredTables):
         self._write(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table as one more folder. Replacing it with its own rows compacts it."""
         self._write(table, rows, kept=self._folders(table))
 
     def replace_partitions(
@@ -203,7 +210,7 @@ class Load(StoredTables):
         touched = []
         if table.partition_by:
             touched = keys.select(table.partition_by).distinct().toArrow()[0].to_pylist()
-        if table.name not in self._entries():
+        if table not in self:
             self.write(table, replacements)
         elif table.partition_by:
             merged = replace_keys(self.read(table, touched), keys, replacements)
@@ -222,7 +229,7 @@ class Load(StoredTables):
         A step is recorded only after all its tables are written and checked, so whatever a
         crashed step left behind is never read.
         """
-        record = f"_runs/{self._run_id}/{name}.json"
+        record = f"{_progress_of(self._run_id)}/{name}.json"
         if self._run_id and self.folder.exists(record):
             _log.info("Step %s was finished by an earlier attempt", name)
             self._written.update(self.folder.read_json(record))
@@ -285,6 +292,10 @@ def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
 
 
+def _progress_of(run_id: str | None) -> str:
+    return f"_runs/{run_id}"
+
+
 def _home(name: str) -> str:
     return name.replace(".", "/")
 

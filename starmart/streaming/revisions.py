@@ -1,7 +1,4 @@
-"""Streams over the feed of corrections that handle each revision exactly once.
-
-A revision can be delivered again months later, so the ids seen are remembered without a watermark.
-"""
+"""Streams over the feed of corrections that handle each revision exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +23,25 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     return read_inbox(spark, inbox, SCHEMAS["observation_revisions"])
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+
+    A row can come again months later, so there is no watermark. Unlike ``dropDuplicates``, an
+    aggregate merges a flood of copies before the shuffle. In a stream the current timestamp is that
+    of the batch, and a replayed batch keeps it.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 def follow_fact_keys(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None, star: Star | None = None
 ) -> StreamingQuery:
     """Append revisions with their surrogate keys, and quarantine those that don't resolve.
 
-    Keys come from ``star``, or else from the warehouse's own star as it is at each batch.
+    Keys come from ``star``, or else from the warehouse's own star as it is at each batch. Remarks
+    are left behind, as they would swell the stream's state.
     """
 
     def route(load: Load, revisions: DataFrame) -> None:
@@ -43,8 +53,8 @@ def follow_fact_keys(
             lambda: load.append(REJECTED_REVISIONS, keyed.where(~resolved)),
         )
 
-    first_deliveries = feed.dropDuplicates(["revision_id"])
-    return apply_stream(first_deliveries, warehouse, KEYED_REVISIONS, route, every)
+    revisions = first_deliveries(feed.drop("remarks"))
+    return apply_stream(revisions, warehouse, KEYED_REVISIONS, route, every)
 
 
 def follow_daily_revisions(
@@ -52,24 +62,23 @@ def follow_daily_revisions(
 ) -> StreamingQuery:
     """Count revisions, withdrawals and late arrivals by source and by the day they were made."""
     late = F.col("received_at") > F.col("revised_at") + F.expr(_LATE_AFTER)
-    counts = (
-        feed.select(
-            "revision_id",
-            F.to_date("revised_at").alias("revision_day"),
-            "source_code",
-            F.isnull("electricity_twh").alias("withdrawn"),
-            late.alias("late"),
-        )
-        .dropDuplicates(["revision_id"])
-        .groupBy("revision_day", "source_code")
-        .agg(
-            F.count("*").alias("revisions"),
-            F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if("late").alias("late_revisions"),
-        )
+    counted = {
+        "revisions": F.lit(True),
+        "withdrawals": F.isnull("electricity_twh"),
+        "late_revisions": late,
+    }
+    tallies = feed.select(
+        "revision_id",
+        F.to_date("revised_at").alias("revision_day"),
+        "source_code",
+        *(counts.cast("bigint").alias(name) for name, counts in counted.items()),
     )
 
-    def upsert(load: Load, changed: DataFrame) -> None:
-        load.merge(DAILY_REVISIONS, changed.select("revision_day", "source_code"), changed)
+    def add_up(load: Load, arrivals: DataFrame) -> None:
+        rows = arrivals.drop("revision_id")
+        if DAILY_REVISIONS in load:
+            rows = rows.unionByName(load.read(DAILY_REVISIONS))
+        sums = (F.sum(name).alias(name) for name in counted)
+        load.write(DAILY_REVISIONS, rows.groupBy("revision_day", "source_code").agg(*sums))
 
-    return apply_stream(counts, warehouse, DAILY_REVISIONS, upsert, every)
+    return apply_stream(first_deliveries(tallies), warehouse, DAILY_REVISIONS, add_up, every)

@@ -1,18 +1,18 @@
 """Reading an inbox of Parquet files as a stream, and writing a stream into the warehouse."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.scratch import materialize
+from starmart.session import temporary_setting
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A backlog is worked off in batches of about this size, which bounds what one task can receive.
+# A backlog is worked off in batches of about this size, so that a failure repeats little work.
 _BATCH_BYTES = 32 * 2**30
 
 
@@ -56,7 +56,9 @@ def apply_stream(
         load.publish()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    with _state_on_disk(changes.sparkSession):
+    # With no watermark, state outgrows the heap that Spark's default store keeps it on.
+    store = changes.sparkSession.conf.get(_STATE_STORE, None) or _ROCKSDB
+    with temporary_setting(changes.sparkSession, _STATE_STORE, store):
         return _start(writer, warehouse, table, every)
 
 
@@ -64,20 +66,5 @@ def _start(
     writer: DataStreamWriter, warehouse: Warehouse, table: Table, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    progress = warehouse.folder.url(f"_streams/{table.name}")
-    return writer.option("checkpointLocation", progress).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started here keep state in RocksDB, unless the session has chosen a store.
-
-    No revision is ever too late, so there is no watermark and state outgrows an executor's heap.
-    """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
+    checkpoint = f"{warehouse.progress_folder(run_id=table.name)}/checkpoint"
+    return writer.option("checkpointLocation", checkpoint).start()

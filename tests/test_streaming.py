@@ -76,7 +76,7 @@ def test_a_crash_doubles_no_keyed_revision(spark, warehouse, deliver, odd_dir, m
     deliver(follow, FEED[400:])
 
     keyed, rejected = map(warehouse.read, (revisions.KEYED_REVISIONS, revisions.REJECTED_REVISIONS))
-    expected = run_sql(statements()["keyed_revisions"], odd_dir)
+    expected = run_sql(statements()["keyed_revisions"], odd_dir).drop_columns("remarks")
     assert_same_rows(keyed.union(rejected).drop("status"), expected)
     assert keyed.count() == len(expected.select(FACT_KEYS).drop_null())
 
