@@ -55,7 +55,7 @@ class KdTree:
             offset = points[rows, self.axis[node]] - self.threshold[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), self.axis[node]] = offset
-            reached = np.linalg.norm(far_gaps, axis=1) <= radii[rows]
+            reached = _lengths(far_gaps) <= radii[rows]
             near, far = self.child[node] + (offset > 0), self.child[node] + (offset <= 0)
             rows, node = np.r_[rows, rows[reached]], np.r_[near, far[reached]]
             gaps = np.r_[gaps, far_gaps[reached]]
@@ -73,27 +73,38 @@ def nearest(
     tree = KdTree.build(points, _SEARCH_LEAF_SIZE)
     members = _positions(tree.locate(points))
     distances, indexes = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), dtype=int)
+    reach = np.broadcast_to(radii, len(queries)).copy()
 
     def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, visitors in _positions(leaves).items():
-            asking, offered = rows[visitors], members[leaf]
-            apart = np.linalg.norm(queries[asking, None] - points[offered], axis=2)
-            pooled = np.c_[distances[asking], apart]
-            labels = np.c_[indexes[asking], np.broadcast_to(offered, apart.shape)]
+            asking, offered = rows[visitors], points[members[leaf]]
+            # The box around a leaf's points is much tighter than the leaf's part of space.
+            in_box = queries[asking].clip(offered.min(axis=0), offered.max(axis=0))
+            asking = asking[_lengths(queries[asking] - in_box) <= reach[asking]]
+            apart = _lengths(queries[asking, None] - offered)
+            gains = apart.min(axis=1) <= reach[asking]
+            asking, apart = asking[gains], apart[gains]
+
+            pooled = np.hstack([distances[asking], apart])
+            labels = np.hstack([indexes[asking], np.broadcast_to(members[leaf], apart.shape)])
             best = np.argsort(pooled, axis=1)[:, :k]
             distances[asking] = np.take_along_axis(pooled, best, axis=1)
             indexes[asking] = np.take_along_axis(labels, best, axis=1)
+            reach[asking] = np.minimum(reach[asking], distances[asking, -1])
 
-    # A query's own leaf narrows its radius. Blocks of nearby queries then share the other leaves.
-    home, radii = tree.locate(queries), np.broadcast_to(radii, len(queries))
+    # A query's own leaf narrows its reach. Blocks of nearby queries then share the other leaves.
+    home = tree.locate(queries)
     for block in np.array_split(np.argsort(home), len(queries) // _QUERIES_PER_BLOCK + 1):
         visit(block, home[block])
-        reach = np.minimum(radii[block], distances[block, -1])
-        at, leaves = tree.leaves_within(queries[block], reach)
+        at, leaves = tree.leaves_within(queries[block], reach[block])
         elsewhere = leaves != home[block[at]]
         visit(block[at][elsewhere], leaves[elsewhere])
     return distances, indexes
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("...i,...i", vectors, vectors))
+
+
 def _positions(labels: np.ndarray) -> dict[int, np.ndarray]:
     return pd.Series(labels).groupby(labels).indices

@@ -1,4 +1,4 @@
-"""Size checks that decide whether a table may be broadcast."""
+"""Size checks. 'Small' always means within ``spark.sql.autoBroadcastJoinThreshold``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,31 +7,38 @@ from pyspark.sql.types import BooleanType, NumericType
 _FIELD_BYTES = 8
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    variable_widths = [
-        F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-        for field in rows.schema
-        if not isinstance(field.dataType, NumericType | BooleanType)
-    ]
-    width = sum(variable_widths, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)))
-    return rows.agg(F.sum(width)).first()[0] or 0
+def known_small(rows: DataFrame) -> bool:
+    """Whether the rows are small by Spark's statistics, which needs no job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= _broadcast_limit(rows)
 
 
-def known_small(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_limit(rows)
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the tables that the rows come from are small together."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return sum(sizes) <= _broadcast_limit(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the broadcast threshold, by statistics or else by measurement.
+    """Whether the rows are small, by statistics or else by measurement.
 
     Statistics ignore filters, so one country picked from a huge dimension still looks huge.
     Measuring costs a scan of these rows and can save a shuffle of the far larger other side.
     """
     limit = _broadcast_limit(rows)
     return limit > 0 and (known_small(rows) or _measured_bytes(rows) <= limit)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    variable_widths = [
+        F.zeroifnull(F.octet_length(rows[field.name].cast("string")))
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    ]
+    width = sum(variable_widths, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)))
+    return rows.agg(F.sum(width)).first()[0] or 0

@@ -1,10 +1,10 @@
 """Parquet tables that are replaced by write, audit, publish.
 
-A load writes every table to a new folder, ``<layer>/<table>/version=<id>``, and checks it there.
-Publishing then adds one small file to ``_catalog`` that names the current folders of all tables.
-Readers follow the newest such file, so they see all of a load or none of it, and a table can be
-rewritten from its own rows. Nothing is overwritten or deleted; ``Warehouse.superseded`` lists what
-a retention job may expire. Each table must have one writer at a time.
+A load writes every table to a new folder, ``<layer>/<table>/table_version=<id>``, and checks it
+there. Publishing then adds one small file to ``_catalog`` that names the current folders of all
+tables. Readers follow the newest such file, so they see all of a load or none of it, and a table
+can be rewritten from its own rows. Nothing is overwritten or deleted; ``Warehouse.superseded``
+lists what a retention job may expire. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.changes import replace_keys
 from starmart.operators.constraints import Constraints, enforce
+from starmart.operators.sizing import reads_little
 from starmart.parallel import concurrently
 from starmart.scratch import new_folder
 from starmart.sources.files import Folder
@@ -133,7 +134,8 @@ class Warehouse(StoredTables):
 
     def attach(self, table: Table, schema: StructType) -> str:
         """Publish a table whose folder a streaming file sink fills, and return that folder."""
-        self._publish({table.name: _Entry(folders=["version=stream"], schema=schema.jsonValue())})
+        entry = _Entry(folders=["table_version=stream"], schema=schema.jsonValue())
+        self._publish({table.name: entry})
         return self.path(table.name)
 
     def register_views(self) -> None:
@@ -156,7 +158,7 @@ class Warehouse(StoredTables):
         versions = {
             self.folder.url(f"{_home(name)}/{version}")
             for name in self._entries()
-            for version in self.folder.names(f"{_home(name)}/version=*")
+            for version in self.folder.names(f"{_home(name)}/table_version=*")
         }
         return sorted(versions.difference(self.in_use()))
 
@@ -262,7 +264,7 @@ class Load(StoredTables):
         return entry["folders"] if entry else []
 
     def _new_version(self, name: str, write_files: Callable[[str], None]) -> str:
-        version = f"version=v{uuid.uuid4().hex}"
+        version = f"table_version=v{uuid.uuid4().hex}"
         write_files(self.folder.url(f"{_home(name)}/{version}"))
         return version
 
@@ -270,9 +272,8 @@ class Load(StoredTables):
         if table.columns:
             rows = _coerce(rows, StructType.fromDDL(table.columns))
         if table.partition_by:
-            # Rebalancing gives files of a good size and splits a large partition over many tasks.
-            writer = rows.hint("rebalance", table.partition_by).write
-            version = self._new_version(table.name, writer.partitionBy(table.partition_by).parquet)
+            writer = _gather(rows, table.partition_by).write.partitionBy(table.partition_by)
+            version = self._new_version(table.name, writer.parquet)
             pattern = f"{_home(table.name)}/{version}/{table.partition_by}=*"
             folders = [f"{version}/{partition}" for partition in self.folder.names(pattern)]
         else:
@@ -292,6 +293,17 @@ def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
 
 
+def _gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each partition's rows together, so that they make few files of a good size.
+
+    Rebalancing splits a large partition over many tasks. It would also put all of a small table in
+    one task, which then spends its time opening file after file.
+    """
+    if reads_little(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def _progress_of(run_id: str | None) -> str:
     return f"_runs/{run_id}"
 
