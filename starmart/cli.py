@@ -13,6 +13,7 @@ from starmart.plans.energy import MISSING_TOKENS
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
 from starmart.session import build_session
 from starmart.sources.deliveries import Delivery, read_lines
+from starmart.sources.views import register_views
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import extract, figures, revisions
 
@@ -59,9 +60,9 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query the warehouse, whose tables are views named <layer>_<table>."""
+    """Query the warehouse, whose tables are named <layer>.<table>."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    warehouse.register_views()
+    register_views(warehouse)
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
@@ -92,35 +93,38 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    refresh, _, run, sql, follow, folders = (
-        _add_command(commands.add_parser, command)
-        for command in (_refresh, _jobs, _run, _sql, _follow, _folders)
-    )
-    for command in (refresh, sql, follow, folders):
-        command.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    for command in (run, sql):
-        command.add_argument("--output", help="a new folder for the result; default: show its top")
 
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    refresh = add("refresh", _refresh)
     refresh.add_argument("--csv", required=True, help="a file, folder or glob")
     refresh.add_argument("--delimiter", default=",", help="between fields; default: a comma")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to resume it")
     refresh.add_argument("--loaded-at", type=datetime.fromisoformat, help="in UTC; default: now")
+
+    add("jobs", _jobs)
+
+    run = add("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--data", required=True, help="a folder of input tables, or a warehouse")
     run.add_argument("--warehouse", help="where the job stores its tables; default: scratch")
+
+    sql = add("sql", _sql)
     sql.add_argument("query")
+
+    follow = add("follow", _follow)
     follow.add_argument("stream", choices=["observations", *_FEED_STREAMS])
     follow.add_argument("--inbox", required=True, help="the folder that files arrive in")
     follow.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
-    folders.add_argument("--superseded", action="store_true", help="list the unused ones")
-    return parser
 
+    folders = add("folders", _folders)
+    folders.add_argument("--superseded", action="store_true", help="list the unused ones")
 
-def _add_command(
-    add_parser: Callable[..., argparse.ArgumentParser],
-    command: Callable[[argparse.Namespace], None],
-) -> argparse.ArgumentParser:
-    summary = command.__doc__
-    parser = add_parser(command.__name__.lstrip("_"), help=summary, description=summary)
-    parser.set_defaults(command=command)
+    for subparser in (refresh, sql, follow, folders):
+        subparser.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    for subparser in (run, sql):
+        subparser.add_argument("--output", help="a new folder for the result; default: show it")
     return parser

@@ -103,7 +103,7 @@ def nearest(
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("...i,...i", vectors, vectors))
+    return np.linalg.norm(vectors, axis=-1)
 
 
 def _positions(labels: np.ndarray) -> dict[int, np.ndarray]:

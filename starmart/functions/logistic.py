@@ -1,12 +1,18 @@
 """Fitting S-shaped curves, ``level / (1 + exp(-rate * (x - midpoint)))``, to many short series."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The fit is kept to percentages that rise over months to a century, centered near the data.
-_LEVELS, _RATES, _MIDPOINT_MARGIN = (1e-6, 100.0), (0.02, 5.0), 100.0
+# The fit is kept to percentages that rise over one to some hundred periods, centered near the data.
+_LEVELS = (1e-6, 100.0)
+_RATES = (0.02, 5.0)
+_MIDPOINT_MARGIN = 100.0
+
+_TYPICAL_RATE = 0.4
 _STEPS = 60
 
 
@@ -21,50 +27,71 @@ def logistic_crossing(target: float, level: Column, rate: Column, midpoint: Colu
 
 
 def fit_logistic(xs: Column, percentages: Column) -> Column:
-    """A struct of ``level``, ``rate`` and ``midpoint`` fitted to two non-empty arrays."""
+    """A struct of ``level``, ``rate`` and ``midpoint`` fitted to two non-empty arrays.
+
+    Larger values scatter more, so a point weighs 1 / (1 + value). Otherwise the last few points
+    would decide the whole curve, including its early part.
+    """
     fit = F.pandas_udf(_fit_batch, "level DOUBLE, rate DOUBLE, midpoint DOUBLE")
     return fit(xs, percentages)
 
 
-def _fit_batch(xs: pd.Series, percentages: pd.Series) -> pd.DataFrame:
-    """Levenberg-Marquardt on all series of a batch at once, padded to one length.
+class _Batch(NamedTuple):
+    """One row per series, padded to the same length with points of weight zero.
 
-    Larger values scatter more, so a point weighs 1 / (1 + value). Otherwise the last few points
-    would decide the whole curve, including its early part.
+    Parameters are rows of log level, rate and midpoint.
     """
+
+    x: np.ndarray
+    y: np.ndarray
+    weight: np.ndarray
+
+    def first_guess(self) -> np.ndarray:
+        peak = np.clip(self.y.max(axis=1), *_LEVELS)
+        halfway = (self.y >= peak[:, None] / 2).argmax(axis=1)
+        midpoint = self.x[np.arange(len(peak)), halfway]
+        return np.column_stack([np.log(peak), np.full(len(peak), _TYPICAL_RATE), midpoint])
+
+    def errors_and_gradients(self, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level, rate, since = np.exp(params[:, :1]), params[:, 1:2], self.x - params[:, 2:]
+        rise = (1 + np.tanh(rate * since / 2)) / 2
+        curve, bend = level * rise, level * rise * (1 - rise)
+        return self.y - curve, np.stack([curve, bend * since, -bend * rate], axis=1)
+
+    def loss(self, errors: np.ndarray) -> np.ndarray:
+        return (self.weight * errors**2).sum(axis=1)
+
+
+def _pad(xs: pd.Series, percentages: pd.Series) -> _Batch:
     lengths = xs.map(len).to_numpy()
     present = np.arange(lengths.max()) < lengths[:, None]
     x, y = np.zeros((2, *present.shape))
     x[present], y[present] = np.concatenate(xs.to_numpy()), np.concatenate(percentages.to_numpy())
-    weight = present / (1 + np.abs(y))
+    return _Batch(x, y, present / (1 + np.abs(y)))
+
+
+def _fit_batch(xs: pd.Series, percentages: pd.Series) -> pd.DataFrame:
+    """Levenberg-Marquardt steps on all series of a batch at once."""
+    batch = _pad(xs, percentages)
+    params, damping = batch.first_guess(), np.ones(len(xs))
+    low, high = params - _MIDPOINT_MARGIN, params + _MIDPOINT_MARGIN
+    low[:, 0], high[:, 0] = np.log(_LEVELS)
+    low[:, 1], high[:, 1] = _RATES
 
-    def evaluate(params: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        level, rate, since = np.exp(params[:, :1]), params[:, 1:2], x - params[:, 2:]
-        rise = (1 + np.tanh(rate * since / 2)) / 2
-        curve, bend = level * rise, level * rise * (1 - rise)
-        gradient = np.stack([curve, bend * since, -bend * rate], axis=1)
-        return y - curve, gradient, (weight * (y - curve) ** 2).sum(axis=1)
-
-    first, last = np.where(present, x, np.inf).min(1), np.where(present, x, -np.inf).max(1)
-    low, high = (
-        np.column_stack(np.broadcast_arrays(np.log(level), rate, midpoint))
-        for level, rate, midpoint in zip(
-            _LEVELS, _RATES, (first - _MIDPOINT_MARGIN, last + _MIDPOINT_MARGIN), strict=True
-        )
-    )
-    peak = np.clip(y.max(axis=1), *_LEVELS)
-    halfway = np.where(present & (y >= peak[:, None] / 2), x, last[:, None]).min(axis=1)
-    params = np.column_stack(np.broadcast_arrays(np.log(peak), 0.4, halfway))
-    damping = np.ones(len(x))
     for _ in range(_STEPS):
-        error, gradient, loss = evaluate(params)
-        weighted = gradient * weight[:, None]
-        curvature = weighted @ gradient.transpose(0, 2, 1)
+        errors, gradients = batch.errors_and_gradients(params)
+        downhill = (gradients * (batch.weight * errors)[:, None]).sum(axis=2)
+        # A parameter that presses against its bound is held, so that the others can still move.
+        free = np.where(downhill > 0, params < high, params > low)
+        gradients *= free[..., None]
+        curvature = (gradients * batch.weight[:, None]) @ gradients.transpose(0, 2, 1)
         curvature += np.eye(3) * (damping[:, None, None] * curvature + 1e-12)
-        step = np.linalg.solve(curvature, weighted @ error[..., None])[..., 0]
+        step = np.linalg.solve(curvature, (downhill * free)[..., None])[..., 0]
+
         trial = np.clip(params + step, low, high)
-        better = evaluate(trial)[2] < loss
+        better = batch.loss(batch.errors_and_gradients(trial)[0]) < batch.loss(errors)
         params[better] = trial[better]
         damping = np.clip(np.where(better, damping / 3, damping * 4), 1e-9, 1e9)
+
     params[:, 0] = np.minimum(np.exp(params[:, 0]), _LEVELS[1])
     return pd.DataFrame(params, columns=["level", "rate", "midpoint"])

@@ -75,8 +75,10 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
     """Raise ``ConstraintViolation`` unless the rows satisfy every constraint."""
-    tally = rows.select(F.lit(1)).union(conforming_rows(rows, constraints).select(F.lit(-1)))
-    violating = tally.groupBy().sum().first()[0]
+    # Counting one up and the other down gets their difference from a single query.
+    offered = rows.select(F.lit(1).alias("tally"))
+    conforming = conforming_rows(rows, constraints).select(F.lit(-1).alias("tally"))
+    violating = offered.union(conforming).agg(F.sum("tally")).first()[0]
     if violating:
         raise ConstraintViolation(table, rows, constraints, violating)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from starmart.plans.load.normalized import store_metrics, store_observations
 from starmart.plans.reports.publishing import REPORTS, store_and_export, store_reports
 from starmart.plans.reports.summary import store_summary
 from starmart.sources.deliveries import Delivery
-from starmart.sources.warehouse import Load, Table, Warehouse, new_run_id
+from starmart.sources.warehouse import Load, Table, Warehouse
 
 # Each step's actions are independent of each other, and run side by side.
 Steps = dict[str, list[Callable[[Load], None]]]
@@ -139,7 +140,7 @@ def warehouse_restart(
     stop_after: str = "dimensions",
 ) -> DataFrame:
     """Rehearse recovery: stop a refresh after one step, resume it, and return the summary."""
-    raw, run_id = read_table(spark, data_dir, "energy_raw"), new_run_id()
+    raw, run_id = read_table(spark, data_dir, "energy_raw"), f"rehearsal-{uuid4().hex}"
     warehouse = Warehouse(spark, location)
     refresh_star(warehouse, raw, loaded_at, run_id, stop_after)
     refresh_star(warehouse, raw, loaded_at, run_id)

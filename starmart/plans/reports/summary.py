@@ -19,7 +19,7 @@ def store_summary(load: Load, star: Star) -> None:
 
 def latest_summary(warehouse: StoredTables) -> DataFrame:
     """The stored summary's latest year. It reads that year's files alone and shuffles nothing."""
-    years = warehouse.partitions(tables.ANNUAL_SUMMARY)
+    years = [part.value for part in warehouse.parts(tables.ANNUAL_SUMMARY)]
     return warehouse.read(tables.ANNUAL_SUMMARY, partitions=sorted(years)[-1:])
 
 

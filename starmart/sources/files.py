@@ -41,16 +41,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: Any) -> None:
-        """Make a JSON file appear whole or not at all; ``FileExistsError`` if the name is taken."""
+    def create_json(self, path: str, content: Any) -> bool:
+        """Make a JSON file appear whole or not at all. Returns false if the name is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
-            raise FileExistsError(self.url(path))
+        created = not self.exists(path) and self._files.rename(draft, self._path(path))
+        if not created and not self.exists(path):
+            raise OSError(f"Cannot create {self.url(path)}")
+        return created
 
     def _path(self, path: str) -> Any:
         return self._path_type(self.url(path))

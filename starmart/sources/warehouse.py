@@ -16,7 +16,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
-from typing import TypedDict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from starmart.sources.files import Folder
 _log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
+_VERSION = "table_version="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,11 +50,25 @@ class Table:
     partition_by: str | None = None
 
 
-class _Entry(TypedDict):
+class Part(NamedTuple):
+    """A folder of current files: a whole version, or one partition of it."""
+
+    version: str
+    column: str | None = None
+    value: int | None = None
+
+    @property
+    def path(self) -> str:
+        """The folder's path within its table."""
+        value = _NULL_PARTITION if self.value is None else self.value
+        return f"{self.version}/{self.column}={value}" if self.column else self.version
+
+
+class _Entry(NamedTuple):
     """The catalog's record of a table, or of a folder of other files if there is no schema."""
 
-    folders: list[str]
-    schema: dict | None
+    parts: list[Part]
+    schema: dict | None = None
 
 
 class StoredTables(ABC):
@@ -61,7 +76,8 @@ class StoredTables(ABC):
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
-        self.folder = folder
+        self.location = folder.root
+        self._folder = folder
 
     @abstractmethod
     def _entries(self) -> dict[str, _Entry]:
@@ -72,38 +88,44 @@ class StoredTables(ABC):
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        return sorted(name for name, entry in self._entries().items() if entry["schema"])
+        return sorted(name for name, entry in self._entries().items() if entry.schema)
 
     def read(self, table: Table, partitions: Collection[int | None] | None = None) -> DataFrame:
         """The table's rows as they are now, or only some partitions; later loads don't show."""
-        entry = self._entry(table.name)
-        if partitions is not None:
-            folders = [folder for folder in entry["folders"] if _partition_of(folder) in partitions]
-            entry = _Entry(folders=folders, schema=entry["schema"])
-        return self._scan(table.name, entry)
+        parts, schema = self._entry(table.name)
+        wanted = [part for part in parts if partitions is None or part.value in partitions]
+        return self._scan(table.name, _Entry(wanted, schema))
+
+    def schema(self, table: Table) -> StructType:
+        """The table's columns, without opening it."""
+        return StructType.fromJson(self._entry(table.name).schema)
 
-    def partitions(self, table: Table) -> list[int | None]:
-        """The values that a partitioned table's partition column takes, without reading it."""
-        return [_partition_of(folder) for folder in self._entry(table.name)["folders"]]
+    def parts(self, table: Table) -> list[Part]:
+        """The table's folders, and so the values of its partition column, without opening it."""
+        return self._entry(table.name).parts
 
     def path(self, name: str) -> str:
         """The folder that holds the current files saved under ``name``."""
-        (folder,) = self._entry(name)["folders"]
-        return self.folder.url(f"{_home(name)}/{folder}")
+        (part,) = self._entry(name).parts
+        return self.url(name, part.path)
+
+    def url(self, name: str, path: str = "") -> str:
+        """The full form of a path within the folder of a table or of saved files."""
+        return self._folder.url(f"{_home(name)}/{path}")
 
     def _entry(self, name: str) -> _Entry:
         entries = self._entries()
         if name not in entries:
-            raise LookupError(f"Nothing is published as {name} in {self.folder.root}")
+            raise LookupError(f"Nothing is published as {name} in {self.location}")
         return entries[name]
 
     def _scan(self, name: str, entry: _Entry) -> DataFrame:
-        schema, home = StructType.fromJson(entry["schema"]), self.folder.url(_home(name))
-        if not entry["folders"]:
+        schema = StructType.fromJson(entry.schema)
+        if not entry.parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        paths = [f"{home}/{folder}" for folder in entry["folders"]]
-        rows = self.spark.read.load(paths, "parquet", schema, basePath=home)
+        paths = [self.url(name, part.path) for part in entry.parts]
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.url(name))
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
 
@@ -117,10 +139,6 @@ class Warehouse(StoredTables):
         """Begin a load. One with a ``run_id`` can be resumed by beginning it again."""
         return Load(self, run_id)
 
-    def progress_folder(self, run_id: str) -> str:
-        """Where a resumable load records its finished steps."""
-        return self.folder.url(_progress_of(run_id))
-
     def snapshot(self) -> StoredTables:
         """All tables as they are now, for reading several that must fit together."""
         return Load(self)
@@ -134,31 +152,24 @@ class Warehouse(StoredTables):
 
     def attach(self, table: Table, schema: StructType) -> str:
         """Publish a table whose folder a streaming file sink fills, and return that folder."""
-        entry = _Entry(folders=["table_version=stream"], schema=schema.jsonValue())
-        self._publish({table.name: entry})
+        self._publish({table.name: _Entry([Part(f"{_VERSION}stream")], schema.jsonValue())})
         return self.path(table.name)
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` as the view <layer>_<table>."""
-        tables = self.snapshot()
-        for name in tables.names():
-            tables.read(Table(name)).createOrReplaceTempView(name.replace(".", "_"))
+    def progress_folder(self, run_id: str) -> str:
+        """Where a resumable load records its finished steps."""
+        return self._folder.url(f"_runs/{run_id}")
 
     def in_use(self) -> list[str]:
         """The version folders that hold current files."""
-        versions = {
-            f"{_home(name)}/{folder.partition('/')[0]}"
-            for name, entry in self._entries().items()
-            for folder in entry["folders"]
-        }
-        return sorted(map(self.folder.url, versions))
+        entries = self._entries().items()
+        return sorted({self.url(name, p.version) for name, entry in entries for p in entry.parts})
 
     def superseded(self) -> list[str]:
         """All other version folders. Those of a load that is still running are among them."""
         versions = {
-            self.folder.url(f"{_home(name)}/{version}")
+            self.url(name, version)
             for name in self._entries()
-            for version in self.folder.names(f"{_home(name)}/table_version=*")
+            for version in self._folder.names(f"{_home(name)}/{_VERSION}*")
         }
         return sorted(versions.difference(self.in_use()))
 
@@ -166,27 +177,30 @@ class Warehouse(StoredTables):
         return self._catalog()[1]
 
     def _catalog(self) -> tuple[int, dict[str, _Entry]]:
-        newest = self.folder.last_name("_catalog/*.json")
+        newest = self._folder.last_name("_catalog/*.json")
         if newest is None:
             return 0, {}
-        return int(newest.removesuffix(".json")), self.folder.read_json(f"_catalog/{newest}")
+        return int(newest.removesuffix(".json")), _read_entries(self._folder, f"_catalog/{newest}")
 
     def _publish(self, changes: dict[str, _Entry]) -> None:
+        """Add the next catalog file, starting over if another process has just taken its number."""
         with _publishing:
-            number, entries = self._catalog()
-            self.folder.create_json(f"_catalog/{number + 1:012d}.json", entries | changes)
+            while True:
+                number, entries = self._catalog()
+                if self._folder.create_json(f"_catalog/{number + 1:012d}.json", entries | changes):
+                    return
 
 
 class Load(StoredTables):
     """A private view of a warehouse, whose writes others see together once it is published."""
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
-        super().__init__(warehouse.spark, warehouse.folder)
+        super().__init__(warehouse.spark, warehouse._folder)
         self._warehouse = warehouse
         self._run_id = run_id
         self._before = warehouse._entries()
         self._written: dict[str, _Entry] = {}
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self._scans: dict[tuple, DataFrame] = {}
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table. Raises ``ConstraintViolation`` if the rows break its declaration."""
@@ -194,13 +208,13 @@ class Load(StoredTables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table as one more folder. Replacing it with its own rows compacts it."""
-        self._write(table, rows, kept=self._folders(table))
+        self._write(table, rows, kept=self._parts_if_any(table))
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[int | None]
     ) -> None:
         """Make ``rows`` the whole content of these partitions; the others keep their files."""
-        kept = [f for f in self._folders(table) if _partition_of(f) not in partitions]
+        kept = [part for part in self._parts_if_any(table) if part.value not in partitions]
         self._write(table, rows, kept)
 
     def merge(self, table: Table, keys: DataFrame, replacements: DataFrame) -> list[int | None]:
@@ -223,7 +237,7 @@ class Load(StoredTables):
 
     def save(self, name: str, write_files: Callable[[str], None]) -> None:
         """Replace files that are not a table, such as an export: ``write_files`` gets a path."""
-        self._written[name] = _Entry(folders=[self._new_version(name, write_files)], schema=None)
+        self._written[name] = _Entry([Part(self._new_version(name, write_files))])
 
     def step(self, name: str, *actions: Callable[[Load], object]) -> None:
         """Run the actions side by side, unless an earlier attempt at this run finished them.
@@ -231,22 +245,18 @@ class Load(StoredTables):
         A step is recorded only after all its tables are written and checked, so whatever a
         crashed step left behind is never read.
         """
-        record = f"{_progress_of(self._run_id)}/{name}.json"
-        if self._run_id and self.folder.exists(record):
+        record = f"_runs/{self._run_id}/{name}.json"
+        if self._run_id and self._folder.exists(record):
             _log.info("Step %s was finished by an earlier attempt", name)
-            self._written.update(self.folder.read_json(record))
+            self._written.update(_read_entries(self._folder, record))
             return
         _log.info("Running step %s", name)
         concurrently(self.spark, *(partial(action, self) for action in actions))
-        if self._run_id:
-            self.folder.create_json(record, self._written)
+        if self._run_id and not self._folder.create_json(record, self._written):
+            raise RuntimeError(f"Another process is running {self._run_id} at the same time")
 
     def publish(self) -> None:
-        """Show everything written to readers at once.
-
-        Raises ``FileExistsError`` if another process published at the same moment; calling it
-        again is safe.
-        """
+        """Show everything written to readers at once."""
         self._warehouse._publish(self._written)
 
     def _entries(self) -> dict[str, _Entry]:
@@ -254,39 +264,35 @@ class Load(StoredTables):
 
     def _scan(self, name: str, entry: _Entry) -> DataFrame:
         # Opening a table lists all its files, which is worth doing only once per load.
-        key = (name, *entry["folders"])
-        if key not in self._scans or not entry["folders"]:
+        key = (name, *entry.parts)
+        if key not in self._scans or not entry.parts:
             self._scans[key] = super()._scan(name, entry)
         return self._scans[key]
 
-    def _folders(self, table: Table) -> list[str]:
-        entry = self._entries().get(table.name)
-        return entry["folders"] if entry else []
+    def _parts_if_any(self, table: Table) -> list[Part]:
+        return self.parts(table) if table in self else []
 
     def _new_version(self, name: str, write_files: Callable[[str], None]) -> str:
-        version = f"table_version=v{uuid.uuid4().hex}"
-        write_files(self.folder.url(f"{_home(name)}/{version}"))
+        version = f"{_VERSION}v{uuid.uuid4().hex}"
+        write_files(self.url(name, version))
         return version
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, table: Table, rows: DataFrame, kept: list[Part]) -> None:
         if table.columns:
             rows = _coerce(rows, StructType.fromDDL(table.columns))
-        if table.partition_by:
-            writer = _gather(rows, table.partition_by).write.partitionBy(table.partition_by)
-            version = self._new_version(table.name, writer.parquet)
-            pattern = f"{_home(table.name)}/{version}/{table.partition_by}=*"
-            folders = [f"{version}/{partition}" for partition in self.folder.names(pattern)]
-        else:
-            folders = [self._new_version(table.name, rows.write.parquet)]
-        entry = _Entry(folders=[*kept, *folders], schema=rows.schema.jsonValue())
+        entry = _Entry([*kept, *self._write_parts(table, rows)], rows.schema.jsonValue())
         if table.constraints:
             enforce(table.name, self._scan(table.name, entry), table.constraints)
         self._written[table.name] = entry
 
-
-def new_run_id() -> str:
-    """An id for a resumable load that no other load has."""
-    return uuid.uuid4().hex
+    def _write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
+        name, column = table.name, table.partition_by
+        if not column:
+            return [Part(self._new_version(name, rows.write.parquet))]
+        version = self._new_version(name, _gather(rows, column).write.partitionBy(column).parquet)
+        folders = self._folder.names(f"{_home(name)}/{version}/{column}=*")
+        values = (folder.partition("=")[2] for folder in folders)
+        return [Part(version, column, None if v == _NULL_PARTITION else int(v)) for v in values]
 
 
 def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -304,14 +310,12 @@ def _gather(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def _progress_of(run_id: str | None) -> str:
-    return f"_runs/{run_id}"
-
-
 def _home(name: str) -> str:
     return name.replace(".", "/")
 
 
-def _partition_of(folder: str) -> int | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
+def _read_entries(folder: Folder, path: str) -> dict[str, _Entry]:
+    return {
+        name: _Entry([Part(*part) for part in parts], schema)
+        for name, (parts, schema) in folder.read_json(path).items()
+    }

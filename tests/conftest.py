@@ -24,7 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # The inputs are tiny, so optimizing compilation would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

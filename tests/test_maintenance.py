@@ -19,7 +19,7 @@ SNAPSHOTS = (
 
 
 def test_applying_the_feed_again_changes_nothing(spark, warehouse, odd_dir):
-    once = corrections.fact_upsert(spark, odd_dir, warehouse.folder.root)
+    once = corrections.fact_upsert(spark, odd_dir, warehouse.location)
     feed = read_table(spark, odd_dir, "observation_revisions")
     corrections.apply_revisions(warehouse, feed.union(feed), read_star(spark, odd_dir))
     assert_same_rows(warehouse.read(tables.FACT), once)

@@ -123,7 +123,7 @@ def test_peers_are_the_countries_with_the_nearest_mix(spark, data_dir):
 
 def test_mix_clusters_are_tight_and_stable(spark, warehouse, data_dir):
     vectors = true_mixes(data_dir)
-    result = mixes.energy_mix_clusters(spark, data_dir, warehouse.folder.root)
+    result = mixes.energy_mix_clusters(spark, data_dir, warehouse.location)
     names, clusters, reported = map(np.array, zip(*tuples(result), strict=True))
     assert list(names) == list(vectors.index)
     assert set(clusters) == set(range(6))
@@ -212,7 +212,7 @@ def test_adoption_curves_foresee_crossings_in_held_out_years(spark, medium_dir):
 
 
 def test_income_bands_are_predicted_for_held_out_years(spark, warehouse, medium_dir):
-    predictions = income.income_band_classifier(spark, medium_dir, warehouse.folder.root)
+    predictions = income.income_band_classifier(spark, medium_dir, warehouse.location)
     held_out = predictions.where("split = 'test'").toPandas()
     accuracy = (held_out.predicted_band == held_out.stored_band).mean()
     assert len(held_out) >= 300

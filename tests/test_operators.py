@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart.operators import scd2
@@ -71,6 +72,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(shuffling_spark):
     assert tuples(number_rows(rows, ["hot", "value"], "number")) == expected
 
 
+def test_numbers_and_salted_joins_survive_failing_tasks(shuffling_spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise OSError("executor lost")
+
+    rows = skewed_rows(shuffling_spark, hot_key=7)
+    flaky, table = rows.mapInArrow(fail_first_attempt, rows.schema), rows.select("key").distinct()
+    numbered = number_rows(lookup(flaky, table, ["key"]), rows.columns, "number")
+    assert tuples(numbered) == [(*row, number) for number, row in enumerate(tuples(rows), start=1)]
+
+
 def test_copies_conflict_if_a_value_moves_to_another_column(spark):
     rows = [(1, None, 2.0), (1, 2.0, None), (2, None, 0.0), (2, None, -0.0), (3, None, None)]
     collapsed = collapse_copies(frame(spark, rows, "key INT, a DOUBLE, b DOUBLE"), ["key"])

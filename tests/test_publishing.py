@@ -26,7 +26,7 @@ STATED_AS = {
 
 def test_each_publication_replaces_all_tables_and_exports(spark, warehouse, odd_dir, empty_dir):
     for data_dir in (odd_dir, empty_dir):
-        inventory = publishing.analytics_publish(spark, data_dir, warehouse.folder.root)
+        inventory = publishing.analytics_publish(spark, data_dir, warehouse.location)
         expected = {table: run_sql(STATEMENTS[name], data_dir) for table, name in STATED_AS.items()}
         assert tuples(inventory) == sorted(
             (table.name, export_name(table), ",".join(sorted(rows.column_names)), rows.num_rows)

@@ -8,7 +8,7 @@ from starmart.jobs import all_jobs
 from starmart.plans import tables
 from starmart.plans.inputs import read_star
 from starmart.plans.load import dimensions, normalized, staging
-from starmart.plans.reports import generation, summary
+from starmart.plans.reports import generation, standings, summary
 
 
 @pytest.fixture
@@ -63,6 +63,11 @@ def test_the_summary_answers_from_one_years_files(spark, odd_dir, plan_of):
     assert {re.search(r"year=\d+", file)[0] for file in latest.inputFiles()} == {"year=2024"}
 
 
+def test_yearly_leaders_are_picked_before_the_shuffle(spark, small_dir, plan_of):
+    steps = operators(plan_of(standings.yearly_renewable_ranking(spark, small_dir)))
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "name",
     [

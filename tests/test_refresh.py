@@ -121,26 +121,26 @@ def test_the_ranking_is_exported_best_first_with_ties_by_name(loaded):
 
 def test_jobs_run_on_a_loaded_warehouse(spark, loaded, tmp_path):
     output = str(tmp_path / "kpis")
-    main(["run", "dashboard_kpis", "--data", loaded.folder.root, "--output", output])
+    main(["run", "dashboard_kpis", "--data", loaded.location, "--output", output])
     assert tuples(spark.read.parquet(output)) == [(2022, 3, 140, 100 * 20 / 140, None)]
 
 
 def test_a_countrys_trend_leaves_out_its_other_sources(spark, loaded):
-    trend = renewable_evolution(spark, loaded.folder.root, country="Arden")
+    trend = renewable_evolution(spark, loaded.location, country="Arden")
     solar = {2018: 0.5, 2019: 1, 2020: 0.5, 2022: 10}
     assert tuples(trend) == [(year, "Solar", twh) for year, twh in solar.items()]
 
 
 def test_a_loaded_warehouse_answers_sql(loaded, capsys):
-    query = "SELECT max(created_at) FROM dw_fact_energy_generation"
-    main(["sql", "--warehouse", loaded.folder.root, query])
+    query = "SELECT max(created_at) FROM dw.fact_energy_generation"
+    main(["sql", "--warehouse", loaded.location, query])
     assert "2026-01-01 00:00:00" in capsys.readouterr().out
 
 
 def test_jobs_and_folders_can_be_listed(loaded, capsys):
     main(["jobs"])
     assert "star_load" in capsys.readouterr().out
-    main(["folders", "--warehouse", loaded.folder.root])
+    main(["folders", "--warehouse", loaded.location])
     assert export_path(loaded, publishing.LEADERS) in capsys.readouterr().out.splitlines()
 
 

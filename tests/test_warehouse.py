@@ -11,8 +11,9 @@ from starmart.operators.numbering import number_records
 from starmart.parallel import concurrently
 from starmart.scratch import materialize, shared_folder
 from starmart.sources.exports import export_path, read_export, write_export
+from starmart.sources.views import register_views
 from starmart.sources.warehouse import Table, Warehouse
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.samples import ODD_NAMES, frame
 
 COLUMNS = "year INT, name STRING"
@@ -35,7 +36,7 @@ def test_a_load_shows_all_its_tables_at_once(warehouse, rows):
     assert tuples(warehouse.read(PLAIN)) == [(1, "old")]
 
     load.publish()
-    reopened = Warehouse(warehouse.spark, warehouse.folder.root)
+    reopened = Warehouse(warehouse.spark, warehouse.location)
     assert tuples(reopened.read(PLAIN)) == tuples(reopened.read(BY_YEAR)) == [(2, "new")]
     assert tuples(before.read(PLAIN)) == [(1, "old")]
     assert warehouse.superseded() == [before.path(PLAIN.name)]
@@ -76,7 +77,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
     load.publish()
     assert sorted(touched) == [2, 3, 4]
     assert tuples(warehouse.read(BY_YEAR)) == [(None, "a"), (1, "a"), (2, "b"), (4, "a")]
-    assert set(warehouse.partitions(BY_YEAR)) == {None, 1, 2, 4}
+    assert {part.value for part in warehouse.parts(BY_YEAR)} == {None, 1, 2, 4}
     assert set(untouched) < set(warehouse.read(BY_YEAR).inputFiles())
 
 
@@ -85,6 +86,21 @@ def test_an_empty_partitioned_table_keeps_its_columns(warehouse, rows):
     assert (stored.dtypes, stored.count()) == (rows().dtypes, 0)
 
 
+def test_views_show_only_the_current_files(spark, warehouse, rows):
+    empty = Table("test.empty", partition_by="year")
+    load = warehouse.load()
+    load.write(empty, rows())
+    load.write(BY_YEAR, rows((None, "a"), (1, "old"), (2, "a")))
+    load.replace_partitions(BY_YEAR, rows((1, "new")), [1])
+    load.append(PLAIN, rows((1, "a")))
+    load.append(PLAIN, rows((2, "b")))
+    load.publish()
+    register_views(warehouse)
+    assert tuples(spark.table(BY_YEAR.name)) == [(None, "a"), (1, "new"), (2, "a")]
+    assert tuples(spark.table(PLAIN.name)) == [(1, "a"), (2, "b")]
+    assert_same_rows(spark.table(empty.name), rows())
+
+
 def test_an_export_reads_back_without_loss(spark, warehouse):
     line_breaks = ["a\nb", "a\r\nb", "a\rb"]
     names = [*ODD_NAMES, *line_breaks, None, "", " ", "NA", '"', '""', '\\"', "\tx", "name"]
