@@ -27,7 +27,10 @@ def assign_clusters(rows: DataFrame, name: str, vector: str, k: int, seed: int =
         "features", array_to_vector(F.col(vector))
     )
     # With k seeding steps, k different vectors are found even if one of them fills most rows.
-    kmeans = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, predictionCol="cluster_id")
+    # The block solver, which Spark picks for sparse vectors, fails if there are fewer than k.
+    kmeans = KMeans(
+        k=k, seed=seed, initSteps=k, maxIter=100, solver="row", predictionCol="cluster_id"
+    )
     return kmeans.fit(points).transform(points).drop("features")
 
 

@@ -1,6 +1,7 @@
 """An exact nearest-neighbor join for vectors of a few dimensions, without comparing all pairs."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pandas as pd
@@ -51,16 +52,17 @@ def nearest_neighbors(rows: DataFrame, name: str, vector: str, k: int) -> DataFr
 
 def _search_cells(candidates: DataFrame, k: int) -> DataFrame:
     """For each distinct vector, up to ``k`` matches from every cell that may hold a nearest one."""
-    cells = candidates.sparkSession.sparkContext.broadcast(_cut_into_cells(candidates))
+    # Only the bare arrays are broadcast, since unpickling the class would need it installed.
+    cells = candidates.sparkSession.sparkContext.broadcast(astuple(_cut_into_cells(candidates)))
 
     @F.pandas_udf("bigint")
     def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.locate(np.stack(vectors)))
+        return pd.Series(KdTree(*cells.value).locate(np.stack(vectors)))
 
     def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
         asking = cell.loc[cell["copy"] == 1, "vector"].to_numpy()
         radii = nearest(np.stack(cell["vector"]), np.stack(asking), k)[0][:, -1] * _RADIUS_MARGIN
-        at, reached = cells.value.leaves_within(np.stack(asking), radii)
+        at, reached = KdTree(*cells.value).leaves_within(np.stack(asking), radii)
         return pd.DataFrame({"cell": reached, "vector": asking[at], "radius": radii[at]})
 
     def answer(visits: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:

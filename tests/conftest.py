@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's time zone, so the tests don't run in UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # As on a cluster, Python workers cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so optimizing compilation would cost more time than it saves.

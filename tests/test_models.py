@@ -145,9 +145,9 @@ def test_clusters_dont_depend_on_the_order_or_partitioning_of_rows(spark):
     assert one == other
 
 
-@pytest.mark.parametrize("distinct", [1, 6])
+@pytest.mark.parametrize("distinct", [1, 2, 6])
 def test_rare_vectors_get_clusters_beside_a_very_common_one(spark, distinct):
-    vectors = [[0.0, 0.0]] * 2000 + [[0.1**n, 0.0] for n in range(1, distinct)]
+    vectors = [np.eye(9)[0] * 0.1**n for n in [0] * 2000 + list(range(distinct))]
     points = frame(spark, [(str(n), vector) for n, vector in enumerate(vectors)], POINTS)
     assigned = assign_clusters(points, "name", "vector", k=6)
     assert tuples(assigned.select("cluster_id").distinct()) == [(n,) for n in range(distinct)]
