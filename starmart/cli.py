@@ -70,7 +70,7 @@ def _follow(options: argparse.Namespace) -> None:
     """Keep a live table current from Parquet files that arrive in a folder."""
     spark = build_session()
     if options.stream == "observations":
-        rows, follow = extract.read_extract(spark, options.inbox), extract.follow_observations
+        rows, follow = extract.read_arrivals(spark, options.inbox), extract.follow_observations
     else:
         rows, follow = revisions.read_feed(spark, options.inbox), _FEED_STREAMS[options.stream]
     follow(rows, Warehouse(spark, options.warehouse), options.every).awaitTermination()

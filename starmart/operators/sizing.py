@@ -30,6 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and (known_small(rows) or _measured_bytes(rows) <= limit)
 
 
+def spread_if_little(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work. It would be one task otherwise."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if reads_little(rows) else rows
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -13,7 +13,7 @@ from starmart.plans.energy import (
     NUMBER_COLUMNS,
     SOURCES,
 )
-from starmart.plans.inputs import read_table
+from starmart.plans.inputs import read_extract
 from starmart.plans.load import staging
 from starmart.plans.load.dimensions import country_versions, energy_sources
 from starmart.plans.load.fact import fact_rows
@@ -98,12 +98,12 @@ def reconcile_totals(
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the extract's missing values from text that staging silently turns into null."""
-    return column_profile(read_table(spark, data_dir, "energy_raw"))
+    return column_profile(read_extract(spark, data_dir))
 
 
 def load_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every extract row by the reason it does or doesn't reach the fact."""
-    return loss_funnel(read_table(spark, data_dir, "energy_raw"))
+    return loss_funnel(read_extract(spark, data_dir))
 
 
 def duplicate_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def duplicate_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each source's total in the extract with that in the fact a load builds from it."""
-    raw, sources = read_table(spark, data_dir, "energy_raw"), energy_sources(spark)
+    raw, sources = read_extract(spark, data_dir), energy_sources(spark)
     years = materialize(staging.country_years(staging.staged_rows(raw)))
     fact = fact_rows(years, country_versions(years), sources, DEFAULT_LOAD_TIME)
     return reconcile_totals(raw, years, fact, sources)

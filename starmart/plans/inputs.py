@@ -6,6 +6,7 @@ that any job on the extract or the star can run on what a refresh has loaded.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.sizing import spread_if_little
 from starmart.operators.star import Dimension, Star
 from starmart.plans import tables
 from starmart.sources.warehouse import StoredTables, Warehouse
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_tables(spark, data_dir, name)[0]
 
 
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text extract, laid out for parsing."""
+    return spread_if_little(read_table(spark, data_dir, "energy_raw"))
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star whose four tables lie in ``data_dir``."""
     return _star(*_read_tables(spark, data_dir, *STAR_INPUTS))

@@ -18,7 +18,7 @@ from starmart.plans.energy import (
     RENEWABLE,
     SOURCES,
 )
-from starmart.plans.inputs import read_table
+from starmart.plans.inputs import read_extract
 from starmart.plans.load import staging
 from starmart.plans.load.normalized import with_bands
 from starmart.sources.warehouse import Load, Warehouse
@@ -85,7 +85,7 @@ def date_dimension(
 
 def country_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild and store the Type 2 country dimension, quarantining conflicting country-years."""
-    raw, load = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location).load()
+    raw, load = read_extract(spark, data_dir), Warehouse(spark, location).load()
     staging.store_country_years(load, staging.staged_rows(raw))
     load.step("dimension", store_countries, partial(staging.quarantine_conflicts, raw=raw))
     load.publish()

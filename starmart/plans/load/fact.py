@@ -13,7 +13,7 @@ from starmart.operators.constraints import ConstraintViolation, conforming_rows
 from starmart.operators.intervals import is_valid
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY, DEFAULT_LOAD_TIME, FACT_MEASURES
-from starmart.plans.inputs import SCHEMAS, read_table
+from starmart.plans.inputs import SCHEMAS, read_extract, read_table
 from starmart.plans.load import staging
 from starmart.plans.load.dimensions import store_dimensions
 from starmart.plans.load.normalized import observations
@@ -87,7 +87,7 @@ def star_load(
     Country keys shift whenever the extract changes, so the four tables are checked first and then
     published in one step.
     """
-    raw, load = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location).load()
+    raw, load = read_extract(spark, data_dir), Warehouse(spark, location).load()
     staging.store_country_years(load, staging.staged_rows(raw))
     load.step(
         "dimensions",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.reshape import labeled_union
 from starmart.plans import tables
 from starmart.plans.energy import DEFAULT_LOAD_TIME
-from starmart.plans.inputs import loaded_star, read_table
+from starmart.plans.inputs import loaded_star, read_extract
 from starmart.plans.load import landing, staging
 from starmart.plans.load.dimensions import store_dimensions
 from starmart.plans.load.fact import store_fact
@@ -140,7 +140,7 @@ def warehouse_restart(
     stop_after: str = "dimensions",
 ) -> DataFrame:
     """Rehearse recovery: stop a refresh after one step, resume it, and return the summary."""
-    raw, run_id = read_table(spark, data_dir, "energy_raw"), f"rehearsal-{uuid4().hex}"
+    raw, run_id = read_extract(spark, data_dir), f"rehearsal-{uuid4().hex}"
     warehouse = Warehouse(spark, location)
     refresh_star(warehouse, raw, loaded_at, run_id, stop_after)
     refresh_star(warehouse, raw, loaded_at, run_id)
@@ -154,7 +154,7 @@ def audit_row_counts(
     loaded_at: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Load the extract and count every layer, to show where rows are lost or multiplied."""
-    raw, warehouse = read_table(spark, data_dir, "energy_raw"), Warehouse(spark, location)
+    raw, warehouse = read_extract(spark, data_dir), Warehouse(spark, location)
     steps = star_steps(lambda _: raw, loaded_at)
     steps["screening"] += [store_metrics, store_observations]
     steps["row_counts"] = [partial(_store_row_counts, raw=raw)]

@@ -8,7 +8,7 @@ from starmart.operators.duplicates import collapse_copies
 from starmart.operators.joins import lookup
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, MISSING_TOKENS, NUMBER_COLUMNS
-from starmart.plans.inputs import read_table
+from starmart.plans.inputs import read_extract
 from starmart.sources.warehouse import Load, Warehouse
 
 _COUNTRY_CODE_LENGTH = 3
@@ -78,7 +78,7 @@ def quarantine_conflicts(load: Load, raw: DataFrame) -> None:
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of the extract in ``data_dir``, without storing them."""
-    return staged_rows(read_table(spark, data_dir, "energy_raw"))
+    return staged_rows(read_extract(spark, data_dir))
 
 
 def staging_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from starmart.operators.reshape import unpivot
 from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, SOURCES
-from starmart.plans.inputs import read_table
+from starmart.plans.inputs import read_extract
 from starmart.plans.load import staging
 from starmart.plans.load.landing import landed_rows, read_delivery
 from starmart.plans.load.normalized import observations
@@ -85,6 +85,6 @@ def release_merge(spark: SparkSession, data_dir: str, location: str | None = Non
 
 def _releases(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "old": read_table(spark, data_dir, "energy_raw"),
+        "old": read_extract(spark, data_dir),
         "new": landed_rows(read_delivery(spark, data_dir)),
     }

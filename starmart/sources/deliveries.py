@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import is_integer, null_tokens, parse_number, split_record
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_records
-from starmart.operators.sizing import known_small
+from starmart.operators.sizing import known_small, spread_if_little
 from starmart.scratch import checkpoint
 
 OTHER_COLUMNS = "other_columns"
@@ -132,7 +132,7 @@ class Delivery:
             .when(F.isnull("fields"), "broken_quotes")
             .when(F.size("fields") != F.size("header"), "field_count")
         )
-        records = self.body().withColumn("fields", self._fields())
+        records = spread_if_little(self.body()).withColumn("fields", self._fields())
         return lookup(records, headers, ["file_name"], how).withColumn("fault", fault)
 
     def _well_formed(self, headers: DataFrame) -> DataFrame:

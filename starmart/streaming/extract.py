@@ -14,7 +14,7 @@ LIVE_OBSERVATIONS = Table("live.energy_source_observations")
 EXTRACT_SCHEMA = ", ".join(f"{name} STRING" for name in EXTRACT_COLUMNS)
 
 
-def read_extract(spark: SparkSession, inbox: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
     """The text extract's rows as a stream."""
     return read_inbox(spark, inbox, EXTRACT_SCHEMA)
 

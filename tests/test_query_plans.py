@@ -25,8 +25,9 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
-def test_the_unpivot_is_one_scan_without_a_shuffle(spark, small_dir, plan_of):
-    steps = operators(plan_of(normalized.observations(staging.read_staged(spark, small_dir))))
+def test_a_large_extract_unpivots_in_one_scan_and_no_shuffle(shuffling_spark, small_dir, plan_of):
+    staged = staging.read_staged(shuffling_spark, small_dir)
+    steps = operators(plan_of(normalized.observations(staged)))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 0)
 
 

@@ -54,7 +54,7 @@ def standing_figures():
 def test_observations_equal_the_batch_loads(warehouse, deliver, odd_dir):
     raw = TABLES["energy_raw"]
     for part in (raw[:200], [], raw[200:]):
-        deliver(extract.follow_observations, part, "energy_raw", extract.read_extract)
+        deliver(extract.follow_observations, part, "energy_raw", extract.read_arrivals)
     expected = run_sql(statements()["source_observations"], odd_dir)
 
     # A file that a lost task left behind was never committed, so it must not be read.
