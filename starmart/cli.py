@@ -54,9 +54,8 @@ def _jobs(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one batch job."""
     job = all_jobs()[options.job]
-    stores_tables = "location" in inspect.signature(job).parameters
-    target = {"location": options.warehouse} if stores_tables else {}
-    _deliver(job(build_session(), options.data, **target), options.output)
+    rows = job(build_session(), options.data, **_taken_by(job, location=options.warehouse))
+    _deliver(rows, options.output)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -73,7 +72,8 @@ def _follow(options: argparse.Namespace) -> None:
         rows, follow = extract.read_arrivals(spark, options.inbox), extract.follow_observations
     else:
         rows, follow = revisions.read_feed(spark, options.inbox), _FEED_STREAMS[options.stream]
-    follow(rows, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    settings = _taken_by(follow, every=options.every, buckets=options.buckets)
+    follow(rows, Warehouse(spark, options.warehouse), **settings).awaitTermination()
 
 
 def _folders(options: argparse.Namespace) -> None:
@@ -83,6 +83,11 @@ def _folders(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _taken_by(function: Callable, **arguments: object) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in arguments.items() if name in parameters}
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -119,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=["observations", *_FEED_STREAMS])
     follow.add_argument("--inbox", required=True, help="the folder that files arrive in")
     follow.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
+    follow.add_argument(
+        "--buckets", type=int, default=figures.DEFAULT_BUCKETS, help="of a table of figures"
+    )
 
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")

@@ -13,6 +13,8 @@ from starmart.operators.measures import Measure
 from starmart.operators.reshape import unpivot
 from starmart.operators.sizing import fits_broadcast
 
+_MAX_PUSHED_KEYS = 200
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -72,12 +74,21 @@ class Star:
         return self.where(F.col(measure).isNotNull())
 
     def slice(self, **members: object) -> Star:
-        """Keep the facts whose dimension attributes equal a value, or one of a list of values."""
+        """Keep the facts whose dimension attributes equal a value, or one of a list of values.
+
+        If that leaves few rows of a growing dimension, their keys also filter the fact directly,
+        so that a scan for one member can skip the row groups of all the others.
+        """
         star = self
         for attribute, wanted in members.items():
             values = wanted if isinstance(wanted, list | tuple) else [wanted]
             owner = star._owner(attribute)
-            star = star.with_dimension(owner.name, owner.rows.where(F.col(attribute).isin(*values)))
+            kept = owner.rows.where(F.col(attribute).isin(*values))
+            star = star.with_dimension(owner.name, kept)
+            if not owner.fixed_size:
+                keys = [key for (key,) in kept.select(owner.key).take(_MAX_PUSHED_KEYS + 1)]
+                if len(keys) <= _MAX_PUSHED_KEYS:
+                    star = star.where(F.col(owner.key).isin(keys))
         return star
 
     def latest(self, period: str) -> Star:

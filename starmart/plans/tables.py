@@ -4,6 +4,8 @@
 rows that a load set aside. Tables that only one job uses are declared beside that job.
 """
 
+from dataclasses import replace
+
 from starmart.operators.constraints import ALL_COLUMNS, Constraints
 from starmart.plans.energy import FACT_KEYS
 from starmart.sources.warehouse import Table
@@ -42,10 +44,11 @@ FACT = Table(
     "electricity_share_pct DOUBLE, population DOUBLE, gdp DOUBLE, created_at TIMESTAMP_NTZ",
     Constraints(not_null=(*FACT_KEYS, "created_at"), primary_key=FACT_KEYS),
     partition_by="date_key",
+    sort_by=("country_key",),
 )
 
 # The same table for jobs that maintain a fact loaded elsewhere, whose flawed rows must survive.
-UNCHECKED_FACT = Table(FACT.name, partition_by=FACT.partition_by)
+UNCHECKED_FACT = replace(FACT, columns=None, constraints=None)
 
 ANNUAL_SUMMARY = Table("dw.fact_energy_generation_annual_grouped", partition_by="year")
 

@@ -41,13 +41,15 @@ class Table:
     """A table's declaration.
 
     ``name`` is '<layer>.<table>'. Rows are cast to the DDL ``columns`` if there are any.
-    ``partition_by`` names an integer column with few values, such as the year.
+    ``partition_by`` names an integer column with few values, such as the year. Each file of a
+    partition is sorted by ``sort_by``, which lets a filter on those columns skip most of it.
     """
 
     name: str
     columns: str | None = None
     constraints: Constraints | None = None
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
 
 class Part(NamedTuple):
@@ -289,7 +291,8 @@ class Load(StoredTables):
         name, column = table.name, table.partition_by
         if not column:
             return [Part(self._new_version(name, rows.write.parquet))]
-        version = self._new_version(name, _gather(rows, column).write.partitionBy(column).parquet)
+        laid_out = _gather(rows, column).sortWithinPartitions(column, *table.sort_by)
+        version = self._new_version(name, laid_out.write.partitionBy(column).parquet)
         folders = self._folder.names(f"{_home(name)}/{version}/{column}=*")
         values = (folder.partition("=")[2] for folder in folders)
         return [Part(version, column, None if v == _NULL_PARTITION else int(v)) for v in values]

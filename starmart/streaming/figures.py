@@ -17,7 +17,7 @@ from starmart.plans.energy import ADOPTION_THRESHOLD_PCT, FIGURE, REVISION_ORDER
 from starmart.plans.load.dimensions import energy_sources
 from starmart.plans.maintenance.revisions import complete_revisions
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.runner import apply_stream
+from starmart.streaming.runner import apply_stream, require_same_settings
 
 BUCKET = "bucket"
 
@@ -30,7 +30,7 @@ _GROUP_SUBTOTALS = Table("live.group_totals_by_bucket", partition_by=BUCKET)
 SOLAR_COHORTS = Table("live.solar_cohorts", partition_by=BUCKET)
 _SOLAR_FIGURES = Table("live.solar_cohorts_figures", partition_by=BUCKET)
 
-# Choose enough for a bucket to be a few hundred megabytes, and keep the number for a table's life.
+# Choose enough for a bucket to be a few hundred megabytes. The number is fixed at the first start.
 DEFAULT_BUCKETS = 8
 
 
@@ -52,6 +52,7 @@ def follow_latest_figures(
     def update(load: Load, winners: DataFrame) -> None:
         _merge_winners(load, LATEST_FIGURES, winners, buckets)
 
+    require_same_settings(warehouse, LATEST_FIGURES, buckets=buckets)
     return apply_stream(winning_revisions(feed), warehouse, LATEST_FIGURES, update, every)
 
 
@@ -80,6 +81,7 @@ def follow_group_totals(
         totals = load.read(_GROUP_SUBTOTALS).groupBy(*grain)
         load.write(GROUP_TOTALS, totals.agg(F.sum("figures").alias("figures"), twh))
 
+    require_same_settings(warehouse, GROUP_TOTALS, buckets=buckets)
     return apply_stream(winning_revisions(feed), warehouse, GROUP_TOTALS, update, every)
 
 
@@ -105,6 +107,7 @@ def follow_solar_cohorts(
         changed = _merge_winners(load, _SOLAR_FIGURES, winners, buckets)
         _derive(load, _SOLAR_FIGURES, SOLAR_COHORTS, cohorts, changed)
 
+    require_same_settings(warehouse, SOLAR_COHORTS, buckets=buckets, threshold=threshold)
     winners = winning_revisions(feed.where(F.col("source_code") == "solar"))
     return apply_stream(winners, warehouse, SOLAR_COHORTS, update, every)
 

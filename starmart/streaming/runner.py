@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.scratch import materialize
 from starmart.session import temporary_setting
+from starmart.sources.files import Folder
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -62,6 +63,15 @@ def apply_stream(
         return _start(writer, warehouse, table, every)
 
 
+def require_same_settings(warehouse: Warehouse, table: Table, **settings: int | float) -> None:
+    """Record the settings that a stream's stored rows depend on; refuse a restart with others."""
+    progress, name = Folder(warehouse.spark, warehouse.progress_folder(table.name)), "settings.json"
+    if not progress.exists(name):
+        progress.create_json(name, settings)
+    if (recorded := progress.read_json(name)) != settings:
+        raise ValueError(f"{table.name} was built with {recorded} and cannot go on with {settings}")
+
+
 def _start(
     writer: DataStreamWriter, warehouse: Warehouse, table: Table, every: str | None
 ) -> StreamingQuery:

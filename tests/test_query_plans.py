@@ -58,6 +58,10 @@ def test_the_latest_year_prunes_a_stored_fact(spark, warehouse, odd_dir, plan_of
     assert re.search(r"PartitionFilters: .*date_key#\w+ >= \d+", plan)
 
 
+def test_one_countrys_keys_are_pushed_into_the_fact_scan(spark, small_dir, plan_of):
+    assert "In(country_key, [1,2,3])" in plan_of(generation.renewable_evolution(spark, small_dir))
+
+
 def test_the_summary_answers_from_one_years_files(spark, odd_dir, plan_of):
     latest = summary.summary_latest_year(spark, odd_dir)
     assert not any("Join" in step or "Exchange" in step for step in operators(plan_of(latest)))

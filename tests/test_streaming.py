@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
+from starmart.cli import main
 from starmart.equivalent_sql import statements
 from starmart.plans.energy import FACT_KEYS
 from starmart.plans.inputs import read_star
 from starmart.sources.warehouse import Load
 from starmart.streaming import extract, figures, revisions
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.samples import arrow_table, columns_of, odd_tables
+from tests.samples import arrow_table, columns_of, odd_tables, write_tables
 
 TABLES = odd_tables(seed=1)
 FEED = [
@@ -115,3 +116,13 @@ def test_a_correction_moves_a_cohort_either_way_or_removes_it(warehouse, deliver
     assert after(revision(3, 2, 2019, 1.0, 3.0)) == [(2019, 2)]
     assert after(revision(4, 3, 2019, 1.0, 0.5)) == [(2020, 1)]
     assert after(revision(5, 4, 2020, None, 9.0)) == []
+
+
+def test_a_stream_refuses_to_go_on_with_other_buckets(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.cli.build_session", lambda: spark)
+    inbox = write_tables(tmp_path, observation_revisions=FEED) + "/observation_revisions.parquet"
+    command = ["follow", "latest_figures", "--inbox", inbox, "--warehouse", warehouse.location]
+    main([*command, "--buckets", "2"])
+    assert {part.value for part in warehouse.parts(figures.LATEST_FIGURES)} == {0, 1}
+    with pytest.raises(ValueError, match="built with {'buckets': 2}"):
+        main(command)

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
     assert set(untouched) < set(warehouse.read(BY_YEAR).inputFiles())
 
 
+def test_the_files_of_a_partition_are_sorted(shuffling_spark, tmp_path):
+    table = Table("test.sorted", partition_by="year", sort_by=("key",))
+    rows = shuffling_spark.range(1000).selectExpr("id % 2 AS year", "xxhash64(id) AS key")
+    Warehouse(shuffling_spark, str(tmp_path)).replace(table, rows)
+    files = [pq.read_table(file)["key"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert [keys == sorted(keys) for keys in files] == [True, True]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(warehouse, rows):
     stored = warehouse.replace(BY_YEAR, rows())
     assert (stored.dtypes, stored.count()) == (rows().dtypes, 0)
