@@ -12,6 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.measures import Measure
 from starmart.operators.reshape import unpivot
 from starmart.operators.sizing import fits_broadcast
+from starmart.scratch import materialize
 
 _MAX_PUSHED_KEYS = 200
 
@@ -34,11 +35,16 @@ class Dimension:
         own = [name for name in self.rows.columns if name in wanted and name != self.key]
         return self.rows.select(self.key, *own)
 
-    def attach(self, facts: DataFrame, columns: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``columns``, a projection of this dimension, to the facts."""
+    def attach(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """The facts that match this dimension, with its share of the ``attributes``."""
+        table = self.with_attributes(attributes)
         if self.fixed_size:
-            return facts.join(F.broadcast(columns), self.key, how)
-        return lookup(facts, columns, [self.key], how)
+            return facts.join(F.broadcast(table), self.key)
+        return lookup(facts, table, [self.key])
+
+    def unmatched_keys(self, facts: DataFrame) -> DataFrame:
+        """The facts' keys that are null or not in this dimension, each with its ``count``."""
+        return facts.groupBy(self.key).count().join(self.rows, self.key, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -113,7 +119,7 @@ class Star:
         """One row per fact, with the named fact columns and dimension attributes."""
         rows = self.fact
         for dimension in sorted(self.dimensions, key=lambda each: not each.fixed_size):
-            rows = dimension.attach(rows, dimension.with_attributes(columns))
+            rows = dimension.attach(rows, columns)
         return rows.select(*columns)
 
     def aggregate(self, by: Sequence[str], **measures: Measure) -> DataFrame:
@@ -173,14 +179,21 @@ class Star:
     def flag_orphans(self) -> DataFrame:
         """Every fact row, with a column per dimension that is true where its key has no match.
 
-        The columns are named after the dimensions. A null key matches nothing.
+        The columns are named after the dimensions. Where a dimension is too large to broadcast,
+        the facts are joined to their unmatched keys instead, which are usually few.
         """
         rows = self.fact
         for dimension in self.dimensions:
-            known = dimension.rows.select(dimension.key, F.lit(True).alias(dimension.name))
-            rows = dimension.attach(rows, known, "left")
-        flags = (F.isnull(dimension.name).alias(dimension.name) for dimension in self.dimensions)
-        return rows.select(*self.fact.columns, *flags)
+            key, found = dimension.key, F.lit(True).alias("_found")
+            known = dimension.rows.select(key, found)
+            if dimension.fixed_size or fits_broadcast(known):
+                rows, orphaned = rows.join(F.broadcast(known), key, "left"), F.isnull("_found")
+            else:
+                unmatched = materialize(dimension.unmatched_keys(self.fact).select(key, found))
+                rows = lookup(rows, unmatched, [key], "left")
+                orphaned = F.isnull(key) | F.isnotnull("_found")
+            rows = rows.withColumn(dimension.name, orphaned).drop("_found")
+        return rows
 
     def _owner(self, attribute: str) -> Dimension:
         for dimension in self.dimensions:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import constraint_report
 from starmart.operators.measures import total
-from starmart.operators.reshape import labeled_union, unpivot
+from starmart.operators.reshape import labeled_union
 from starmart.operators.star import Star
 from starmart.plans.energy import FACT_KEYS
 from starmart.plans.inputs import STAR_INPUTS, read_star, read_table
@@ -23,15 +23,13 @@ def null_key_counts(fact: DataFrame) -> DataFrame:
 
 
 def orphan_counts(star: Star) -> DataFrame:
-    """Per dimension, the fact rows whose key is null or unknown, from one scan of the keys."""
-    names = [dimension.name for dimension in star.dimensions]
-    flags = star.with_fact(star.fact.select(*FACT_KEYS)).flag_orphans()
-    counts = flags.agg(*(F.count_if(name).alias(name) for name in names))
-    relationships = [
-        {"relationship_name": F.lit(f"fact_to_{name}"), "orphan_rows": F.col(name)}
-        for name in names
-    ]
-    return unpivot(counts, [], relationships)
+    """Per dimension, the number of fact rows whose key is null or unknown."""
+    orphans = F.zeroifnull(F.sum("count")).alias("orphan_rows")
+    counts = {
+        f"fact_to_{dimension.name}": dimension.unmatched_keys(star.fact).agg(orphans)
+        for dimension in star.dimensions
+    }
+    return labeled_union(counts, "relationship_name")
 
 
 def source_totals(star: Star) -> DataFrame:

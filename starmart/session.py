@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where a dimension's partitions prove small, hash them rather than sort the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per year and source make some hundred groups, which need not be sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One refresh compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -201,6 +201,20 @@ def test_adoption_curves_recover_known_ones_and_refuse_to_guess(spark):
     assert fit.crossing_year.dropna().to_dict() == pytest.approx(crossings, abs=0.01)
 
 
+def test_odd_shares_give_each_country_a_curve_within_bounds(spark, odd_dir):
+    solar = stated("mean_shares", odd_dir).query("source_code == 'solar'")
+    fit = shares.solar_adoption_curves(spark, odd_dir).toPandas().set_index("country_name")
+    assert fit.points.to_dict() == solar.groupby("country_name").size().to_dict()
+    fit = fit[fit.stage.isin(["growing", "saturating"])]
+    assert fit.saturation_pct.between(0, 100).all() and (fit.growth_rate > 0).all()
+
+    points = solar.join(fit, on="country_name", how="inner")
+    rise = 1 + np.exp(-points.growth_rate * (points.year - points.midpoint_year))
+    errors = (points.mean_share.clip(0, 100) - points.saturation_pct / rise) ** 2
+    rmse = errors.groupby(points.country_name).mean() ** 0.5
+    assert fit.rmse_pct.to_dict() == pytest.approx(rmse.to_dict())
+
+
 def test_adoption_curves_foresee_crossings_in_held_out_years(spark, medium_dir):
     solar = mean_shares(read_star(spark, medium_dir).slice(source_code="solar"))
     foreseen = shares.adoption_curves(solar.where(F.col("year") <= 2018)).toPandas()
