@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from starmart.jobs import all_jobs
 from starmart.plans.energy import MISSING_TOKENS
+from starmart.plans.inputs import SCHEMAS
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
+from starmart.plans.maintenance.corrections import UNRESOLVED_REVISIONS, correct_warehouse
 from starmart.session import build_session
 from starmart.sources.deliveries import Delivery, read_lines
 from starmart.sources.views import register_views
@@ -45,6 +47,14 @@ def _refresh(options: argparse.Namespace) -> None:
     _deliver(refresh_totals(warehouse))
 
 
+def _correct(options: argparse.Namespace) -> None:
+    """Apply a feed of corrected figures to the fact and its summary."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    feed = warehouse.spark.read.schema(SCHEMAS["observation_revisions"]).parquet(options.feed)
+    correct_warehouse(warehouse, feed)
+    _deliver(warehouse.read(UNRESOLVED_REVISIONS).groupBy("status").count())
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the batch jobs."""
     for name, job in sorted(all_jobs().items()):
@@ -110,6 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="repeat a stopped run's id to resume it")
     refresh.add_argument("--loaded-at", type=datetime.fromisoformat, help="in UTC; default: now")
 
+    correct = add("correct", _correct)
+    correct.add_argument("--feed", required=True, help="Parquet files with all revisions so far")
+
     add("jobs", _jobs)
 
     run = add("run", _run)
@@ -131,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")
 
-    for subparser in (refresh, sql, follow, folders):
+    for subparser in (refresh, correct, sql, follow, folders):
         subparser.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for subparser in (run, sql):
         subparser.add_argument("--output", help="a new folder for the result; default: show it")

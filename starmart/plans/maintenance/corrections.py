@@ -15,11 +15,11 @@ from starmart.operators.star import Star
 from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_HISTORY, FACT_KEYS, FACT_MEASURES, FIGURE, REVISION_ORDER
-from starmart.plans.inputs import read_star, read_table
+from starmart.plans.inputs import loaded_star, read_star, read_table
 from starmart.plans.reports.generation import group_totals
-from starmart.plans.reports.summary import summary_drift
+from starmart.plans.reports.summary import store_summary, summary_drift
 from starmart.scratch import materialize
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.sources.warehouse import Load, Table, Warehouse
 
 UNRESOLVED_REVISIONS = Table("quarantine.unresolved_revisions")
 
@@ -71,12 +71,11 @@ def touched_country_years(winners: DataFrame) -> DataFrame:
     return _resolved(winners).select(*_TOUCHED).distinct()
 
 
-def apply_revisions(warehouse: Warehouse, revisions: DataFrame, star: Star) -> None:
-    """Merge the whole feed into the warehouse's fact, resolving keys in the dimensions of ``star``.
+def merge_into_fact(load: Load, revisions: DataFrame, winners: DataFrame) -> None:
+    """Merge the winners into the stored fact, and quarantine the revisions that don't resolve.
 
-    Only the years with a correction are rewritten. Revisions that don't resolve are quarantined.
+    Only the years with a correction are rewritten.
     """
-    load, winners = warehouse.load(), keyed_winners(revisions, star)
     failures = winners.where(F.col("status") != RESOLVED).select(*FIGURE, "status")
     unresolved = null_safe_lookup(revisions, failures, FIGURE).distinct()
     concurrently(
@@ -84,10 +83,9 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame, star: Star) -> N
         lambda: load.merge(tables.UNCHECKED_FACT, *_fact_changes(winners)),
         lambda: load.write(UNRESOLVED_REVISIONS, unresolved),
     )
-    load.publish()
 
 
-def refresh_summary(warehouse: Warehouse, star: Star, winners: DataFrame) -> None:
+def merge_into_summary(load: Load, star: Star, winners: DataFrame) -> None:
     """Sum the corrected country-years anew and replace them in the stored summary.
 
     A country-year is summed over all versions of that name, not only the corrected one. It makes
@@ -102,32 +100,53 @@ def refresh_summary(warehouse: Warehouse, star: Star, winners: DataFrame) -> Non
     facts = star.fact.select(*FACT_KEYS, "electricity_twh")
     facts = materialize(lookup(facts, touched_keys, touched_keys.columns, "left_semi"))
     sums = group_totals(corrected_star(star.with_fact(facts), winners))
-    load = warehouse.load()
     load.merge(tables.ANNUAL_SUMMARY, touched, sums)
+
+
+def correct_warehouse(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Apply the feed to a loaded warehouse's fact and summary, and publish both together.
+
+    Pass the whole feed: a figure's winner replaces the stored row, however new that row is.
+    """
+    load = warehouse.load()
+    star = loaded_star(load)
+    winners = keyed_winners(revisions, star)
+    concurrently(
+        load.spark,
+        lambda: merge_into_fact(load, revisions, winners),
+        lambda: merge_into_summary(load, star, winners),
+    )
     load.publish()
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the corrections to a working copy of the fact, as updates, inserts and deletes."""
-    star, warehouse = read_star(spark, data_dir), Warehouse(spark, location)
-    warehouse.replace(tables.UNCHECKED_FACT, star.fact)
-    apply_revisions(warehouse, read_table(spark, data_dir, "observation_revisions"), star)
-    return warehouse.read(tables.FACT)
+    star, load = read_star(spark, data_dir), Warehouse(spark, location).load()
+    revisions = read_table(spark, data_dir, "observation_revisions")
+    _, winners = concurrently(
+        spark,
+        lambda: load.write(tables.UNCHECKED_FACT, star.fact),
+        lambda: keyed_winners(revisions, star),
+    )
+    merge_into_fact(load, revisions, winners)
+    load.publish()
+    return load.read(tables.FACT)
 
 
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store the annual summary, then refresh only the country-years that corrections touch."""
-    star, warehouse = read_star(spark, data_dir), Warehouse(spark, location)
+    star, load = read_star(spark, data_dir), Warehouse(spark, location).load()
     _, winners = concurrently(
         spark,
-        lambda: warehouse.replace(tables.ANNUAL_SUMMARY, group_totals(star)),
+        lambda: store_summary(load, star),
         lambda: keyed_winners(read_table(spark, data_dir, "observation_revisions"), star),
     )
-    refresh_summary(warehouse, star, winners)
+    merge_into_summary(load, star, winners)
+    load.publish()
     marks = touched_country_years(winners).withColumn("refreshed", F.lit(True))
-    return warehouse.read(tables.ANNUAL_SUMMARY).join(marks, _TOUCHED, "left").fillna(False)
+    return load.read(tables.ANNUAL_SUMMARY).join(marks, _TOUCHED, "left").fillna(False)
 
 
 def audit_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,10 @@ SNAPSHOTS = (
 def test_applying_the_feed_again_changes_nothing(spark, warehouse, odd_dir):
     once = corrections.fact_upsert(spark, odd_dir, warehouse.location)
     feed = read_table(spark, odd_dir, "observation_revisions")
-    corrections.apply_revisions(warehouse, feed.union(feed), read_star(spark, odd_dir))
+    doubled, load = feed.union(feed), warehouse.load()
+    winners = corrections.keyed_winners(doubled, read_star(spark, odd_dir))
+    corrections.merge_into_fact(load, doubled, winners)
+    load.publish()
     assert_same_rows(warehouse.read(tables.FACT), once)
 
     quarantined = tuples(warehouse.read(corrections.UNRESOLVED_REVISIONS))
@@ -45,9 +48,10 @@ def test_a_summary_refresh_changes_the_touched_country_years_only(spark, warehou
     winners = corrections.keyed_winners(feed, star)
     corrected = corrections.corrected_star(star, winners)
     expected = stale.where(~is_touched).union(group_totals(corrected).where(is_touched)).toArrow()
+    load = warehouse.load()
     for current in (star, corrected):
-        corrections.refresh_summary(warehouse, current, winners)
-        assert_same_rows(warehouse.read(tables.ANNUAL_SUMMARY), expected)
+        corrections.merge_into_summary(load, current, winners)
+        assert_same_rows(load.read(tables.ANNUAL_SUMMARY), expected)
 
 
 def test_a_release_replaces_rows_whole_and_only_once(spark, warehouse):

@@ -1,5 +1,6 @@
 """The refresh from CSV files to exports, against results worked out by hand."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from starmart.plans import tables
 from starmart.plans.load import refresh
 from starmart.plans.load.staging import staged_rows
 from starmart.plans.reports import publishing
-from starmart.plans.reports.generation import renewable_evolution
+from starmart.plans.reports.generation import generation_by_group, renewable_evolution
+from starmart.plans.reports.summary import latest_summary
 from starmart.sources.exports import export_path
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import tuples
@@ -137,6 +139,26 @@ def test_a_loaded_warehouse_answers_sql(loaded, capsys):
     assert "2026-01-01 00:00:00" in capsys.readouterr().out
 
 
+def test_corrections_reach_the_fact_and_the_summary(spark, loaded, tmp_path, capsys):
+    figures = [
+        ("Arden", "ARD", 2022, "coal", 65.0),
+        ("Arden", "ARD", 2022, "nuclear", None),
+        ("Arden", "ARD", 2022, "wind", 2.0),
+        ("Dun", "DUN", 2022, "wind", 1.0),
+    ]
+    made = (None, None, None, LOADED_AT, LOADED_AT, None)
+    revisions = [(number, *figure, *made) for number, figure in enumerate(figures)]
+    feed = str(tmp_path / "feed")
+    frame(spark, revisions, columns_of("observation_revisions")).write.parquet(feed)
+    copy = str(shutil.copytree(loaded.location, tmp_path / "copy"))
+
+    main(["correct", "--feed", feed, "--warehouse", copy])
+    arden = [(2022, "Arden", "Fossil", 65), (2022, "Arden", "Renewable", 12)]
+    assert tuples(generation_by_group(spark, copy)) == arden + LATEST_BREAKDOWN[3:]
+    assert tuples(latest_summary(Warehouse(spark, copy))) == arden + LATEST_BREAKDOWN[3:]
+    assert "unknown_country" in capsys.readouterr().out
+
+
 def test_jobs_and_folders_can_be_listed(loaded, capsys):
     main(["jobs"])
     assert "star_load" in capsys.readouterr().out
