@@ -13,6 +13,7 @@ from starmart.plans.energy import MISSING_TOKENS
 from starmart.plans.inputs import SCHEMAS
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
 from starmart.plans.maintenance.corrections import UNRESOLVED_REVISIONS, correct_warehouse
+from starmart.plans.reports.timings import publish_timings, time_breakdowns
 from starmart.session import build_session
 from starmart.sources.deliveries import Delivery, read_lines
 from starmart.sources.views import register_views
@@ -55,6 +56,14 @@ def _correct(options: argparse.Namespace) -> None:
     _deliver(warehouse.read(UNRESOLVED_REVISIONS).groupBy("status").count())
 
 
+def _benchmark(options: argparse.Namespace) -> None:
+    """Time the latest breakdown from the star against the same from the summary."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    session_id = int(datetime.now(UTC).timestamp())
+    log = time_breakdowns(warehouse.snapshot(), session_id, options.runs)
+    _deliver(publish_timings(warehouse, log))
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the batch jobs."""
     for name, job in sorted(all_jobs().items()):
@@ -123,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     correct = add("correct", _correct)
     correct.add_argument("--feed", required=True, help="Parquet files with all revisions so far")
 
+    benchmark = add("benchmark", _benchmark)
+    benchmark.add_argument("--runs", type=int, default=7, help="timed runs after the warm-up")
+
     add("jobs", _jobs)
 
     run = add("run", _run)
@@ -144,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")
 
-    for subparser in (refresh, correct, sql, follow, folders):
+    for subparser in (refresh, correct, benchmark, sql, follow, folders):
         subparser.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for subparser in (run, sql):
         subparser.add_argument("--output", help="a new folder for the result; default: show it")

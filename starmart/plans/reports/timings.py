@@ -1,25 +1,49 @@
-"""What the log of timed report runs says about each way of answering a report."""
+"""Timing the ways of answering a report, to see what the summary table is worth."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import positive
-from starmart.plans.inputs import read_table
+from starmart.operators.reshape import inline_table
+from starmart.plans.inputs import loaded_star, read_table
+from starmart.plans.reports.generation import latest_breakdown
 from starmart.plans.reports.publishing import store_and_export
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.plans.reports.summary import latest_summary
+from starmart.sources.warehouse import StoredTables, Table, Warehouse
 
 TIMINGS = Table("analytics.performance_benchmark")
 
-# The logged name of the variant that reads the star itself.
-BASELINE_QUERY = "fact_original"
+# The logged names of the variants that read the star itself and its summary.
+FROM_STAR, FROM_SUMMARY = "fact_original", "aggregated_table"
+
+_LOG_COLUMNS = (
+    "run_id BIGINT, benchmark_id BIGINT, query_name STRING, run_no INT, "
+    "elapsed_ms DOUBLE, rows_returned BIGINT"
+)
+
 
+def time_breakdowns(stored: StoredTables, benchmark_id: int, runs: int) -> DataFrame:
+    """Answer the latest breakdown both ways, and return the log. Run 0 of each is a warm-up."""
+    variants = {
+        FROM_STAR: lambda: latest_breakdown(loaded_star(stored)),
+        FROM_SUMMARY: lambda: latest_summary(stored),
+    }
+    log = []
+    for name, query in variants.items():
+        for run_no in range(runs + 1):
+            log.append((len(log), benchmark_id, name, run_no, *_time(query)))
+    return inline_table(stored.spark, log, _LOG_COLUMNS)
 
-def timing_summary(runs: DataFrame, baseline: str = BASELINE_QUERY) -> DataFrame:
+
+def timing_summary(log: DataFrame, baseline: str = FROM_STAR) -> DataFrame:
     """Per session and variant: its timed runs, best and mean time, and speed-up over the baseline.
 
     Warm-ups and failed runs are ignored, and a run that was logged twice counts once.
     """
-    timed = runs.where((F.col("run_no") > 0) & F.isnotnull("elapsed_ms")).drop("started_at")
+    timed = log.where((F.col("run_no") > 0) & F.isnotnull("elapsed_ms")).drop("started_at")
     variants = (
         timed.distinct()
         .groupBy("benchmark_id", "query_name")
@@ -35,10 +59,21 @@ def timing_summary(runs: DataFrame, baseline: str = BASELINE_QUERY) -> DataFrame
     return variants.withColumn("speedup", baseline_ms / positive(F.col("avg_ms")))
 
 
-def benchmark_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store and export the summary of logged report timings."""
-    load = Warehouse(spark, location).load()
-    summary = timing_summary(read_table(spark, data_dir, "query_runs"))
-    store_and_export(load, TIMINGS, summary, ["benchmark_id", "query_name"])
+def publish_timings(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+    """Store and export the summary of a log, and return it as stored."""
+    load = warehouse.load()
+    store_and_export(load, TIMINGS, timing_summary(log), ["benchmark_id", "query_name"])
     load.publish()
     return load.read(TIMINGS)
+
+
+def benchmark_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store and export the summary of logged report timings."""
+    return publish_timings(Warehouse(spark, location), read_table(spark, data_dir, "query_runs"))
+
+
+def _time(query: Callable[[], DataFrame]) -> tuple[float, int]:
+    """The milliseconds to plan and compute a result, which is then discarded, and its rows."""
+    counter, start = Observation(), time.perf_counter()
+    query().observe(counter, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return 1000 * (time.perf_counter() - start), counter.get["rows"]

@@ -14,6 +14,7 @@ from starmart.plans.load.staging import staged_rows
 from starmart.plans.reports import publishing
 from starmart.plans.reports.generation import generation_by_group, renewable_evolution
 from starmart.plans.reports.summary import latest_summary
+from starmart.plans.reports.timings import TIMINGS
 from starmart.sources.exports import export_path
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import tuples
@@ -159,6 +160,15 @@ def test_corrections_reach_the_fact_and_the_summary(spark, loaded, tmp_path, cap
     assert "unknown_country" in capsys.readouterr().out
 
 
+def test_a_benchmark_times_the_same_answer_both_ways(loaded):
+    main(["benchmark", "--warehouse", loaded.location, "--runs", "2"])
+    timings = loaded.read(TIMINGS).where("best_ms BETWEEN 0 AND avg_ms AND speedup > 0")
+    assert tuples(timings.select("query_name", "runs", "rows_returned")) == [
+        ("aggregated_table", 2, len(LATEST_BREAKDOWN)),
+        ("fact_original", 2, len(LATEST_BREAKDOWN)),
+    ]
+
+
 def test_jobs_and_folders_can_be_listed(loaded, capsys):
     main(["jobs"])
     assert "star_load" in capsys.readouterr().out
