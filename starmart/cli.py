@@ -149,9 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=["observations", *_FEED_STREAMS])
     follow.add_argument("--inbox", required=True, help="the folder that files arrive in")
     follow.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
-    follow.add_argument(
-        "--buckets", type=int, default=figures.DEFAULT_BUCKETS, help="of a table of figures"
-    )
+    follow.add_argument("--buckets", type=int, help="of a table of figures, at its first start")
 
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")

@@ -4,6 +4,8 @@ Spark's state holds every figure's winning revision, withdrawals included, so an
 arrives late changes nothing. Each batch merges the changed winners into a stored table of standing
 figures. That table is bucketed by country, and derived results are computed anew for the buckets
 that changed. Nothing is ever subtracted, so no rounding error builds up over the batches.
+
+The number of ``buckets`` is fixed at a stream's first start, by default to its shuffle partitions.
 """
 
 from collections.abc import Callable
@@ -17,7 +19,7 @@ from starmart.plans.energy import ADOPTION_THRESHOLD_PCT, FIGURE, REVISION_ORDER
 from starmart.plans.load.dimensions import energy_sources
 from starmart.plans.maintenance.revisions import complete_revisions
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.runner import apply_stream, require_same_settings
+from starmart.streaming.runner import apply_stream, lasting_setting
 
 BUCKET = "bucket"
 
@@ -30,8 +32,7 @@ _GROUP_SUBTOTALS = Table("live.group_totals_by_bucket", partition_by=BUCKET)
 SOLAR_COHORTS = Table("live.solar_cohorts", partition_by=BUCKET)
 _SOLAR_FIGURES = Table("live.solar_cohorts_figures", partition_by=BUCKET)
 
-# Choose enough for a bucket to be a few hundred megabytes. The number is fixed at the first start.
-DEFAULT_BUCKETS = 8
+_MAX_DEFAULT_BUCKETS = 2048
 
 
 def winning_revisions(feed: DataFrame) -> DataFrame:
@@ -45,14 +46,14 @@ def winning_revisions(feed: DataFrame) -> DataFrame:
 
 
 def follow_latest_figures(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep a table of each figure's latest value, from which withdrawn figures are deleted."""
+    buckets = _bucket_count(warehouse, LATEST_FIGURES, buckets)
 
     def update(load: Load, winners: DataFrame) -> None:
         _merge_winners(load, LATEST_FIGURES, winners, buckets)
 
-    require_same_settings(warehouse, LATEST_FIGURES, buckets=buckets)
     return apply_stream(winning_revisions(feed), warehouse, LATEST_FIGURES, update, every)
 
 
@@ -60,13 +61,14 @@ def follow_group_totals(
     feed: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     sources: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the number and sum of standing figures by year and source group.
 
     The groups come from the dimension ``sources``, by default that of the nine modeled sources.
     """
+    buckets = _bucket_count(warehouse, GROUP_TOTALS, buckets)
     sources = energy_sources(warehouse.spark) if sources is None else sources
     groups = F.broadcast(sources.select("source_code", "source_group"))
     grain, twh = ["year", "source_group"], F.sum("electricity_twh").alias("electricity_twh")
@@ -81,7 +83,6 @@ def follow_group_totals(
         totals = load.read(_GROUP_SUBTOTALS).groupBy(*grain)
         load.write(GROUP_TOTALS, totals.agg(F.sum("figures").alias("figures"), twh))
 
-    require_same_settings(warehouse, GROUP_TOTALS, buckets=buckets)
     return apply_stream(winning_revisions(feed), warehouse, GROUP_TOTALS, update, every)
 
 
@@ -89,13 +90,17 @@ def follow_solar_cohorts(
     feed: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    threshold: float = ADOPTION_THRESHOLD_PCT,
+    buckets: int | None = None,
+    threshold: float | None = None,
 ) -> StreamingQuery:
     """Keep each country's first year, and number of years, at or above the solar threshold.
 
     A correction can move a cohort either way, or remove the country.
     """
+    buckets = _bucket_count(warehouse, SOLAR_COHORTS, buckets)
+    threshold = lasting_setting(
+        warehouse, SOLAR_COHORTS, "threshold", threshold, default=ADOPTION_THRESHOLD_PCT
+    )
 
     def cohorts(figures: DataFrame) -> DataFrame:
         passing = figures.where(F.col("electricity_share_pct") >= threshold)
@@ -107,11 +112,16 @@ def follow_solar_cohorts(
         changed = _merge_winners(load, _SOLAR_FIGURES, winners, buckets)
         _derive(load, _SOLAR_FIGURES, SOLAR_COHORTS, cohorts, changed)
 
-    require_same_settings(warehouse, SOLAR_COHORTS, buckets=buckets, threshold=threshold)
     winners = winning_revisions(feed.where(F.col("source_code") == "solar"))
     return apply_stream(winners, warehouse, SOLAR_COHORTS, update, every)
 
 
+def _bucket_count(warehouse: Warehouse, table: Table, wanted: int | None) -> int:
+    partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    default = min(partitions, _MAX_DEFAULT_BUCKETS)
+    return lasting_setting(warehouse, table, "buckets", wanted, default)
+
+
 def _merge_winners(load: Load, figures: Table, winners: DataFrame, buckets: int) -> list[int]:
     placed = winners.withColumn(BUCKET, F.pmod(F.xxhash64("country_name"), F.lit(buckets)))
     standing = placed.where(F.isnotnull("electricity_twh"))

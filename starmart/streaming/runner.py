@@ -1,6 +1,7 @@
 """Reading an inbox of Parquet files as a stream, and writing a stream into the warehouse."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,8 @@ from starmart.session import temporary_setting
 from starmart.sources.files import Folder
 from starmart.sources.warehouse import Load, Table, Warehouse
 
+Setting = TypeVar("Setting", int, float)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,13 +66,20 @@ def apply_stream(
         return _start(writer, warehouse, table, every)
 
 
-def require_same_settings(warehouse: Warehouse, table: Table, **settings: int | float) -> None:
-    """Record the settings that a stream's stored rows depend on; refuse a restart with others."""
-    progress, name = Folder(warehouse.spark, warehouse.progress_folder(table.name)), "settings.json"
-    if not progress.exists(name):
-        progress.create_json(name, settings)
-    if (recorded := progress.read_json(name)) != settings:
-        raise ValueError(f"{table.name} was built with {recorded} and cannot go on with {settings}")
+def lasting_setting(
+    warehouse: Warehouse, table: Table, name: str, wanted: Setting | None, default: Setting
+) -> Setting:
+    """A setting that a stream's stored rows depend on, as recorded at its first start.
+
+    Raises ``ValueError`` if a restart wants another value.
+    """
+    progress, file = Folder(warehouse.spark, warehouse.progress_folder(table.name)), f"{name}.json"
+    if not progress.exists(file):
+        progress.create_json(file, default if wanted is None else wanted)
+    recorded = progress.read_json(file)
+    if wanted not in (None, recorded):
+        raise ValueError(f"{table.name} was built with {name}={recorded}, not {wanted}")
+    return recorded
 
 
 def _start(

@@ -124,5 +124,5 @@ def test_a_stream_refuses_to_go_on_with_other_buckets(spark, warehouse, tmp_path
     command = ["follow", "latest_figures", "--inbox", inbox, "--warehouse", warehouse.location]
     main([*command, "--buckets", "2"])
     assert {part.value for part in warehouse.parts(figures.LATEST_FIGURES)} == {0, 1}
-    with pytest.raises(ValueError, match="built with {'buckets': 2}"):
-        main(command)
+    with pytest.raises(ValueError, match="built with buckets=2"):
+        main([*command, "--buckets", "3"])
