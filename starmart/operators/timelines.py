@@ -15,7 +15,7 @@ def value_history(
     the next one starts; the last has no end.
 
     A busy key never passes through one task. ``time_slice``, a coarser form of the time such as its
-    date, splits the key's events into slices that find their own runs. Then one summary row per
+    hour, splits the key's events into slices that find their own runs. Then one summary row per
     slice tells each of them where it stands in the whole.
     """
     keys, slice_keys = list(keys), [*keys, "_slice"]

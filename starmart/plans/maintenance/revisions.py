@@ -67,6 +67,5 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*FIGURE, "revised_at")
         .agg(F.max_by("electricity_twh", "revision_id").alias("electricity_twh"))
     )
-    return value_history(
-        moments, FIGURE, "revised_at", "electricity_twh", time_slice=F.to_date("revised_at")
-    )
+    hour = F.unix_date(F.to_date("revised_at")) * 24 + F.hour("revised_at")
+    return value_history(moments, FIGURE, "revised_at", "electricity_twh", time_slice=hour)
