@@ -18,6 +18,17 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many items a condition holds for, by binary search: those must come first."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(items) + 1)).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(bits, F.lit(0), advance)
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

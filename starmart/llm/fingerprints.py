@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.llm.expressions import indexes, let, or_empty
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 

@@ -5,10 +5,11 @@ white space, less its last character if something follows; or an English contrac
 """
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _LETTER, _DIGIT, _SPACE, _OTHER = range(4)
-_KIND = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})|(.)", regex.DOTALL)
+_WHITE_SPACE = r"[\t-\r\x85\p{Z}]"
 
 # What may follow an apostrophe to form a word of its own.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -41,18 +42,24 @@ def word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 def _kinds(data: np.ndarray) -> np.ndarray:
     """The kind of the character that each byte belongs to."""
-    ascii_kinds = bytes(map(_kind, range(256)))
-    kinds = np.frombuffer(bytearray(data).translate(ascii_kinds), np.uint8)
+    kinds = np.frombuffer(bytearray(data).translate(_classify(np.arange(256))), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     if len(wide):
         points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
         table = np.zeros(points.max() + 1, np.uint8)
         table[points] = 1
         seen = np.flatnonzero(table)
-        table[seen] = [_kind(point) for point in seen]
+        table[seen] = _classify(seen)
         kinds[wide] = np.repeat(table[points], 2 + (points >= 0x800) + (points >= 0x10000))
     return kinds
 
 
-def _kind(code_point: int) -> int:
-    return _KIND.match(chr(code_point)).lastindex - 1
+def _classify(code_points: np.ndarray) -> np.ndarray:
+    characters = pa.array(map(chr, code_points), pa.string())
+    tests = (
+        pc.utf8_is_alpha(characters),
+        pc.utf8_is_numeric(characters),
+        pc.match_substring_regex(characters, _WHITE_SPACE),
+    )
+    passed = [test.to_numpy(zero_copy_only=False) for test in tests]
+    return np.select(passed, [_LETTER, _DIGIT, _SPACE], _OTHER).astype(np.uint8)

@@ -170,7 +170,23 @@ def apply_rules(
     own, repeated or not, and the added columns replace any of the same names.
     """
     steps = plan_cascade(documents, rules, text=text) if cascade is None else cascade
-    ordered = [(step.rule, rules[step.rule]) for step in steps]
+    return with_fields(documents, _verdict(_bytes(text), rules, steps, measures))
+
+
+def keep_passing(documents: DataFrame, rules: Rules = RULES, text: str = "text") -> DataFrame:
+    """The rows that ``apply_rules`` marks as kept, with their columns untouched."""
+    cascade = plan_cascade(documents, rules, text=text)
+    return documents.where(_verdict(_bytes(text), rules, cascade, measures=())["kept"])
+
+
+def _bytes(text: str) -> Column:
+    return or_empty(text).cast("binary")
+
+
+def _verdict(
+    data: Column, rules: Rules, cascade: Sequence[Step], measures: Sequence[str]
+) -> Column:
+    ordered = [(step.rule, rules[step.rule]) for step in cascade]
     counts = [(name, pa.int64()) for name in measures]
     layout = pa.struct([*counts, ("rejected_by", pa.string()), ("kept", pa.bool_())])
 
@@ -180,13 +196,9 @@ def apply_rules(
 
     @F.arrow_udf("".join(f"{name} LONG, " for name in measures) + "rejected_by STRING, kept BOOLEAN")
     def run_cascade(texts: pa.Array) -> pa.Array:
-        return pa.array([judge(Text(data.as_py())) for data in texts], layout)
-
-    return with_fields(documents, run_cascade(_bytes(text)))
+        return pa.array([judge(Text(one.as_py())) for one in texts], layout)
 
-
-def _bytes(text: str) -> Column:
-    return or_empty(text).cast("binary")
+    return run_cascade(data)
 
 
 def _try_all(data: Column, rules: Rules) -> Column:
