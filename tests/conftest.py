@@ -48,12 +48,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +64,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
