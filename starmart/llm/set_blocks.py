@@ -77,8 +77,12 @@ def _links(one: _Block, other: _Block, threshold: Fraction) -> np.ndarray:
     overlaps = _overlaps(one, other)
     unions = np.add.outer(one.sizes, other.sizes) - overlaps
     linked = threshold.denominator * overlaps >= threshold.numerator * unions
+    is_same = one.ids[0] == other.ids[0]
+    if is_same:
+        # Tokens that no other set has are not stored, so a set need not reach the threshold itself.
+        np.fill_diagonal(linked, True)
     hubs, other_hubs = _least_connected(linked, one.ids, other.ids)
-    if one.ids[0] == other.ids[0]:
+    if is_same:
         found = np.array([one.ids, linked @ one.copies - one.copies, hubs])
     else:
         mine = [one.ids, linked @ other.copies, hubs]

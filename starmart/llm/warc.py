@@ -14,6 +14,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -225,9 +227,15 @@ def _records(chunks: Iterable[dict]) -> Iterator[Iterator[dict]]:
     return (record for _, record in groupby(_numbered(chunks), lambda chunk: chunk["record_no"]))
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and name behind a path as Spark writes it, which is without escapes."""
+    is_uri = ":/" in path
+    return fs.FileSystem.from_uri(quote(path, safe="/:@") if is_uri else Path(path).absolute())
+
+
 def _write_file(path: str, records: Iterable[Iterator[dict]], file_bytes: int, level: int) -> dict:
     """Take records until the file is full. It gets its name only once it is complete."""
-    files, name = fs.FileSystem.from_uri(path)
+    files, name = _locate(path)
     files.create_dir(name.rpartition("/")[0])
     with files.open_output_stream(f"{name}.open", None, CHUNK_BYTES) as sink:
         for count, record in enumerate(records, 1):
@@ -243,7 +251,7 @@ def _write_file(path: str, records: Iterable[Iterator[dict]], file_bytes: int, l
 
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
-    files, name = fs.FileSystem.from_uri(path)
+    files, name = _locate(path)
     with io.BufferedReader(files.open_input_stream(name), CHUNK_BYTES) as source:
         for chunk in _numbered(read_chunks(source, chunk_bytes)):
             yield chunk | {"path": path}
