@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit the warehouse's jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +45,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change several settings for the length of a block."""
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(temporary_setting(spark, key, value))
+        yield
