@@ -1,5 +1,6 @@
 """Fitting S-shaped curves, ``level / (1 + exp(-rate * (x - midpoint)))``, to many short series."""
 
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,12 @@ _RATES = (0.02, 5.0)
 _MIDPOINT_MARGIN = 100.0
 
 _TYPICAL_RATE = 0.4
-_STEPS = 60
+_PARAMETERS = ("level", "rate", "midpoint")
+_FITTED = "level DOUBLE, rate DOUBLE, midpoint DOUBLE, converged BOOLEAN, at_bound ARRAY<STRING>"
+
+# A fit has converged when no free parameter can still explain this share of its squared error.
+_TOLERANCE = 1e-10
+_MAX_DAMPING = 1e12
 
 
 def logistic(x: Column, level: Column, rate: Column, midpoint: Column) -> Column:
@@ -26,13 +32,20 @@ def logistic_crossing(target: float, level: Column, rate: Column, midpoint: Colu
     return F.when(level > target, midpoint - F.log(level / target - 1) / rate)
 
 
-def fit_logistic(xs: Column, percentages: Column) -> Column:
+def fit_logistic(xs: Column, percentages: Column, max_steps: int = 5000) -> Column:
     """A struct of ``level``, ``rate`` and ``midpoint`` fitted to two non-empty arrays.
 
     Larger values scatter more, so a point weighs 1 / (1 + value). Otherwise the last few points
     would decide the whole curve, including its early part.
+
+    ``converged`` is false if the fit was still improving after ``max_steps``. ``at_bound`` names the
+    parameters that ended on a limit of the search, and whose values the data thus doesn't determine.
     """
-    fit = F.pandas_udf(_fit_batch, "level DOUBLE, rate DOUBLE, midpoint DOUBLE")
+
+    @F.pandas_udf(_FITTED)
+    def fit(xs: pd.Series, percentages: pd.Series) -> pd.DataFrame:
+        return _fit_batch(_pad(xs, percentages), max_steps)
+
     return fit(xs, percentages)
 
 
@@ -70,28 +83,42 @@ def _pad(xs: pd.Series, percentages: pd.Series) -> _Batch:
     return _Batch(x, y, present / (1 + np.abs(y)))
 
 
-def _fit_batch(xs: pd.Series, percentages: pd.Series) -> pd.DataFrame:
-    """Levenberg-Marquardt steps on all series of a batch at once."""
-    batch = _pad(xs, percentages)
-    params, damping = batch.first_guess(), np.ones(len(xs))
+def _fit_batch(batch: _Batch, max_steps: int) -> pd.DataFrame:
+    """Levenberg-Marquardt steps on all series of a batch that have not converged yet."""
+    params, damping = batch.first_guess(), np.ones(len(batch.x))
     low, high = params - _MIDPOINT_MARGIN, params + _MIDPOINT_MARGIN
     low[:, 0], high[:, 0] = np.log(_LEVELS)
     low[:, 1], high[:, 1] = _RATES
 
-    for _ in range(_STEPS):
-        errors, gradients = batch.errors_and_gradients(params)
-        downhill = (gradients * (batch.weight * errors)[:, None]).sum(axis=2)
-        # A parameter that presses against its bound is held, so that the others can still move.
-        free = np.where(downhill > 0, params < high, params > low)
-        gradients *= free[..., None]
-        curvature = (gradients * batch.weight[:, None]) @ gradients.transpose(0, 2, 1)
-        curvature += np.eye(3) * (damping[:, None, None] * curvature + 1e-12)
-        step = np.linalg.solve(curvature, (downhill * free)[..., None])[..., 0]
-
-        trial = np.clip(params + step, low, high)
-        better = batch.loss(batch.errors_and_gradients(trial)[0]) < batch.loss(errors)
-        params[better] = trial[better]
-        damping = np.clip(np.where(better, damping / 3, damping * 4), 1e-9, 1e9)
+    moving = np.ones(len(params), bool)
+    for _ in range(max_steps):
+        if not len(rows := np.flatnonzero(moving)):
+            break
+        series = _Batch(*(array[rows] for array in batch))
+        stepped = _step(series, params[rows], damping[rows], low[rows], high[rows])
+        params[rows], damping[rows], moving[rows] = stepped
 
+    on_limit = (params <= low) | (params >= high)
     params[:, 0] = np.minimum(np.exp(params[:, 0]), _LEVELS[1])
-    return pd.DataFrame(params, columns=["level", "rate", "midpoint"])
+    at_bound = [list(compress(_PARAMETERS, flags)) for flags in on_limit]
+    return pd.DataFrame(params, columns=_PARAMETERS).assign(converged=~moving, at_bound=at_bound)
+
+
+def _step(
+    batch: _Batch, params: np.ndarray, damping: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parameters and the damping after one step, and whether another may still help."""
+    errors, gradients = batch.errors_and_gradients(params)
+    loss, downhill = batch.loss(errors), (gradients * (batch.weight * errors)[:, None]).sum(axis=2)
+    # A parameter that presses against its bound is held, so that the others can still move.
+    free = np.where(downhill > 0, params < high, params > low)
+    gradients, downhill = gradients * free[..., None], downhill * free
+    curvature = (gradients * batch.weight[:, None]) @ gradients.transpose(0, 2, 1)
+    promising = downhill**2 > _TOLERANCE * loss[:, None] * curvature.diagonal(axis1=1, axis2=2)
+    curvature += np.eye(3) * (damping[:, None, None] * curvature + 1e-12)
+
+    trial = np.clip(params + np.linalg.solve(curvature, downhill[..., None])[..., 0], low, high)
+    better = batch.loss(batch.errors_and_gradients(trial)[0]) < loss
+    damping = np.maximum(np.where(better, damping / 3, damping * 4), 1e-9)
+    moving = promising.any(axis=1) & (damping < _MAX_DAMPING)
+    return np.where(better[:, None], trial, params), damping, moving

@@ -22,12 +22,18 @@ def adoption_curves(shares: DataFrame, threshold: float = ADOPTION_THRESHOLD_PCT
     country really did. ``stage`` says how far to trust the rest:
 
     - 'saturating': the curve's midpoint has passed, so the data shows its ``saturation_pct``.
-    - 'growing': the midpoint lies ahead; the growth rate is known, the saturation is a guess.
+    - 'growing': the midpoint lies ahead; the growth rate is known, the saturation is a guess. If
+      nothing in the data holds it below 100%, saturation and midpoint are null.
+    - 'no_fit': the shares are flat or jump, or the fit has not ``converged``. There is no curve.
     - 'not_started' and 'too_early': no solar yet, or too few years of it. There is no curve.
+
+    ``at_bound`` tells that a parameter ended on a limit of the search. A crossing before a
+    country's first year is null, as no data shows it.
     """
     share = clamp(F.col("electricity_share_pct"), 0.0, 100.0)
     countries = shares.groupBy("country_name").agg(
         F.count("*").cast("int").alias("points"),
+        F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.min(F.when(share >= threshold, F.col("year"))).alias("first_year_above"),
         F.count_if(share > 0).alias("solar_years"),
@@ -38,10 +44,14 @@ def adoption_curves(shares: DataFrame, threshold: float = ADOPTION_THRESHOLD_PCT
         "curve", F.when(F.col("solar_years") >= _MIN_SOLAR_YEARS, fit_logistic(years, observed))
     )
     curve = level, rate, midpoint = [F.col(f"curve.{p}") for p in ("level", "rate", "midpoint")]
+    at_bound = F.size("curve.at_bound") > 0
+    has_curve = F.col("curve.converged") & F.forall("curve.at_bound", lambda name: name == "level")
+    crossing = logistic_crossing(threshold, *curve)
     stage = (
         F.when(F.col("solar_years") == 0, "not_started")
         .when(F.col("solar_years") < _MIN_SOLAR_YEARS, "too_early")
-        .when(midpoint > F.col("last_year"), "growing")
+        .when(~has_curve, "no_fit")
+        .when(at_bound | (midpoint > F.col("last_year")), "growing")
         .otherwise("saturating")
     )
     error = euclidean_distance(observed, F.transform(years, lambda year: logistic(year, *curve)))
@@ -50,12 +60,14 @@ def adoption_curves(shares: DataFrame, threshold: float = ADOPTION_THRESHOLD_PCT
         stage.alias("stage"),
         "points",
         "last_year",
-        level.alias("saturation_pct"),
-        rate.alias("growth_rate"),
-        midpoint.alias("midpoint_year"),
-        logistic_crossing(threshold, *curve).alias("crossing_year"),
+        F.when(has_curve & ~at_bound, level).alias("saturation_pct"),
+        F.when(has_curve, rate).alias("growth_rate"),
+        F.when(has_curve & ~at_bound, midpoint).alias("midpoint_year"),
+        F.when(has_curve & (crossing >= F.col("first_year")), crossing).alias("crossing_year"),
         "first_year_above",
         (error / F.sqrt("points")).alias("rmse_pct"),
+        "curve.converged",
+        at_bound.alias("at_bound"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.equivalent_sql import statements
 from starmart.functions.kdtree import nearest
 from starmart.jobs import all_jobs
+from starmart.functions.logistic import fit_logistic
 from starmart.operators.clustering import assign_clusters
 from starmart.operators.effects import two_way_effects
 from starmart.operators.neighbors import nearest_neighbors
@@ -201,12 +202,38 @@ def test_adoption_curves_recover_known_ones_and_refuse_to_guess(spark):
     assert fit.crossing_year.dropna().to_dict() == pytest.approx(crossings, abs=0.01)
 
 
+def test_a_fit_on_a_bound_is_flagged_and_gives_no_limit_as_an_estimate(spark):
+    shapes = {
+        "Doubling": lambda n: 0.01 * 2**n,
+        "Falling": lambda n: 9.0 - n / 2,
+        "Early": lambda n: 20 / (1 + np.exp(-0.5 * (n - 2))),
+    }
+    rows = [(name, 2010 + n, float(shape(n))) for name, shape in shapes.items() for n in range(9)]
+    fit = {row.country_name: row for row in shares.adoption_curves(frame(spark, rows, SHARES)).collect()}
+    assert {name: (row.stage, row.converged, row.at_bound) for name, row in fit.items()} == {
+        "Doubling": ("growing", True, True),
+        "Falling": ("no_fit", True, True),
+        "Early": ("saturating", True, False),
+    }
+    assert (fit["Doubling"].saturation_pct, fit["Doubling"].midpoint_year) == (None, None)
+    assert fit["Doubling"].growth_rate == pytest.approx(np.log(2), abs=0.02)
+    assert (fit["Falling"].growth_rate, fit["Early"].crossing_year) == (None, None)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    series = F.lit([1, 2, 3, 4, 5]), F.lit([0.1, 1.0, 5.0, 8.0, 9.0])
+    fits = spark.range(1).select(*(fit_logistic(*series, steps)["converged"] for steps in (2, 200)))
+    assert tuple(fits.first()) == (False, True)
+
+
 def test_odd_shares_give_each_country_a_curve_within_bounds(spark, odd_dir):
     solar = stated("mean_shares", odd_dir).query("source_code == 'solar'")
     fit = shares.solar_adoption_curves(spark, odd_dir).toPandas().set_index("country_name")
     assert fit.points.to_dict() == solar.groupby("country_name").size().to_dict()
     fit = fit[fit.stage.isin(["growing", "saturating"])]
-    assert fit.saturation_pct.between(0, 100).all() and (fit.growth_rate > 0).all()
+    assert (fit.growth_rate > 0).all() and (fit.saturation_pct.isna() == fit.at_bound).all()
+    fit = fit[fit.saturation_pct.notna()]
+    assert fit.saturation_pct.between(0, 100).all()
 
     points = solar.join(fit, on="country_name", how="inner")
     rise = 1 + np.exp(-points.growth_rate * (points.year - points.midpoint_year))
@@ -220,7 +247,7 @@ def test_adoption_curves_foresee_crossings_in_held_out_years(spark, medium_dir):
     foreseen = shares.adoption_curves(solar.where(F.col("year") <= 2018)).toPandas()
     actual = shares.solar_adoption_curves(spark, medium_dir).toPandas()
     both = foreseen.merge(actual, on="country_name", suffixes=("", "_actual"))
-    later = both[(both.first_year_above_actual > 2018) & both.saturation_pct.notna()]
+    later = both[(both.first_year_above_actual > 2018) & both.growth_rate.notna()]
     assert len(later) >= 20
     assert ((later.crossing_year - later.first_year_above_actual).abs() <= 2).mean() >= 0.6
 
