@@ -4,18 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from starmart.jobs import all_jobs
-from starmart.plans.energy import MISSING_TOKENS
+from starmart.plans.energy import EXTRACT_COLUMNS
 from starmart.plans.inputs import SCHEMAS
+from starmart.plans.load.landing import delivered_files
 from starmart.plans.load.refresh import refresh_totals, refresh_warehouse
 from starmart.plans.maintenance.corrections import UNRESOLVED_REVISIONS, correct_warehouse
+from starmart.plans.maintenance.releases import apply_release
 from starmart.plans.reports.timings import publish_timings, time_breakdowns
 from starmart.session import build_session
-from starmart.sources.deliveries import Delivery, read_lines
+from starmart.sources.exports import export_paths
+from starmart.sources.retention import leftovers
 from starmart.sources.views import register_views
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import extract, figures, revisions
@@ -42,14 +45,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the whole warehouse from headed CSV files."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    loaded_at = options.loaded_at or datetime.now(UTC).replace(tzinfo=None)
-    delivery = Delivery(read_lines(warehouse.spark, options.csv), MISSING_TOKENS, options.delimiter)
-    refresh_warehouse(warehouse, delivery, loaded_at, options.run_id)
+    delivery = delivered_files(warehouse.spark, options.csv, options.delimiter, options.multiline)
+    refresh_warehouse(warehouse, delivery, _load_time(options), options.run_id)
     _deliver(refresh_totals(warehouse))
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Take a partial release of headed CSV files into the star, its reports and their exports."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    delivery = delivered_files(warehouse.spark, options.csv, options.delimiter, options.multiline)
+    records, malformed = delivery.land(EXTRACT_COLUMNS)
+    apply_release(warehouse, records, _load_time(options))
+    _deliver(malformed.groupBy("file_name", "fault").count())
+
+
 def _correct(options: argparse.Namespace) -> None:
-    """Apply a feed of corrected figures to the fact and its summary."""
+    """Apply a feed of corrected figures to the fact, its summary, the reports and exports."""
     warehouse = Warehouse(build_session(), options.warehouse)
     feed = warehouse.spark.read.schema(SCHEMAS["observation_revisions"]).parquet(options.feed)
     correct_warehouse(warehouse, feed)
@@ -91,17 +102,25 @@ def _follow(options: argparse.Namespace) -> None:
         rows, follow = extract.read_arrivals(spark, options.inbox), extract.follow_observations
     else:
         rows, follow = revisions.read_feed(spark, options.inbox), _FEED_STREAMS[options.stream]
-    settings = _taken_by(follow, every=options.every, buckets=options.buckets)
-    follow(rows, Warehouse(spark, options.warehouse), **settings).awaitTermination()
+    follow(rows, Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
 def _folders(options: argparse.Namespace) -> None:
     """List the folders of the current tables and exports, or those no longer in use."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    for folder in warehouse.superseded() if options.superseded else warehouse.in_use():
+    if options.superseded:
+        unused = leftovers(warehouse, timedelta(hours=options.grace_hours))
+        folders = [warehouse.folder.url(leftover.path) for leftover in unused]
+    else:
+        folders = [*warehouse.in_use(), *export_paths(warehouse)]
+    for folder in folders:
         print(folder)
 
 
+def _load_time(options: argparse.Namespace) -> datetime:
+    return options.loaded_at or datetime.now(UTC).replace(tzinfo=None)
+
+
 def _taken_by(function: Callable, **arguments: object) -> dict[str, object]:
     parameters = inspect.signature(function).parameters
     return {name: value for name, value in arguments.items() if name in parameters}
@@ -123,11 +142,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh)
-    refresh.add_argument("--csv", required=True, help="a file, folder or glob")
-    refresh.add_argument("--delimiter", default=",", help="between fields; default: a comma")
+    refresh, release = add("refresh", _refresh), add("release", _release)
     refresh.add_argument("--run-id", help="repeat a stopped run's id to resume it")
-    refresh.add_argument("--loaded-at", type=datetime.fromisoformat, help="in UTC; default: now")
+    for loader in (refresh, release):
+        loader.add_argument("--csv", required=True, help="a file, folder or glob")
+        loader.add_argument("--delimiter", default=",", help="between fields; default: a comma")
+        loader.add_argument("--multiline", action="store_true", help="quoted text has line breaks")
+        loader.add_argument("--loaded-at", type=datetime.fromisoformat, help="in UTC; default: now")
 
     correct = add("correct", _correct)
     correct.add_argument("--feed", required=True, help="Parquet files with all revisions so far")
@@ -149,12 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=["observations", *_FEED_STREAMS])
     follow.add_argument("--inbox", required=True, help="the folder that files arrive in")
     follow.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
-    follow.add_argument("--buckets", type=int, help="of a table of figures, at its first start")
 
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")
+    folders.add_argument("--grace-hours", type=float, default=24, help="unused for at least so long")
 
-    for subparser in (refresh, correct, benchmark, sql, follow, folders):
+    for subparser in (refresh, release, correct, benchmark, sql, follow, folders):
         subparser.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for subparser in (run, sql):
         subparser.add_argument("--output", help="a new folder for the result; default: show it")

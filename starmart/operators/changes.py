@@ -1,10 +1,12 @@
 """Applying changes to a table, and finding the differences between two tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.duplicates import last_per_key
 from starmart.operators.joins import null_safe_lookup
 
 
@@ -18,6 +20,21 @@ def replace_keys(stored: DataFrame, keys: DataFrame, replacements: DataFrame) ->
     return kept.unionByName(replacements.select(*stored.columns))
 
 
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has one. Keys are unique and not null in a layer.
+
+    The first layer is taken to be the bulk, and is only filtered by the keys of the others.
+    """
+    bulk, *later = layers
+    if not later:
+        return bulk
+    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later))
+    changes = reduce(DataFrame.unionByName, numbered)
+    newest = last_per_key(changes, keys, ["_layer"]) if len(later) > 1 else changes
+    untouched = bulk.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.select(*bulk.columns).unionByName(newest.drop("_layer"))
+
+
 def reconcile(
     summary: DataFrame, detail: DataFrame, keys: Sequence[str], value: str, tolerance: float
 ) -> DataFrame:

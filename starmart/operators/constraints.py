@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -74,11 +75,16 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 
 def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
-    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint."""
-    # Counting one up and the other down gets their difference from a single query.
-    offered = rows.select(F.lit(1).alias("tally"))
-    conforming = conforming_rows(rows, constraints).select(F.lit(-1).alias("tally"))
-    violating = offered.union(conforming).agg(F.sum("tally")).first()[0]
+    """Raise ``ConstraintViolation`` unless the rows satisfy every constraint, as one pass shows."""
+    keys = [list(key) for _, key in constraints.keys]
+    flagged = rows.withColumn("_has_null", _has_null(rows, constraints.not_null))
+    columns = dict.fromkeys(chain.from_iterable(keys))
+    groups = flagged.groupingSets(keys, *columns) if constraints.unique else flagged.groupBy(*columns)
+    faults = F.when((F.count("*") > 1) | F.bool_or("_has_null"), F.count("*")).alias("_faults")
+    violating = groups.agg(faults).agg(F.sum("_faults")).first()[0]
+    if violating and constraints.unique:
+        # That pass has counted a row once for every key that it breaks.
+        violating = rows.count() - conforming_rows(rows, constraints).count()
     if violating:
         raise ConstraintViolation(table, rows, constraints, violating)
 

@@ -12,33 +12,27 @@ from pyspark.sql import functions as F
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of ``copies`` and whether they are ``conflicting``.
 
-    Rows conflict if they differ in any column, nulls being equal. The other columns are then
-    those of the least row, and should not be trusted.
+    Rows conflict if they differ in any column, nulls being equal. Each other column then has its
+    least value, which should not be trusted. Numbers are compared one by one, which needs no sort.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    extremes = rows.groupBy(*keys).agg(
-        F.min(values).alias("low"), F.max(values).alias("high"), F.count("*").alias("copies")
-    )
-    return extremes.select(
-        *keys, "low.*", "copies", (F.col("low") != F.col("high")).alias("conflicting")
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(
+        *(F.min(name).alias(name) for name in values),
+        F.count("*").alias("copies"),
+        F.greatest(F.lit(False), *map(_differs, values)).alias("conflicting"),
     )
 
 
 def describe_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with several rows: ``row_count``, ``distinct_rows`` and ``differing_columns``."""
     values = [name for name in rows.columns if name not in keys]
-
-    def differs(name: str) -> Column:
-        some_null = F.count(name).between(1, F.count("*") - 1)
-        return F.when(some_null | (F.min(name) != F.max(name)), name)
-
     variants = rows.groupBy(*keys, *values).agg(F.count("*").alias("_copies"))
     return (
         variants.groupBy(*keys)
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            F.array(*map(differs, values)).alias("differing_columns"),
+            F.array(*(F.when(_differs(name), name) for name in values)).alias("differing_columns"),
         )
         .where(F.col("row_count") > 1)
         .withColumn("differing_columns", F.array_compact("differing_columns"))
@@ -50,3 +44,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [name for name in rows.columns if name not in (*keys, *order)]
     last = F.max(F.struct(*order, *others)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+
+def _differs(name: str) -> Column:
+    """An aggregate that is true if a column has several values, counting null as one."""
+    return F.expr(f"count(`{name}`) NOT IN (0, count(*)) OR min(`{name}`) <> max(`{name}`)")

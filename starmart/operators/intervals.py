@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, null_safe_lookup
 from starmart.operators.reshape import unpivot
-from starmart.operators.scd2 import History
+from starmart.operators.scd2 import History, build_dimension
 from starmart.scratch import materialize
 
 
@@ -47,6 +47,21 @@ def with_version_key(rows: DataFrame, versions: DataFrame, history: History) ->
     return answered.fillna({"known_entity": False})
 
 
+def untangle_versions(versions: DataFrame, history: History) -> DataFrame:
+    """A clean dimension from versions that may overlap, repeat or run backwards.
+
+    A backward range is turned around, and each period follows its version with the greatest key.
+    That can change only at the edge of a range, so only periods at and next to edges are looked at.
+    """
+    first, last = F.least(history.start, history.end), F.greatest(history.start, history.end)
+    forward = versions.withColumns({history.start: first, history.end: last})
+    edges = F.array(F.try_subtract(first, F.lit(1)), first, last, F.try_add(last, F.lit(1)))
+    periods = versions.select(*history.entity, F.explode(edges).alias(history.period)).distinct()
+    holders = with_version_key(periods, forward, history)
+    snapshots = holders.join(versions.select(history.key, *history.tracked), history.key)
+    return build_dimension(snapshots.drop(history.key, "known_entity"), history)
+
+
 def count_overlaps(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and distinct range: its ``row_count``, and the other rows that each one ``overlaps``.
 

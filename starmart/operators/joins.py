@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import fits_broadcast, known_small
-from starmart.scratch import checkpoint
+from starmart.operators.sizing import fits_broadcast, is_plain_scan, known_small
+from starmart.scratch import checkpoint, materialize
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SAMPLE_FRACTION = 0.01
@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join possibly skewed ``rows`` to a smaller ``table`` that may itself grow with the data.
 
     The table is broadcast if a size check allows it. Otherwise both sides are shuffled, and hot
-    keys are salted unless the rows are too few for skew to matter.
+    keys are salted unless the rows are too few for skew to matter. Finding those keys reads the
+    rows once more, so rows that took a shuffle to compute are stored first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
@@ -27,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(F.broadcast(table), list(keys), how)
     if known_small(rows):
         return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return _salted_join(rows if is_plain_scan(rows) else materialize(rows), table, keys, how)
 
 
 def null_safe_lookup(
@@ -53,7 +54,7 @@ def with_group_size(rows: DataFrame, **keys: str) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, copying only its rows of ``table``.
 
-    The salt is the row's input partition. That also splits identical rows, and unlike a random
+    The salt is the row's place in the scan. That also splits identical rows, and unlike a random
     number it comes out the same when a lost task runs again.
     """
     hot_keys = F.broadcast(_hot_keys(rows, keys))
@@ -62,7 +63,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     is_hot = F.struct(*keys) == F.col("_hot_key")
     tasks = F.coalesce("_tasks", F.lit(1))
     salted = rows.join(hot_keys, is_hot, "left").select(
-        *rows.columns, F.pmod(F.spark_partition_id(), tasks).alias("_salt")
+        *rows.columns, F.pmod(F.hash(F.monotonically_increasing_id()), tasks).alias("_salt")
     )
     copied = table.join(hot_keys, is_hot, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), tasks - 1)).alias("_salt")

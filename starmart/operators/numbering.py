@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.scratch import materialize
@@ -12,7 +11,9 @@ from starmart.scratch import materialize
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, numbering all rows from 1 in ascending ``order``, range by sorted range."""
     in_ranges = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
-    return _number_blocks(in_ranges, ["_range"], name).drop("_range")
+    placed = materialize(in_ranges.withColumn("_place", F.monotonically_increasing_id()))
+    # There is one shift per shuffle partition.
+    return _shifted(placed, F.broadcast(_shifts(placed, ["_range"])), name).drop("_range")
 
 
 def number_records(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
@@ -20,11 +21,28 @@ def number_records(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
 
     The numbers start again in each file if ``per_file``, else run through the files in name order.
     """
-    in_splits = scan.withColumns(
-        {"file_name": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
+    return number_located(locate_records(scan), name, per_file=per_file)
+
+
+def locate_records(scan: DataFrame) -> DataFrame:
+    """Add each record's ``file_name``, the ``_split`` it was read in, and its ``_place`` there."""
+    return scan.withColumns(
+        {
+            "file_name": F.col("_metadata.file_path"),
+            "_split": F.col("_metadata.file_block_start"),
+            "_place": F.monotonically_increasing_id(),
+        }
     )
-    restart_by = "file_name" if per_file else None
-    return _number_blocks(in_splits, ["file_name", "_split"], name, restart_by).drop("_split")
+
+
+def number_located(records: DataFrame, name: str, *, per_file: bool) -> DataFrame:
+    """``number_records`` for rows that came one for one from ``locate_records``.
+
+    The shifts are one per file split, so it is left to Spark's size check to broadcast them.
+    """
+    placed = materialize(records)
+    shifts = _shifts(placed, ["file_name", "_split"], ["file_name"] if per_file else [])
+    return _shifted(placed, materialize(shifts), name).drop("_split")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,23 +59,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return numbered.join(shifted, ["_position", *keys]).drop("_position")
 
 
-def _number_blocks(
-    rows: DataFrame, block: list[str], name: str, restart_by: str | None = None
-) -> DataFrame:
-    """Number rows that come in blocks, each of which one task reads in order.
+def _shifts(placed: DataFrame, block: list[str], restart_by: Sequence[str] = ()) -> DataFrame:
+    """What moves the places of each block, which one task counted, behind the blocks before it.
 
-    Every task counts on its own, and each block is then shifted behind those before it. There is
-    one shift per task or file split, no more than Spark itself tracks to schedule the work. The
-    counts are stored first, since range bounds and file splits can differ in a recomputation.
+    The places must be stored, since range bounds and file splits can differ in a recomputation.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    blocks = sizes.toArrow().sort_by([(column, "ascending") for column in block])
-    counts = blocks.to_pandas()
-    rows_so_far = (counts.groupby(restart_by) if restart_by else counts)["_rows"].cumsum()
-    shifts = blocks.select(block).append_column("_shift", pa.array(rows_so_far - counts["_last"]))
-    return (
-        placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), block)
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_place", "_shift")
-    )
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*restart_by).orderBy(*block))
+    return sizes.select(*block, (rows_so_far - F.col("_last")).alias("_shift"))
+
+
+def _shifted(placed: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
+    joined = placed.join(shifts, shifts.columns[:-1])
+    return joined.withColumn(name, F.col("_place") + F.col("_shift")).drop("_place", "_shift")

@@ -96,14 +96,30 @@ def merge_dimension(stored: DataFrame, snapshots: DataFrame, history: History) -
             history.start: F.col("_since"),
         }
     )
-    last_key = stored.select(F.coalesce(F.max(history.key), F.lit(0))).scalar()
-    inserted = _with_keys(versions.where(F.isnull(history.key)), history).withColumns(
-        {action: F.lit("inserted"), history.key: F.col(history.key) + last_key}
-    )
+    new_versions = _with_next_keys(versions.where(F.isnull(history.key)), stored, history)
+    inserted = new_versions.withColumn(action, F.lit("inserted"))
     closed = stored.where(~is_current).select(*history.columns, F.lit("unchanged").alias(action))
     return closed.unionByName(continued.select(*closed.columns)).unionByName(inserted)
 
 
+def restate_dimension(stored: DataFrame, snapshots: DataFrame, history: History) -> DataFrame:
+    """The versions of the entities in ``snapshots``, which hold their whole history, built anew.
+
+    A version that starts when a stored one did keeps its key. The others continue after the
+    greatest stored key.
+    """
+    origin = [*history.entity, history.start]
+    keys = stored.groupBy(*origin).agg(F.max(history.key).alias(history.key))
+    versions = materialize(validity_ranges(snapshots, history).join(keys, origin, "left"))
+    kept = versions.where(F.isnotnull(history.key)).select(*history.columns)
+    return kept.unionByName(_with_next_keys(versions.where(F.isnull(history.key)), stored, history))
+
+
+def _with_next_keys(versions: DataFrame, stored: DataFrame, history: History) -> DataFrame:
+    last_key = stored.select(F.coalesce(F.max(history.key), F.lit(0))).scalar()
+    return _with_keys(versions, history).withColumn(history.key, F.col(history.key) + last_key)
+
+
 def _with_keys(versions: DataFrame, history: History) -> DataFrame:
     numbered = number_rows(versions, [*history.entity, history.start], history.key)
     return numbered.select(*history.columns)

@@ -1,10 +1,13 @@
 """Size checks. 'Small' always means within ``spark.sql.autoBroadcastJoinThreshold``."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 _FIELD_BYTES = 8
+_MAX_BROADCAST_ROWS = 512_000_000
 
 
 def known_small(rows: DataFrame) -> bool:
@@ -24,10 +27,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small, by statistics or else by measurement.
 
     Statistics ignore filters, so one country picked from a huge dimension still looks huge.
-    Measuring costs a scan of these rows and can save a shuffle of the far larger other side.
+    Measuring can save a shuffle of the far larger other side, and stops as soon as there are more
+    rows than could fit.
     """
     limit = _broadcast_limit(rows)
-    return limit > 0 and (known_small(rows) or _measured_bytes(rows) <= limit)
+    if limit <= 0 or known_small(rows):
+        return limit > 0
+    most_rows = min(limit // _fixed_width(rows), _MAX_BROADCAST_ROWS)
+    return rows.offset(most_rows).isEmpty() and _measured_bytes(rows) <= limit
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from storage through no shuffle or Python, so cheaply and in order."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return not re.search(r"\bExchange\b|Python|InArrow|InPandas", plan)
+
+
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of a column together, so that they make few files of a good size.
+
+    Rebalancing splits a large group over many tasks. It would also put all of a small table in one
+    task, which then spends its time opening file after file.
+    """
+    if reads_little(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
 
 
 def spread_if_little(rows: DataFrame) -> DataFrame:
@@ -40,11 +64,15 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _fixed_width(rows: DataFrame) -> int:
+    return _FIELD_BYTES * (len(rows.columns) + 1)
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     variable_widths = [
         F.zeroifnull(F.octet_length(rows[field.name].cast("string")))
         for field in rows.schema
         if not isinstance(field.dataType, NumericType | BooleanType)
     ]
-    width = sum(variable_widths, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)))
+    width = sum(variable_widths, F.lit(_fixed_width(rows)))
     return rows.agg(F.sum(width)).first()[0] or 0

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -22,13 +22,15 @@ class Dimension:
     """A dimension table whose unique ``key`` has the same name in the fact.
 
     ``fixed_size`` declares that it doesn't grow with the data, like a calendar, so that it may
-    always be broadcast. Any other dimension is broadcast only after a size check.
+    always be broadcast. Any other dimension is broadcast only after a size check. One that is
+    known to have a single row needs no join at all.
     """
 
     name: str
     rows: DataFrame
     key: str
     fixed_size: bool = False
+    only_row: Row | None = None
 
     def with_attributes(self, wanted: Sequence[str]) -> DataFrame:
         """The key, and those of the ``wanted`` columns that this dimension has."""
@@ -38,6 +40,10 @@ class Dimension:
     def attach(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """The facts that match this dimension, with its share of the ``attributes``."""
         table = self.with_attributes(attributes)
+        if self.only_row:
+            wanted = (column for column in table.schema if column.name != self.key)
+            values = {c.name: F.lit(self.only_row[c.name]).cast(c.dataType) for c in wanted}
+            return facts.where(F.col(self.key) == self.only_row[self.key]).withColumns(values)
         if self.fixed_size:
             return facts.join(F.broadcast(table), self.key)
         return lookup(facts, table, [self.key])
@@ -49,10 +55,14 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table and its dimensions. Queries see the facts that match every dimension."""
+    """A fact table and its dimensions. Queries see the facts that match every dimension.
+
+    ``known_keys`` lists all values of a fact column where storage knows them, as from partitions.
+    """
 
     fact: DataFrame
     dimensions: tuple[Dimension, ...]
+    known_keys: Mapping[str, Sequence[object]] = field(default_factory=dict)
 
     def dimension(self, name: str) -> DataFrame:
         """The rows of the named dimension."""
@@ -60,12 +70,11 @@ class Star:
 
     def with_fact(self, fact: DataFrame) -> Star:
         """The same dimensions around another fact table."""
-        return replace(self, fact=fact)
+        return Star(fact, self.dimensions)
 
     def with_dimension(self, name: str, rows: DataFrame) -> Star:
         """The star with other rows for the named dimension."""
-        swapped = (replace(old, rows=rows) if old.name == name else old for old in self.dimensions)
-        return replace(self, dimensions=tuple(swapped))
+        return self._with_changes(name, rows=rows, only_row=None)
 
     def using(self, *names: str) -> Star:
         """The star with only the named dimensions; facts need not match the others."""
@@ -104,16 +113,15 @@ class Star:
         every later scan skip other periods' partitions and row groups.
         """
         calendar = self._owner(period)
-        newest = (
-            self.using(calendar.name)
-            .flatten(period, calendar.key)
-            .groupBy(period)
-            .agg(F.min(calendar.key).alias("low"), F.max(calendar.key).alias("high"))
-            .orderBy(F.desc(period))
-            .first()
-        )
-        value, low_key, high_key = newest or (None, None, None)
-        return self.slice(**{period: value}).where(F.col(calendar.key).between(low_key, high_key))
+        if not calendar.fixed_size:
+            raise ValueError(f"{calendar.name} grows, so it is no calendar")
+        used = self._used_rows(calendar).where(F.isnotnull(period)).collect()
+        value = max((row[period] for row in used), default=None)
+        newest = [row for row in used if row[period] == value]
+        keys = [row[calendar.key] for row in newest]
+        in_range = F.col(calendar.key).between(min(keys, default=None), max(keys, default=None))
+        star = self.slice(**{period: value}).where(in_range)
+        return star._with_changes(calendar.name, only_row=newest[0] if len(newest) == 1 else None)
 
     def flatten(self, *columns: str) -> DataFrame:
         """One row per fact, with the named fact columns and dimension attributes."""
@@ -131,8 +139,9 @@ class Star:
         """
         rows, large = self.fact, {}
         for dimension in self.dimensions:
-            table = dimension.rows if dimension.fixed_size else dimension.with_attributes(by)
-            if dimension.fixed_size or fits_broadcast(table):
+            if dimension.fixed_size:
+                rows = dimension.attach(rows, dimension.rows.columns)
+            elif fits_broadcast(table := dimension.with_attributes(by)):
                 rows = rows.join(F.broadcast(table), dimension.key)
             else:
                 large[dimension.key] = table
@@ -195,6 +204,21 @@ class Star:
             rows = rows.withColumn(dimension.name, orphaned).drop("_found")
         return rows
 
+    def _with_changes(self, name: str, **changes: object) -> Star:
+        changed = (replace(old, **changes) if old.name == name else old for old in self.dimensions)
+        return replace(self, dimensions=tuple(changed))
+
+    def _used_rows(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension that any fact refers to. A union spares the job of a broadcast."""
+        key, rows = dimension.key, dimension.rows
+        if key in self.known_keys:
+            return rows.where(F.col(key).isin(list(self.known_keys[key])))
+        both = rows.unionByName(
+            self.fact.select(key, F.lit(True).alias("_used")), allowMissingColumns=True
+        )
+        merged = both.groupBy(key).agg(*(F.max(c).alias(c) for c in both.columns if c != key))
+        return merged.where("_used").drop("_used")
+
     def _owner(self, attribute: str) -> Dimension:
         for dimension in self.dimensions:
             if attribute in dimension.rows.columns:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,12 +12,13 @@ Result = TypeVar("Result")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions under the caller's job group and return their results in order.
+    """Run the actions under the caller's job group and context, and return their results in order.
 
     If one fails, its error is raised once all of them have ended.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

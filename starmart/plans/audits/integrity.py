@@ -1,15 +1,19 @@
 """Audits of the stored star's keys and totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import constraint_report
 from starmart.operators.measures import total
 from starmart.operators.reshape import labeled_union
-from starmart.operators.star import Star
+from starmart.operators.star import Dimension, Star
 from starmart.plans.energy import FACT_KEYS
 from starmart.plans.inputs import STAR_INPUTS, read_star, read_table
 
+_FACT_ROWS = "fact_rows"
+
 _ORPHAN_FLAGS = {
     "dim_date": "no_date",
     "dim_country": "no_country",
@@ -17,19 +21,44 @@ _ORPHAN_FLAGS = {
 }
 
 
+def condensed(star: Star) -> Star:
+    """The star with its fact reduced, in one scan, to what the audits of keys and totals need.
+
+    A row stands for ``fact_rows`` facts. All known dates become the calendar's first.
+    """
+    dates = star.dimension("dim_date")
+    first_date = F.min("date_key").over(Window.partitionBy()).alias("first_date")
+    dated = star.fact.join(F.broadcast(dates.select("date_key", first_date)), "date_key", "left")
+    groups = dated.withColumn("date_key", F.coalesce("first_date", "date_key")).groupBy(*FACT_KEYS)
+    twh = F.sum("electricity_twh").alias("electricity_twh")
+    return star.with_fact(groups.agg(F.count("*").alias(_FACT_ROWS), twh))
+
+
 def null_key_counts(fact: DataFrame) -> DataFrame:
     """One row with the nulls in each foreign key. An empty fact gives nulls, not a clean bill."""
-    return fact.agg(*(F.sum(F.isnull(key).cast("int")).alias(f"null_{key}") for key in FACT_KEYS))
+    return fact.agg(*(_count(fact, F.isnull(key)).alias(f"null_{key}") for key in FACT_KEYS))
 
 
 def orphan_counts(star: Star) -> DataFrame:
-    """Per dimension, the number of fact rows whose key is null or unknown."""
-    orphans = F.zeroifnull(F.sum("count")).alias("orphan_rows")
-    counts = {
-        f"fact_to_{dimension.name}": dimension.unmatched_keys(star.fact).agg(orphans)
+    """Per dimension, the number of fact rows whose key is null or unknown, from one scan.
+
+    The facts are counted per key of the growing dimensions before they are joined to those.
+    """
+
+    def check(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        known = dimension.rows.select(dimension.key, F.lit(True).alias(dimension.name))
+        return rows.join(F.broadcast(known) if dimension.fixed_size else known, dimension.key, "left")
+
+    fixed = [dimension for dimension in star.dimensions if dimension.fixed_size]
+    growing = [dimension for dimension in star.dimensions if not dimension.fixed_size]
+    grain = [*(dimension.name for dimension in fixed), *(dimension.key for dimension in growing)]
+    counts = reduce(check, fixed, star.fact).groupBy(*grain)
+    checked = reduce(check, growing, counts.agg(_count(star.fact, F.lit(True)).alias(_FACT_ROWS)))
+    orphans = (
+        F.zeroifnull(_count(checked, F.isnull(dimension.name))).alias(f"fact_to_{dimension.name}")
         for dimension in star.dimensions
-    }
-    return labeled_union(counts, "relationship_name")
+    )
+    return checked.agg(*orphans).unpivot([], None, "relationship_name", "orphan_rows")
 
 
 def source_totals(star: Star) -> DataFrame:
@@ -73,3 +102,9 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in STAR_INPUTS.items()
     }
     return labeled_union(reports, "table_name")
+
+
+def _count(facts: DataFrame, condition: Column) -> Column:
+    """An aggregate: the facts that meet a condition, be they condensed or not."""
+    weight = F.col(_FACT_ROWS) if _FACT_ROWS in facts.columns else F.lit(1)
+    return F.sum(F.when(condition, weight).otherwise(0))

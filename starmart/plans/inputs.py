@@ -20,6 +20,11 @@ SCHEMAS = {
         "date_key BIGINT, country_key BIGINT, source_key BIGINT, electricity_twh DOUBLE, "
         "electricity_share_pct DOUBLE, population DOUBLE, gdp DOUBLE, created_at TIMESTAMP_NTZ"
     ),
+    "fact_district_generation": (
+        "date_key BIGINT, country_key BIGINT, source_key BIGINT, district_id BIGINT, "
+        "electricity_twh DOUBLE, electricity_share_pct DOUBLE, population DOUBLE, gdp DOUBLE, "
+        "created_at TIMESTAMP_NTZ"
+    ),
     "dim_date": "date_key BIGINT, year INT, decade INT",
     "dim_country": tables.DIM_COUNTRY.columns,
     "dim_energy_source": (
@@ -44,7 +49,7 @@ _LOADED_INPUTS = {"energy_raw": tables.RAW, **STAR_INPUTS}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return _read_tables(spark, data_dir, name)[0]
+    return _read_input(Warehouse(spark, data_dir).snapshot(), name)
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,31 +59,30 @@ def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star whose four tables lie in ``data_dir``."""
-    return _star(*_read_tables(spark, data_dir, *STAR_INPUTS))
+    stored = Warehouse(spark, data_dir).snapshot()
+    return _star(stored, *(_read_input(stored, name) for name in STAR_INPUTS))
 
 
 def loaded_star(stored: StoredTables) -> Star:
     """The star of a load, or of a warehouse's snapshot."""
-    return _star(*map(stored.read, _STAR_TABLES))
+    return _star(stored, *map(stored.read, _STAR_TABLES))
 
 
-def _read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    stored = Warehouse(spark, data_dir).snapshot()
-    loaded = {name: table for name, table in _LOADED_INPUTS.items() if table in stored}
-    return [
-        stored.read(loaded[name])
-        if name in loaded
-        else spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS[name])
-        for name in names
-    ]
-
-
-def _star(fact: DataFrame, dates: DataFrame, countries: DataFrame, sources: DataFrame) -> Star:
-    return Star(
-        fact,
-        (
-            Dimension("dim_date", dates, "date_key", fixed_size=True),
-            Dimension("dim_energy_source", sources, "source_key", fixed_size=True),
-            Dimension("dim_country", countries, "country_key"),
-        ),
+def _read_input(stored: StoredTables, name: str) -> DataFrame:
+    if name in _LOADED_INPUTS and _LOADED_INPUTS[name] in stored:
+        return stored.read(_LOADED_INPUTS[name])
+    return stored.spark.read.load(f"{stored.location}/{name}.parquet", "parquet", SCHEMAS[name])
+
+
+def _star(
+    stored: StoredTables, fact: DataFrame, dates: DataFrame, countries: DataFrame, sources: DataFrame
+) -> Star:
+    dimensions = (
+        Dimension("dim_date", dates, "date_key", fixed_size=True),
+        Dimension("dim_energy_source", sources, "source_key", fixed_size=True),
+        Dimension("dim_country", countries, "country_key"),
     )
+    if tables.FACT not in stored:
+        return Star(fact, dimensions)
+    partitions = [part.value for part in stored.parts(tables.FACT)]
+    return Star(fact, dimensions, {tables.FACT.partition_by: partitions})

@@ -84,7 +84,10 @@ def date_dimension(
 
 
 def country_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild and store the Type 2 country dimension, quarantining conflicting country-years."""
+    """Rebuild and store the Type 2 country dimension, quarantining conflicting country-years.
+
+    In a warehouse with a fact, this is refused if it would change the keys that the fact uses.
+    """
     raw, load = read_extract(spark, data_dir), Warehouse(spark, location).load()
     staging.store_country_years(load, staging.staged_rows(raw))
     load.step("dimension", store_countries, partial(staging.quarantine_conflicts, raw=raw))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.years import date_key
 from starmart.operators.constraints import ConstraintViolation, conforming_rows
 from starmart.operators.intervals import is_valid
+from starmart.operators.sizing import gather
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY, COUNTRY_HISTORY, DEFAULT_LOAD_TIME, FACT_MEASURES
 from starmart.plans.inputs import SCHEMAS, read_extract, read_table
@@ -30,13 +31,13 @@ def fact_rows(
 ) -> DataFrame:
     """One fact per accepted country-year and source with a value, under surrogate keys.
 
-    The version is found while the rows are still wide, so the join moves a ninth as many. It
-    cannot be skewed: a country has at most one accepted row and one version per year.
+    The rows get their version, and are gathered by year for storage, while they are still wide and
+    a ninth as many. The join cannot be skewed: a country has one row and one version per year.
     """
     ranges = versions.select("country_key", *COUNTRY, "start_year", "end_year")
     keyed = staging.accepted_rows(years).join(ranges, list(COUNTRY))
     return (
-        observations(keyed.where(is_valid(COUNTRY_HISTORY)), "country_key")
+        observations(gather(keyed.where(is_valid(COUNTRY_HISTORY)), "year"), "country_key")
         .where(F.isnotnull("electricity_twh"))
         .join(F.broadcast(sources.select("source_code", "source_key")), "source_code")
         .select(
@@ -52,7 +53,7 @@ def fact_rows(
 def store_fact(load: Load, loaded_at: datetime) -> None:
     """Store and check the fact for the load's own country-years and dimensions."""
     inputs = map(load.read, (tables.COUNTRY_YEARS, tables.DIM_COUNTRY, tables.DIM_SOURCE))
-    load.write(tables.FACT, fact_rows(*inputs, loaded_at))
+    load.write(tables.FACT, fact_rows(*inputs, loaded_at), gathered=True)
 
 
 def offer_fact(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sorted_list
+from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import EXTRACT_COLUMNS, MISSING_TOKENS
 from starmart.plans.inputs import read_table
-from starmart.sources.deliveries import OTHER_COLUMNS, Delivery
+from starmart.scratch import materialize, scratch_scope
+from starmart.sources.deliveries import OTHER_COLUMNS, DeliveredFiles, Delivery, read_records
 from starmart.sources.warehouse import Load, Warehouse
 
 
@@ -21,14 +23,36 @@ def landed_rows(delivery: Delivery) -> DataFrame:
     return delivery.read(EXTRACT_COLUMNS)
 
 
-def store_raw(load: Load, delivery: Delivery) -> None:
-    """Store the well-formed records as the raw table."""
-    load.write(tables.RAW, landed_rows(delivery))
+def store_landed(load: Load, delivery: Delivery | DeliveredFiles, *more_columns: str) -> None:
+    """Store the well-formed records as the raw table, and quarantine all other lines."""
+    records, malformed = delivery.land((*EXTRACT_COLUMNS, *more_columns))
+    concurrently(
+        load.spark,
+        lambda: load.write(tables.RAW, records),
+        lambda: load.write(tables.MALFORMED_LINES, malformed),
+    )
+
 
+def delivered_files(
+    spark: SparkSession, path: str, delimiter: str = ",", multiline: bool = False
+) -> Delivery | DeliveredFiles:
+    """The headed CSV files at a path, folder or glob.
 
-def quarantine_lines(load: Load, delivery: Delivery) -> None:
-    """Store the lines that don't make it into the raw table."""
-    load.write(tables.MALFORMED_LINES, delivery.malformed_lines())
+    With ``multiline``, quoted text may hold line breaks. One stray quote then spoils the rest of its
+    file rather than one line, so it is off unless a delivery needs it.
+    """
+    if multiline:
+        return Delivery(materialize(read_records(spark, path)), MISSING_TOKENS, delimiter)
+    return DeliveredFiles(spark, path, MISSING_TOKENS, delimiter)
+
+
+def land(warehouse: Warehouse, delivery: Delivery | DeliveredFiles, *more_columns: str) -> DataFrame:
+    """Replace the raw table and its quarantine with a delivery, and return the table."""
+    load = warehouse.load()
+    with scratch_scope():
+        store_landed(load, delivery, *more_columns)
+    load.publish()
+    return load.read(tables.RAW)
 
 
 def delivery_report(delivery: Delivery, malformed: DataFrame) -> DataFrame:

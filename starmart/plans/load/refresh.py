@@ -1,6 +1,6 @@
 """The whole refresh as a sequence of steps that can be stopped and resumed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -16,15 +16,19 @@ from starmart.plans.load import landing, staging
 from starmart.plans.load.dimensions import store_dimensions
 from starmart.plans.load.fact import store_fact
 from starmart.plans.load.normalized import store_metrics, store_observations
-from starmart.plans.reports.publishing import REPORTS, store_and_export, store_reports
+from starmart.plans.reports.publishing import EXPORTS, REPORTS, store_reports
 from starmart.plans.reports.summary import store_summary
-from starmart.sources.deliveries import Delivery
+from starmart.sources.deliveries import DeliveredFiles, Delivery
+from starmart.sources.exports import Export, write_exports
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 # Each step's actions are independent of each other, and run side by side.
 Steps = dict[str, list[Callable[[Load], None]]]
 
 ROW_COUNTS = Table("analytics.validation_row_counts")
+_ROW_COUNTS_EXPORT = Export(ROW_COUNTS, ("object_name",), single_file=True)
+
+REFRESHED = (*tables.LOADED_LAYERS, tables.ANNUAL_SUMMARY, *REPORTS)
 
 
 def control_totals(contents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -53,19 +57,37 @@ def star_steps(extract: Callable[[Load], DataFrame], loaded_at: datetime) -> Ste
     }
 
 
-def run_steps(load: Load, steps: Steps, stop_after: str | None = None) -> None:
-    """Run the steps in order and publish their tables together, or stop early without publishing.
+def warehouse_steps(extract: Callable[[Load], DataFrame], loaded_at: datetime) -> Steps:
+    """The steps from a text extract to every layer, report and audit."""
+    steps = star_steps(extract, loaded_at)
+    steps["screening"] += [store_metrics, store_observations]
+    steps["reports"] = [
+        lambda load: store_reports(load, loaded_star(load)),
+        lambda load: _store_row_counts(load, extract(load)),
+    ]
+    return steps
+
+
+def run_steps(
+    load: Load, steps: Steps, stop_after: str | None = None, exports: Sequence[Export] = ()
+) -> None:
+    """Run the steps in order, publish their tables together, and then replace the ``exports``.
 
-    If the load has a run id, steps that an earlier attempt finished are not repeated, and a run
-    that was published already is not published again.
+    If the load has a run id, steps that an earlier attempt finished are not repeated, publishing
+    included.
     """
+    steps = steps | {"publish": [Load.publish]}
+    if exports:
+        steps["exports"] = [lambda load: write_exports(load.warehouse, *exports)]
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"There is no step {stop_after!r}; the steps are {', '.join(steps)}")
+    if load.is_finished():
+        return
     for name, actions in steps.items():
         load.step(name, *actions)
         if name == stop_after:
             return
-    load.step("publish", Load.publish)
+    load.finish()
 
 
 def refresh_star(
@@ -83,36 +105,27 @@ def refresh_star(
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    delivery: Delivery,
+    source: Delivery | DeliveredFiles | DataFrame,
     loaded_at: datetime,
     run_id: str | None = None,
     stop_after: str | None = None,
 ) -> None:
-    """Rebuild every layer, report, audit and export from delivered CSV files.
+    """Rebuild every layer, report, audit and export from delivered CSV files or a text extract.
 
-    Readers keep seeing the earlier warehouse until the last step. To resume a run that stopped,
+    Readers keep seeing the earlier warehouse until it is published. To resume a run that stopped,
     call this again with the same ``run_id``.
     """
     steps = {
-        "landing": [
-            partial(landing.store_raw, delivery=delivery),
-            partial(landing.quarantine_lines, delivery=delivery),
-        ],
-        **star_steps(lambda load: load.read(tables.RAW), loaded_at),
-        "reports": [
-            lambda load: store_reports(load, loaded_star(load)),
-            lambda load: _store_row_counts(load, load.read(tables.RAW)),
-        ],
+        "landing": [partial(_store_raw, source=source)],
+        **warehouse_steps(lambda load: load.read(tables.RAW), loaded_at),
     }
-    steps["screening"] += [store_metrics, store_observations]
-    run_steps(warehouse.load(run_id), steps, stop_after)
+    run_steps(warehouse.load(run_id), steps, stop_after, (*EXPORTS, _ROW_COUNTS_EXPORT))
 
 
 def refresh_totals(warehouse: Warehouse) -> DataFrame:
     """The control totals of a refreshed warehouse's layers, summary and reports."""
     stored = warehouse.snapshot()
-    listed = (*tables.LOADED_LAYERS, tables.ANNUAL_SUMMARY, *REPORTS)
-    return control_totals({table: stored.read(table) for table in listed})
+    return control_totals({table: stored.read(table) for table in REFRESHED})
 
 
 def warehouse_refresh(
@@ -158,10 +171,17 @@ def audit_row_counts(
     steps = star_steps(lambda _: raw, loaded_at)
     steps["screening"] += [store_metrics, store_observations]
     steps["row_counts"] = [partial(_store_row_counts, raw=raw)]
-    run_steps(warehouse.load(), steps)
+    run_steps(warehouse.load(), steps, exports=[_ROW_COUNTS_EXPORT])
     return warehouse.read(ROW_COUNTS)
 
 
+def _store_raw(load: Load, source: Delivery | DeliveredFiles | DataFrame) -> None:
+    if isinstance(source, DataFrame):
+        load.write(tables.RAW, source)
+    else:
+        landing.store_landed(load, source)
+
+
 def _store_row_counts(load: Load, raw: DataFrame) -> None:
     layers = {t: raw if t == tables.RAW else load.read(t) for t in tables.LOADED_LAYERS}
-    store_and_export(load, ROW_COUNTS, control_totals(layers).drop("total_twh"), ["object_name"])
+    load.write(ROW_COUNTS, control_totals(layers).drop("total_twh"))

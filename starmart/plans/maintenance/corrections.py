@@ -4,6 +4,8 @@ A revision states a figure anew in full, or withdraws it with a null value. The
 figure wins, so arrival order and repeated deliveries make no difference.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from starmart.operators.star import Star
 from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_HISTORY, FACT_KEYS, FACT_MEASURES, FIGURE, REVISION_ORDER
-from starmart.plans.inputs import loaded_star, read_star, read_table
+from starmart.plans.inputs import STAR_INPUTS, loaded_star, read_star, read_table
 from starmart.plans.reports.generation import group_totals
+from starmart.plans.reports.publishing import export_totals, publish_with_reports
 from starmart.plans.reports.summary import store_summary, summary_drift
-from starmart.scratch import materialize
+from starmart.scratch import materialize, scratch_scope
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 UNRESOLVED_REVISIONS = Table("quarantine.unresolved_revisions")
@@ -103,25 +106,47 @@ def merge_into_summary(load: Load, star: Star, winners: DataFrame) -> None:
     load.merge(tables.ANNUAL_SUMMARY, touched, sums)
 
 
+@scratch_scope()
 def correct_warehouse(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Apply the feed to a loaded warehouse's fact and summary, and publish both together.
+    """Apply the feed to a loaded warehouse, publishing fact, summary and reports together.
 
-    Pass the whole feed: a figure's winner replaces the stored row, however new that row is.
+    The exports follow. Pass the whole feed: a figure's winner replaces the stored row, however new
+    that row is. Raises ``LoadRefused`` if the star is replaced meanwhile.
     """
     load = warehouse.load()
-    star = loaded_star(load)
-    winners = keyed_winners(revisions, star)
+    winners = keyed_winners(revisions, loaded_star(load))
+    merge_into_fact(load, revisions, winners)
+    has_summary = tables.ANNUAL_SUMMARY in load
+    update_summary = partial(merge_into_summary, winners=winners) if has_summary else store_summary
+    publish_with_reports(load, loaded_star(load), update_summary)
+
+
+def warehouse_apply_corrections(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Publish a working copy of the star, correct it, and show its exports before and after."""
+    warehouse = Warehouse(spark, location)
+    load, copies = warehouse.load(), STAR_INPUTS.items()
     concurrently(
-        load.spark,
-        lambda: merge_into_fact(load, revisions, winners),
-        lambda: merge_into_summary(load, star, winners),
+        spark,
+        *(partial(load.write, tables.unchecked(to), read_table(spark, data_dir, n)) for n, to in copies),
+    )
+    publish_with_reports(load, loaded_star(load))
+
+    def exported(moment: str) -> DataFrame:
+        names = {name: f"{name}_{moment}" for name in ("records", "total")}
+        return materialize(export_totals(warehouse).withColumnsRenamed(names))
+
+    before, cell = exported("before"), ["export_name", "column_name"]
+    correct_warehouse(warehouse, read_table(spark, data_dir, "observation_revisions"))
+    return before.join(exported("after"), cell).select(
+        *cell, "records_before", "records_after", "total_before", "total_after"
     )
-    load.publish()
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the corrections to a working copy of the fact, as updates, inserts and deletes."""
-    star, load = read_star(spark, data_dir), Warehouse(spark, location).load()
+    load, star = Warehouse(spark, location).load(), read_star(spark, data_dir)
     revisions = read_table(spark, data_dir, "observation_revisions")
     _, winners = concurrently(
         spark,
@@ -137,7 +162,7 @@ def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store the annual summary, then refresh only the country-years that corrections touch."""
-    star, load = read_star(spark, data_dir), Warehouse(spark, location).load()
+    load, star = Warehouse(spark, location).load(), read_star(spark, data_dir)
     _, winners = concurrently(
         spark,
         lambda: store_summary(load, star),

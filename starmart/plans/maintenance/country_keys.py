@@ -67,13 +67,16 @@ def rekey(warehouse: Warehouse, versions: DataFrame, fact: DataFrame) -> None:
 def country_dimension_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, stored_through: int = 2015
 ) -> DataFrame:
-    """Store the country dimension as of one year, then merge the later years in on stable keys."""
+    """Merge the extract's newer years into the stored country dimension, on stable keys.
+
+    Where no dimension is stored yet, one is first built from the years up to ``stored_through``.
+    """
     years = staging.country_years(staging.read_staged(spark, data_dir))
-    snapshots, is_early = materialize(band_snapshots(years)), F.col("year") <= stored_through
-    warehouse = Warehouse(spark, location)
-    early_versions = scd2.build_dimension(snapshots.where(is_early), COUNTRY_HISTORY)
-    warehouse.replace(tables.DIM_COUNTRY, early_versions)
-    return merge_snapshots(warehouse, snapshots.where(~is_early))
+    snapshots, warehouse = materialize(band_snapshots(years)), Warehouse(spark, location)
+    if tables.DIM_COUNTRY not in warehouse:
+        early = snapshots.where(F.col("year") <= stored_through)
+        warehouse.replace(tables.DIM_COUNTRY, scd2.build_dimension(early, COUNTRY_HISTORY))
+    return merge_snapshots(warehouse, snapshots)
 
 
 def surrogate_rekey(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -105,7 +108,7 @@ def fact_version_repair(
 
     Totals by country don't change, but reports by band do. A row stays if no version is valid.
     """
-    star = read_star(spark, data_dir)
+    load, star = Warehouse(spark, location).load(), read_star(spark, data_dir)
     dates = F.broadcast(star.dimension("dim_date"))
     keys = ["date_key", "country_key"]
     moves = misplaced_facts(star).join(dates, "year").select(*keys, "valid_country_key")
@@ -114,7 +117,9 @@ def fact_version_repair(
         .withColumn("country_key", F.coalesce("valid_country_key", "country_key"))
         .select(*star.fact.columns)
     )
-    return Warehouse(spark, location).replace(tables.UNCHECKED_FACT, repaired)
+    load.write(tables.UNCHECKED_FACT, repaired)
+    load.publish()
+    return load.read(tables.FACT)
 
 
 def _require_one_current(versions: DataFrame) -> None:

@@ -1,19 +1,36 @@
 """Taking in a new release of the extract, which restates some countries and brings new ones."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import scd2
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import unpivot
+from starmart.operators.star import Star
 from starmart.parallel import concurrently
 from starmart.plans import tables
-from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, SOURCES
-from starmart.plans.inputs import read_extract
+from starmart.plans.energy import (
+    COUNTRY,
+    COUNTRY_HISTORY,
+    COUNTRY_YEAR,
+    DEFAULT_LOAD_TIME,
+    EXTRACT_COLUMNS,
+    FACT_MEASURES,
+    FIGURE,
+    SOURCES,
+)
+from starmart.plans.inputs import loaded_star, read_extract
 from starmart.plans.load import staging
+from starmart.plans.load.dimensions import band_snapshots, calendar
+from starmart.plans.load.fact import fact_rows
 from starmart.plans.load.landing import landed_rows, read_delivery
 from starmart.plans.load.normalized import observations
-from starmart.scratch import materialize
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.plans.load.refresh import run_steps, star_steps
+from starmart.plans.reports.publishing import publish_with_reports
+from starmart.scratch import materialize, scratch_scope
+from starmart.sources.warehouse import Load, Table, Warehouse
 
 MERGED_RELEASES = Table("oltp.merged_country_years")
 RELEASE_CONFLICTS = Table(f"{tables.CONFLICTS.name}_by_release")
@@ -52,24 +69,50 @@ def changed_figures(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def merge_release(warehouse: Warehouse, raw: DataFrame, origin: str) -> None:
     """Upsert a release by country and year, and quarantine the country-years that conflict in it.
 
     A new row replaces the stored one whole, so its nulls erase figures. ``origin`` names the
     release on its rows; merging the same release again changes neither table.
     """
-    load, label = warehouse.load(), F.lit(origin).alias("origin")
+    load = warehouse.load()
     years = materialize(staging.country_years(staging.staged_rows(raw)))
-    accepted = staging.accepted_rows(years).select("*", label)
-    conflicts = staging.conflicting_rows(raw, years).select(*EXTRACT_COLUMNS, label)
+    accepted = staging.accepted_rows(years).withColumn("origin", F.lit(origin))
     concurrently(
         load.spark,
-        lambda: load.merge(MERGED_RELEASES, accepted.select(*COUNTRY_YEAR), accepted),
-        lambda: load.merge(RELEASE_CONFLICTS, load.spark.range(1).select(label), conflicts),
+        lambda: load.upsert(MERGED_RELEASES, COUNTRY_YEAR, accepted),
+        lambda: _quarantine(load, raw, years, origin),
     )
     load.publish()
 
 
+@scratch_scope()
+def apply_release(warehouse: Warehouse, raw: DataFrame, loaded_at: datetime) -> None:
+    """Take a partial release into a loaded warehouse's star, summary, reports and exports.
+
+    They end with the values of a full rebuild, but only the release's countries are worked on and
+    all others keep their keys. The layers that show the last full extract stay as they are.
+    """
+    load = warehouse.load()
+    star = loaded_star(load)
+    years = materialize(staging.country_years(staging.staged_rows(raw)))
+    accepted = years.where(~F.col("conflicting"))
+    load.upsert(tables.COUNTRY_YEARS, COUNTRY_YEAR, accepted)
+    merged, stored = load.read(tables.COUNTRY_YEARS), star.dimension("dim_country")
+    countries = materialize(accepted.select(*COUNTRY).distinct())
+    snapshots = band_snapshots(lookup(merged, countries, COUNTRY, "left_semi"))
+    versions = materialize(scd2.restate_dimension(stored, snapshots, COUNTRY_HISTORY))
+    concurrently(
+        load.spark,
+        lambda: _quarantine(load, raw, years, loaded_at.isoformat()),
+        lambda: load.write(tables.DIM_DATE, calendar(merged, loaded_at.year)),
+        lambda: load.merge(tables.DIM_COUNTRY, countries, versions),
+        lambda: load.merge(tables.FACT, *_fact_changes(star, accepted, versions, loaded_at)),
+    )
+    publish_with_reports(load, loaded_star(load))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the generation figures that the delivered files add, remove or change."""
     return changed_figures(*_releases(spark, data_dir).values())
@@ -83,6 +126,61 @@ def release_merge(spark: SparkSession, data_dir: str, location: str | None = Non
     return observations(warehouse.read(MERGED_RELEASES), "origin")
 
 
+def warehouse_apply_release(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    released_at: datetime = DEFAULT_LOAD_TIME.replace(month=2),
+) -> DataFrame:
+    """Load the extract, apply the delivered files as a release, and return the star flattened."""
+    warehouse, (old, new) = Warehouse(spark, location), _releases(spark, data_dir).values()
+    run_steps(warehouse.load(), star_steps(lambda _: old, loaded_at))
+    apply_release(warehouse, new, released_at)
+    version = (*COUNTRY_HISTORY.tracked, "start_year", "end_year", "is_current")
+    return loaded_star(warehouse.snapshot()).flatten(*FIGURE, *FACT_MEASURES, *version, "created_at")
+
+
+def _quarantine(load: Load, raw: DataFrame, years: DataFrame, origin: str) -> None:
+    label = F.lit(origin).alias("origin")
+    conflicts = staging.conflicting_rows(raw, years).select(*EXTRACT_COLUMNS, label)
+    load.merge(RELEASE_CONFLICTS, load.spark.range(1).select(label), conflicts)
+
+
+def _fact_changes(
+    star: Star, accepted: DataFrame, versions: DataFrame, loaded_at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The date and country keys whose facts go, and the rows that take their place.
+
+    Facts of a restated year are replaced. Those of a country's other years move if the restated
+    ones have split, joined or shortened their version.
+    """
+    keys, year = ["date_key", "country_key"], F.col("year")
+    owners = lookup(star.dimension("dim_country"), versions.select(*COUNTRY), COUNTRY, "left_semi")
+    stored = (
+        star.fact.select(*keys)
+        .distinct()
+        .join(F.broadcast(star.dimension("dim_date").select("date_key", "year")), "date_key")
+        .join(owners.select("country_key", *COUNTRY), "country_key")
+    )
+    starts = versions.select(*COUNTRY, "start_year", F.col("country_key").alias("new_key"))
+    restated = accepted.select(*COUNTRY_YEAR, F.lit(True).alias("restated"))
+    changes = materialize(
+        stored.join(starts, list(COUNTRY))
+        .where(F.col("start_year") <= year)
+        .groupBy(*COUNTRY_YEAR, *keys)
+        .agg(F.max_by("new_key", "start_year").alias("new_key"))
+        .join(restated, list(COUNTRY_YEAR), "left")
+        .where(F.col("restated") | (F.col("new_key") != F.col("country_key")))
+        .select(*keys, "new_key", "restated")
+    )
+    moving = lookup(star.fact, changes.where(F.isnull("restated")), keys)
+    moved = moving.withColumn("country_key", F.col("new_key")).select(*star.fact.columns)
+    new_facts = fact_rows(accepted, versions, star.dimension("dim_energy_source"), loaded_at)
+    arriving = materialize(moved.unionByName(new_facts))
+    return materialize(changes.select(*keys).union(arriving.select(*keys)).distinct()), arriving
+
+
 def _releases(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "old": read_extract(spark, data_dir),

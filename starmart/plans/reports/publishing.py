@@ -1,10 +1,11 @@
 """Storing the standard reports and audits in the analytics layer, and exporting them as CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starmart.operators.numbering import number_records
 from starmart.operators.reshape import labeled_union
@@ -16,11 +17,10 @@ from starmart.plans.inputs import read_star
 from starmart.plans.reports import generation
 from starmart.plans.reports.adoption import solar_retention
 from starmart.plans.reports.summary import latest_summary, store_summary
-from starmart.scratch import materialize
-from starmart.sources.exports import export_name, read_export, write_export
+from starmart.scratch import materialize, scratch_scope
+from starmart.sources.exports import Export, export_name, read_export, write_exports
 from starmart.sources.warehouse import Load, Table, Warehouse
 
-
 # The published tables, whose names downstream readers depend on. The last two hold the latest
 # breakdown once from the star and once from the summary, so that the two can be compared.
 COUNTRY_TREND = Table("analytics.q1_brazil_renewable_evolution")
@@ -34,60 +34,86 @@ SOURCE_TOTALS = Table("analytics.validation_generation_by_source")
 FROM_STAR = Table("analytics.performance_reference_fact")
 FROM_SUMMARY = Table("analytics.performance_reference_aggregated")
 
-# Every report, with the order of its export.
-REPORTS = {
-    COUNTRY_TREND: ("year", "source_name"),
-    LEADERS: ("-renewable_twh", "country_name"),
-    BREAKDOWN: ("country_name", "source_group"),
-    RETENTION: ("cohort_year", "years_since_threshold"),
-    SHARES: ("year", "country_name"),
-    NULL_KEYS: (),
-    ORPHANS: ("relationship_name",),
-    SOURCE_TOTALS: ("source_group", "source_name"),
-    FROM_STAR: ("country_name", "source_group"),
-    FROM_SUMMARY: ("country_name", "source_group"),
-}
+# Every report with its export. Those that don't grow with the countries are single files.
+EXPORTS = (
+    Export(COUNTRY_TREND, ("year", "source_name"), single_file=True),
+    Export(LEADERS, ("-renewable_twh", "country_name"), single_file=True),
+    Export(BREAKDOWN, ("country_name", "source_group")),
+    Export(RETENTION, ("cohort_year", "years_since_threshold"), single_file=True),
+    Export(SHARES, ("year", "country_name")),
+    Export(NULL_KEYS, single_file=True),
+    Export(ORPHANS, ("relationship_name",), single_file=True),
+    Export(SOURCE_TOTALS, ("source_group", "source_name"), single_file=True),
+    Export(FROM_STAR, ("country_name", "source_group")),
+    Export(FROM_SUMMARY, ("country_name", "source_group")),
+)
+REPORTS = {export.table: export for export in EXPORTS}
+
+
+def store_reports(
+    load: Load, star: Star, update_summary: Callable[[Load, Star], None] = store_summary
+) -> None:
+    """Bring the star's annual summary up to date, and store every report.
+
+    A report that follows from the summary or from another report is taken from there, and the
+    audits share one pass over the fact.
+    """
 
+    def store(reports: dict[Table, DataFrame]) -> None:
+        concurrently(load.spark, *(partial(load.write, *report) for report in reports.items()))
 
-def store_and_export(load: Load, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    """Replace a table and its export. The export is made from the stored rows, so both agree."""
-    load.write(table, rows)
-    write_export(load, table, load.read(table), order)
+    def from_latest_year() -> None:
+        load.write(BREAKDOWN, generation.latest_breakdown(star))
+        breakdown = load.read(BREAKDOWN)
+        store({FROM_STAR: breakdown, LEADERS: generation.renewable_leaders(breakdown)})
 
+    def from_summary() -> None:
+        update_summary(load, star)
+        shares = generation.renewable_shares(Star(load.read(tables.ANNUAL_SUMMARY), dimensions=()))
+        store({SHARES: shares, FROM_SUMMARY: latest_summary(load)})
+
+    def audits() -> None:
+        audited = star.with_fact(materialize(integrity.condensed(star).fact))
+        store(
+            {
+                NULL_KEYS: integrity.null_key_counts(audited.fact),
+                ORPHANS: integrity.orphan_counts(audited),
+                SOURCE_TOTALS: integrity.source_totals(audited),
+            }
+        )
 
-def store_reports(load: Load, star: Star) -> None:
-    """Store the star's annual summary, and store and export every report.
+    with scratch_scope():
+        concurrently(
+            load.spark,
+            from_summary,
+            from_latest_year,
+            audits,
+            lambda: load.write(COUNTRY_TREND, generation.country_trend(star).drop("country_name")),
+            lambda: load.write(RETENTION, solar_retention(star)),
+        )
 
-    A report that follows from the summary or from another report is taken from there, which saves
-    a pass over the fact.
-    """
 
-    def store(table: Table, rows: DataFrame) -> None:
-        store_and_export(load, table, rows, REPORTS[table])
+def publish_with_reports(
+    load: Load, star: Star, update_summary: Callable[[Load, Star], None] = store_summary
+) -> None:
+    """Publish a load together with the star's summary and reports, then replace their exports."""
+    store_reports(load, star, update_summary)
+    load.publish()
+    write_exports(load.warehouse, *EXPORTS)
 
-    def store_all(reports: dict[Table, DataFrame]) -> None:
-        concurrently(load.spark, *(partial(store, *report) for report in reports.items()))
 
-    def from_latest_year() -> None:
-        breakdown = materialize(generation.latest_breakdown(star))
-        leaders = generation.renewable_leaders(breakdown)
-        store_all({BREAKDOWN: breakdown, FROM_STAR: breakdown, LEADERS: leaders})
+def export_totals(warehouse: Warehouse) -> DataFrame:
+    """Per export and numeric column, as read from the files: its ``records`` and its ``total``."""
+    stored = warehouse.snapshot()
 
-    def from_summary() -> None:
-        store_summary(load, star)
-        shares = generation.renewable_shares(Star(load.read(tables.ANNUAL_SUMMARY), dimensions=()))
-        store_all({SHARES: shares, FROM_SUMMARY: latest_summary(load)})
+    def cells(table: Table) -> DataFrame:
+        schema = stored.schema(table)
+        numeric = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+        sums = (F.sum(name).cast("double").alias(name) for name in numeric)
+        totals = read_export(stored, table, schema).agg(F.count("*").alias("records"), *sums)
+        return totals.unpivot("records", numeric, "column_name", "total")
 
-    concurrently(
-        load.spark,
-        from_summary,
-        from_latest_year,
-        lambda: store(COUNTRY_TREND, generation.country_trend(star).drop("country_name")),
-        lambda: store(RETENTION, solar_retention(star)),
-        lambda: store(NULL_KEYS, integrity.null_key_counts(star.fact)),
-        lambda: store(ORPHANS, integrity.orphan_counts(star)),
-        lambda: store(SOURCE_TOTALS, integrity.source_totals(star)),
-    )
+    return labeled_union({export_name(table): cells(table) for table in REPORTS}, "export_name")
 
 
 def export_inventory(warehouse: Warehouse) -> DataFrame:
@@ -107,10 +133,8 @@ def export_inventory(warehouse: Warehouse) -> DataFrame:
 
 def analytics_publish(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and export all reports and audits of the star, and list the exports as read back."""
-    star, warehouse = read_star(spark, data_dir), Warehouse(spark, location)
-    load = warehouse.load()
-    store_reports(load, star)
-    load.publish()
+    warehouse = Warehouse(spark, location)
+    publish_with_reports(warehouse.load(), read_star(spark, data_dir))
     return export_inventory(warehouse)
 
 
@@ -118,11 +142,10 @@ def ordered_report_export(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Export the renewable-share report as sorted CSV, and return its records as they stand."""
-    load = Warehouse(spark, location).load()
+    warehouse = Warehouse(spark, location)
     # Sorting samples its input first, so the report is stored to compute it only once.
-    shares = generation.renewable_shares(read_star(spark, data_dir))
-    store_and_export(load, SHARES, shares, REPORTS[SHARES])
-    load.publish()
-    records = read_export(load, SHARES, shares.schema)
+    shares = warehouse.replace(SHARES, generation.renewable_shares(read_star(spark, data_dir)))
+    write_exports(warehouse, REPORTS[SHARES])
+    records = read_export(warehouse, SHARES, shares.schema)
     numbered = number_records(records, "row_position", per_file=False)
     return numbered.select("row_position", *shares.columns)

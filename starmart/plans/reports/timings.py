@@ -10,8 +10,8 @@ from starmart.functions.numbers import positive
 from starmart.operators.reshape import inline_table
 from starmart.plans.inputs import loaded_star, read_table
 from starmart.plans.reports.generation import latest_breakdown
-from starmart.plans.reports.publishing import store_and_export
 from starmart.plans.reports.summary import latest_summary
+from starmart.sources.exports import Export, write_exports
 from starmart.sources.warehouse import StoredTables, Table, Warehouse
 
 TIMINGS = Table("analytics.performance_benchmark")
@@ -61,10 +61,9 @@ def timing_summary(log: DataFrame, baseline: str = FROM_STAR) -> DataFrame:
 
 def publish_timings(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Store and export the summary of a log, and return it as stored."""
-    load = warehouse.load()
-    store_and_export(load, TIMINGS, timing_summary(log), ["benchmark_id", "query_name"])
-    load.publish()
-    return load.read(TIMINGS)
+    stored = warehouse.replace(TIMINGS, timing_summary(log))
+    write_exports(warehouse, Export(TIMINGS, ("benchmark_id", "query_name")))
+    return stored
 
 
 def benchmark_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ rows that a load set aside. Tables that only one job uses are declared beside th
 from dataclasses import replace
 
 from starmart.operators.constraints import ALL_COLUMNS, Constraints
-from starmart.plans.energy import FACT_KEYS
+from starmart.plans.energy import COUNTRY, FACT_KEYS
 from starmart.sources.warehouse import Table
 
 RAW = Table("stg.energy_raw")
@@ -20,26 +20,34 @@ CONFLICTS = Table("quarantine.conflicting_country_years")
 METRICS = Table("oltp.country_year_metrics")
 OBSERVATIONS = Table("oltp.energy_source_observations")
 
+_FACT_NAME = "dw.fact_energy_generation"
+
 DIM_DATE = Table(
     "dw.dim_date",
     "date_key INT, year INT, decade INT, year_start_date DATE, "
     "is_current_year BOOLEAN, is_latest_dataset_year BOOLEAN",
     Constraints(not_null=(ALL_COLUMNS,), primary_key=("date_key",), unique=(("year",),)),
+    identity=("date_key", "year"),
+    referenced_by=_FACT_NAME,
 )
 DIM_COUNTRY = Table(
     "dw.dim_country",
     "country_key BIGINT, country_name STRING, iso_code STRING, population_band STRING, "
     "gdp_per_capita_band STRING, start_year INT, end_year INT, is_current BOOLEAN",
     Constraints(not_null=(ALL_COLUMNS,), primary_key=("country_key",)),
+    identity=("country_key", *COUNTRY, "start_year"),
+    referenced_by=_FACT_NAME,
 )
 DIM_SOURCE = Table(
     "dw.dim_energy_source",
     "source_key INT, source_code STRING, source_name STRING, source_group STRING, "
     "is_renewable BOOLEAN, is_low_carbon BOOLEAN",
     Constraints(not_null=(ALL_COLUMNS,), primary_key=("source_key",), unique=(("source_code",),)),
+    identity=("source_key", "source_code"),
+    referenced_by=_FACT_NAME,
 )
 FACT = Table(
-    "dw.fact_energy_generation",
+    _FACT_NAME,
     "date_key INT, country_key BIGINT, source_key INT, electricity_twh DOUBLE, "
     "electricity_share_pct DOUBLE, population DOUBLE, gdp DOUBLE, created_at TIMESTAMP_NTZ",
     Constraints(not_null=(*FACT_KEYS, "created_at"), primary_key=FACT_KEYS),
@@ -47,8 +55,13 @@ FACT = Table(
     sort_by=("country_key",),
 )
 
-# The same table for jobs that maintain a fact loaded elsewhere, whose flawed rows must survive.
-UNCHECKED_FACT = replace(FACT, columns=None, constraints=None)
+
+def unchecked(table: Table) -> Table:
+    """The same table for jobs that maintain rows loaded elsewhere, whose flaws must survive."""
+    return replace(table, columns=None, constraints=None)
+
+
+UNCHECKED_FACT = unchecked(FACT)
 
 ANNUAL_SUMMARY = Table("dw.fact_energy_generation_annual_grouped", partition_by="year")
 

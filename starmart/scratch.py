@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import Folder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -33,11 +40,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the table can be read column by column and tells the optimizer its real size.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = _scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends. Nothing may read them later."""
+    with ExitStack() as stack:
+        stack.callback(_scope.reset, _scope.set(stack))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the rows' partitions and their order within them."""
     context = rows.sparkSession.sparkContext
@@ -45,3 +60,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    if (scope := _scope.get()) is None:
+        return new_folder(spark, "scratch")
+    shared = Folder(spark, shared_folder(spark))
+    path = shared.claim("starmart/scratch-")
+    scope.callback(shared.remove, path)
+    return shared.url(path)

@@ -6,37 +6,63 @@ columns that a query selects. Here every record is read under its own file's hea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_integer, null_tokens, parse_number, split_record
 from starmart.operators.joins import lookup
-from starmart.operators.numbering import number_records
+from starmart.operators.numbering import locate_records, number_located, number_records
 from starmart.operators.sizing import known_small, spread_if_little
-from starmart.scratch import checkpoint
+from starmart.scratch import checkpoint, materialize
 
 OTHER_COLUMNS = "other_columns"
 
 _HEADER_LINE = 1
+_MALFORMED = ("file_name", "line_no", "fault", "line_text")
 
 # From the narrowest type to the one that holds any text.
 _TYPES = ("BIGINT", "DOUBLE", "STRING")
 
-# More distinct names than this means that data lines are being taken for headers.
-_MAX_COLUMNS = 2000
+# A running count over a file is split into blocks of this many lines.
+_BLOCK_LINES = 100_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of the files at a path, folder or glob. Large files are read by many tasks."""
-    scan = spark.read.schema("line_text STRING").text(path)
-    numbered = number_records(scan, "line_no", per_file=True)
+    numbered = number_records(_scan(spark, path, line_end), "line_no", per_file=True)
     return numbered.select("file_name", "line_no", "line_text")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but a line break inside double quotes stays within its record.
+
+    A line begins inside quotes if its file has had an odd number of them so far, so files are
+    still split over tasks. A record has the number of its first line, and ends with LF or CR LF.
+    """
+    text = F.col("line_text")
+    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+    counted = _running(read_lines(spark, path, "\n"), F.sum, is_odd)
+    quotes = F.zeroifnull("_earlier_blocks") + F.col("_this_block")
+    starts = F.when((quotes - is_odd) % 2 == 0, F.col("line_no"))
+    marked = materialize(counted.select("file_name", "line_no", text, starts.alias("start")))
+
+    placed = _running(marked, F.max, F.col("start"))
+    is_whole = F.isnotnull("start") & (is_odd == 0)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = (
+        placed.where(~is_whole)
+        .groupBy("file_name", F.coalesce("_this_block", "_earlier_blocks"))
+        .agg(F.array_join(parts, "\n"))
+    )
+    records = marked.where(is_whole).drop("start").union(joined)
+    return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Files with one record per line, in which the ``missing`` tokens stand for null.
@@ -52,7 +78,7 @@ class Delivery:
     def headers(self) -> DataFrame:
         """Each file's ``header`` as an array of names; null if its quoting is broken."""
         first_lines = self.lines.where(F.col("line_no") == _HEADER_LINE)
-        headers = first_lines.select("file_name", self._fields().alias("header"))
+        headers = first_lines.select("file_name", _fields(self.delimiter).alias("header"))
         return headers if known_small(self.lines) else checkpoint(headers)
 
     def body(self) -> DataFrame:
@@ -61,8 +87,7 @@ class Delivery:
 
     def malformed_lines(self) -> DataFrame:
         """The lines that reading skips, each with its ``fault``."""
-        skipped = self._records(self.headers, "left").where(F.isnotnull("fault"))
-        return skipped.select("file_name", "line_no", "fault", "line_text")
+        return self._records(self.headers, "left").where(F.isnotnull("fault")).select(*_MALFORMED)
 
     def read(self, columns: Sequence[str]) -> DataFrame:
         """One row of text per well-formed record: ``file_name``, ``columns`` and ``other_columns``.
@@ -71,38 +96,31 @@ class Delivery:
         name, is kept in ``other_columns`` as a name and a value, so that a new layout loses nothing
         and doesn't change the table's schema.
         """
-        header, wanted = F.col("header"), F.col("wanted")
-        places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
-        others = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), wanted)
-        layouts = self.headers.withColumn("wanted", places.cast("array<int>"))
-        layouts = layouts.withColumn("others", others)
-
-        def value(at: Column) -> Column:
-            return null_tokens(F.get("fields", at), self.missing)
+        records = self._well_formed(_layouts(self.headers, columns))
+        return records.select("file_name", *_values(columns, self.missing))
 
-        def named_value(at: Column) -> Column:
-            return F.struct(header[at].alias("name"), value(at).alias("value"))
+    def land(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """What ``read`` and ``malformed_lines`` give, from splitting every line once."""
+        records = self._records(_layouts(self.headers, columns), "left")
+        return _sort_out(materialize(_parsed(records, ["line_no"], columns, self.missing)), columns)
 
-        return self._well_formed(layouts).select(
-            "file_name",
-            *(value(wanted[index]).alias(name) for index, name in enumerate(columns)),
-            F.transform("others", named_value).alias(OTHER_COLUMNS),
-        )
+    def read_typed(self, typed_columns: int = 200) -> DataFrame:
+        """Like ``read``, with columns found in the headers and given the narrowest type that fits.
 
-    def read_typed(self) -> DataFrame:
-        """Every column of any file, in name order, as the narrowest type for all its values."""
-        found = self.headers.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
-        if len(found) > _MAX_COLUMNS:
-            raise ValueError(f"The headers name more than {_MAX_COLUMNS} different columns")
-        names = sorted(name for (name,) in found)
-        if not names:
-            return self.lines.select("file_name").where(F.lit(False))
+        The ``typed_columns`` names that most files have become columns, in name order. Any further
+        ones stay in ``other_columns``, so no value is lost. Of names that differ only in case, or
+        that the result uses itself, all but the most common get a suffix '_2', '_3' and so on.
+        """
+        counts = self.headers.select(F.explode("header").alias("name")).groupBy("name").count()
+        common = [name for name, _ in counts.orderBy(F.desc("count"), "name").take(typed_columns)]
+        names, renamed = sorted(common), _distinct_names(common, {"file_name", OTHER_COLUMNS, ""})
         # Headers may hold any text, so the columns go by their position until the end.
         places = [f"_{index}" for index in range(len(names))]
         text = self.read(names).toDF("file_name", *places, OTHER_COLUMNS)
-        types = text.agg(*(_narrowest_type(F.col(place)) for place in places)).first()
+        (types,) = text.groupBy().agg(F.array(*map(_narrowest_type, map(F.col, places)))).first()
         typed = (F.col(place).cast(kind) for place, kind in zip(places, types, strict=True))
-        return text.select("file_name", *typed).toDF("file_name", *names)
+        rows = text.select("file_name", *typed, OTHER_COLUMNS)
+        return rows.toDF("file_name", *map(renamed.get, names), OTHER_COLUMNS)
 
     def column_types(self) -> DataFrame:
         """Per file and header field, the narrowest type for all its values, and their number."""
@@ -122,23 +140,104 @@ class Delivery:
             F.zeroifnull("value_count").alias("value_count"),
         )
 
-    def _fields(self) -> Column:
-        return split_record(F.col("line_text"), self.delimiter)
-
     def _records(self, headers: DataFrame, how: str) -> DataFrame:
-        fault = (
-            F.when(F.isnull("header"), "no_readable_header")
-            .when(F.trim("line_text") == "", "blank")
-            .when(F.isnull("fields"), "broken_quotes")
-            .when(F.size("fields") != F.size("header"), "field_count")
-        )
-        records = spread_if_little(self.body()).withColumn("fields", self._fields())
-        return lookup(records, headers, ["file_name"], how).withColumn("fault", fault)
+        return _with_faults(spread_if_little(self.body()), headers, how, self.delimiter)
 
     def _well_formed(self, headers: DataFrame) -> DataFrame:
         return self._records(headers, "inner").where(F.isnull("fault"))
 
 
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """A ``Delivery`` that is landed straight from a path, without first numbering its lines."""
+
+    spark: SparkSession
+    path: str
+    missing: Sequence[str] = ("",)
+    delimiter: str = ","
+
+    def land(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """As ``Delivery.land``. The lines get their numbers from the one stored, parsed copy."""
+        lines = locate_records(_scan(self.spark, self.path))
+        first_lines = lines.where("_split = 0").groupBy("file_name")
+        headers = first_lines.agg(F.min_by("line_text", "_place").alias("line_text"))
+        headers = materialize(headers.select("file_name", _fields(self.delimiter).alias("header")))
+        records = _with_faults(lines, _layouts(headers, columns), "left", self.delimiter)
+        parsed = _parsed(records, ["_split", "_place"], columns, self.missing)
+        numbered = number_located(parsed, "line_no", per_file=True)
+        return _sort_out(numbered.where(F.col("line_no") != _HEADER_LINE), columns)
+
+
+def _scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.schema("line_text STRING").text(path, lineSep=line_end)
+
+
+def _running(lines: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
+    """Aggregate up to each line, within ``_this_block`` and over its file's ``_earlier_blocks``."""
+    blocked, block = lines.withColumn("_block", F.floor(F.col("line_no") / _BLOCK_LINES)), "_block"
+    earlier = Window.partitionBy("file_name").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy("file_name", block).agg(aggregate(value).alias("_total"))
+    carried = totals.withColumn("_earlier_blocks", aggregate(F.col("_total")).over(earlier))
+    within = aggregate(value).over(Window.partitionBy("file_name", block).orderBy("line_no"))
+    return blocked.withColumn("_this_block", within).join(carried, ["file_name", block])
+
+
+def _fields(delimiter: str) -> Column:
+    return split_record(F.col("line_text"), delimiter)
+
+
+def _with_faults(lines: DataFrame, headers: DataFrame, how: str, delimiter: str) -> DataFrame:
+    fault = (
+        F.when(F.isnull("header"), "no_readable_header")
+        .when(F.trim("line_text") == "", "blank")
+        .when(F.isnull("fields"), "broken_quotes")
+        .when(F.size("fields") != F.size("header"), "field_count")
+    )
+    records = lines.withColumn("fields", _fields(delimiter))
+    return lookup(records, headers, ["file_name"], how).withColumn("fault", fault)
+
+
+def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The headers with the places of the ``wanted`` columns and of all ``others``."""
+    header = F.col("header")
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
+    others = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), "wanted")
+    return headers.withColumn("wanted", places.cast("array<int>")).withColumn("others", others)
+
+
+def _values(columns: Sequence[str], missing: Sequence[str]) -> list[Column]:
+    def value(at: Column) -> Column:
+        return null_tokens(F.get("fields", at), missing)
+
+    def named_value(at: Column) -> Column:
+        return F.struct(F.col("header")[at].alias("name"), value(at).alias("value"))
+
+    wanted = (value(F.col("wanted")[index]).alias(name) for index, name in enumerate(columns))
+    return [*wanted, F.transform("others", named_value).alias(OTHER_COLUMNS)]
+
+
+def _parsed(
+    records: DataFrame, position: Sequence[str], columns: Sequence[str], missing: Sequence[str]
+) -> DataFrame:
+    kept_text = F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text")
+    return records.select("file_name", *position, "fault", kept_text, *_values(columns, missing))
+
+
+def _sort_out(parsed: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    values = (parsed[f"`{name}`"] for name in (*columns, OTHER_COLUMNS))
+    well_formed = parsed.where(F.isnull("fault")).select("file_name", *values)
+    return well_formed, parsed.where(F.isnotnull("fault")).select(*_MALFORMED)
+
+
+def _distinct_names(names: Sequence[str], taken: set[str]) -> dict[str, str]:
+    renamed = {}
+    for name in names:
+        options = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        renamed[name] = next(option for option in options if option.lower() not in taken)
+        taken = taken | {renamed[name].lower()}
+    return renamed
+
+
 def _narrowest_type(text: Column) -> Column:
     """An aggregate that names the first of the types to hold every value; 'STRING' without any."""
     is_number = F.isnotnull(parse_number(text))

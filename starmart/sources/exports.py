@@ -1,16 +1,28 @@
-"""CSV exports that read back to the values that were written."""
+"""CSV exports at fixed paths, for tools that know nothing of the warehouse's catalog.
 
+A table's export is the files ``exports/<layer>_<table>/part-<number>.csv``. A new export is written
+aside and then takes the place of the old one file by file. Files that a shorter export doesn't need
+keep their header alone, so the folder never holds a record of an earlier export afterwards.
+"""
+
+import csv
+import io
 from collections.abc import Sequence
+from functools import partial
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.sizing import known_small
-from starmart.sources.warehouse import Load, StoredTables, Table
+from starmart.parallel import concurrently
+from starmart.sources.warehouse import StoredTables, Table, Warehouse
+
+_EXPORTS = "exports"
 
 # Spark's defaults would trim text and escape quotes with a backslash.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -22,8 +34,18 @@ _DIALECT = {
 # if its own marker for null is something else.
 _UNUSED_NULL_MARKER = "\0null\0"
 
-# File names carry a five-digit number, so they sort in writing order only up to this many.
-_MAX_ORDERED_FILES = 100_000
+
+class Export(NamedTuple):
+    """How a table is exported.
+
+    Every file has a header, and in name order the files keep the ``order`` of the given columns; a
+    leading '-' means descending. A ``single_file`` is written by one task, so ask for it only where
+    the table cannot grow with the data.
+    """
+
+    table: Table
+    order: Sequence[str] = ()
+    single_file: bool = False
 
 
 def export_name(table: Table) -> str:
@@ -32,18 +54,19 @@ def export_name(table: Table) -> str:
 
 
 def export_path(warehouse: StoredTables, table: Table) -> str:
-    """The folder that holds the table's current export."""
-    return warehouse.path(f"exports.{export_name(table)}")
+    """The folder of the table's export, which is the same after every load."""
+    return warehouse.folder.url(f"{_EXPORTS}/{export_name(table)}")
 
 
-def write_export(load: Load, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> None:
-    """Replace the table's export with ``rows``, as one or more CSV files that each have a header.
+def export_paths(warehouse: StoredTables) -> list[str]:
+    """The folders of all exports."""
+    return list(map(warehouse.folder.url, warehouse.folder.modified(f"{_EXPORTS}/[^_]*")))
 
-    The files, taken in name order, keep the ``order`` of the given columns; a leading '-' means
-    descending. A small ordered export is a single file, and no rows give a header alone.
-    """
-    ordered = _sorted(rows, order) if order else rows
-    load.save(f"exports.{export_name(table)}", ordered.write.options(**_DIALECT).csv)
+
+def write_exports(warehouse: Warehouse, *exports: Export) -> None:
+    """Replace the exports with their tables' published rows. After a crash, call it again."""
+    stored = warehouse.snapshot()
+    concurrently(warehouse.spark, *(partial(_write, stored, export) for export in exports))
 
 
 def read_export(
@@ -51,7 +74,7 @@ def read_export(
 ) -> DataFrame:
     """Read the table's export: with a ``schema`` that the headers must match, or else as text."""
     reader = warehouse.spark.read.options(
-        **_DIALECT,
+        **DIALECT,
         multiLine=True,
         nullValue=_UNUSED_NULL_MARKER,
         enforceSchema=False,
@@ -60,10 +83,27 @@ def read_export(
     return reader.csv(export_path(warehouse, table), schema=schema)
 
 
-def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    by = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
-    if known_small(rows):
-        return rows.coalesce(1).sortWithinPartitions(*by)
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
-        return rows.orderBy(*by)
-    return rows.repartitionByRange(_MAX_ORDERED_FILES, *by).sortWithinPartitions(*by)
+def _write(stored: StoredTables, export: Export) -> None:
+    folder, rows = stored.folder, stored.read(export.table)
+    target, aside = f"{_EXPORTS}/{export_name(export.table)}", folder.claim(f"{_EXPORTS}/_draft-")
+    try:
+        _arranged(rows, export).write.options(**DIALECT).csv(folder.url(aside))
+        names = sorted(folder.names(f"{aside}/part-*.csv"), key=lambda name: int(name.split("-")[1]))
+        for number, (name, _) in enumerate(zip_longest(names, folder.names(f"{target}/part-*.csv"))):
+            draft = f"{aside}/{name}" if name else folder.draft(f"{aside}/", _header(rows))
+            folder.put(draft, f"{target}/part-{number:07d}.csv")
+    finally:
+        folder.remove(aside)
+
+
+def _arranged(rows: DataFrame, export: Export) -> DataFrame:
+    by = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in export.order]
+    if export.single_file:
+        return rows.coalesce(1).sortWithinPartitions(*by) if by else rows.coalesce(1)
+    return rows.orderBy(*by) if by else rows
+
+
+def _header(rows: DataFrame) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator=DIALECT["lineSep"]).writerow(rows.columns)
+    return line.getvalue()

@@ -1,4 +1,8 @@
-"""Small JSON files and folder listings on any file system that Spark can reach."""
+"""Small files and folder listings on any file system that Spark can reach.
+
+The library removes only what it has made itself in the running process. Such paths are claimed here
+when they are made, and ``Folder.remove`` refuses all others.
+"""
 
 import json
 import uuid
@@ -6,15 +10,18 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 class Folder:
     """A root folder, accessed through Hadoop's file system API. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path_type = self._hadoop("Path")
+        self._files = self._path("").getFileSystem(self._settings)
 
     def url(self, path: str) -> str:
         """The path as Spark's readers and writers take it."""
@@ -33,26 +40,84 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def modified(self, pattern: str) -> dict[str, float]:
+        """The paths that match a glob, in order, each with the Unix time of its last change."""
+        depth = pattern.count("/") + 1
+        return {
+            "/".join(match.getPath().toString().split("/")[-depth:]): match.getModificationTime() / 1e3
+            for match in self._matches(pattern)
+        }
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_json(self, path: str) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._path(path))
         try:
-            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            reader = getattr(self._gateway.jvm, "org.apache.commons.io.IOUtils")
+            return json.loads(reader.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
     def create_json(self, path: str, content: Any) -> bool:
         """Make a JSON file appear whole or not at all. Returns false if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = self.draft(f"{path}.", json.dumps(content))
+        if not self.exists(path) and self._files.rename(self._path(draft), self._path(path)):
+            _made_here.discard(self.url(draft))
+            _made_here.add(self.url(path))
+            return True
+        self.remove(draft)
+        if not self.exists(path):
+            raise OSError(f"Cannot create {self.url(path)}")
+        return False
+
+    def draft(self, prefix: str, text: str) -> str:
+        """Write text to a newly claimed path, and return that."""
+        path = self.claim(prefix)
+        stream = self._files.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        created = not self.exists(path) and self._files.rename(draft, self._path(path))
-        if not created and not self.exists(path):
-            raise OSError(f"Cannot create {self.url(path)}")
-        return created
+        return path
+
+    def put(self, draft: str, path: str) -> None:
+        """Make a finished draft the content of the file at ``path``, in one step."""
+        self._require_own(draft)
+        choices = self._hadoop("Options$Rename")
+        options = self._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
+        self._files.mkdirs(self._path(path).getParent())
+        context.rename(self._path(draft), self._path(path), options)
+        _made_here.discard(self.url(draft))
+
+    def claim(self, prefix: str) -> str:
+        """A new, unique path that starts with ``prefix``, for this process to fill."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        _made_here.add(self.url(path))
+        return path
+
+    def owns(self, path: str) -> bool:
+        """Whether this process made the path, or a folder that it lies in."""
+        steps = path.split("/")
+        ancestors = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
+        return ".." not in steps and any(self.url(one) in _made_here for one in ancestors)
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder that this process ``owns``."""
+        self._require_own(path)
+        self._files.delete(self._path(path), True)
+        _made_here.discard(self.url(path))
+
+    def _require_own(self, path: str) -> None:
+        if not self.owns(path):
+            raise PermissionError(f"{self.url(path)} was not made by this process")
+
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
     def _path(self, path: str) -> Any:
         return self._path_type(self.url(path))

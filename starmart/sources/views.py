@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql.types import StructType
 
-from starmart.sources.warehouse import StoredTables, Table, Warehouse
+from starmart.sources.warehouse import DELETED, StoredTables, Table, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -16,7 +16,8 @@ def register_views(warehouse: Warehouse) -> None:
     for name in stored.names():
         layer, _, table = name.partition(".")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(layer)}")
-        query = _select_current_files(stored, Table(name))
+        select = _select_newest_rows if stored.entry(name).keys else _select_current_files
+        query = select(stored, Table(name))
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(layer)}.{_quoted(table)} AS {query}")
 
 
@@ -35,6 +36,21 @@ def _select_current_files(stored: StoredTables, table: Table) -> str:
     return " UNION ALL ".join(branches) or f"SELECT {_columns(schema, 'NULL')} WHERE false"
 
 
+def _select_newest_rows(stored: StoredTables, table: Table) -> str:
+    """One branch per layer, without its deletions and the keys that a later layer has."""
+    folders = [stored.url(table.name, part.path) for part in stored.parts(table)]
+    layers = [f"parquet.{_quoted(folder)}" for folder in folders]
+    keys, branches = ", ".join(map(_quoted, stored.entry(table.name).keys)), []
+    for number, folder in enumerate(folders):
+        later = (f" ANTI JOIN {layer} USING ({keys})" for layer in layers[number + 1 :])
+        deletes = DELETED in stored.spark.read.parquet(folder).columns
+        branches.append(
+            f"SELECT {_columns(stored.schema(table))} FROM {layers[number]}{''.join(later)} "
+            f"WHERE {DELETED if deletes else 'NULL'} IS NULL"
+        )
+    return " UNION ALL ".join(branches)
+
+
 def _columns(schema: StructType, value: str | None = None) -> str:
     return ", ".join(
         f"CAST({value or _quoted(field.name)} AS {field.dataType.simpleString()}) "

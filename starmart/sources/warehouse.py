@@ -3,36 +3,41 @@
 A load writes every table to a new folder, ``<layer>/<table>/table_version=<id>``, and checks it
 there. Publishing then adds one small file to ``_catalog`` that names the current folders of all
 tables. Readers follow the newest such file, so they see all of a load or none of it, and a table
-can be rewritten from its own rows. Nothing is overwritten or deleted; ``Warehouse.superseded``
-lists what a retention job may expire. Each table must have one writer at a time.
+can be rewritten from its own rows. A load is refused if a table that it used was replaced
+meanwhile. Replaced folders stay until ``sources.retention`` releases them.
 """
 
 from __future__ import annotations
 
 import logging
 import threading
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from starmart.operators.changes import replace_keys
+from starmart.operators.changes import overlay, replace_keys
 from starmart.operators.constraints import Constraints, enforce
-from starmart.operators.sizing import reads_little
+from starmart.operators.sizing import gather
 from starmart.parallel import concurrently
-from starmart.scratch import new_folder
+from starmart.scratch import new_folder, scratch_scope
 from starmart.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
-_VERSION = "table_version="
+VERSION = "table_version="
+CATALOG, RUNS = "_catalog", "_runs"
+FINISHED = "finished.json"
+
+# The column that marks, in a layer of changes, a key that is gone.
+DELETED = "_deleted"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,6 +48,9 @@ class Table:
     ``name`` is '<layer>.<table>'. Rows are cast to the DDL ``columns`` if there are any.
     ``partition_by`` names an integer column with few values, such as the year. Each file of a
     partition is sorted by ``sort_by``, which lets a filter on those columns skip most of it.
+
+    The table named ``referenced_by`` points at these rows. Unless it is published along with them,
+    every stored combination of the ``identity`` columns must stay.
     """
 
     name: str
@@ -50,6 +58,12 @@ class Table:
     constraints: Constraints | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    identity: tuple[str, ...] = ()
+    referenced_by: str | None = None
+
+
+class LoadRefused(RuntimeError):
+    """Publishing a load would leave tables in the warehouse that don't fit together."""
 
 
 class Part(NamedTuple):
@@ -66,11 +80,17 @@ class Part(NamedTuple):
         return f"{self.version}/{self.column}={value}" if self.column else self.version
 
 
-class _Entry(NamedTuple):
-    """The catalog's record of a table, or of a folder of other files if there is no schema."""
+class Entry(NamedTuple):
+    """The catalog's record of a table, or of a folder of other files if there is no schema.
+
+    With ``keys``, the parts are layers in which a later row replaces any with the same keys.
+    ``batch`` is the last batch that a stream has applied.
+    """
 
     parts: list[Part]
     schema: dict | None = None
+    keys: list[str] | None = None
+    batch: int | None = None
 
 
 class StoredTables(ABC):
@@ -78,11 +98,11 @@ class StoredTables(ABC):
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
+        self.folder = folder
         self.location = folder.root
-        self._folder = folder
 
     @abstractmethod
-    def _entries(self) -> dict[str, _Entry]:
+    def _entries(self) -> dict[str, Entry]:
         """What is stored, by name."""
 
     def __contains__(self, table: Table) -> bool:
@@ -94,39 +114,48 @@ class StoredTables(ABC):
 
     def read(self, table: Table, partitions: Collection[int | None] | None = None) -> DataFrame:
         """The table's rows as they are now, or only some partitions; later loads don't show."""
-        parts, schema = self._entry(table.name)
-        wanted = [part for part in parts if partitions is None or part.value in partitions]
-        return self._scan(table.name, _Entry(wanted, schema))
+        entry = self.entry(table.name)
+        wanted = [part for part in entry.parts if partitions is None or part.value in partitions]
+        return self._rows(table.name, entry._replace(parts=wanted))
 
     def schema(self, table: Table) -> StructType:
         """The table's columns, without opening it."""
-        return StructType.fromJson(self._entry(table.name).schema)
+        return StructType.fromJson(self.entry(table.name).schema)
 
     def parts(self, table: Table) -> list[Part]:
         """The table's folders, and so the values of its partition column, without opening it."""
-        return self._entry(table.name).parts
+        return self.entry(table.name).parts
 
     def path(self, name: str) -> str:
         """The folder that holds the current files saved under ``name``."""
-        (part,) = self._entry(name).parts
+        (part,) = self.entry(name).parts
         return self.url(name, part.path)
 
     def url(self, name: str, path: str = "") -> str:
         """The full form of a path within the folder of a table or of saved files."""
-        return self._folder.url(f"{_home(name)}/{path}")
+        return self.folder.url(f"{home(name)}/{path}")
 
-    def _entry(self, name: str) -> _Entry:
+    def entry(self, name: str) -> Entry:
+        """The catalog's record under a name."""
         entries = self._entries()
         if name not in entries:
             raise LookupError(f"Nothing is published as {name} in {self.location}")
         return entries[name]
 
-    def _scan(self, name: str, entry: _Entry) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        if not entry.parts:
+    def _rows(self, name: str, entry: Entry) -> DataFrame:
+        if entry.keys:
+            return self._overlaid(name, entry).where(F.isnull(DELETED)).drop(DELETED)
+        return self._scan(name, entry.parts, StructType.fromJson(entry.schema))
+
+    def _overlaid(self, name: str, entry: Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema).add(DELETED, BooleanType())
+        return overlay([self._scan(name, [part], schema) for part in entry.parts], entry.keys)
+
+    def _scan(self, name: str, parts: list[Part], schema: StructType) -> DataFrame:
+        if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        paths = [self.url(name, part.path) for part in entry.parts]
+        paths = [self.url(name, part.path) for part in parts]
         rows = self.spark.read.load(paths, "parquet", schema, basePath=self.url(name))
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
@@ -154,42 +183,37 @@ class Warehouse(StoredTables):
 
     def attach(self, table: Table, schema: StructType) -> str:
         """Publish a table whose folder a streaming file sink fills, and return that folder."""
-        self._publish({table.name: _Entry([Part(f"{_VERSION}stream")], schema.jsonValue())})
+        self._publish({table.name: Entry([Part(f"{VERSION}stream")], schema.jsonValue())}, {})
         return self.path(table.name)
 
     def progress_folder(self, run_id: str) -> str:
         """Where a resumable load records its finished steps."""
-        return self._folder.url(f"_runs/{run_id}")
+        return self.folder.url(f"{RUNS}/{run_id}")
 
     def in_use(self) -> list[str]:
         """The version folders that hold current files."""
         entries = self._entries().items()
         return sorted({self.url(name, p.version) for name, entry in entries for p in entry.parts})
 
-    def superseded(self) -> list[str]:
-        """All other version folders. Those of a load that is still running are among them."""
-        versions = {
-            self.url(name, version)
-            for name in self._entries()
-            for version in self._folder.names(f"{_home(name)}/{_VERSION}*")
-        }
-        return sorted(versions.difference(self.in_use()))
-
-    def _entries(self) -> dict[str, _Entry]:
+    def _entries(self) -> dict[str, Entry]:
         return self._catalog()[1]
 
-    def _catalog(self) -> tuple[int, dict[str, _Entry]]:
-        newest = self._folder.last_name("_catalog/*.json")
+    def _catalog(self) -> tuple[int, dict[str, Entry]]:
+        newest = self.folder.last_name(f"{CATALOG}/*.json")
         if newest is None:
             return 0, {}
-        return int(newest.removesuffix(".json")), _read_entries(self._folder, f"_catalog/{newest}")
+        content = self.folder.read_json(f"{CATALOG}/{newest}")
+        return int(newest.removesuffix(".json")), parse_entries(content)
 
-    def _publish(self, changes: dict[str, _Entry]) -> None:
+    def _publish(self, changes: dict[str, Entry], basis: dict[str, Entry | None]) -> None:
         """Add the next catalog file, starting over if another process has just taken its number."""
         with _publishing:
             while True:
                 number, entries = self._catalog()
-                if self._folder.create_json(f"_catalog/{number + 1:012d}.json", entries | changes):
+                for name, used in basis.items():
+                    if entries.get(name) not in (used, changes.get(name)):
+                        raise LoadRefused(f"{name} was replaced while this load was using it")
+                if self.folder.create_json(f"{CATALOG}/{number + 1:012d}.json", entries | changes):
                     return
 
 
@@ -197,20 +221,43 @@ class Load(StoredTables):
     """A private view of a warehouse, whose writes others see together once it is published."""
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
-        super().__init__(warehouse.spark, warehouse._folder)
-        self._warehouse = warehouse
+        super().__init__(warehouse.spark, warehouse.folder)
+        if run_id and "/" in run_id:
+            raise ValueError(f"A run id names one folder, unlike {run_id!r}")
+        self.warehouse = warehouse
         self._run_id = run_id
         self._before = warehouse._entries()
-        self._written: dict[str, _Entry] = {}
+        self._used: dict[str, Entry] = {}
+        self._written: dict[str, Entry] = {}
+        self._referenced: set[Table] = set()
         self._scans: dict[tuple, DataFrame] = {}
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table. Raises ``ConstraintViolation`` if the rows break its declaration."""
-        self._write(table, rows, kept=[])
+    def write(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace a table. Raises ``ConstraintViolation`` if the rows break its declaration.
+
+        ``gathered`` spares a shuffle where each partition's rows already lie together.
+        """
+        self._write(table, rows, [], gathered)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table as one more folder. Replacing it with its own rows compacts it."""
+        """Add rows to an unpartitioned table, creating it if need be."""
         self._write(table, rows, kept=self._parts_if_any(table))
+        self._compact(table)
+
+    def upsert(
+        self, table: Table, keys: Sequence[str], rows: DataFrame, deleted: DataFrame | None = None
+    ) -> None:
+        """Insert or replace rows by their unique ``keys``, and drop the keys in ``deleted``.
+
+        Only the changes are written, as a layer that readers lay over the unpartitioned table.
+        """
+        kept, changes = self._parts_if_any(table), rows
+        if deleted is not None:
+            gone = deleted.select(*keys, F.lit(True).alias(DELETED))
+            changes = rows.unionByName(gone, allowMissingColumns=True)
+        parts = [*kept, *self._write_parts(table, changes)]
+        self._accept(table, Entry(parts, rows.schema.jsonValue(), list(keys)))
+        self._compact(table)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[int | None]
@@ -222,6 +269,7 @@ class Load(StoredTables):
     def merge(self, table: Table, keys: DataFrame, replacements: DataFrame) -> list[int | None]:
         """Swap the rows that match ``keys`` for the replacements, creating the table if need be.
 
+        Unlike ``upsert`` this rewrites files, so it suits tables that are read far more than changed.
         For a partitioned table the keys must include the partition column. Only the partitions
         that they name are read and rewritten, and those are returned.
         """
@@ -238,87 +286,133 @@ class Load(StoredTables):
         return touched
 
     def save(self, name: str, write_files: Callable[[str], None]) -> None:
-        """Replace files that are not a table, such as an export: ``write_files`` gets a path."""
-        self._written[name] = _Entry([Part(self._new_version(name, write_files))])
+        """Replace files that are not a table, such as a model: ``write_files`` gets a path."""
+        self._written[name] = Entry([Part(self._new_version(name, write_files))])
+
+    def mark_batch(self, table: Table, batch: int) -> None:
+        """Record with a table that it includes this batch of a stream."""
+        self._written[table.name] = self.entry(table.name)._replace(batch=batch)
 
     def step(self, name: str, *actions: Callable[[Load], object]) -> None:
         """Run the actions side by side, unless an earlier attempt at this run finished them.
 
         A step is recorded only after all its tables are written and checked, so whatever a
-        crashed step left behind is never read.
+        crashed step left behind is never read. Its scratch tables end with it.
         """
-        record = f"_runs/{self._run_id}/{name}.json"
-        if self._run_id and self._folder.exists(record):
+        record = f"{RUNS}/{self._run_id}/{name}.step"
+        if self._run_id and self.folder.exists(record):
             _log.info("Step %s was finished by an earlier attempt", name)
-            self._written.update(_read_entries(self._folder, record))
+            used, written = map(parse_entries, self.folder.read_json(record))
+            self._used.update(used)
+            self._written.update(written)
             return
         _log.info("Running step %s", name)
-        concurrently(self.spark, *(partial(action, self) for action in actions))
-        if self._run_id and not self._folder.create_json(record, self._written):
+        with scratch_scope():
+            concurrently(self.spark, *(partial(action, self) for action in actions))
+        if self._run_id and not self.folder.create_json(record, [self._used, self._written]):
             raise RuntimeError(f"Another process is running {self._run_id} at the same time")
 
     def publish(self) -> None:
-        """Show everything written to readers at once."""
-        self._warehouse._publish(self._written)
-
-    def _entries(self) -> dict[str, _Entry]:
+        """Show everything written to readers at once, or raise ``LoadRefused``."""
+        for table in self._referenced:
+            self._require_identities(table)
+        replaced = {name: self._before.get(name) for name in self._written}
+        self.warehouse._publish(self._written, replaced | self._used)
+        self._before, self._used = self._entries(), {}
+
+    def finish(self) -> None:
+        """Record that this run is over, so that it need not be kept resumable."""
+        if self._run_id:
+            self.folder.create_json(f"{RUNS}/{self._run_id}/{FINISHED}", True)
+
+    def is_finished(self) -> bool:
+        """Whether an earlier attempt has finished this run."""
+        return bool(self._run_id) and self.folder.exists(f"{RUNS}/{self._run_id}/{FINISHED}")
+
+    def entry(self, name: str) -> Entry:
+        """The record under a name. Publishing will check that it has not changed."""
+        found = super().entry(name)
+        if name not in self._written:
+            self._used.setdefault(name, found)
+        return found
+
+    def _entries(self) -> dict[str, Entry]:
         return self._before | self._written
 
-    def _scan(self, name: str, entry: _Entry) -> DataFrame:
+    def _rows(self, name: str, entry: Entry) -> DataFrame:
         # Opening a table lists all its files, which is worth doing only once per load.
         key = (name, *entry.parts)
         if key not in self._scans or not entry.parts:
-            self._scans[key] = super()._scan(name, entry)
+            self._scans[key] = super()._rows(name, entry)
         return self._scans[key]
 
     def _parts_if_any(self, table: Table) -> list[Part]:
         return self.parts(table) if table in self else []
 
     def _new_version(self, name: str, write_files: Callable[[str], None]) -> str:
-        version = f"{_VERSION}v{uuid.uuid4().hex}"
-        write_files(self.url(name, version))
-        return version
+        path = self.folder.claim(f"{home(name)}/{VERSION}v")
+        write_files(self.folder.url(path))
+        return path.rpartition("/")[2]
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[Part]) -> None:
+    def _write(self, table: Table, rows: DataFrame, kept: list[Part], gathered: bool = False) -> None:
         if table.columns:
             rows = _coerce(rows, StructType.fromDDL(table.columns))
-        entry = _Entry([*kept, *self._write_parts(table, rows)], rows.schema.jsonValue())
+        if table.partition_by and not gathered:
+            rows = gather(rows, table.partition_by)
+        self._accept(table, Entry([*kept, *self._write_parts(table, rows)], rows.schema.jsonValue()))
+
+    def _accept(self, table: Table, entry: Entry) -> None:
         if table.constraints:
-            enforce(table.name, self._scan(table.name, entry), table.constraints)
+            enforce(table.name, self._rows(table.name, entry), table.constraints)
+        if table.referenced_by:
+            self._referenced.add(table)
         self._written[table.name] = entry
 
     def _write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
         name, column = table.name, table.partition_by
         if not column:
-            return [Part(self._new_version(name, rows.write.parquet))]
-        laid_out = _gather(rows, column).sortWithinPartitions(column, *table.sort_by)
+            laid_out = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+            return [Part(self._new_version(name, laid_out.write.parquet))]
+        laid_out = rows.sortWithinPartitions(column, *table.sort_by)
         version = self._new_version(name, laid_out.write.partitionBy(column).parquet)
-        folders = self._folder.names(f"{_home(name)}/{version}/{column}=*")
+        folders = self.folder.names(f"{home(name)}/{version}/{column}=*")
         values = (folder.partition("=")[2] for folder in folders)
         return [Part(version, column, None if v == _NULL_PARTITION else int(v)) for v in values]
 
+    def _compact(self, table: Table) -> None:
+        """Join the newest folders until each folder outweighs all later ones together.
 
-def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
-
-
-def _gather(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together, so that they make few files of a good size.
+        Their number then grows with the logarithm of the table, as does how often a row is copied.
+        """
+        entry = self._written[table.name]
+        sizes = [self.folder.size(f"{home(table.name)}/{part.path}") for part in entry.parts]
+        outweighed = (at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        if (first := next(outweighed, None)) is None:
+            return
+        # A deletion must be kept for as long as an older layer may still hold its key.
+        read = self._overlaid if entry.keys and first else self._rows
+        joined = self._write_parts(table, read(table.name, entry._replace(parts=entry.parts[first:])))
+        self._written[table.name] = entry._replace(parts=[*entry.parts[:first], *joined])
 
-    Rebalancing splits a large partition over many tasks. It would also put all of a small table in
-    one task, which then spends its time opening file after file.
-    """
-    if reads_little(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+    def _require_identities(self, table: Table) -> None:
+        name, user = table.name, table.referenced_by
+        if name in self._before and user in self._before and user not in self._written:
+            stored = self._rows(name, self._before[name])
+            if not stored.join(self.read(table), list(table.identity), "left_anti").isEmpty():
+                raise LoadRefused(f"{name} would change keys that {user} uses; load both together")
 
 
-def _home(name: str) -> str:
+def home(name: str) -> str:
+    """The folder of a table within its warehouse."""
     return name.replace(".", "/")
 
 
-def _read_entries(folder: Folder, path: str) -> dict[str, _Entry]:
+def parse_entries(content: dict) -> dict[str, Entry]:
+    """Entries by name from their JSON form."""
     return {
-        name: _Entry([Part(*part) for part in parts], schema)
-        for name, (parts, schema) in folder.read_json(path).items()
+        name: Entry([Part(*part) for part in parts], *rest) for name, (parts, *rest) in content.items()
     }
+
+
+def _coerce(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))

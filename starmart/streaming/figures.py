@@ -1,15 +1,11 @@
 """Streams that keep each figure's latest value, and results derived from those values.
 
 Spark's state holds every figure's winning revision, withdrawals included, so an older revision that
-arrives late changes nothing. Each batch merges the changed winners into a stored table of standing
-figures. That table is bucketed by country, and derived results are computed anew for the buckets
-that changed. Nothing is ever subtracted, so no rounding error builds up over the batches.
-
-The number of ``buckets`` is fixed at a stream's first start, by default to its shuffle partitions.
+arrives late changes nothing. Each batch upserts the changed winners into a stored table of standing
+figures, which writes about as much as the batch holds. Derived results are computed anew for the
+years or countries that changed. Nothing is ever subtracted, so no rounding error builds up.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,21 +14,17 @@ from starmart.operators.duplicates import last_per_key
 from starmart.plans.energy import ADOPTION_THRESHOLD_PCT, FIGURE, REVISION_ORDER
 from starmart.plans.load.dimensions import energy_sources
 from starmart.plans.maintenance.revisions import complete_revisions
+from starmart.scratch import materialize
 from starmart.sources.warehouse import Load, Table, Warehouse
 from starmart.streaming.runner import apply_stream, lasting_setting
 
-BUCKET = "bucket"
-
-LATEST_FIGURES = Table("live.latest_figures", partition_by=BUCKET)
+LATEST_FIGURES = Table("live.latest_figures")
 
 GROUP_TOTALS = Table("live.group_totals")
-_GROUP_FIGURES = Table("live.group_totals_figures", partition_by=BUCKET)
-_GROUP_SUBTOTALS = Table("live.group_totals_by_bucket", partition_by=BUCKET)
-
-SOLAR_COHORTS = Table("live.solar_cohorts", partition_by=BUCKET)
-_SOLAR_FIGURES = Table("live.solar_cohorts_figures", partition_by=BUCKET)
+_GROUP_FIGURES = Table("live.group_totals_figures", sort_by=("year",))
 
-_MAX_DEFAULT_BUCKETS = 2048
+SOLAR_COHORTS = Table("live.solar_cohorts")
+_SOLAR_FIGURES = Table("live.solar_cohorts_figures")
 
 
 def winning_revisions(feed: DataFrame) -> DataFrame:
@@ -46,13 +38,12 @@ def winning_revisions(feed: DataFrame) -> DataFrame:
 
 
 def follow_latest_figures(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of each figure's latest value, from which withdrawn figures are deleted."""
-    buckets = _bucket_count(warehouse, LATEST_FIGURES, buckets)
 
     def update(load: Load, winners: DataFrame) -> None:
-        _merge_winners(load, LATEST_FIGURES, winners, buckets)
+        _store_winners(load, LATEST_FIGURES, winners)
 
     return apply_stream(winning_revisions(feed), warehouse, LATEST_FIGURES, update, every)
 
@@ -61,78 +52,59 @@ def follow_group_totals(
     feed: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    buckets: int | None = None,
     sources: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the number and sum of standing figures by year and source group.
 
     The groups come from the dimension ``sources``, by default that of the nine modeled sources.
     """
-    buckets = _bucket_count(warehouse, GROUP_TOTALS, buckets)
     sources = energy_sources(warehouse.spark) if sources is None else sources
     groups = F.broadcast(sources.select("source_code", "source_group"))
-    grain, twh = ["year", "source_group"], F.sum("electricity_twh").alias("electricity_twh")
-
-    def subtotals(figures: DataFrame) -> DataFrame:
-        grouped = figures.join(groups, "source_code").groupBy(BUCKET, *grain)
-        return grouped.agg(F.count("*").alias("figures"), twh)
 
     def update(load: Load, winners: DataFrame) -> None:
-        changed = _merge_winners(load, _GROUP_FIGURES, winners, buckets)
-        _derive(load, _GROUP_FIGURES, _GROUP_SUBTOTALS, subtotals, changed)
-        totals = load.read(_GROUP_SUBTOTALS).groupBy(*grain)
-        load.write(GROUP_TOTALS, totals.agg(F.sum("figures").alias("figures"), twh))
+        touched = F.col("year").isin(winners.select("year").distinct().toArrow()[0].to_pylist())
+        figures = _store_winners(load, _GROUP_FIGURES, winners).where(touched)
+        totals = (
+            figures.join(groups, "source_code")
+            .groupBy("year", "source_group")
+            .agg(F.count("*").alias("figures"), F.sum("electricity_twh").alias("electricity_twh"))
+        )
+        if GROUP_TOTALS in load:
+            totals = totals.unionByName(load.read(GROUP_TOTALS).where(~touched))
+        load.write(GROUP_TOTALS, totals.hint("rebalance"))
 
     return apply_stream(winning_revisions(feed), warehouse, GROUP_TOTALS, update, every)
 
 
 def follow_solar_cohorts(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    buckets: int | None = None,
-    threshold: float | None = None,
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, threshold: float | None = None
 ) -> StreamingQuery:
     """Keep each country's first year, and number of years, at or above the solar threshold.
 
-    A correction can move a cohort either way, or remove the country.
+    A correction can move a cohort either way, or remove the country. The threshold is fixed when
+    the stream first starts.
     """
-    buckets = _bucket_count(warehouse, SOLAR_COHORTS, buckets)
     threshold = lasting_setting(
         warehouse, SOLAR_COHORTS, "threshold", threshold, default=ADOPTION_THRESHOLD_PCT
     )
 
-    def cohorts(figures: DataFrame) -> DataFrame:
-        passing = figures.where(F.col("electricity_share_pct") >= threshold)
-        return passing.groupBy(BUCKET, "country_name").agg(
-            F.min("year").alias("cohort_year"), F.count_distinct("year").alias("passing_years")
-        )
-
     def update(load: Load, winners: DataFrame) -> None:
-        changed = _merge_winners(load, _SOLAR_FIGURES, winners, buckets)
-        _derive(load, _SOLAR_FIGURES, SOLAR_COHORTS, cohorts, changed)
+        touched = winners.select("country_name").distinct()
+        cohorts = materialize(
+            _store_winners(load, _SOLAR_FIGURES, winners)
+            .where(F.col("electricity_share_pct") >= threshold)
+            .join(touched, "country_name", "left_semi")
+            .groupBy("country_name")
+            .agg(F.min("year").alias("cohort_year"), F.count_distinct("year").alias("passing_years"))
+        )
+        removed = touched.join(cohorts, "country_name", "left_anti")
+        load.upsert(SOLAR_COHORTS, ["country_name"], cohorts, removed)
 
     winners = winning_revisions(feed.where(F.col("source_code") == "solar"))
     return apply_stream(winners, warehouse, SOLAR_COHORTS, update, every)
 
 
-def _bucket_count(warehouse: Warehouse, table: Table, wanted: int | None) -> int:
-    partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-    default = min(partitions, _MAX_DEFAULT_BUCKETS)
-    return lasting_setting(warehouse, table, "buckets", wanted, default)
-
-
-def _merge_winners(load: Load, figures: Table, winners: DataFrame, buckets: int) -> list[int]:
-    placed = winners.withColumn(BUCKET, F.pmod(F.xxhash64("country_name"), F.lit(buckets)))
-    standing = placed.where(F.isnotnull("electricity_twh"))
-    return load.merge(figures, placed.select(BUCKET, *FIGURE), standing)
-
-
-def _derive(
-    load: Load,
-    figures: Table,
-    derived: Table,
-    compute: Callable[[DataFrame], DataFrame],
-    changed: list[int],
-) -> None:
-    load.replace_partitions(derived, compute(load.read(figures, changed)), changed)
+def _store_winners(load: Load, figures: Table, winners: DataFrame) -> DataFrame:
+    withdrawn = F.isnull("electricity_twh")
+    load.upsert(figures, FIGURE, winners.where(~withdrawn), winners.where(withdrawn))
+    return load.read(figures)

@@ -16,6 +16,7 @@ REJECTED_REVISIONS = Table("quarantine.rejected_live_revisions")
 DAILY_REVISIONS = Table("live.daily_revisions")
 
 _LATE_AFTER = "INTERVAL 24 HOURS"
+_LANES = 256
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -24,15 +25,14 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+    """Each revision of a stream, in the batch that first brings it. The state holds only its id.
 
-    A row can come again months later, so there is no watermark. Unlike ``dropDuplicates``, an
-    aggregate merges a flood of copies before the shuffle. In a stream the current timestamp is that
-    of the batch, and a replayed batch keeps it.
+    A revision can come again months later, so there is no watermark. Copies are first dropped
+    within several lanes, which keeps a flood of them from meeting in one task.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    thinned = in_lanes.dropDuplicates(["revision_id", "_lane"]).drop("_lane")
+    return thinned.dropDuplicates(["revision_id"])
 
 
 def follow_fact_keys(
@@ -41,7 +41,7 @@ def follow_fact_keys(
     """Append revisions with their surrogate keys, and quarantine those that don't resolve.
 
     Keys come from ``star``, or else from the warehouse's own star as it is at each batch. Remarks
-    are left behind, as they would swell the stream's state.
+    are left behind.
     """
 
     def route(load: Load, revisions: DataFrame) -> None:

@@ -6,9 +6,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmart.scratch import materialize
+from starmart.scratch import materialize, scratch_scope
 from starmart.session import temporary_setting
 from starmart.sources.files import Folder
+from starmart.sources.retention import expire
 from starmart.sources.warehouse import Load, Table, Warehouse
 
 Setting = TypeVar("Setting", int, float)
@@ -18,6 +19,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little work.
 _BATCH_BYTES = 32 * 2**30
+_BATCHES_PER_EXPIRY = 100
 
 
 def read_inbox(
@@ -48,16 +50,21 @@ def apply_stream(
 ) -> StreamingQuery:
     """Start calling ``apply`` with each batch of new or updated rows, publishing what it writes.
 
-    ``table`` is its main output and names the stream; ``every`` is as in ``append_stream``. A batch
-    is one step of a resumable load, so a batch that is replayed after a crash is not applied twice.
+    ``table`` is its main output and names the stream; ``every`` is as in ``append_stream``. The
+    batch's number is published with that table, so one that is replayed after a crash is not
+    applied twice. Now and then the stream releases the folders that it has replaced.
     """
 
+    @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch also commits the stream's state, so a replay must do it too.
-        rows = materialize(batch, warehouse.spark)
-        load = warehouse.load(run_id=table.name)
-        load.step(f"batch-{batch_id}", lambda load: apply(load, rows))
-        load.publish()
+        rows, load = materialize(batch, warehouse.spark), warehouse.load()
+        if table not in load or load.entry(table.name).batch != batch_id:
+            apply(load, rows)
+            load.mark_batch(table, batch_id)
+            load.publish()
+        if (batch_id + 1) % _BATCHES_PER_EXPIRY == 0:
+            expire(warehouse)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     # With no watermark, state outgrows the heap that Spark's default store keeps it on.

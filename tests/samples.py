@@ -111,7 +111,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "observation_revisions": _with_copies(random, _odd_revisions(random)),
         "query_runs": _with_copies(random, _odd_runs(random)),
     }
-    return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    facts = shuffled["fact_energy_generation"]
+    districts = [(*row[:3], random.choice([None, None, 1, 2]), *row[3:]) for row in facts]
+    return shuffled | {"fact_district_generation": districts}
 
 
 def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:

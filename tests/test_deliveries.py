@@ -1,12 +1,14 @@
 """Reading delivered CSV files. The damaged records here are made up for the tests."""
 
+import csv
 import gzip
+from random import Random
 
 import pytest
 
 from starmart.plans.load.landing import csv_ingest, csv_union_by_name
 from starmart.plans.load.staging import typed_rows
-from starmart.sources.deliveries import Delivery, read_lines
+from starmart.sources.deliveries import DeliveredFiles, Delivery, read_lines, read_records
 from tests.comparing import assert_same_rows, tuples
 from tests.samples import columns_of, frame, line_rows
 
@@ -62,8 +64,8 @@ def test_one_value_is_enough_to_widen_a_column(delivery):
 
 
 def test_a_typed_read_has_every_column_of_any_file(delivery):
-    typed = delivery.read_typed()
-    kinds = {"B": "double", "a": "double", "b": "string", "c.d": "bigint", "e": "string"}
+    typed = delivery.read_typed().drop("other_columns")
+    kinds = {"B_2": "double", "a": "double", "b": "string", "c.d": "bigint", "e": "string"}
     assert typed.dtypes[1:] == list(kinds.items())
     assert tuples(typed)[2:] == [
         ("first.csv", None, 1, "x,y", None, None),
@@ -72,6 +74,20 @@ def test_a_typed_read_has_every_column_of_any_file(delivery):
     ]
 
 
+def test_a_typed_read_of_clashing_and_countless_names_is_stored_without_loss(spark, tmp_path):
+    files = {
+        "a.csv": "year,file_name,other_columns,\n1,2,3,4",
+        "b.csv": "year,Year,year_2\n5,6,7",
+        "wide.csv": f"{','.join(f'z{n}' for n in range(2100))}\n{','.join(map(str, range(8, 2108)))}",
+    }
+    delivery_of(spark, line_rows(files)).read_typed().write.parquet(str(tmp_path / "typed"))
+    stored = spark.read.parquet(str(tmp_path / "typed"))
+    names = ["file_name", "_2", "Year_2", "file_name_2", "other_columns_2", "year", "year_2_2"]
+    assert stored.columns[:7] == names
+    values = [(*row[1:-1], *(int(other.value) for other in row[-1])) for row in stored.collect()]
+    assert sorted(value for row in values for value in row if value) == list(range(1, 2108))
+
+
 def test_a_typed_read_stages_to_the_same_values_as_the_landed_text(spark, small_dir, empty_dir):
     typed = csv_union_by_name(spark, small_dir)
     as_text = typed.select(*(typed[name].cast("string") for name in typed.columns))
@@ -95,3 +111,32 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     read = tuples(read_lines(session, str(tmp_path)))
     expected = line_rows({"long.csv": long_text, "short.csv.gz": "name\nx"})
     assert [(name.rpartition("/")[2], *line) for name, *line in read] == expected
+
+
+def test_files_land_straight_from_a_path_as_their_numbered_lines_do(shuffling_spark, tmp_path):
+    files = FILES | {"long.csv": "b,a\n" + "b,a\n1,2\nx\n" * 900, "unreadable.csv": '"a\n1'}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbered = Delivery(read_lines(session, str(tmp_path)))
+    expected = [tuples(numbered.read(["a", "b"])), tuples(numbered.malformed_lines())]
+    for delivery in (DeliveredFiles(session, str(tmp_path)), numbered):
+        assert list(map(tuples, delivery.land(["a", "b"]))) == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_within_their_record(spark, tmp_path, monkeypatch, line_end):
+    random = Random(1)
+    texts = ["".join(random.choices(['"', ",", "\n", "\r\n", "\\", "é "], k=n % 9)) for n in range(300)]
+    records = [(str(n), text) for n, text in enumerate([*texts, "long\n" * 500])]
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        rows = [("id", "note"), *records[:99], ("too", "many\n1,2\n", "fields"), *records[99:]]
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    monkeypatch.setattr("starmart.sources.deliveries._BLOCK_LINES", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    landed, malformed = Delivery(read_records(session, str(tmp_path))).land(["id", "note"])
+    assert tuples(landed.select("id", "note")) == sorted((n, text or None) for n, text in records)
+    assert tuples(malformed.select("line_text")) == [('too,"many\n1,2\n",fields',)]

@@ -45,6 +45,8 @@ def test_the_jobs_without_a_statement_are_those_with_tests_of_their_own():
         "csv_union_by_name",
         "analytics_publish",
         "ordered_report_export",
+        "warehouse_apply_corrections",
+        "warehouse_expire",
         "approx_country_counts",
         "approx_share_quantiles",
         "country_year_effects",

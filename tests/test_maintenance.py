@@ -7,7 +7,7 @@ from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import tables
 from starmart.plans.inputs import read_star, read_table
 from starmart.plans.load.fact import offer_fact
-from starmart.plans.maintenance import corrections, country_keys, releases
+from starmart.plans.maintenance import corrections, country_keys, releases, repairs
 from starmart.plans.reports.generation import group_totals
 from tests.comparing import assert_same_rows, tuples
 from tests.samples import columns_of, extract_rows, frame
@@ -84,3 +84,15 @@ def test_a_refused_first_load_is_an_error(spark, warehouse, odd_dir):
     with pytest.raises(ConstraintViolation, match="primary_key"):
         offer_fact(warehouse, read_table(spark, odd_dir, "fact_energy_generation"))
     assert warehouse.names() == []
+
+
+def test_a_second_repair_of_the_history_changes_nothing(spark, warehouse, odd_dir):
+    star, stored = read_star(spark, odd_dir), []
+    for _ in range(2):
+        load = warehouse.load()
+        repairs.repair_history(load, star)
+        load.publish()
+        versions, fact, lost = map(load.read, (tables.DIM_COUNTRY, tables.FACT, repairs.FACTS_WITHOUT_VERSION))
+        stored.append(list(map(tuples, (versions, fact, lost))))
+        star = star.with_fact(fact).with_dimension("dim_country", versions)
+    assert stored[0] == stored[1] and all(stored[0])

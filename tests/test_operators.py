@@ -44,9 +44,11 @@ def test_a_salted_lookup_equals_a_plain_join(shuffling_spark, how):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_lookup_spreads_a_hot_key_over_tasks(shuffling_spark, hot_key):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_lookup_spreads_a_hot_key_over_tasks(shuffling_spark, hot_key, partitions):
     table = shuffling_spark.range(500).select(F.col("id").alias("key"), "id")
-    joined = lookup(skewed_rows(shuffling_spark, hot_key), table, ["key"], "left")
+    rows = skewed_rows(shuffling_spark, hot_key).coalesce(partitions)
+    joined = lookup(rows, table, ["key"], "left")
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 60_000
     assert max(sizes) < 20_000

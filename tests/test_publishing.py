@@ -1,9 +1,11 @@
 """Published tables and their exports hold what the reports compute."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from starmart.equivalent_sql import statements
+from starmart.plans.maintenance.corrections import warehouse_apply_corrections
 from starmart.plans.reports import publishing
 from starmart.sources.exports import export_name, read_export
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -46,3 +48,17 @@ def test_export_positions_follow_the_sort(shuffling_spark, request, tables):
     positions = pa.array(range(1, shares.num_rows + 1), pa.int64())
     exported = publishing.ordered_report_export(shuffling_spark, data_dir)
     assert_same_rows(exported, ordered.add_column(0, "row_position", positions))
+
+
+def test_corrections_leave_exports_of_the_corrected_fact_alone(spark, warehouse, odd_dir):
+    corrected = f"WITH corrected AS ({STATEMENTS['fact_upsert']}) FROM "
+    expected = {}
+    for table, name in STATED_AS.items():
+        on_corrected = f"(WITH fact_energy_generation AS (FROM corrected) FROM ({STATEMENTS[name]}))"
+        both = [run_sql(sql, odd_dir) for sql in (STATEMENTS[name], corrected + on_corrected)]
+        for column in (field.name for field in both[0].schema if field.type != pa.string()):
+            totals = [pc.sum(rows[column]).as_py() for rows in both]
+            expected[export_name(table), column] = pytest.approx([*map(len, both), *totals])
+    report = warehouse_apply_corrections(spark, odd_dir, warehouse.location)
+    assert len(expected) == 24
+    assert {(export, column): figures for export, column, *figures in report.collect()} == expected

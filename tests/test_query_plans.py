@@ -1,14 +1,18 @@
 """The shapes of plans that decide whether a job scales, and that its result cannot show."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from starmart.jobs import all_jobs
 from starmart.plans import tables
+from starmart.plans.audits import integrity
 from starmart.plans.inputs import read_star
 from starmart.plans.load import dimensions, normalized, staging
-from starmart.plans.reports import generation, standings, summary
+from starmart.plans.reports import generation, publishing, standings, summary
+from starmart.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -40,7 +44,7 @@ def test_small_dimensions_leave_one_shuffle_and_a_narrow_filtered_scan(spark, sm
     plan = plan_of(generation.top_renewable_countries(spark, small_dir))
     assert operators(plan).count("Exchange") == 1
     assert "TakeOrderedAndProject" in operators(plan)
-    assert "GreaterThanOrEqual(date_key," in plan
+    assert "EqualTo(date_key," in plan
     assert "EqualTo(source_group,Renewable)" in plan
     assert "population" not in plan
 
@@ -55,7 +59,48 @@ def test_the_latest_year_prunes_a_stored_fact(spark, warehouse, odd_dir, plan_of
     star = read_star(spark, odd_dir)
     stored = star.with_fact(warehouse.replace(tables.UNCHECKED_FACT, star.fact))
     plan = plan_of(generation.latest_breakdown(stored))
-    assert re.search(r"PartitionFilters: .*date_key#\w+ >= \d+", plan)
+    assert re.search(r"PartitionFilters: .*date_key#\w+ = \d+", plan)
+
+
+def test_the_latest_breakdown_opens_no_older_partition(spark, warehouse, odd_dir):
+    warehouse.replace(tables.UNCHECKED_FACT, read_star(spark, odd_dir).fact)
+    for name in ("dim_date", "dim_country", "dim_energy_source"):
+        Path(warehouse.location, f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    for file in Path(warehouse.location, "dw").rglob("*.parquet"):
+        if file.parent.name != f"date_key={30000 - 2024}":
+            file.write_text("Spoiled for the test, so that reading it fails.")
+    from_warehouse = generation.generation_by_group(spark, warehouse.location)
+    assert_same_rows(from_warehouse, generation.generation_by_group(spark, odd_dir))
+
+
+def test_the_latest_breakdown_takes_at_most_six_jobs(spark, small_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "breakdown")
+    generation.generation_by_group(spark, small_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("breakdown")) <= 6
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_all_reports_take_six_scans_of_the_fact_and_orphans_one(request, session, odd_dir, plan_of):
+    spark = request.getfixturevalue(session)
+    star, seen = read_star(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = star.with_fact(star.fact.mapInArrow(counting, star.fact.schema))
+    publishing.store_reports(Warehouse(spark).load(), watched)
+    assert 0 < seen.value <= 6 * star.fact.count()
+    assert operators(plan_of(integrity.orphan_counts(star))).count("Scan") == 1 + len(star.dimensions)
+
+
+def test_copies_are_collapsed_without_a_sort(spark, small_dir, plan_of):
+    steps = operators(plan_of(staging.country_years(staging.read_staged(spark, small_dir))))
+    assert "HashAggregate" in steps and not any("Sort" in step for step in steps)
 
 
 def test_one_countrys_keys_are_pushed_into_the_fact_scan(spark, small_dir, plan_of):

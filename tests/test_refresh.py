@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from starmart.cli import main
 from starmart.plans import tables
+from starmart.plans.inputs import loaded_star
 from starmart.plans.load import refresh
+from starmart.plans.load.dimensions import country_dimension
 from starmart.plans.load.staging import staged_rows
+from starmart.plans.maintenance.country_keys import country_dimension_merge
+from starmart.plans.maintenance.releases import apply_release
 from starmart.plans.reports import publishing
 from starmart.plans.reports.generation import generation_by_group, renewable_evolution
 from starmart.plans.reports.summary import latest_summary
 from starmart.plans.reports.timings import TIMINGS
-from starmart.sources.exports import export_path
-from starmart.sources.warehouse import Warehouse
-from tests.comparing import tuples
-from tests.samples import EDGE_CSV, columns_of, extract_rows, frame
+from starmart.sources.exports import export_path, read_export
+from starmart.sources.warehouse import LoadRefused, Warehouse
+from tests.comparing import assert_same_rows, tuples
+from tests.samples import EDGE_CSV, columns_of, extract_rows, frame, write_tables
 
 LOADED_AT = datetime(2026, 1, 1)
 
@@ -140,7 +144,7 @@ def test_a_loaded_warehouse_answers_sql(loaded, capsys):
     assert "2026-01-01 00:00:00" in capsys.readouterr().out
 
 
-def test_corrections_reach_the_fact_and_the_summary(spark, loaded, tmp_path, capsys):
+def test_corrections_reach_the_fact_summary_and_exports(spark, loaded, tmp_path, capsys):
     figures = [
         ("Arden", "ARD", 2022, "coal", 65.0),
         ("Arden", "ARD", 2022, "nuclear", None),
@@ -157,9 +161,52 @@ def test_corrections_reach_the_fact_and_the_summary(spark, loaded, tmp_path, cap
     arden = [(2022, "Arden", "Fossil", 65), (2022, "Arden", "Renewable", 12)]
     assert tuples(generation_by_group(spark, copy)) == arden + LATEST_BREAKDOWN[3:]
     assert tuples(latest_summary(Warehouse(spark, copy))) == arden + LATEST_BREAKDOWN[3:]
+    schema = loaded.schema(publishing.BREAKDOWN)
+    exported = read_export(Warehouse(spark, copy), publishing.BREAKDOWN, schema)
+    assert tuples(exported) == arden + LATEST_BREAKDOWN[3:]
     assert "unknown_country" in capsys.readouterr().out
 
 
+def test_a_release_ends_with_the_values_of_a_full_rebuild(spark, loaded, tmp_path):
+    header, *old = EDGE_CSV.splitlines()
+    joining, splitting = "Arden,ARD,2019,1000000,1000,7,7,,,,", "Borea,BOR,2021,5,5,,,3,100,,"
+    new = [joining, splitting, "Elb,ELB,2027,5,5,1,100,,,,"]
+    merged = [*(line for line in old if not line.startswith("Arden,ARD,2019")), *new]
+    locations = {"release": shutil.copytree(loaded.location, tmp_path / "copy"), "refresh": tmp_path / "new"}
+    for (command, location), lines in zip(locations.items(), (new, merged), strict=True):
+        (file := tmp_path / f"{command}.csv").write_text("\n".join([header, *lines]))
+        main([command, "--csv", str(file), "--warehouse", str(location), "--loaded-at", "2026-01-01"])
+
+    released, rebuilt = (Warehouse(spark, str(location)) for location in locations.values())
+    for table in (*publishing.REPORTS, tables.ANNUAL_SUMMARY, tables.DIM_DATE):
+        assert_same_rows(released.read(table), rebuilt.read(table))
+    assert_same_rows(*(read_export(one, publishing.SHARES) for one in (released, rebuilt)))
+    columns = ("country_name", "year", "source_code", "electricity_twh", "start_year", "end_year")
+    assert_same_rows(*(loaded_star(one).flatten(*columns) for one in (released, rebuilt)))
+
+    once = [released.read(table) for table in (tables.DIM_COUNTRY, tables.FACT)]
+    again = frame(spark, extract_rows("\n".join([header, *new])), columns_of("energy_raw"))
+    apply_release(released, again, LOADED_AT)
+    for table, before in zip((tables.DIM_COUNTRY, tables.FACT), once, strict=True):
+        assert_same_rows(released.read(table), before)
+
+
+def test_dimension_jobs_keep_every_facts_country_or_are_refused(spark, loaded, tmp_path):
+    def facts():
+        return tuples(loaded_star(copy).flatten("country_name", "year", "start_year", "source_code"))
+
+    copy = Warehouse(spark, str(shutil.copytree(loaded.location, tmp_path / "copy")))
+    before = facts()
+    changed = write_tables(tmp_path, energy_raw=extract_rows(EDGE_CSV + "Aal,AAL,2010,1,1,,,,,,"))
+    for data_dir in (copy.location, changed):
+        country_dimension_merge(spark, data_dir, copy.location, stored_through=2019)
+        assert facts() == before
+    assert tuples(copy.read(tables.DIM_COUNTRY))[-1][:2] == (8, "Aal")
+    with pytest.raises(LoadRefused, match="load both together"):
+        country_dimension(spark, changed, copy.location)
+    assert facts() == before
+
+
 def test_a_benchmark_times_the_same_answer_both_ways(loaded):
     main(["benchmark", "--warehouse", loaded.location, "--runs", "2"])
     timings = loaded.read(TIMINGS).where("best_ms BETWEEN 0 AND avg_ms AND speedup > 0")

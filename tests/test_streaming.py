@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -97,7 +98,7 @@ def test_latest_figures_are_the_standing_winners(warehouse, deliver):
     for part in (FEED[:400], FEED[400:]):
         deliver(figures.follow_latest_figures, part)
     expected = [(*r[1:5], r.revision_id, *r[5:7], r.revised_at) for r in standing_figures()]
-    assert tuples(warehouse.read(figures.LATEST_FIGURES).drop(figures.BUCKET)) == sorted(expected)
+    assert tuples(warehouse.read(figures.LATEST_FIGURES)) == sorted(expected)
 
 
 def test_totals_follow_corrections_and_a_withdrawal_outlasts_older_news(warehouse, deliver):
@@ -118,11 +119,27 @@ def test_a_correction_moves_a_cohort_either_way_or_removes_it(warehouse, deliver
     assert after(revision(5, 4, 2020, None, 9.0)) == []
 
 
-def test_a_stream_refuses_to_go_on_with_other_buckets(spark, warehouse, tmp_path, monkeypatch):
+def test_a_stream_refuses_to_go_on_with_another_threshold(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("starmart.cli.build_session", lambda: spark)
     inbox = write_tables(tmp_path, observation_revisions=FEED) + "/observation_revisions.parquet"
-    command = ["follow", "latest_figures", "--inbox", inbox, "--warehouse", warehouse.location]
-    main([*command, "--buckets", "2"])
-    assert {part.value for part in warehouse.parts(figures.LATEST_FIGURES)} == {0, 1}
-    with pytest.raises(ValueError, match="built with buckets=2"):
-        main([*command, "--buckets", "3"])
+    main(["follow", "solar_cohorts", "--inbox", inbox, "--warehouse", warehouse.location])
+    assert not warehouse.read(figures.SOLAR_COHORTS).isEmpty()
+    with pytest.raises(ValueError, match="built with threshold=1.0"):
+        figures.follow_solar_cohorts(revisions.read_feed(spark, inbox), warehouse, threshold=3.0)
+
+
+@pytest.mark.parametrize(
+    "follow",
+    [figures.follow_latest_figures, figures.follow_group_totals, figures.follow_solar_cohorts],
+)
+def test_a_batch_of_one_percent_writes_under_five(spark, warehouse, deliver, follow):
+    def rows_after(day, countries):
+        made = revision(0, day, 2020, 1.0, 2.0)[2:]
+        deliver(follow, [(day * 10**6 + n, f"Country {n}", *made) for n in countries])
+        files = Path(warehouse.location, "live").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.glob("*/scratch-*"))
+    assert rows_after(1, range(20_000)) * 1.05 > rows_after(2, range(0, 20_000, 100))
+    assert set(scratch.glob("*/scratch-*")) == scratch_before

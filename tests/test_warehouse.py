@@ -1,6 +1,9 @@
 """Storing, publishing, merging and exporting tables."""
 
+import csv
+from datetime import timedelta
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,9 +14,10 @@ from starmart.operators.constraints import Constraints, ConstraintViolation
 from starmart.operators.numbering import number_records
 from starmart.parallel import concurrently
 from starmart.scratch import materialize, shared_folder
-from starmart.sources.exports import export_path, read_export, write_export
+from starmart.sources.exports import Export, export_path, read_export, write_exports
+from starmart.sources.retention import leftovers
 from starmart.sources.views import register_views
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.sources.warehouse import LoadRefused, Table, Warehouse
 from tests.comparing import assert_same_rows, tuples
 from tests.samples import ODD_NAMES, frame
 
@@ -40,7 +44,8 @@ def test_a_load_shows_all_its_tables_at_once(warehouse, rows):
     reopened = Warehouse(warehouse.spark, warehouse.location)
     assert tuples(reopened.read(PLAIN)) == tuples(reopened.read(BY_YEAR)) == [(2, "new")]
     assert tuples(before.read(PLAIN)) == [(1, "old")]
-    assert warehouse.superseded() == [before.path(PLAIN.name)]
+    replaced = [found.path for found in leftovers(warehouse, timedelta(0)) if found.table]
+    assert list(map(warehouse.folder.url, replaced)) == [before.path(PLAIN.name)]
 
 
 def test_overlapping_loads_keep_each_others_tables(warehouse, rows):
@@ -51,6 +56,20 @@ def test_overlapping_loads_keep_each_others_tables(warehouse, rows):
     assert warehouse.names() == [BY_YEAR.name, PLAIN.name]
 
 
+@pytest.mark.parametrize("resumed", [False, True])
+def test_a_load_whose_input_was_replaced_meanwhile_is_refused(warehouse, rows, resumed):
+    warehouse.replace(PLAIN, rows((1, "old")))
+    slow = warehouse.load("slow")
+    slow.step("copy", lambda load: load.write(BY_YEAR, load.read(PLAIN)))
+    warehouse.replace(PLAIN, rows((2, "new")))
+    if resumed:
+        slow = warehouse.load("slow")
+        slow.step("copy")
+    with pytest.raises(LoadRefused, match="test.plain was replaced"):
+        slow.publish()
+    assert warehouse.names() == [PLAIN.name]
+
+
 @pytest.mark.parametrize("bad_row, broken", [((None, "b"), "not_null"), ((2, "a"), "primary_key")])
 def test_a_refused_load_leaves_the_stored_rows(warehouse, rows, bad_row, broken):
     warehouse.replace(CHECKED, rows((1, "kept")))
@@ -82,6 +101,36 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
     assert set(untouched) < set(warehouse.read(BY_YEAR).inputFiles())
 
 
+def test_an_upsert_of_one_percent_writes_under_five(spark, warehouse):
+    def upsert(table):
+        load = warehouse.load()
+        load.upsert(PLAIN, ["id"], table)
+        load.publish()
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.location).rglob("*.parquet"))
+
+    assert upsert(spark.range(100_000).withColumn("value", F.lit(1))) == 100_000
+    assert upsert(spark.range(0, 100_000, 100).withColumn("value", F.lit(2))) < 105_000
+    assert tuples(warehouse.read(PLAIN).groupBy("value").count()) == [(1, 99_000), (2, 1000)]
+
+
+def test_fifty_batches_leave_few_folders_and_the_right_rows(spark, warehouse, rows):
+    log, random = Table("test.log"), Random(1)
+    expected = {year: random.randbytes(40).hex() for year in range(300)}
+    warehouse.replace(PLAIN, rows(*expected.items()).coalesce(1))
+    for batch in range(50):
+        gone, *years = random.sample(range(280, 320), 4)
+        changes, load = rows(*((year, str(batch)) for year in years)).coalesce(1), warehouse.load()
+        load.upsert(PLAIN, ["year"], changes, deleted=rows((gone, None)))
+        load.append(log, changes)
+        load.publish()
+        expected = {year: name for year, name in expected.items() if year != gone}
+        expected |= dict.fromkeys(years, str(batch))
+        assert max(len(load.parts(PLAIN)), len(load.parts(log))) <= 6
+    register_views(warehouse)
+    assert len(warehouse.parts(PLAIN)) > 1 and warehouse.read(log).count() == 150
+    assert tuples(warehouse.read(PLAIN)) == tuples(spark.table(PLAIN.name)) == sorted(expected.items())
+
+
 def test_the_files_of_a_partition_are_sorted(shuffling_spark, tmp_path):
     table = Table("test.sorted", partition_by="year", sort_by=("key",))
     rows = shuffling_spark.range(1000).selectExpr("id % 2 AS year", "xxhash64(id) AS key")
@@ -115,25 +164,45 @@ def test_an_export_reads_back_without_loss(spark, warehouse):
     names = [*ODD_NAMES, *line_breaks, None, "", " ", "NA", '"', '""', '\\"', "\tx", "name"]
     values = [0.1 + 0.2, 1e300, -5e-324, None]
     table = frame(spark, [(n, v) for n in names for v in values], "name STRING, value DOUBLE")
-    load = warehouse.load()
-    write_export(load, PLAIN, table)
-    assert tuples(read_export(load, PLAIN, table.schema)) == tuples(table)
+    warehouse.replace(PLAIN, table)
+    write_exports(warehouse, Export(PLAIN))
+    assert tuples(read_export(warehouse, PLAIN, table.schema)) == tuples(table)
 
 
 def test_a_new_export_replaces_the_old_and_keeps_its_header_when_empty(warehouse, rows):
     for table in (rows((1, "a")), rows()):
-        load = warehouse.load()
-        write_export(load, PLAIN, table, ["year"])
-        load.publish()
+        warehouse.replace(PLAIN, table)
+        write_exports(warehouse, Export(PLAIN, ["year"]))
     files = Path(export_path(warehouse, PLAIN)).glob("*.csv")
     assert [file.read_text() for file in files] == ["year,name\n"]
 
 
+def test_a_plain_reader_finds_only_the_second_exports_records(shuffling_spark, tmp_path):
+    warehouse = Warehouse(shuffling_spark, str(tmp_path))
+    for values in (range(500), range(-3, 0)):
+        warehouse.replace(PLAIN, shuffling_spark.range(values.start, values.stop))
+        write_exports(warehouse, Export(PLAIN, ["id"]))
+        files = sorted((tmp_path / "exports").rglob("*.csv"))
+        assert {file.parent for file in files} == {tmp_path / "exports" / "test_plain"}
+        records = (row for file in files for row in csv.DictReader(file.read_text().splitlines()))
+        assert [int(row["id"]) for row in records] == list(values)
+        assert read_export(warehouse, PLAIN).count() == len(values)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_an_export_is_a_single_file_only_on_request(warehouse, rows, single_file):
+    warehouse.replace(PLAIN, rows((1, "a"), (2, "b"), (3, "c")))
+    write_exports(warehouse, Export(PLAIN, single_file=single_file))
+    assert (len(read_export(warehouse, PLAIN).inputFiles()) == 1) == single_file
+
+
 def test_a_large_export_keeps_its_order_across_files(shuffling_spark, tmp_path):
     table = shuffling_spark.range(5000).select(F.xxhash64("id").alias("value"))
-    load = Warehouse(shuffling_spark, str(tmp_path)).load()
-    write_export(load, PLAIN, table, ["-value"])
-    records = number_records(read_export(load, PLAIN, table.schema), "position", per_file=False)
+    warehouse = Warehouse(shuffling_spark, str(tmp_path))
+    warehouse.replace(PLAIN, table)
+    write_exports(warehouse, Export(PLAIN, ["-value"]))
+    exported = read_export(warehouse, PLAIN, table.schema)
+    records = number_records(exported, "position", per_file=False)
     expected = enumerate((value for (value,) in reversed(tuples(table))), start=1)
     assert len(records.inputFiles()) > 1
     assert tuples(records.select("position", "value")) == list(expected)
