@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     folders = add("folders", _folders)
     folders.add_argument("--superseded", action="store_true", help="list the unused ones")
-    folders.add_argument("--grace-hours", type=float, default=24, help="unused for at least so long")
+    folders.add_argument("--grace-hours", type=float, default=24, help="unused for so long")
 
     for subparser in (refresh, release, correct, benchmark, sql, follow, folders):
         subparser.add_argument("--warehouse", required=True, help="the warehouse's folder")

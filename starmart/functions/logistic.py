@@ -38,8 +38,9 @@ def fit_logistic(xs: Column, percentages: Column, max_steps: int = 5000) -> Colu
     Larger values scatter more, so a point weighs 1 / (1 + value). Otherwise the last few points
     would decide the whole curve, including its early part.
 
-    ``converged`` is false if the fit was still improving after ``max_steps``. ``at_bound`` names the
-    parameters that ended on a limit of the search, and whose values the data thus doesn't determine.
+    ``converged`` is false if the fit was still improving after ``max_steps``. ``at_bound`` names
+    the parameters that ended on a limit of the search, and whose values the data thus doesn't
+    determine.
     """
 
     @F.pandas_udf(_FITTED)

@@ -79,7 +79,7 @@ def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
     keys = [list(key) for _, key in constraints.keys]
     flagged = rows.withColumn("_has_null", _has_null(rows, constraints.not_null))
     columns = dict.fromkeys(chain.from_iterable(keys))
-    groups = flagged.groupingSets(keys, *columns) if constraints.unique else flagged.groupBy(*columns)
+    groups = flagged.groupingSets(keys, *columns) if len(keys) > 1 else flagged.groupBy(*columns)
     faults = F.when((F.count("*") > 1) | F.bool_or("_has_null"), F.count("*")).alias("_faults")
     violating = groups.agg(faults).agg(F.sum("_faults")).first()[0]
     if violating and constraints.unique:

@@ -44,7 +44,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def gather(rows: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each value of a column together, so that they make few files of a good size.
+    """Bring the rows of each value together, so that they make few files of a good size.
 
     Rebalancing splits a large group over many tasks. It would also put all of a small table in one
     task, which then spends its time opening file after file.

@@ -209,7 +209,7 @@ class Star:
         return replace(self, dimensions=tuple(changed))
 
     def _used_rows(self, dimension: Dimension) -> DataFrame:
-        """The rows of a dimension that any fact refers to. A union spares the job of a broadcast."""
+        """A dimension's rows that any fact refers to. A union spares the job of a broadcast."""
         key, rows = dimension.key, dimension.rows
         if key in self.known_keys:
             return rows.where(F.col(key).isin(list(self.known_keys[key])))

@@ -47,7 +47,8 @@ def orphan_counts(star: Star) -> DataFrame:
 
     def check(rows: DataFrame, dimension: Dimension) -> DataFrame:
         known = dimension.rows.select(dimension.key, F.lit(True).alias(dimension.name))
-        return rows.join(F.broadcast(known) if dimension.fixed_size else known, dimension.key, "left")
+        table = F.broadcast(known) if dimension.fixed_size else known
+        return rows.join(table, dimension.key, "left")
 
     fixed = [dimension for dimension in star.dimensions if dimension.fixed_size]
     growing = [dimension for dimension in star.dimensions if not dimension.fixed_size]

@@ -4,6 +4,8 @@
 that any job on the extract or the star can run on what a refresh has loaded.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.sizing import spread_if_little
@@ -60,12 +62,12 @@ def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star whose four tables lie in ``data_dir``."""
     stored = Warehouse(spark, data_dir).snapshot()
-    return _star(stored, *(_read_input(stored, name) for name in STAR_INPUTS))
+    return _star(stored, (_read_input(stored, name) for name in STAR_INPUTS))
 
 
 def loaded_star(stored: StoredTables) -> Star:
     """The star of a load, or of a warehouse's snapshot."""
-    return _star(stored, *map(stored.read, _STAR_TABLES))
+    return _star(stored, map(stored.read, _STAR_TABLES))
 
 
 def _read_input(stored: StoredTables, name: str) -> DataFrame:
@@ -74,9 +76,8 @@ def _read_input(stored: StoredTables, name: str) -> DataFrame:
     return stored.spark.read.load(f"{stored.location}/{name}.parquet", "parquet", SCHEMAS[name])
 
 
-def _star(
-    stored: StoredTables, fact: DataFrame, dates: DataFrame, countries: DataFrame, sources: DataFrame
-) -> Star:
+def _star(stored: StoredTables, star_tables: Iterable[DataFrame]) -> Star:
+    fact, dates, countries, sources = star_tables
     dimensions = (
         Dimension("dim_date", dates, "date_key", fixed_size=True),
         Dimension("dim_energy_source", sources, "source_key", fixed_size=True),

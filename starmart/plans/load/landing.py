@@ -38,15 +38,17 @@ def delivered_files(
 ) -> Delivery | DeliveredFiles:
     """The headed CSV files at a path, folder or glob.
 
-    With ``multiline``, quoted text may hold line breaks. One stray quote then spoils the rest of its
-    file rather than one line, so it is off unless a delivery needs it.
+    With ``multiline``, quoted text may hold line breaks. One stray quote then spoils the rest of
+    its file rather than one line, so it is off unless a delivery needs it.
     """
     if multiline:
         return Delivery(materialize(read_records(spark, path)), MISSING_TOKENS, delimiter)
     return DeliveredFiles(spark, path, MISSING_TOKENS, delimiter)
 
 
-def land(warehouse: Warehouse, delivery: Delivery | DeliveredFiles, *more_columns: str) -> DataFrame:
+def land(
+    warehouse: Warehouse, delivery: Delivery | DeliveredFiles, *more_columns: str
+) -> DataFrame:
     """Replace the raw table and its quarantine with a delivery, and return the table."""
     load = warehouse.load()
     with scratch_scope():

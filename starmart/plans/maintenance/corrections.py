@@ -126,11 +126,12 @@ def warehouse_apply_corrections(
 ) -> DataFrame:
     """Publish a working copy of the star, correct it, and show its exports before and after."""
     warehouse = Warehouse(spark, location)
-    load, copies = warehouse.load(), STAR_INPUTS.items()
-    concurrently(
-        spark,
-        *(partial(load.write, tables.unchecked(to), read_table(spark, data_dir, n)) for n, to in copies),
-    )
+    load = warehouse.load()
+
+    def copy(name: str) -> None:
+        load.write(tables.unchecked(STAR_INPUTS[name]), read_table(spark, data_dir, name))
+
+    concurrently(spark, *(partial(copy, name) for name in STAR_INPUTS))
     publish_with_reports(load, loaded_star(load))
 
     def exported(moment: str) -> DataFrame:

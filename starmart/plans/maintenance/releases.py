@@ -138,7 +138,8 @@ def warehouse_apply_release(
     run_steps(warehouse.load(), star_steps(lambda _: old, loaded_at))
     apply_release(warehouse, new, released_at)
     version = (*COUNTRY_HISTORY.tracked, "start_year", "end_year", "is_current")
-    return loaded_star(warehouse.snapshot()).flatten(*FIGURE, *FACT_MEASURES, *version, "created_at")
+    star = loaded_star(warehouse.snapshot())
+    return star.flatten(*FIGURE, *FACT_MEASURES, *version, "created_at")
 
 
 def _quarantine(load: Load, raw: DataFrame, years: DataFrame, origin: str) -> None:

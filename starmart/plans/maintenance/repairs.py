@@ -29,7 +29,8 @@ def repair_history(load: Load, star: Star) -> None:
     the quarantine of an earlier one in place.
     """
     keys, fact = ["date_key", "country_key"], star.fact
-    load.write(tables.DIM_COUNTRY, untangle_versions(star.dimension("dim_country"), COUNTRY_HISTORY))
+    untangled = untangle_versions(star.dimension("dim_country"), COUNTRY_HISTORY)
+    load.write(tables.DIM_COUNTRY, untangled)
     versions = load.read(tables.DIM_COUNTRY).withColumnRenamed("country_key", "new_key")
     used = star.using("dim_date", "dim_country").with_fact(fact.select(*keys).distinct())
     moves = join_valid_versions(used.flatten(*keys, *COUNTRY_YEAR), versions, COUNTRY_HISTORY)

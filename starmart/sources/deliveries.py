@@ -174,12 +174,14 @@ def _scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFr
 
 def _running(lines: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
     """Aggregate up to each line, within ``_this_block`` and over its file's ``_earlier_blocks``."""
-    blocked, block = lines.withColumn("_block", F.floor(F.col("line_no") / _BLOCK_LINES)), "_block"
-    earlier = Window.partitionBy("file_name").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocked.groupBy("file_name", block).agg(aggregate(value).alias("_total"))
-    carried = totals.withColumn("_earlier_blocks", aggregate(F.col("_total")).over(earlier))
-    within = aggregate(value).over(Window.partitionBy("file_name", block).orderBy("line_no"))
-    return blocked.withColumn("_this_block", within).join(carried, ["file_name", block])
+    block = ["file_name", "_block"]
+    blocked = lines.withColumn("_block", F.floor(F.col("line_no") / _BLOCK_LINES))
+    totals = blocked.groupBy(*block).agg(aggregate(value).alias("_total"))
+    in_file = Window.partitionBy("file_name").orderBy("_block")
+    earlier = aggregate(F.col("_total")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    within = aggregate(value).over(Window.partitionBy(*block).orderBy("line_no"))
+    carried = totals.withColumn("_earlier_blocks", earlier)
+    return blocked.withColumn("_this_block", within).join(carried, block)
 
 
 def _fields(delimiter: str) -> Column:

@@ -88,8 +88,9 @@ def _write(stored: StoredTables, export: Export) -> None:
     target, aside = f"{_EXPORTS}/{export_name(export.table)}", folder.claim(f"{_EXPORTS}/_draft-")
     try:
         _arranged(rows, export).write.options(**DIALECT).csv(folder.url(aside))
-        names = sorted(folder.names(f"{aside}/part-*.csv"), key=lambda name: int(name.split("-")[1]))
-        for number, (name, _) in enumerate(zip_longest(names, folder.names(f"{target}/part-*.csv"))):
+        written, earlier = (folder.names(f"{place}/part-*.csv") for place in (aside, target))
+        written.sort(key=lambda name: int(name.split("-")[1]))
+        for number, (name, _) in enumerate(zip_longest(written, earlier)):
             draft = f"{aside}/{name}" if name else folder.draft(f"{aside}/", _header(rows))
             folder.put(draft, f"{target}/part-{number:07d}.csv")
     finally:

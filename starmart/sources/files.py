@@ -42,11 +42,11 @@ class Folder:
 
     def modified(self, pattern: str) -> dict[str, float]:
         """The paths that match a glob, in order, each with the Unix time of its last change."""
-        depth = pattern.count("/") + 1
-        return {
-            "/".join(match.getPath().toString().split("/")[-depth:]): match.getModificationTime() / 1e3
-            for match in self._matches(pattern)
-        }
+        depth, times = pattern.count("/") + 1, {}
+        for match in self._matches(pattern):
+            steps = match.getPath().toString().split("/")[-depth:]
+            times["/".join(steps)] = match.getModificationTime() / 1000
+        return times
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files in a folder."""

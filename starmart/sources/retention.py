@@ -7,7 +7,15 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from starmart.sources.files import Folder
-from starmart.sources.warehouse import CATALOG, FINISHED, RUNS, VERSION, Warehouse, home, parse_entries
+from starmart.sources.warehouse import (
+    CATALOG,
+    FINISHED,
+    RUNS,
+    VERSION,
+    Warehouse,
+    home,
+    parse_entries,
+)
 
 DEFAULT_GRACE = timedelta(days=1)
 
@@ -23,8 +31,8 @@ class Leftover(NamedTuple):
 def leftovers(warehouse: Warehouse, grace: timedelta = DEFAULT_GRACE) -> list[Leftover]:
     """Replaced folders and outdated bookkeeping that nothing has needed for the grace period.
 
-    What a stopped run needs in order to resume is never among them. Readers and loads that are still
-    running are protected by the grace period alone, so it must outlast them.
+    What a stopped run needs in order to resume is never among them. Readers and loads that are
+    still running are protected by the grace period alone, so it must outlast them.
     """
     folder, horizon = warehouse.folder, time.time() - grace.total_seconds()
     needed, found = set(), []

@@ -269,9 +269,9 @@ class Load(StoredTables):
     def merge(self, table: Table, keys: DataFrame, replacements: DataFrame) -> list[int | None]:
         """Swap the rows that match ``keys`` for the replacements, creating the table if need be.
 
-        Unlike ``upsert`` this rewrites files, so it suits tables that are read far more than changed.
-        For a partitioned table the keys must include the partition column. Only the partitions
-        that they name are read and rewritten, and those are returned.
+        Unlike ``upsert`` this rewrites files, so it suits tables that are read far more than
+        changed. For a partitioned table the keys must include the partition column. Only the
+        partitions that they name are read and rewritten, and those are returned.
         """
         touched = []
         if table.partition_by:
@@ -354,12 +354,15 @@ class Load(StoredTables):
         write_files(self.folder.url(path))
         return path.rpartition("/")[2]
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[Part], gathered: bool = False) -> None:
+    def _write(
+        self, table: Table, rows: DataFrame, kept: list[Part], gathered: bool = False
+    ) -> None:
         if table.columns:
             rows = _coerce(rows, StructType.fromDDL(table.columns))
         if table.partition_by and not gathered:
             rows = gather(rows, table.partition_by)
-        self._accept(table, Entry([*kept, *self._write_parts(table, rows)], rows.schema.jsonValue()))
+        parts = [*kept, *self._write_parts(table, rows)]
+        self._accept(table, Entry(parts, rows.schema.jsonValue()))
 
     def _accept(self, table: Table, entry: Entry) -> None:
         if table.constraints:
@@ -391,7 +394,8 @@ class Load(StoredTables):
             return
         # A deletion must be kept for as long as an older layer may still hold its key.
         read = self._overlaid if entry.keys and first else self._rows
-        joined = self._write_parts(table, read(table.name, entry._replace(parts=entry.parts[first:])))
+        newest = entry._replace(parts=entry.parts[first:])
+        joined = self._write_parts(table, read(table.name, newest))
         self._written[table.name] = entry._replace(parts=[*entry.parts[:first], *joined])
 
     def _require_identities(self, table: Table) -> None:
@@ -410,7 +414,10 @@ def home(name: str) -> str:
 def parse_entries(content: dict) -> dict[str, Entry]:
     """Entries by name from their JSON form."""
     return {
-        name: Entry([Part(*part) for part in parts], *rest) for name, (parts, *rest) in content.items()
+        name: Entry([Part(*part) for part in parts], *rest) for name, (
+            parts,
+            *rest,
+        ) in content.items()
     }
 
 

@@ -95,7 +95,9 @@ def follow_solar_cohorts(
             .where(F.col("electricity_share_pct") >= threshold)
             .join(touched, "country_name", "left_semi")
             .groupBy("country_name")
-            .agg(F.min("year").alias("cohort_year"), F.count_distinct("year").alias("passing_years"))
+            .agg(
+                F.min("year").alias("cohort_year"), F.count_distinct("year").alias("passing_years")
+            )
         )
         removed = touched.join(cohorts, "country_name", "left_anti")
         load.upsert(SOLAR_COHORTS, ["country_name"], cohorts, removed)

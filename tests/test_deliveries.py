@@ -78,7 +78,7 @@ def test_a_typed_read_of_clashing_and_countless_names_is_stored_without_loss(spa
     files = {
         "a.csv": "year,file_name,other_columns,\n1,2,3,4",
         "b.csv": "year,Year,year_2\n5,6,7",
-        "wide.csv": f"{','.join(f'z{n}' for n in range(2100))}\n{','.join(map(str, range(8, 2108)))}",
+        "wide.csv": "\n".join(",".join(f"{z}{n}" for n in range(8, 2108)) for z in ("z", "")),
     }
     delivery_of(spark, line_rows(files)).read_typed().write.parquet(str(tmp_path / "typed"))
     stored = spark.read.parquet(str(tmp_path / "typed"))
@@ -129,7 +129,9 @@ def test_files_land_straight_from_a_path_as_their_numbered_lines_do(shuffling_sp
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_quoted_line_breaks_stay_within_their_record(spark, tmp_path, monkeypatch, line_end):
     random = Random(1)
-    texts = ["".join(random.choices(['"', ",", "\n", "\r\n", "\\", "é "], k=n % 9)) for n in range(300)]
+    texts = [
+        "".join(random.choices(['"', ",", "\n", "\r\n", "\\", "é "], k=n % 9)) for n in range(300)
+    ]
     records = [(str(n), text) for n, text in enumerate([*texts, "long\n" * 500])]
     with (tmp_path / "notes.csv").open("w", newline="") as file:
         rows = [("id", "note"), *records[:99], ("too", "many\n1,2\n", "fields"), *records[99:]]

@@ -92,7 +92,9 @@ def test_a_second_repair_of_the_history_changes_nothing(spark, warehouse, odd_di
         load = warehouse.load()
         repairs.repair_history(load, star)
         load.publish()
-        versions, fact, lost = map(load.read, (tables.DIM_COUNTRY, tables.FACT, repairs.FACTS_WITHOUT_VERSION))
+        versions, fact, lost = map(
+            load.read, (tables.DIM_COUNTRY, tables.FACT, repairs.FACTS_WITHOUT_VERSION)
+        )
         stored.append(list(map(tuples, (versions, fact, lost))))
         star = star.with_fact(fact).with_dimension("dim_country", versions)
     assert stored[0] == stored[1] and all(stored[0])

@@ -209,7 +209,10 @@ def test_a_fit_on_a_bound_is_flagged_and_gives_no_limit_as_an_estimate(spark):
         "Early": lambda n: 20 / (1 + np.exp(-0.5 * (n - 2))),
     }
     rows = [(name, 2010 + n, float(shape(n))) for name, shape in shapes.items() for n in range(9)]
-    fit = {row.country_name: row for row in shares.adoption_curves(frame(spark, rows, SHARES)).collect()}
+    fit = {
+        row.country_name: row
+        for row in shares.adoption_curves(frame(spark, rows, SHARES)).collect()
+    }
     assert {name: (row.stage, row.converged, row.at_bound) for name, row in fit.items()} == {
         "Doubling": ("growing", True, True),
         "Falling": ("no_fit", True, True),

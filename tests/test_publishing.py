@@ -54,8 +54,8 @@ def test_corrections_leave_exports_of_the_corrected_fact_alone(spark, warehouse,
     corrected = f"WITH corrected AS ({STATEMENTS['fact_upsert']}) FROM "
     expected = {}
     for table, name in STATED_AS.items():
-        on_corrected = f"(WITH fact_energy_generation AS (FROM corrected) FROM ({STATEMENTS[name]}))"
-        both = [run_sql(sql, odd_dir) for sql in (STATEMENTS[name], corrected + on_corrected)]
+        after = f"(WITH fact_energy_generation AS (FROM corrected) FROM ({STATEMENTS[name]}))"
+        both = [run_sql(sql, odd_dir) for sql in (STATEMENTS[name], corrected + after)]
         for column in (field.name for field in both[0].schema if field.type != pa.string()):
             totals = [pc.sum(rows[column]).as_py() for rows in both]
             expected[export_name(table), column] = pytest.approx([*map(len, both), *totals])

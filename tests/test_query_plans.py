@@ -95,7 +95,9 @@ def test_all_reports_take_six_scans_of_the_fact_and_orphans_one(request, session
     watched = star.with_fact(star.fact.mapInArrow(counting, star.fact.schema))
     publishing.store_reports(Warehouse(spark).load(), watched)
     assert 0 < seen.value <= 6 * star.fact.count()
-    assert operators(plan_of(integrity.orphan_counts(star))).count("Scan") == 1 + len(star.dimensions)
+    assert operators(plan_of(integrity.orphan_counts(star))).count("Scan") == 1 + len(
+        star.dimensions
+    )
 
 
 def test_copies_are_collapsed_without_a_sort(spark, small_dir, plan_of):

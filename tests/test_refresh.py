@@ -172,10 +172,15 @@ def test_a_release_ends_with_the_values_of_a_full_rebuild(spark, loaded, tmp_pat
     joining, splitting = "Arden,ARD,2019,1000000,1000,7,7,,,,", "Borea,BOR,2021,5,5,,,3,100,,"
     new = [joining, splitting, "Elb,ELB,2027,5,5,1,100,,,,"]
     merged = [*(line for line in old if not line.startswith("Arden,ARD,2019")), *new]
-    locations = {"release": shutil.copytree(loaded.location, tmp_path / "copy"), "refresh": tmp_path / "new"}
+    locations = {
+        "release": shutil.copytree(loaded.location, tmp_path / "copy"),
+        "refresh": tmp_path / "new",
+    }
     for (command, location), lines in zip(locations.items(), (new, merged), strict=True):
         (file := tmp_path / f"{command}.csv").write_text("\n".join([header, *lines]))
-        main([command, "--csv", str(file), "--warehouse", str(location), "--loaded-at", "2026-01-01"])
+        main(
+            [command, "--csv", str(file), "--warehouse", str(location), "--loaded-at", "2026-01-01"]
+        )
 
     released, rebuilt = (Warehouse(spark, str(location)) for location in locations.values())
     for table in (*publishing.REPORTS, tables.ANNUAL_SUMMARY, tables.DIM_DATE):
@@ -193,7 +198,9 @@ def test_a_release_ends_with_the_values_of_a_full_rebuild(spark, loaded, tmp_pat
 
 def test_dimension_jobs_keep_every_facts_country_or_are_refused(spark, loaded, tmp_path):
     def facts():
-        return tuples(loaded_star(copy).flatten("country_name", "year", "start_year", "source_code"))
+        return tuples(
+            loaded_star(copy).flatten("country_name", "year", "start_year", "source_code")
+        )
 
     copy = Warehouse(spark, str(shutil.copytree(loaded.location, tmp_path / "copy")))
     before = facts()

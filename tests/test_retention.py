@@ -65,7 +65,11 @@ def test_what_another_process_wrote_is_listed_but_never_removed(spark, warehouse
     for rows in (1, 2):
         refresh(warehouse, rows)
     inherited = Warehouse(spark, str(shutil.copytree(warehouse.location, tmp_path / "inherited")))
-    assert {found.table for found in leftovers(inherited, AT_ONCE)} == {None, PLAIN.name, BY_YEAR.name}
+    assert {found.table for found in leftovers(inherited, AT_ONCE)} == {
+        None,
+        PLAIN.name,
+        BY_YEAR.name,
+    }
     assert (expire(inherited, AT_ONCE), stored_rows(inherited)) == ([], [3, 3])
     for path in ("", "test", f"{warehouse.folder.claim('own-')}/.."):
         with pytest.raises(PermissionError):
@@ -88,5 +92,7 @@ def test_a_whole_warehouse_keeps_one_copy_of_its_second_load(spark, odd_dir):
     expected = run_sql(statements()["warehouse_refresh"], odd_dir)
     assert_same_rows(report.select(expected.column_names), expected)
     assert report["stored_rows"].equals(report["row_count"])
-    freed = dict(zip(report["object_name"].to_pylist(), report["freed_bytes"].to_pylist(), strict=True))
+    freed = dict(
+        zip(report["object_name"].to_pylist(), report["freed_bytes"].to_pylist(), strict=True)
+    )
     assert freed[tables.FACT.name] > 0

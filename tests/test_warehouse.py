@@ -106,7 +106,9 @@ def test_an_upsert_of_one_percent_writes_under_five(spark, warehouse):
         load = warehouse.load()
         load.upsert(PLAIN, ["id"], table)
         load.publish()
-        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.location).rglob("*.parquet"))
+        return sum(
+            pq.read_metadata(file).num_rows for file in Path(warehouse.location).rglob("*.parquet")
+        )
 
     assert upsert(spark.range(100_000).withColumn("value", F.lit(1))) == 100_000
     assert upsert(spark.range(0, 100_000, 100).withColumn("value", F.lit(2))) < 105_000
@@ -128,7 +130,9 @@ def test_fifty_batches_leave_few_folders_and_the_right_rows(spark, warehouse, ro
         assert max(len(load.parts(PLAIN)), len(load.parts(log))) <= 6
     register_views(warehouse)
     assert len(warehouse.parts(PLAIN)) > 1 and warehouse.read(log).count() == 150
-    assert tuples(warehouse.read(PLAIN)) == tuples(spark.table(PLAIN.name)) == sorted(expected.items())
+    assert tuples(warehouse.read(PLAIN)) == tuples(spark.table(PLAIN.name)) == sorted(
+        expected.items()
+    )
 
 
 def test_the_files_of_a_partition_are_sorted(shuffling_spark, tmp_path):

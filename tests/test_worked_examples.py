@@ -40,7 +40,8 @@ NA,AAA,,n/a,64
 
 
 def fact(year, country_key, source, twh=None, share=None, population=None):
-    return year, country_key, SOURCE_KEYS.get(source, source), twh, share, population, None, LOADED_AT
+    source_key = SOURCE_KEYS.get(source, source)
+    return year, country_key, source_key, twh, share, population, None, LOADED_AT
 
 
 def revision(number, year, twh=1.0, made=(2, 1), received=(2, 1), name="Brazil"):
@@ -55,7 +56,9 @@ def run(spark, tmp_path_factory):
     def run(job, *facts, **tables):
         given = {"dim_date": CALENDAR, "dim_country": VERSIONS, "fact_energy_generation": facts}
         rows = JOBS[job](spark, write_tables(tmp_path_factory.mktemp(job), **given | tables))
-        return [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in tuples(rows)]
+        return [
+            tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in tuples(rows)
+        ]
 
     return run
 
@@ -114,7 +117,14 @@ def test_thinning_starts_at_28_points_and_scales_by_dropped_ones_too(run):
 
 
 def test_growth_and_gap_filling_go_by_calendar_year(run):
-    values = [(2010, 3, 0), (2011, 3, 2), (2012, 3, 1), (2012, 4, 3), (2013, 3, None), (2015, 3, 12)]
+    values = [
+        (2010, 3, 0),
+        (2011, 3, 2),
+        (2012, 3, 1),
+        (2012, 4, 3),
+        (2013, 3, None),
+        (2015, 3, 12),
+    ]
     facts = [fact(year, key, "gas", twh) for year, key, twh in values]
     assert [row[2:] for row in run("yearly_growth", *facts)] == [
         (2010, 0, None, 0, 0),
@@ -134,7 +144,9 @@ def test_a_forecast_uses_ten_years_needs_three_points_and_stops_at_zero(run):
         "coal": {2000: 5, 2001: 3, 2002: 1},
         "oil": {2010: 1, 2019: 1, 2020: 1},
     }
-    facts = [fact(y, 3, source, twh) for source, points in series.items() for y, twh in points.items()]
+    facts = [
+        fact(y, 3, source, twh) for source, points in series.items() for y, twh in points.items()
+    ]
     assert run("generation_trend_forecast", *facts) == [
         ("Arden", "coal", 3, -2, 2003, 0),
         ("Arden", "gas", 3, 2, 2021, 22),
@@ -142,7 +154,13 @@ def test_a_forecast_uses_ten_years_needs_three_points_and_stops_at_zero(run):
 
 
 def test_a_lead_changes_across_leaderless_years_and_a_tie_goes_by_code(run):
-    values = [(2000, "wind", 1), (2001, "coal", 0), (2005, "wind", 3), (2005, "gas", 3), (2006, "gas", 1)]
+    values = [
+        (2000, "wind", 1),
+        (2001, "coal", 0),
+        (2005, "wind", 3),
+        (2005, "gas", 3),
+        (2006, "gas", 1),
+    ]
     assert run("leading_source_changes", *(fact(y, 3, s, twh) for y, s, twh in values)) == [
         ("Arden", 2005, 2000, "wind", "gas", 3)
     ]
@@ -154,14 +172,29 @@ def test_an_outlier_exceeds_five_times_the_median_of_two_or_more_neighbors(run):
         "coal": {2000: 1, 2003: 10, 2006: 3},
         "oil": {2000: 0, 2003: 10, 2006: 0},
     }
-    facts = [fact(y, 3, source, twh) for source, points in series.items() for y, twh in points.items()]
+    facts = [
+        fact(y, 3, source, twh) for source, points in series.items() for y, twh in points.items()
+    ]
     assert run("generation_outliers", *facts) == [("Arden", "gas", 2003, 11, 2, 2, 5.5)]
 
 
 def test_spells_and_first_crossings_start_at_exactly_one_percent(run):
-    shares = [(2000, 0.9), (2000, 0.9), (2001, 1), (2002, 0), (2002, 4), (2003, 0.5), (2004, 2), (2007, 2)]
+    shares = [
+        (2000, 0.9),
+        (2000, 0.9),
+        (2001, 1),
+        (2002, 0),
+        (2002, 4),
+        (2003, 0.5),
+        (2004, 2),
+        (2007, 2),
+    ]
     facts = [fact(year, 3, "solar", share=share) for year, share in shares]
-    facts += [fact(2005, 3, "solar", twh=9), fact(2001, 1, "solar", share=3), fact(2001, 1, "oil", share=3)]
+    facts += [
+        fact(2005, 3, "solar", twh=9),
+        fact(2001, 1, "solar", share=3),
+        fact(2001, 1, "oil", share=3),
+    ]
     assert run("solar_threshold_spells", *facts) == [
         ("Arden", 1, 2001, 2002, "fell_below"),
         ("Arden", 2, 2004, 2004, "gap"),
@@ -182,7 +215,12 @@ def test_the_latest_share_is_of_the_whole_facts_latest_year(run):
 
 
 def test_pivot_and_rollup_tell_zero_from_nothing(run):
-    facts = fact(2019, 3, "wind", 0), fact(2020, 1, "wind", 2), fact(2020, 2, "wind", 3), fact(2020, 4, "oil")
+    facts = [
+        fact(2019, 3, "wind", 0),
+        fact(2020, 1, "wind", 2),
+        fact(2020, 2, "wind", 3),
+        fact(2020, 4, "oil"),
+    ]
     assert run("generation_pivot", *facts) == [
         ("Arden", 2019, None, 0, *[None] * 7),
         ("Arden", 2020, *[None] * 9),
@@ -224,7 +262,10 @@ def test_bands_then_and_now_and_population_counted_once(run):
 
 def test_transitions_count_moves_and_countries_apart(run):
     swings = [(5, "Alto", 2010), (6, "Baixo", 2013), (7, "Alto", 2019)]
-    versions = [*VERSIONS, *((key, "Arden", "ARD", SMALL, band, y, y, False) for key, band, y in swings)]
+    versions = [
+        *VERSIONS,
+        *((key, "Arden", "ARD", SMALL, band, y, y, False) for key, band, y in swings),
+    ]
     assert run("band_transitions", dim_country=versions) == [
         ("gdp_per_capita", 2010, "Alto", "Baixo", 1, 1),
         ("gdp_per_capita", 2010, "Baixo", "Alto", 3, 2),
@@ -241,18 +282,29 @@ def test_every_fact_is_flattened_or_an_orphan(run):
         ("fact_to_dim_energy_source", 1),
     ]
     flags = [(True, True, False), *[(False, True, False)] * 2, (True, False, True)]
-    assert run("orphan_rows", *matched, *orphans) == [a + b for a, b in zip(orphans, flags, strict=True)]
+    assert run("orphan_rows", *matched, *orphans) == [
+        a + b for a, b in zip(orphans, flags, strict=True)
+    ]
     flat = (2020, 2020, "Brazil", "BRZ", SMALL, "Baixo", "oil", "Fossil", None, None)
     assert run("star_flatten", *matched, *orphans) == [flat, flat]
 
 
 def test_a_share_is_inconsistent_only_beyond_five_points(run):
-    facts = fact(2020, 3, "wind", 1, 30), fact(2020, 3, "coal", 3, 69.5), fact(2020, 4, "coal", 0, 50)
+    facts = [
+        fact(2020, 3, "wind", 1, 30),
+        fact(2020, 3, "coal", 3, 69.5),
+        fact(2020, 4, "coal", 0, 50),
+    ]
     assert run("audit_share_consistency", *facts) == [("Arden", "ARD", 2020, "coal", 69.5, 75)]
 
 
 def test_coverage_shows_who_started_and_stopped(run):
-    facts = fact(2019, 1, "oil", 3), fact(2019, 3, "oil", 1), fact(2020, 4, "gas", 8), fact(2020, 2, "gas")
+    facts = [
+        fact(2019, 1, "oil", 3),
+        fact(2019, 3, "oil", 1),
+        fact(2020, 4, "gas", 8),
+        fact(2020, 2, "gas"),
+    ]
     assert run("audit_reporting_coverage", *facts) == [(2019, 2, 2, 0, None), (2020, 1, 0, 1, 25)]
 
 
@@ -266,7 +318,9 @@ def test_the_profile_separates_missing_from_unreadable(run):
 
 def test_every_extract_row_and_its_generation_is_accounted_for(run):
     single = ("bad_code", "loaded", "no_code", "no_country", "no_generation", "no_year", "repeat")
-    assert dict(run("load_loss_funnel", energy_raw=EXTRACT)) == dict.fromkeys(single, 1) | {"conflict": 2}
+    assert dict(run("load_loss_funnel", energy_raw=EXTRACT)) == dict.fromkeys(single, 1) | {
+        "conflict": 2
+    }
     assert run("duplicate_country_years", energy_raw=EXTRACT) == [
         ("A", "AAA", 2020, 2, 1, "", "merged"),
         ("A", "AAA", 2021, 2, 2, "gdp,solar_electricity", "quarantined"),
@@ -277,9 +331,20 @@ def test_every_extract_row_and_its_generation_is_accounted_for(run):
 
 def test_a_version_holds_both_ends_of_its_range_and_no_gap(run):
     feed = [revision(year, year) for year in (1979, 1980, 2009, 2009, 2010, 2012, 2031)]
-    extra = [(5, "Brazil", "BRZ", SMALL, "Alto", 2012, 2012, False), (6, "Brazil", "BRZ", SMALL, "Alto", 2011, 2008, False)]
-    tables = {"observation_revisions": [*feed, revision(1, 2000, name="brazil")], "dim_country": VERSIONS + extra}
-    assert [row[:2] for row in run("point_in_time_join", **tables)] == [(1980, 1), (2009, 1), (2012, 2), (2012, 5)]
+    extra = [
+        (5, "Brazil", "BRZ", SMALL, "Alto", 2012, 2012, False),
+        (6, "Brazil", "BRZ", SMALL, "Alto", 2011, 2008, False),
+    ]
+    tables = {
+        "observation_revisions": [*feed, revision(1, 2000, name="brazil")],
+        "dim_country": VERSIONS + extra,
+    }
+    assert [row[:2] for row in run("point_in_time_join", **tables)] == [
+        (1980, 1),
+        (2009, 1),
+        (2012, 2),
+        (2012, 5),
+    ]
 
 
 def test_what_was_known_goes_by_receipt_and_what_wins_by_making(run):
@@ -296,9 +361,10 @@ def test_what_was_known_goes_by_receipt_and_what_wins_by_making(run):
 
 
 def test_a_release_differs_only_for_its_own_countries_and_not_by_spelling(run):
-    old = "country,iso_code,year,solar_electricity,oil_electricity\nA,AAA,1,1,5\nA,AAA,2,2,\nB,BBB,1,1,1"
+    header = "country,iso_code,year,solar_electricity,oil_electricity"
+    old = extract_rows(f"{header}\nA,AAA,1,1,5\nA,AAA,2,2,\nB,BBB,1,1,1")
     new = "year,country,iso_code,solar_electricity\n1,A,AAA,+1.0\n2,A,AAA,3\n3,A,AAA,0"
-    assert run("release_diff", energy_raw=extract_rows(old), energy_csv_lines=line_rows({"f": new})) == [
+    assert run("release_diff", energy_raw=old, energy_csv_lines=line_rows({"f": new})) == [
         ("A", "AAA", 1, "oil", "removed", 5, None),
         ("A", "AAA", 2, "solar", "changed", 2, 3),
         ("A", "AAA", 3, "solar", "added", None, 0),
@@ -306,14 +372,29 @@ def test_a_release_differs_only_for_its_own_countries_and_not_by_spelling(run):
 
 
 def test_a_misplaced_fact_moves_only_if_a_version_holds_its_year(run):
-    facts = fact(2009, 2, "oil"), fact(2010, 2, "oil"), fact(2012, 1, "oil"), fact(2013, None, "oil")
-    assert [row[:2] for row in run("fact_version_repair", *facts)] == [(2009, 1), (2010, 2), (2012, 2), (2013, None)]
+    facts = [
+        fact(2009, 2, "oil"),
+        fact(2010, 2, "oil"),
+        fact(2012, 1, "oil"),
+        fact(2013, None, "oil"),
+    ]
+    assert [row[:2] for row in run("fact_version_repair", *facts)] == [
+        (2009, 1),
+        (2010, 2),
+        (2012, 2),
+        (2013, None),
+    ]
 
 
 def test_a_tangled_history_is_rebuilt_around_the_greatest_keys(run):
     ranges = [(7, "Baixo", 2010, 2000), (8, "Baixo", 2013, 2**31 - 1), (9, "Alto", 2004, 2005)]
     versions = [(key, "Arden", "ARD", SMALL, *version, True) for key, *version in ranges]
-    facts = fact(2004, 7, "oil", 1), fact(2005, 8, "oil", 2), fact(2011, 9, None), fact(1999, 7, "oil", 8)
+    facts = [
+        fact(2004, 7, "oil", 1),
+        fact(2005, 8, "oil", 2),
+        fact(2011, 9, None),
+        fact(1999, 7, "oil", 8),
+    ]
     rows = run("country_history_repair", *facts, dim_country=versions)
     assert [(row[0], *row[4:]) for row in rows] == [
         (1, "Baixo", 2000, 2003, False, 0, None),
@@ -330,4 +411,6 @@ def test_each_districts_newest_load_counts_even_if_it_is_null(run):
         *[(None, 4.0, 30.0, 4.0, 4.0, early), (None, -1.0, 99.0, 5.0, 5.0, early)],
     ]
     rows = [*((1, 2, 3, *load) for load in loads), (1, None, 3, *loads[0])]
-    assert run("fact_grain_repair", fact_district_generation=rows) == [(1, 2, 3, 7, 20, None, 2, late, 3, 3)]
+    assert run("fact_grain_repair", fact_district_generation=rows) == [
+        (1, 2, 3, 7, 20, None, 2, late, 3, 3)
+    ]
