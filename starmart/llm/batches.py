@@ -11,7 +11,7 @@ _SLICE_ITEMS = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices that hold a few million bytes or list items of ``column``, plus one row."""
+    """The rows in slices of a few million bytes or list items of ``column``, plus one row."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

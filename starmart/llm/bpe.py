@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +46,7 @@ class Vocabulary:
         # One id beyond the vocabulary ends each word in the flat array, and decodes to nothing.
         self._end = max(spelled) + 1
         self._tokens = pa.array([spelled.get(n, b"") for n in range(self._end + 1)], pa.binary())
-        self._byte_ids = np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)], np.int32)
+        self._byte_ids = np.array([ids[one] for one in sorted(byte_of, key=byte_of.get)], np.int32)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
         pairs = np.array([(ids[left], ids[right]) for left, right in merges]).reshape(-1, 2)
         keys = self._key(*pairs.T)
@@ -87,8 +88,8 @@ class Vocabulary:
         if not present:
             return []
         pattern = re.compile(b"|".join(map(re.escape, present)))
-        texts = zip(text_offsets[:-1], text_offsets[1:], strict=True)
-        return [match.span() for start, end in texts for match in pattern.finditer(data, start, end)]
+        texts = pairwise(text_offsets)
+        return [match.span() for text in texts for match in pattern.finditer(data, *text)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
@@ -133,7 +134,8 @@ class Vocabulary:
         pairs = pa.array(self._key(left, right)).dictionary_encode()
         keys = pairs.dictionary.to_numpy()
         at = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[at] == keys, self._ranks[at], _NO_MERGE)[pairs.indices.to_numpy()]
+        ranks = np.where(self._keys[at] == keys, self._ranks[at], _NO_MERGE)
+        return ranks[pairs.indices.to_numpy()]
 
 
 def encode_texts(

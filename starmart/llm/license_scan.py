@@ -3,8 +3,8 @@
 Tokens are pairs of neighboring words, and a block matches a template if it contains enough of the
 template's tokens. Both sides order their tokens by frequency in the whole corpus, rarest first, and
 are joined on their prefixes; length and position then rule out most candidates before any overlap
-is counted (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-It is all Spark SQL, and the texts are read once.
+is counted (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection",
+2008). It is all Spark SQL, and the texts are read once.
 """
 
 import math
@@ -23,7 +23,8 @@ from starmart.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _INDEX = (
-    "ARRAY<STRUCT<label STRING, template ARRAY<STRING>, needed INT, token STRING, template_left INT>>"
+    "ARRAY<STRUCT<label STRING, template ARRAY<STRING>, needed INT, "
+    "token STRING, template_left INT>>"
 )
 
 
@@ -64,7 +65,9 @@ def scan_licenses(
     stride = max(len(_words(wording)) for _, wording in templates)
     matches = _join(_blocks(scanned, stride), sets, exact_share(containment))
     return scanned.join(_per_row(matches), "row", "left").select(
-        F.col("key").alias(key), "n_words", "phrases", F.coalesce("blocks", F.array()).alias("blocks")
+        F.col("key").alias(key), "n_words", "phrases", F.coalesce("blocks", F.array()).alias(
+            "blocks"
+        )
     )
 
 
@@ -83,14 +86,17 @@ def _read_words(words: Column, phrases: Mapping[str, str], vocabulary: set[str])
     openers = {token.split(" ")[0] for token in vocabulary} | {one["words"][0] for one in wanted}
 
     def phrases_at(at: Column) -> Column:
-        here = F.filter(listed, lambda one: F.slice(words, at + 1, F.size(one["words"])) == one["words"])
-        return F.transform(here, lambda one: F.struct(at.alias("word"), one["label"].alias("label")))
+        here = F.filter(listed, lambda p: F.slice(words, at + 1, F.size(p["words"])) == p["words"])
+        return F.transform(here, lambda p: F.struct(at.alias("word"), p["label"].alias("label")))
 
     def token_at(at: Column) -> Column:
-        return F.struct(at.alias("word"), F.array_join(F.slice(words, at + 1, 2), " ").alias("token"))
+        token = F.array_join(F.slice(words, at + 1, 2), " ")
+        return F.struct(at.alias("word"), token.alias("token"))
 
     def findings(places: Column) -> Column:
-        tokens = F.filter(F.transform(places, token_at), lambda t: t["token"].isin(sorted(vocabulary)))
+        tokens = F.filter(
+            F.transform(places, token_at), lambda t: t["token"].isin(sorted(vocabulary))
+        )
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.flatten(F.transform(places, phrases_at)).alias("phrases"),
@@ -121,7 +127,8 @@ def _join(blocks: DataFrame, sets: Sequence[tuple[str, set[str]]], share: Fracti
 
     The counts and the broadcast index have at most one row per token of a template.
     """
-    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    occurrences = blocks.select(F.explode("tokens").alias("token"))
+    counts = dict(occurrences.groupBy("token").count().collect())
     vocabulary = set().union(*(tokens for _, tokens in sets))
     order = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
     entries = []
@@ -136,7 +143,8 @@ def _join(blocks: DataFrame, sets: Sequence[tuple[str, set[str]]], share: Fracti
     ordered = blocks.where(size >= least).withColumn(
         "tokens", F.array_intersect(constant(order, "ARRAY<STRING>"), "tokens")
     )
-    probes = ordered.select("*", F.posexplode(F.slice("tokens", 1, size - least + 1)).alias("at", "token"))
+    block_prefix = F.slice("tokens", 1, size - least + 1)
+    probes = ordered.select("*", F.posexplode(block_prefix).alias("at", "token"))
     long_enough = size >= F.col("needed")
     early_enough = F.least(size - F.col("at"), "template_left") >= F.col("needed")
     candidates = probes.join(F.broadcast(index), "token").where(long_enough & early_enough)

@@ -47,7 +47,10 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc0", "CC0 1.0 Universal"),
     ("all-rights-reserved", "All rights reserved"),

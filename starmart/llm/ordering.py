@@ -17,7 +17,8 @@ def with_total_before(
     sums on its own and is shifted behind the ones before it. The shifts are one row per shuffle
     partition, which bounds both their window and their broadcast.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_total"))
     shift = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
     shifts = totals.select("_range", shift.alias("_shift"))

@@ -86,12 +86,13 @@ def pack(
 
     ranked = with_total_before(stored.drop("whole"), ["length", "lot", "row"], F.lit(1), "rank")
     nth, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
+    sequences_before = F.call_function("div", nth, per_sequence)
     places = (
         ranked.join(F.broadcast(slots), "length")
         .where((nth >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
             "row",
-            (F.col("first_sequence") + F.call_function("div", nth, per_sequence)).alias("sequence_id"),
+            (F.col("first_sequence") + sequences_before).alias("sequence_id"),
             (F.col("offset") + nth % per_sequence * F.col("length")).alias("offset"),
         )
     )
@@ -99,7 +100,7 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``lengths`` that attention must not cross."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``lengths`` for masking."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda left, right: F.concat(left, right))

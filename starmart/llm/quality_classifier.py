@@ -57,8 +57,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The estimated probability that a text is good."""
         found = self.evidence(text)
-        logit = self.difference_weight * found["difference"] + self.novelty_weight * found["novelty"]
-        return 1 / (1 + F.exp(-(self.intercept + logit)))
+        logit = self.intercept + self.difference_weight * found["difference"]
+        return 1 / (1 + F.exp(-(logit + self.novelty_weight * found["novelty"])))
 
 
 def fit_quality_model(
@@ -87,7 +87,10 @@ def fit_quality_model(
     sample = materialize(examples.agg(F.max("data").alias("data")))
     builds = F.pmod(F.hash("data"), 2) == 0
     segments = [
-        _draw_segments(sample.where(builds & (F.col("label") == one)), sample_bytes) for one in (1, 0)
+        _draw_segments(sample.where(builds & (F.col("label") == one)), sample_bytes) for one in (
+            1,
+            0,
+        )
     ]
     # Dictionaries of unequal size would favor the label with more text.
     size = min(dictionary_bytes, *(sum(map(len, drawn)) // 2 for drawn in segments))
@@ -169,7 +172,9 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
     while change > 1e-7:
         logits = np.maximum(np.abs(inputs @ weights), 1e-9)
         curvature = np.tanh(logits / 2) / (2 * logits)
-        better = np.linalg.solve((inputs.T * curvature) @ inputs + ridge, inputs.T @ (targets - 0.5))
+        better = np.linalg.solve(
+            (inputs.T * curvature) @ inputs + ridge, inputs.T @ (targets - 0.5)
+        )
         weights, change = better, np.abs(better - weights).max()
     slopes = weights[1:] / spread
     return [float(weights[0] - slopes @ center), *slopes.tolist()]

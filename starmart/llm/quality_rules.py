@@ -18,6 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starmart.llm.expressions import or_empty, with_fields
 
@@ -116,7 +117,7 @@ RULES: Rules = {
 
 
 class Step(NamedTuple):
-    """A rule of a cascade, with its cost per text and the share of the texts reaching it that go."""
+    """A rule of a cascade, its cost per text, and its share of rejections where it stands."""
 
     rule: str
     seconds: float
@@ -135,7 +136,9 @@ def plan_cascade(
     fraction = min(1.0, sample_rows / max(1, documents.count()))
     trials = documents.sample(fraction, seed=0).select(_try_all(_bytes(text), rules).alias("trial"))
     seconds = F.array(*(F.sum(F.col("trial.seconds")[at]) for at in range(len(rules))))
-    groups = trials.groupBy("trial.rejecting").agg(F.count("*").alias("n"), seconds.alias("seconds"))
+    groups = trials.groupBy("trial.rejecting").agg(
+        F.count("*").alias("n"), seconds.alias("seconds")
+    )
     reaching = groups.collect()
     sampled = max(1, sum(group.n for group in reaching))
     costs = {
@@ -194,7 +197,7 @@ def _verdict(
         objection = next((name for name, rejects in ordered if rejects(one)), None)
         return *(getattr(one, name) for name in measures), objection, objection is None
 
-    @F.arrow_udf("".join(f"{name} LONG, " for name in measures) + "rejected_by STRING, kept BOOLEAN")
+    @F.arrow_udf(from_arrow_type(layout))
     def run_cascade(texts: pa.Array) -> pa.Array:
         return pa.array([judge(Text(one.as_py())) for one in texts], layout)
 
@@ -214,7 +217,7 @@ def _try_all(data: Column, rules: Rules) -> Column:
             seconds.append(time.thread_time() - start)
         return rejecting, seconds
 
-    @F.arrow_udf("rejecting ARRAY<STRING>, seconds ARRAY<DOUBLE>")
+    @F.arrow_udf(from_arrow_type(layout))
     def try_rules(texts: pa.Array) -> pa.Array:
         return pa.array([trial(one.as_py()) for one in texts], layout)
 

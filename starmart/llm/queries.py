@@ -68,7 +68,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place and checksum."""
     pieces = checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack(pieces.drop("token_ids")).select(*PIECE_COLUMNS)
@@ -129,7 +131,9 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests by which to compare tokenizers."""
     coded = round_trip(read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir))
     return coded.select(

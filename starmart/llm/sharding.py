@@ -48,13 +48,14 @@ def assign_shards(
             F.greatest(F.col(size).cast("long"), F.lit(0)).alias("weight"),
             F.col(key).alias("key"),
             F.monotonically_increasing_id().alias("row"),
+            F.lit(0).alias("shard"),
         )
     )
     total, ranges = points.agg(F.zeroifnull(F.sum("weight")), _widths(len(columns))).first()
     shards = shards or max(1, -(-total // target_bytes))
 
     # A node is the run of shards below it, from ``shard`` up to but without ``end``.
-    nodes = points.withColumns({"shard": F.lit(0), "end": F.lit(shards)})
+    nodes = points.withColumn("end", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         nodes = _split(nodes, ranges, total / shards)
     return _number_slots(nodes, rows.drop("shard", "slot").columns)

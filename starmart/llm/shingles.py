@@ -19,7 +19,8 @@ def shingle_sets(texts: DataFrame, words: int, hash_share: float = 1.0) -> DataF
 
     Words are split at ASCII white space and compared without the case of A to Z. A text with fewer
     than ``words`` words is a single shingle, and one without words has none. Only the tokens in
-    the lowest ``hash_share`` of all hash values are listed, but size and digest cover the whole set.
+    the lowest ``hash_share`` of all hash values are listed, but size and digest cover the whole
+    set.
     """
     highest = min(int(hash_share * 2**64), 2**64 - 1) - 2**63
 

@@ -70,7 +70,10 @@ def judge_urls(
     by_terms = F.when(F.col("term_weight") >= BLOCKING_WEIGHT, "block").otherwise("allow")
     ruled = with_fields(rows, parts).withColumn("rule", _longest_rule(rules))
     return ruled.withColumns(
-        {"verdict": F.coalesce("rule.verdict", by_terms), "rule": F.concat("rule.host", "rule.path")}
+        {
+            "verdict": F.coalesce("rule.verdict", by_terms),
+            "rule": F.concat("rule.host", "rule.path"),
+        }
     )
 
 

@@ -2,8 +2,8 @@
 
 A record is a run of rows with one ``record_id`` and ``chunk_no`` from 0. Each holds a part of the
 payload as ``data`` and the length of the whole as ``payload_bytes``; the first also has the WARC
-``headers`` and the ``http_head``. Reading adds ``digest_so_far``, the base32 SHA-1 of the payload up
-to and with the chunk, which on the one that ``is_last`` is the payload's digest.
+``headers`` and the ``http_head``. Reading adds ``digest_so_far``, the base32 SHA-1 of the payload
+up to and with the chunk, which on the one that ``is_last`` is the payload's digest.
 
 Tasks stream the archives through Arrow's file systems, which cover shared folders, HDFS and the
 common object stores.
@@ -37,10 +37,13 @@ _READ = (
     "record_id STRING, chunk_no INT, payload_bytes LONG, data BINARY, headers MAP<STRING, STRING>, "
     "http_head BINARY, is_last BOOLEAN, digest_so_far STRING, path STRING, record_no LONG"
 )
+_MANIFEST = "manifest"
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1 << 10
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The digits that Spark gives a number in base 32, and those of base32 text.
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -100,9 +103,8 @@ def write_archives(
     ``in_order`` spares a shuffle where each record's chunks already follow each other, as straight
     from ``page_chunks`` or ``read_archives``; only then may record ids repeat. A record with chunks
     missing is refused. The list has each file's ``path``, ``records`` and ``bytes``, and Spark
-    commits it to the folder's ``_manifest``. Files of failed attempts are not in it.
+    commits it to the folder's ``manifest``. Files of failed attempts are not in it.
     """
-    manifest = f"{folder}/_manifest"
     rows = chunks.select(*_WRITTEN)
     if not in_order:
         rows = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
@@ -115,13 +117,13 @@ def write_archives(
             yield pa.RecordBatch.from_pylist([{"path": path} | written])
 
     listing = rows.mapInArrow(write, "path STRING, records LONG, bytes LONG")
-    listing.write.parquet(manifest)
+    listing.write.parquet(f"{folder}/{_MANIFEST}")
     return read_manifest(chunks.sparkSession, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The files that ``write_archives`` committed to a folder."""
-    return spark.read.parquet(f"{folder}/_manifest/*.parquet")
+    return spark.read.parquet(f"{folder}/{_MANIFEST}")
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -150,7 +152,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
         yield pa.RecordBatch.from_pylist(rows, layout)
 
     paths = files.select("path").dropna()
-    return paths.repartition(max(1, paths.count())).mapInArrow(read, schema)
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, schema)
 
 
 def summarize_records(chunks: DataFrame) -> DataFrame:
@@ -168,7 +170,9 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
         )
     )
     is_revisit = header("WARC-Type").eqNullSafe("revisit")
-    full = records.where(~is_revisit).select("record_id", "headers", "payload_bytes", "payload_digest")
+    full = records.where(~is_revisit).select(
+        "record_id", "headers", "payload_bytes", "payload_digest"
+    )
     originals = full.dropDuplicates(["record_id"]).withColumnsRenamed(
         {"record_id": "refers_to", "headers": "original_headers"}
     )
@@ -176,7 +180,9 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
         "record_id", "headers", header("WARC-Refers-To").alias("refers_to")
     )
     resolved = revisits.join(materialize(originals), "refers_to", "left").drop("refers_to")
-    declared = F.nullif(F.regexp_extract(header("WARC-Payload-Digest"), "(?i)^sha1:(.*)", 1), F.lit(""))
+    declared = F.nullif(
+        F.regexp_extract(header("WARC-Payload-Digest"), "(?i)^sha1:(.*)", 1), F.lit("")
+    )
     return full.unionByName(resolved, allowMissingColumns=True).withColumn(
         "digest_matches", F.upper(declared) == F.col("payload_digest")
     )
@@ -191,7 +197,9 @@ def header(name: str, headers: str = "headers") -> Column:
 def _record_id(key: str, captured_at: datetime) -> Column:
     """A name-based UUID, so that a revisit can tell its original's id and a retry repeats it."""
     digits = F.md5(F.concat_ws(" ", F.lit(captured_at.isoformat()), key, "content"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _base32(sha1_hex: Column) -> Column:

@@ -28,7 +28,22 @@ ODD_TEXTS = [
     "line\nline\n\nline\r\n line\n \n ",
 ]
 
-_SYLLABLES = ["an", "ber", "cor", "du", "el", "fin", "ga", "ho", "is", "lum", "no", "ré", "st", "ti"]
+_SYLLABLES = [
+    "an",
+    "ber",
+    "cor",
+    "du",
+    "el",
+    "fin",
+    "ga",
+    "ho",
+    "is",
+    "lum",
+    "no",
+    "ré",
+    "st",
+    "ti",
+]
 
 
 def prose(random: Random, words: int) -> str:
@@ -40,7 +55,12 @@ def prose(random: Random, words: int) -> str:
 def junk(random: Random, words: int) -> str:
     """Invented words spoiled in one of the usual ways."""
     plain = prose(random, words).split()
-    spoiled = [" | ".join(plain), "$$$ ".join(plain), "!! ".join(plain).upper(), " ".join(plain[:9] * 20)]
+    spoiled = [
+        " | ".join(plain),
+        "$$$ ".join(plain),
+        "!! ".join(plain).upper(),
+        " ".join(plain[:9] * 20),
+    ]
     return random.choice(spoiled)
 
 

@@ -77,7 +77,9 @@ def test_odd_and_very_long_texts_go_there_and_back(spark, vocabulary, random):
 def test_broken_text_and_null_ids_have_a_defined_result(spark, vocabulary):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     assert round_trip(broken, vocabulary).first().decoded == "a\ufffdb"
-    ids = spark.sql("SELECT * FROM VALUES (1, array(64, NULL, -1, 65)), (2, NULL) t(doc_id, token_ids)")
+    ids = spark.sql(
+        "SELECT * FROM VALUES (1, array(64, NULL, -1, 65)), (2, NULL) t(doc_id, token_ids)"
+    )
     assert tuples(decode_ids(ids, vocabulary)) == [(1, "ab"), (2, "")]
 
 

@@ -25,7 +25,9 @@ from tests.samples import frame
 def all_pairs(texts, width, threshold):
     def shingles(text):
         words = split_words(lower_ascii(text))
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {
+            ()
+        }
 
     sets, least = list(map(shingles, texts)), Fraction(str(threshold))
     components, links = list(range(len(sets))), [0] * len(sets)
@@ -90,7 +92,18 @@ def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, rand
 
 def test_null_and_repeated_keys_and_clashing_columns(spark, random):
     a, b, c = sorted(prose(random, 50) for _ in range(3))
-    rows = [(1, a), (1, c), (2, c), (3, a), (4, b), (4, b), (5, None), (6, None), (None, a), (None, a)]
+    rows = [
+        (1, a),
+        (1, c),
+        (2, c),
+        (3, a),
+        (4, b),
+        (4, b),
+        (5, None),
+        (6, None),
+        (None, a),
+        (None, a),
+    ]
     rows = with_clashes(frame(spark, rows, COLUMNS), "size", "tokens", "component_id", "rank")
     assert tuples(similarity_groups(rows).drop("n_shingles")) == [
         *[(None, None, 0)] * 2,

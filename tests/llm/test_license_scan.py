@@ -68,7 +68,10 @@ def test_every_template_gives_its_own_label_alone_wherever_it_stands(spark, rand
     found = [(row.labels, row.score) for row in labelled(spark, tmp_path, texts)]
     base = {"cc-by-nc-sa": "cc-by-nc,", "cc-by-nc-nd": "cc-by-nc,"}
     assert found == [
-        (base.get(label, "") * wording.startswith("licensed") + label, 1) for label, wording in TEMPLATES
+        (
+            base.get(label, "") * wording.startswith("licensed") + label,
+            1,
+        ) for label, wording in TEMPLATES
     ]
 
 

@@ -37,7 +37,9 @@ def plain_measures(text):
     counts = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(
+        repeated
+    )
 
 
 def test_measures_match_their_definitions(spark, random):
@@ -127,5 +129,7 @@ def test_all_documents_are_measured_and_good_ones_stay(spark, medium_dir):
     rows = rule_verdicts(spark, medium_dir).collect()
     assert {row[0]: row[1:6] for row in rows} == {n: plain_measures(t) for n, t in texts.items()}
     assert not any(row.kept and row.base_failed for row in rows)
-    agreeing = [row.kept == labels[row[0]] for row in rows if row[0] in labels and not row.base_failed]
+    agreeing = [
+        row.kept == labels[row[0]] for row in rows if row[0] in labels and not row.base_failed
+    ]
     assert sum(agreeing) / len(agreeing) >= 0.99

@@ -25,7 +25,9 @@ def shard_bytes(assigned):
 
 
 def test_a_grid_is_cut_into_squares(spark):
-    grid = spark.range(256).selectExpr("id AS doc_id", "5 AS size", "id % 16 AS x", "id DIV 16 AS y")
+    grid = spark.range(256).selectExpr(
+        "id AS doc_id", "5 AS size", "id % 16 AS x", "id DIV 16 AS y"
+    )
     assigned = assign_shards(grid, ["x", F.timestamp_seconds(F.col("y") * 1000)], target_bytes=80)
     cells = assigned.groupBy("shard").agg(F.count("*"), *(F.max(c) - F.min(c) for c in "xy"))
     assert tuples(cells) == [(shard, 16, 3, 3) for shard in range(16)]
@@ -41,7 +43,12 @@ def test_medians_are_weighted_by_size(spark):
 def test_hot_and_odd_values_leave_shards_equal(shuffling_spark, random, shards):
     values = [None, float("nan"), float("inf"), -1e300, 0.0, 0.0, 2.5]
     odd = [
-        (n, random.choice([None, -1, 0, 10, 90]), random.choice(values), random.choice([None, "", "a"]))
+        (
+            n,
+            random.choice([None, -1, 0, 10, 90]),
+            random.choice(values),
+            random.choice([None, "", "a"]),
+        )
         for n in range(600)
     ]
     rows = frame(shuffling_spark, odd + [(None, 20, 0.0, "hot")] * 300, ROWS)

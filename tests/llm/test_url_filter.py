@@ -11,12 +11,20 @@ from tests.samples import frame
 
 def judged(spark, urls, *columns, **settings):
     rows = frame(spark, [(url,) for url in urls], "url STRING")
-    return {url: tuple(rest) for url, *rest in judge_urls(rows, **settings).select("url", *columns).collect()}
+    return {
+        url: tuple(rest)
+        for url, *rest in judge_urls(rows, **settings).select("url", *columns).collect()
+    }
 
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
-        "HTTP://WWW.Example.NET/en/casino": ("www.example.net", "/en/casino", "example.net/en/", "allow"),
+        "HTTP://WWW.Example.NET/en/casino": (
+            "www.example.net",
+            "/en/casino",
+            "example.net/en/",
+            "allow",
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
@@ -70,7 +78,9 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
 def test_all_pages_match_a_search_term_by_term(spark, medium_dir):
     def verdict(url):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fitting = [
+            r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         if rule := max(fitting, key=lambda r: len(r.host + r.path), default=None):
             return host, path, rule.host + rule.path, rule.verdict
         weight = sum(TERM_WEIGHTS.get(word, 0) for word in set(re.findall("[a-z]+", url.lower())))

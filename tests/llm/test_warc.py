@@ -59,7 +59,9 @@ def test_shuffled_chunks_make_a_standard_record_and_read_back_with_running_diges
     head, _, block = gzip.decompress(file.read_bytes()).partition(b"\r\n\r\n")
     payload = "héllo world".encode()
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
-    assert head.endswith(b"Content-Length: %d" % (len(block) - 4)) and b"2026-05-01T00:00:00Z" in head
+    assert head.endswith(
+        b"Content-Length: %d" % (len(block) - 4)
+    ) and b"2026-05-01T00:00:00Z" in head
     assert block.startswith(b"HTTP/1.1 200 OK") and block.endswith(b"\r\n\r\n%b\r\n\r\n" % payload)
 
     read = warc.read_archives(files, chunk_bytes=5)
@@ -106,7 +108,7 @@ def test_files_roll_over_and_only_committed_ones_are_read(spark, tmp_path):
 
 
 def test_foreign_archives_are_read_and_their_digests_checked(spark, tmp_path):
-    revisit = b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:b>\r\nContent-Length: 0\r\n\r\n"
+    revisit = b"WARC/1.1\nWARC-Type: revisit\nWARC-Refers-To: <urn:b>\nContent-Length: 0\n\n"
     (tmp_path / "a b%41.warc").write_bytes(FOREIGN + revisit)
     records = warc.summarize_records(warc.read_archives(warc.list_archives(spark, str(tmp_path))))
     assert tuples(records.select(warc.header("Note"), "payload_digest", "digest_matches")) == [
