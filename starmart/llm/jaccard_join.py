@@ -26,9 +26,18 @@ from starmart.llm.set_blocks import compare_blocks
 from starmart.llm.shingles import shingle_sets
 from starmart.operators.components import component_roots
 from starmart.scratch import materialize
-from starmart.session import temporary_setting
+from starmart.session import temporary_settings
 
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Every step ends in a stored table, after which nothing needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Most texts are settled by the first step. A Bloom filter keeps them out of the next shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+}
+
+# The size of a document that the first step could not settle.
+_OPEN = -1
 
 # A member weighs this much plus the tokens of its difference, which bounds a block both ways.
 _MEMBER_WEIGHT = 256
@@ -56,17 +65,12 @@ def similarity_groups(
     share = exact_share(threshold)
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), or_empty(text).alias("text"))
     named = texts.where(F.isnotnull("doc_id"))
-    # Every step ends in a stored table, after which nothing needs its shuffle files.
-    with temporary_setting(documents.sparkSession, _DROP_FINISHED_SHUFFLES, "true"):
-        loners = materialize(_loners(named, words, share))
-        others = _one_per_key(named.join(loners, "doc_id", "left_anti"), "doc_id", "text")
-        sets = materialize(shingle_sets(others, words))
-        classes = materialize(
-            sets.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-        )
-        links = _link_sets(_order_tokens(sets, classes, share), share, block_sets)
+    with temporary_settings(documents.sparkSession, _SETTINGS):
+        screened = materialize(_screen(named, words, share))
+        still_open = named.join(screened.where(F.col("size") == _OPEN), "doc_id", "left_semi")
+        sets = materialize(shingle_sets(_one_per_key(still_open, "doc_id", "text"), words))
+        classes = materialize(_merge_equal(sets))
+        links = _link_sets(_order_tokens(classes, share), share, block_sets)
         roots = component_roots(links.select("set_id", "hub")).toDF("set_id", "root")
         partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
         answers = materialize(
@@ -78,6 +82,7 @@ def similarity_groups(
                 (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
             )
         )
+    loners = screened.where(F.col("size") != _OPEN)
     nameless = shingle_sets(texts.where(F.isnull("doc_id")), words).select("doc_id", "size")
     answered = sets.drop("tokens").join(answers, "digest", "left")
     return answered.unionByName(loners.union(nameless), allowMissingColumns=True).select(
@@ -112,31 +117,42 @@ def _one_per_key(rows: DataFrame, key: str, text: str) -> DataFrame:
     return ranked.where(F.col(rank) == 1).select(*map(quoted, rows.columns))
 
 
-def _loners(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
-    """The ``doc_id`` and ``size`` of documents that provably link with nothing.
+def _screen(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """Each ``doc_id``, with its set's ``size`` if it provably links with nothing.
 
     A linked set shares at least the threshold's part of its tokens, so more unique tokens than the
-    rest rule it out. A fixed part of the hash values, a little above that rest, shows enough of
-    them for most texts, which spares shuffling the others. Whatever it leaves open goes on.
+    rest rule it out. A fixed part of the hash values, somewhat above that rest, shows enough of
+    them for most texts, which spares shuffling the other tokens. Whatever it leaves open goes on.
     """
-    low_tokens = shingle_sets(texts, words, hash_share=float(1.4 * (1 - share)))
-    owners = (
-        low_tokens.select("doc_id", "size", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("sets"), F.max("doc_id").alias("doc_id"), F.max("size").alias("size"))
-    )
+    low_tokens = shingle_sets(texts, words, hash_share=float(1.7 * (1 - share)))
+    owner = (F.max(name).alias(name) for name in ("doc_id", "size"))
+    tokens = low_tokens.select("doc_id", "size", F.explode("tokens").alias("token"))
+    owners = tokens.groupBy("token").agg(F.count("*").alias("sets"), *owner)
     unique = owners.where(F.col("sets") == 1).groupBy("doc_id", "size").count()
-    proven = unique.where(F.col("size") - F.col("count") < ceil_share(F.col("size"), share))
-    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1)
-    return proven.drop("count").join(repeated, "doc_id", "left_anti")
+    size = F.col("size")
+    proven = unique.where(size - F.col("count") < ceil_share(size, share))
+    rows = texts.select("doc_id").unionByName(proven.drop("count"), allowMissingColumns=True)
+    has_one_text = F.count_if(size.isNull()) == 1
+    settled = F.coalesce(F.when(has_one_text, F.max(size)), F.lit(_OPEN))
+    return rows.groupBy("doc_id").agg(settled.alias("size"))
 
 
-def _order_tokens(sets: DataFrame, classes: DataFrame, share: Fraction) -> DataFrame:
-    """Each distinct set that shares enough tokens to link, with those ``tokens``, rarest first."""
-    distinct = sets.join(classes.drop("digest"), F.col("doc_id") == F.col("set_id"))
-    postings = materialize(distinct.select("set_id", "size", "copies", "tokens")).select(
-        "set_id", "size", "copies", F.explode("tokens").alias("token")
+def _merge_equal(sets: DataFrame) -> DataFrame:
+    """Each distinct non-empty set under its least id as ``set_id``, with its number of ``copies``."""
+    return (
+        sets.where(F.col("size") > 0)
+        .groupBy("digest", "size")
+        .agg(
+            F.min("doc_id").alias("set_id"),
+            F.count("*").alias("copies"),
+            F.first("tokens").alias("tokens"),
+        )
     )
+
+
+def _order_tokens(classes: DataFrame, share: Fraction) -> DataFrame:
+    """Each distinct set that shares enough tokens to link, with those ``tokens``, rarest first."""
+    postings = classes.select("set_id", "size", "copies", F.explode("tokens").alias("token"))
     shared = materialize(postings.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     ordered = (
