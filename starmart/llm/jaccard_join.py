@@ -4,7 +4,8 @@ The two kinds of skipping follow Wang, Qin, Lin, Zhang and Chang, "Leveraging Se
 Set Similarity Join" (2017). No step samples or caps anything:
 
 1. A document with too many shingles that no other has cannot link, and is done.
-2. Equal sets become one, and each set's tokens are ordered from the rarest on.
+2. Equal sets become one, and each set's tokens are ordered from the rarest on. Twins, which differ
+   only in as many tokens of their own, take their answers from one of them.
 3. Each set joins the family of a pivot that shares a token of its prefix, and is stored as its
    difference from that pivot. A large group of near copies ends up in a few families.
 4. The prefix index lists families instead of sets. A token's list is cut into blocks by set size,
@@ -39,6 +40,8 @@ _SETTINGS = {
 # The size of a document that the first step could not settle.
 _OPEN = -1
 
+_MEMBER = ("set_id", "size", "copies", "added", "missing")
+
 # A member weighs this much plus the tokens of its difference, which bounds a block both ways.
 _MEMBER_WEIGHT = 256
 
@@ -48,6 +51,7 @@ def similarity_groups(
     words: int = 5,
     threshold: float = 0.8,
     block_sets: int = 1024,
+    count_links: bool = True,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -56,7 +60,8 @@ def similarity_groups(
     Two documents link if the Jaccard similarity of their ``shingle_sets`` reaches the threshold; a
     tie with it links. ``n_links`` counts a document's links, copies included, and its component is
     named by the least key that links lead to. Shingles are compared by 64-bit hashes, and a task
-    compares about ``block_sets`` sets with as many others at a time.
+    compares about ``block_sets`` sets with as many others at a time. Without ``count_links`` there
+    is no ``n_links``, and sets that are connected through their pivot are not compared at all.
 
     A null or wordless text links with nothing. A repeated key is one document, with the greatest of
     its texts. Each row with a null key is returned unlinked, with a null component. Other columns
@@ -70,27 +75,23 @@ def similarity_groups(
         still_open = named.join(screened.where(F.col("size") == _OPEN), "doc_id", "left_semi")
         sets = materialize(shingle_sets(_one_per_key(still_open, "doc_id", "text"), words))
         classes = materialize(_merge_equal(sets))
-        links = _link_sets(_order_tokens(classes, share), share, block_sets)
-        roots = component_roots(links.select("set_id", "hub")).toDF("set_id", "root")
-        partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-        answers = materialize(
-            classes.join(partners, "set_id", "left")
-            .join(roots, "set_id", "left")
-            .select(
-                "digest",
-                F.coalesce("root", "set_id").alias("root"),
-                (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
-            )
-        )
+        ordered = _order_tokens(classes, share)
+        families = _form_families(ordered, share)
+        members = _differences(ordered, families, share, count_links)
+        related = _probe_index(_prefixes(ordered, share).join(families, "set_id"), share)
+        block_pairs = _pair_blocks(_cut_blocks(members, ordered, block_sets), related)
+        links = materialize(compare_blocks(block_pairs, share).unionByName(_link_cores(members)))
+        answers = _answer_classes(classes, ordered, _answer_twins(families, links))
     loners = screened.where(F.col("size") != _OPEN)
     nameless = shingle_sets(texts.where(F.isnull("doc_id")), words).select("doc_id", "size")
     answered = sets.drop("tokens").join(answers, "digest", "left")
-    return answered.unionByName(loners.union(nameless), allowMissingColumns=True).select(
+    groups = answered.unionByName(loners.union(nameless), allowMissingColumns=True).select(
         F.col("doc_id").alias(key),
         F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -104,7 +105,7 @@ def drop_near_duplicates(
 
     Rows that link with nothing all stay, as do those with a null key.
     """
-    groups = similarity_groups(documents, words, threshold, key=key, text=text)
+    groups = similarity_groups(documents, words, threshold, count_links=False, key=key, text=text)
     dropped = materialize(groups.where(F.col(key) != F.col("component_id")).select(key))
     kept = documents.where(F.isnotnull(key)).join(dropped, key, "left_anti")
     return documents.where(F.isnull(key)).unionByName(_one_per_key(kept, key, text))
@@ -113,7 +114,8 @@ def drop_near_duplicates(
 def _one_per_key(rows: DataFrame, key: str, text: str) -> DataFrame:
     """The row with the greatest text of each key. Spark also applies this before the shuffle."""
     rank = "_" * max(map(len, rows.columns)) + "rank"
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(F.desc(text))))
+    greatest_first = Window.partitionBy(key).orderBy(F.desc(text))
+    ranked = rows.withColumn(rank, F.row_number().over(greatest_first))
     return ranked.where(F.col(rank) == 1).select(*map(quoted, rows.columns))
 
 
@@ -138,7 +140,7 @@ def _screen(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
 
 
 def _merge_equal(sets: DataFrame) -> DataFrame:
-    """Each distinct non-empty set under its least id as ``set_id``, with its number of ``copies``."""
+    """Each distinct non-empty set under its least id as ``set_id``, with its ``copies``."""
     return (
         sets.where(F.col("size") > 0)
         .groupBy("digest", "size")
@@ -151,7 +153,10 @@ def _merge_equal(sets: DataFrame) -> DataFrame:
 
 
 def _order_tokens(classes: DataFrame, share: Fraction) -> DataFrame:
-    """Each distinct set that shares enough tokens to link, with those ``tokens``, rarest first."""
+    """Each distinct set that shares enough tokens to link, with those ``tokens``, rarest first.
+
+    Sets of one size with the same shared tokens have the same ``twin`` key.
+    """
     postings = classes.select("set_id", "size", "copies", F.explode("tokens").alias("token"))
     shared = materialize(postings.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
@@ -161,57 +166,69 @@ def _order_tokens(classes: DataFrame, share: Fraction) -> DataFrame:
         .groupBy("set_id", "size", "copies")
         .agg(rarest_first.alias("tokens"), F.count("*").alias("shared"))
     )
-    return materialize(ordered.where(F.col("shared") >= ceil_share(F.col("size"), share)))
+    linkable = ordered.where(F.col("shared") >= ceil_share(F.col("size"), share))
+    twin = F.struct(*(F.xxhash64(F.lit(half), "size", "tokens").alias(half) for half in "ab"))
+    return materialize(linkable.withColumn("twin", twin))
 
 
-def _link_sets(sets: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
-    """Rows as ``compare_blocks`` gives them, which together cover every link between the sets."""
-    size, shared = F.col("size"), F.col("shared")
-    prefix = F.slice("tokens", 1, (shared - ceil_share(size, share) + 1).cast("int"))
-    prefixes = sets.select("set_id", "size", "shared", F.posexplode(prefix).alias("index", "token"))
-    families = _choose_pivots(prefixes)
-    members = _differences(sets, families, share)
-    blocks = _cut_blocks(members, sets, block_sets)
-    related = _probe_index(prefixes.join(families, "set_id"), share)
-    compared = compare_blocks(_pair_blocks(blocks, related), share)
-    return materialize(compared.unionByName(_link_cores(members)))
+def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The first tokens of each set, so many that two linked sets have one of them in common."""
+    length = (F.col("shared") - ceil_share(F.col("size"), share) + 1).cast("int")
+    tokens = F.posexplode(F.slice("tokens", 1, length)).alias("index", "token")
+    return sets.select("set_id", "size", "shared", tokens)
 
 
-def _choose_pivots(prefixes: DataFrame) -> DataFrame:
-    """Each ``set_id`` with its ``family``: the most typical set that shares a prefix token with it.
+def _form_families(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Per ``twin`` key: the ``set_id`` that stands for all its ``copies``, and its ``family``.
 
-    A typical set has few tokens of its own. Any choice gives the same links; a good one saves work.
+    A family is named after its pivot, the set with the fewest tokens of its own among those that
+    share a prefix token. Any choice gives the same links; a good one saves work.
     """
-    bid = F.struct(
-        (1 - F.col("shared") / F.col("size")).alias("unique"),
-        F.xxhash64("set_id").alias("lot"),
-        F.col("set_id").alias("pivot"),
-    )
+    size, shared, prefixes = F.col("size"), F.col("shared"), _prefixes(sets, share)
+    bid = F.struct((1 - shared / size).alias("own"), F.xxhash64("set_id").alias("lot"), "set_id")
     best = materialize(prefixes.groupBy("token").agg(F.min(bid).alias("bid")))
-    bids = prefixes.join(best, "token").groupBy("set_id")
-    return materialize(bids.agg(F.min("bid")["pivot"].alias("family")))
+    chosen = prefixes.join(best, "token").groupBy("set_id").agg(F.min("bid").alias("bid"))
+    twins_link = (shared >= ceil_share(2 * size - shared, share)).alias("twins_link")
+    return materialize(
+        sets.join(chosen, "set_id")
+        .groupBy("twin", twins_link)
+        .agg(
+            F.min("set_id").alias("set_id"),
+            F.sum("copies").alias("copies"),
+            F.min("bid.set_id").alias("family"),
+        )
+    )
 
 
 def _pivots(sets: DataFrame) -> DataFrame:
-    return sets.select(F.col("set_id").alias("family"), F.sort_array("tokens").alias("pivot"))
+    return sets.select("set_id", F.sort_array("tokens"), "size").toDF(
+        "family", "pivot", "pivot_size"
+    )
 
 
-def _differences(sets: DataFrame, families: DataFrame, share: Fraction) -> DataFrame:
-    """Each set as the tokens ``added`` to and ``missing`` from its family's pivot.
+def _differences(
+    sets: DataFrame, families: DataFrame, share: Fraction, count_links: bool
+) -> DataFrame:
+    """Each family's members as the tokens ``added`` to and ``missing`` from its pivot.
 
-    It is of the ``core`` if its Jaccard distance from the pivot is at most half of what links.
+    Its ``core`` needs no comparisons within. Where links are counted, that is the sets within half
+    the allowed Jaccard distance of the pivot, which all link by the triangle inequality. Otherwise
+    it is all that link with the pivot, and so are connected.
     """
-    joined = sets.join(families, "set_id").join(_pivots(sets), "family")
+    joined = sets.drop("copies").join(families, "set_id").join(_pivots(sets), "family")
     changes = joined.withColumns(
         {"added": F.array_except("tokens", "pivot"), "missing": F.array_except("pivot", "tokens")}
     )
-    overlap, union = F.size("pivot") - F.size("missing"), F.col("size") + F.size("missing")
-    core = (overlap >= ceil_share(union, (1 + share) / 2)).alias("core")
-    return materialize(changes.select("family", core, "set_id", "size", "copies", "added", "missing"))
+    overlap = F.size("pivot") - F.size("missing")
+    if count_links:
+        needed = ceil_share(F.col("size") + F.size("missing"), (1 + share) / 2)
+    else:
+        needed = ceil_share(F.col("size") + F.col("pivot_size") - overlap, share)
+    return materialize(changes.select("family", (overlap >= needed).alias("core"), *_MEMBER))
 
 
 def _link_cores(members: DataFrame) -> DataFrame:
-    """By the triangle inequality all sets of a core link with each other, however many they are."""
+    """Rows like those of ``compare_blocks`` for the links within each core, however large."""
     cores = members.where("core")
     totals = cores.groupBy("family").agg(F.sum("copies").alias("all"), F.min("set_id").alias("hub"))
     partners = (F.col("all") - F.col("copies")).alias("partners")
@@ -223,7 +240,7 @@ def _cut_blocks(members: DataFrame, sets: DataFrame, block_sets: int) -> DataFra
     weight = F.sum(_MEMBER_WEIGHT + F.size("added") + F.size("missing"))
     needed = F.ceil(weight / (_MEMBER_WEIGHT * block_sets)).alias("blocks")
     counts = materialize(members.groupBy("family", "core").agg(needed))
-    member = F.struct("set_id", "size", "copies", "added", "missing")
+    member = F.struct(*_MEMBER)
     blocks = (
         members.join(counts, ["family", "core"])
         .withColumn("part", F.struct("family", "core", F.pmod(F.xxhash64("set_id"), "blocks")))
@@ -232,7 +249,9 @@ def _cut_blocks(members: DataFrame, sets: DataFrame, block_sets: int) -> DataFra
         .select("part.family", "part.core", "block_id", "members")
     )
     content = F.struct("pivot", "members").alias("content")
-    return materialize(blocks.join(_pivots(sets), "family").select("family", "core", "block_id", content))
+    return materialize(
+        blocks.join(_pivots(sets), "family").select("family", "core", "block_id", content)
+    )
 
 
 def _probe_index(prefixes: DataFrame, share: Fraction) -> DataFrame:
@@ -244,7 +263,9 @@ def _probe_index(prefixes: DataFrame, share: Fraction) -> DataFrame:
     """
     left = (F.col("shared") - F.col("index")).alias("left")
     entries = materialize(
-        prefixes.groupBy("token", "family").agg(F.min("size").alias("size"), F.max(left).alias("left"))
+        prefixes.groupBy("token", "family").agg(
+            F.min("size").alias("size"), F.max(left).alias("left")
+        )
     )
     by_position = F.sort_array(F.collect_list(F.struct("left", "family")), asc=False)
     index = materialize(
@@ -252,13 +273,17 @@ def _probe_index(prefixes: DataFrame, share: Fraction) -> DataFrame:
     )
     needed = ceil_share(F.col("size") + F.col("block_size"), share / (1 + share))
     reached = entries.join(index, "token").where(
-        (F.col("block_size") <= F.col("size")) & (F.least("left", F.col("block")[0]["left"]) >= needed)
+        (F.col("block_size") <= F.col("size")) & (
+            F.least("left", F.col("block")[0]["left"]) >= needed
+        )
     )
     early_enough = count_leading(F.col("block"), lambda entry: entry["left"] >= needed)
     unskipped = F.slice("block", 1, early_enough)["family"]
     pairs = reached.select("family", F.explode(unskipped).alias("found")).where("family <> found")
     return pairs.select(
-        F.least("family", "found").alias("family"), F.greatest("family", "found").alias("other_family")
+        F.least("family", "found").alias("family"), F.greatest("family", "found").alias(
+            "other_family"
+        )
     ).distinct()
 
 
@@ -280,3 +305,31 @@ def _pair_blocks(blocks: DataFrame, related: DataFrame) -> DataFrame:
         .join(contents.toDF("other_id", "other"), "other_id")
         .select("one", "other")
     )
+
+
+def _answer_twins(families: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``twin`` key with any link: its component's ``root`` and its linked documents."""
+    roots = component_roots(links.select("set_id", "hub")).toDF("set_id", "root")
+    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    return materialize(
+        families.join(partners, "set_id", "left")
+        .join(roots, "set_id", "left")
+        .where(F.col("twins_link") | (F.col("partners") > 0))
+        .select(
+            "twin",
+            F.coalesce("root", "set_id").alias("root"),
+            "partners",
+            F.when(F.col("twins_link"), F.col("copies")).alias("linked_twins"),
+        )
+    )
+
+
+def _answer_classes(classes: DataFrame, sets: DataFrame, twins: DataFrame) -> DataFrame:
+    """Per ``digest`` of a set: its component's ``root``, and the ``n_links`` of each document."""
+    linked = sets.select("set_id", "twin").join(twins, "twin")
+    n_links = F.coalesce("linked_twins", "copies") - 1 + F.zeroifnull("partners")
+    return materialize(
+        classes.join(linked, "set_id", "left").select(
+            "digest", F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links")
+        )
+    )

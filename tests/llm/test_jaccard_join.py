@@ -70,6 +70,13 @@ def test_groups_and_link_counts_match_all_pairs(spark, random, words, threshold,
     assert tuples(groups) == all_pairs(texts, words, threshold)
 
 
+@pytest.mark.parametrize(("words", "threshold"), [(5, 0.8), (2, 0.6)])
+def test_groups_are_the_same_without_counting_links(spark, random, words, threshold):
+    texts = tangled_texts(random)
+    groups = similarity_groups(documents(spark, texts), words, threshold, 8, count_links=False)
+    assert tuples(groups) == [row[:3] for row in all_pairs(texts, words, threshold)]
+
+
 def test_a_tie_links_and_very_long_texts_count_whole(shuffling_spark, random):
     words, long = [f"w{n}" for n in range(23)], prose(random, 60_000)
     texts = [" ".join(words), " ".join(words[:20]).upper(), " ".join(words[4:])]
@@ -78,16 +85,20 @@ def test_a_tie_links_and_very_long_texts_count_whole(shuffling_spark, random):
     assert [component for _, _, component, _ in groups] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, random, monkeypatch):
+def test_large_groups_of_close_copies_and_of_twins_need_no_comparisons(spark, random, monkeypatch):
     def counting(block_pairs, threshold):
-        compared.append(block_pairs.count())
+        compared.extend(tuples(block_pairs.select("one.members.set_id", "other.members.set_id")))
         return compare_blocks(block_pairs, threshold)
 
-    compared, compare_blocks, base = [], jaccard_join.compare_blocks, prose(random, 100)
+    compared, compare_blocks = [], jaccard_join.compare_blocks
     monkeypatch.setattr(jaccard_join, "compare_blocks", counting)
-    rows = documents(spark, [f"{base} page {n // 2}" for n in range(4000)])
-    groups = similarity_groups(rows, block_sets=16).groupBy("component_id", "n_links").count()
-    assert (tuples(groups), compared) == ([(0, 3999, 4000)], [0])
+    base, passage = prose(random, 400), prose(random, 100)
+    close = [base, *(edited(random, base, 1) for _ in range(1999))]
+    apart = [" ".join([passage, *(f"{n}.{word}" for word in range(18))]) for n in range(2000)]
+    groups = similarity_groups(documents(spark, close + apart), block_sets=16)
+    expected = [(0, 1999)] * 2000 + [(doc_id, 0) for doc_id in range(2000, 4000)]
+    assert tuples(groups.select("component_id", "n_links")) == expected
+    assert compared == [([2000], [2000])]
 
 
 def test_null_and_repeated_keys_and_clashing_columns(spark, random):
