@@ -8,7 +8,9 @@ text's own history instead, so texts are compressed in short segments that each
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,18 @@ _LEVEL = 3
 _RIDGE = 0.1
 
 
+class Dictionaries(NamedTuple):
+    """Two zstandard dictionaries of about the same size."""
+
+    good: bytes
+    bad: bytes
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the logistic curve that turns a text's ``evidence`` into a score."""
+    """Pairs of dictionaries, and the logistic curve that turns their ``evidence`` into a score."""
 
-    good_dictionary: bytes
-    bad_dictionary: bytes
+    dictionaries: tuple[Dictionaries, ...]
     intercept: float = 0.0
     difference_weight: float = 0.0
     novelty_weight: float = 0.0
@@ -41,16 +49,17 @@ class QualityModel:
 
         The difference is its size under the bad dictionary less that under the good one, over their
         sum. Novelty is its size in one piece over its size in segments. It corrects the score of a
-        text that repeats itself, which segments alone cannot show.
+        text that repeats itself, which segments alone cannot show. Both are means over the pairs.
         """
-        dictionaries = self.good_dictionary, self.bad_dictionary
-        layout = pa.struct([("difference", pa.float64()), ("novelty", pa.float64())])
+        dictionaries = list(map(tuple, self.dictionaries))
 
         @F.arrow_udf("difference DOUBLE, novelty DOUBLE")
         def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            good, bad = map(_compressor, dictionaries)
+            pairs = [list(map(_compressor, pair)) for pair in dictionaries]
             for texts in batches:
-                yield pa.array([_compare(data.as_py(), good, bad) for data in texts], layout)
+                found = [_compare(data.as_py(), *pair) for data in texts for pair in pairs]
+                means = np.reshape(found, (-1, len(pairs), 2)).mean(axis=1)
+                yield pa.StructArray.from_arrays(list(means.T), ["difference", "novelty"])
 
         return compress(or_empty(text).cast("binary"))
 
@@ -73,11 +82,13 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on up to ``max_examples`` documents, drawn by a hash, that are labelled 1 (good) or 0.
 
-    Half of them build the dictionaries, from at most ``sample_bytes`` of segments per label, drawn
-    from all over their texts. The other half calibrate the score; equal texts are never in both
-    halves. Null keys and other labels are ignored, and a repeated key counts once, with its lowest
-    label and greatest text. With no examples every score is 0.5, and with one label only, scores
-    lean to that label.
+    They are cut in two halves that share no text. Each half builds a pair of dictionaries, from at
+    most ``sample_bytes`` of segments per label, drawn from all over its texts. The score is then
+    calibrated on what each pair makes of the other half.
+
+    Null keys and other labels are ignored, and a repeated key counts once, with its lowest label
+    and greatest text. With no examples every score is 0.5, and with one label only, scores lean to
+    that label.
     """
     texts = documents.select(key, or_empty(text).cast("binary")).toDF("key", "data")
     known = labels.where(F.col(label).isin(0, 1)).select(key, label).toDF("key", "label")
@@ -85,22 +96,16 @@ def fit_quality_model(
     drawn_keys = F.broadcast(usable.orderBy(F.xxhash64("key")).limit(max_examples))
     examples = texts.join(drawn_keys, "key").groupBy("key", "label")
     sample = materialize(examples.agg(F.max("data").alias("data")))
-    builds = F.pmod(F.hash("data"), 2) == 0
-    segments = [
-        _draw_segments(sample.where(builds & (F.col("label") == one)), sample_bytes) for one in (
-            1,
-            0,
-        )
-    ]
-    # Dictionaries of unequal size would favor the label with more text.
-    size = min(dictionary_bytes, *(sum(map(len, drawn)) // 2 for drawn in segments))
-    model = QualityModel(*(_build_dictionary(drawn, size) for drawn in segments))
+    halves = [sample.where(F.pmod(F.hash("data"), 2) == half) for half in (0, 1)]
+
+    def build_and_try(building: DataFrame, trying: DataFrame) -> tuple[Dictionaries, list]:
+        pair = _build_pair(building, sample_bytes, dictionary_bytes)
+        found = QualityModel((pair,)).evidence(F.col("data").cast("string"))
+        return pair, trying.select("label", found["difference"], found["novelty"]).collect()
 
-    evidence = model.evidence(F.col("data").cast("string")).alias("found")
-    points = sample.where(~builds).select("label", evidence).select("label", "found.*").collect()
-    table = np.array(sorted(points), float).reshape(-1, 3)
-    intercept, difference, novelty = _calibrate(table[:, 1:], table[:, 0])
-    return replace(model, intercept=intercept, difference_weight=difference, novelty_weight=novelty)
+    pairs, points = zip(build_and_try(*halves), build_and_try(*reversed(halves)), strict=True)
+    table = np.array(sorted(chain(*points)), float).reshape(-1, 3)
+    return QualityModel(pairs, *_calibrate(table[:, 1:], table[:, 0]))
 
 
 def classify(
@@ -122,6 +127,13 @@ def keep_good(
     return documents.where(model.score(text) >= threshold)
 
 
+def _build_pair(sample: DataFrame, sample_bytes: int, dictionary_bytes: int) -> Dictionaries:
+    drawn = [_draw_segments(sample.where(F.col("label") == one), sample_bytes) for one in (1, 0)]
+    # Dictionaries of unequal size would favor the label with more text.
+    size = min(dictionary_bytes, *(sum(map(len, segments)) // 2 for segments in drawn))
+    return Dictionaries(*(_build_dictionary(segments, size) for segments in drawn))
+
+
 def _draw_segments(sample: DataFrame, total_bytes: int) -> list[bytes]:
     starts = F.sequence(F.lit(1), F.length("data"), F.lit(_SEGMENT_BYTES))
     cut = F.transform(starts, lambda start: F.substring("data", start, _SEGMENT_BYTES))
