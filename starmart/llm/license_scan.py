@@ -43,7 +43,7 @@ def scan_licenses(
     ``first_word``, ``last_word``, ``label`` and ``containment`` for every template of which it
     holds at least that share; a tie matches. Blocks are twice as long as the longest template and
     overlap by half, so no notice falls between two. A match is ``outdone`` if another template
-    explains its tokens better in the same block, as the right version of a license does.
+    explains its tokens better in the same place, as the right version of a license does.
 
     A null or empty text has no words and no findings. Every row gets its own result, even with a
     null or repeated key, and other columns are ignored.
@@ -154,9 +154,14 @@ def _join(blocks: DataFrame, sets: Sequence[tuple[str, set[str]]], share: Fracti
 
 
 def _per_row(matches: DataFrame) -> DataFrame:
+    """Each row's matches. A block may hold part of a notice, so its neighbors give rivals too."""
     containment = (F.size("common") / F.size("template")).alias("containment")
-    rivals = matches.groupBy("row", "block", "first_word", "last_word").agg(
-        F.collect_list(F.struct("label", "common", containment)).alias("rivals")
+    found = F.struct("block", "first_word", "last_word", "label", "common", containment)
+    around = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("center")
+    rivals = (
+        matches.select("row", around, found.alias("found"))
+        .groupBy("row", "center")
+        .agg(F.collect_list("found").alias("rivals"))
     )
 
     def describe(match: Column) -> Column:
@@ -167,13 +172,8 @@ def _per_row(matches: DataFrame) -> DataFrame:
             longer = (rival["containment"] == match["containment"]) & (shared == mine)
             return closer | (longer & (theirs > mine))
 
-        return F.struct(
-            "first_word",
-            "last_word",
-            match["label"].alias("label"),
-            match["containment"].alias("containment"),
-            F.exists("rivals", outdoes).alias("outdone"),
-        )
+        return match.dropFields("block", "common").withField("outdone", F.exists("rivals", outdoes))
 
-    described = rivals.select("row", F.explode(F.transform("rivals", describe)).alias("match"))
+    own = F.filter("rivals", lambda match: match["block"] == F.col("center"))
+    described = rivals.select("row", F.explode(F.transform(own, describe)).alias("match"))
     return described.groupBy("row").agg(F.sort_array(F.collect_set("match")).alias("blocks"))

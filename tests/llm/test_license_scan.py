@@ -75,6 +75,11 @@ def test_every_template_gives_its_own_label_alone_wherever_it_stands(spark, rand
     ]
 
 
+def test_the_part_of_a_notice_in_one_block_gives_no_label_of_its_own(spark, tmp_path):
+    texts = ["so " * words + "GNU General Public License, version 3" for words in range(100)]
+    assert {row.labels for row in labelled(spark, tmp_path, texts)} == {"gpl-3"}
+
+
 def test_phrases_reworded_notices_and_odd_texts(spark, random, tmp_path):
     reworded = TEMPLATES[0][1].replace("any person", "anybody").replace(", ", ",\n * ")
     texts = [
