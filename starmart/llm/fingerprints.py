@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.expressions import indexes, let, or_empty
 
-# Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# The gaps in these ranges are Thai, Lao, kana and Han. They are written without spaces, so each of
+# their characters is a word.
+_WORD = r"[!-\x{0DFF}\x{0F00}-\x{303F}\x{A000}-\x{10FFFF}]+|\S"
 
 
 def with_fingerprint(documents: DataFrame, k: int = 7, s: int = 2, text: str = "text") -> DataFrame:
@@ -30,30 +30,32 @@ def closed_syncmers(text: Column | str, k: int = 7, s: int = 2) -> Column:
     A tie for the least inner run counts if either edge is in it. A text that is too short to have a
     syncmer is one anchor, and a null text or one without words has none.
     """
-    if not 0 < s < k:
-        raise ValueError(f"The inner length must lie between 0 and k = {k}, unlike {s}")
+    if not 1 <= s <= k - 3:
+        raise ValueError(f"The inner length must be from 1 to k - 3 = {k - 3}, unlike {s}")
+    last = k - s
 
-    def anchors(words: Column) -> Column:
-        def run_hash(start: Column, length: int) -> Column:
-            return F.xxhash64(F.slice(words, start + 1, length))
+    def inner_hashes(words: Column) -> Column:
+        runs = words
+        for shift in range(1, s):
+            runs = F.zip_with(runs, _after(words, shift), lambda run, word: F.xxhash64(run, word))
+        return runs if s > 1 else F.transform(words, lambda word: F.xxhash64(word))
 
-        def closed_starts(inner: Column) -> Column:
-            def is_closed(at: Column) -> Column:
-                least = F.array_min(F.slice(inner, at + 1, k - s + 1))
-                return F.least(inner[at], inner[at + (k - s)]) == least
+    def anchors(inner: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            between = (inner[at + n] for n in range(1, last))
+            return F.least(inner[at], inner[at + last]) <= F.least(*between)
 
-            return F.filter(indexes(F.size(words) - (k - 1)), is_closed)
+        def anchor(at: Column) -> Column:
+            return _anchor(at, F.xxhash64(*(inner[at + n] for n in (*range(0, last, s), last))))
 
-        inner = F.transform(indexes(F.size(words) - (s - 1)), lambda at: run_hash(at, s))
-        chosen = F.transform(let(inner, closed_starts), lambda at: _anchor(at, run_hash(at, k)))
-        whole = F.array(_anchor(F.lit(0), F.xxhash64(words)))
-        return let(
-            chosen,
-            lambda found: F.when((F.size(found) == 0) & (F.size(words) > 0), whole).otherwise(found),
-        )
+        def at_least_one(found: Column) -> Column:
+            whole = F.array(_anchor(F.lit(0), F.xxhash64(inner)))
+            return F.when((F.size(found) == 0) & (F.size(inner) > 0), whole).otherwise(found)
 
-    words = F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
-    return let(F.transform(words, lambda word: F.xxhash64(word)), anchors)
+        starts = F.filter(indexes(F.size(inner) - (k - 1)), is_closed)
+        return let(F.transform(starts, anchor), at_least_one)
+
+    return let(let(F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0), inner_hashes), anchors)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -110,10 +112,12 @@ def _tagged(kmer_hash: Column, side: int, at: Column) -> Column:
     return F.struct(kmer_hash.alias("hash"), F.lit(side).alias("side"), at.alias("at"))
 
 
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
+
+
 def _features(anchors: Column) -> Column:
-    def step(at: Column) -> Column:
-        here, there = anchors[at], anchors[at + 1]
+    def step(here: Column, there: Column) -> Column:
         return F.xxhash64(here["hash"], there["hash"], there["position"] - here["position"])
 
-    steps = F.transform(indexes(F.size(anchors) - 1), step)
-    return F.array_union(anchors["hash"], steps)
+    return F.array_union(anchors["hash"], F.zip_with(anchors, _after(anchors, 1), step))

@@ -28,8 +28,7 @@ def compared(spark, compare, pairs):
 def test_anchors_are_the_runs_whose_least_inner_run_is_at_an_edge(spark, random):
     words = random.choices("abcd", k=300)
     pairs = frame(spark, [(a, b) for a in "abcd" for b in "abcd"], "a STRING, b STRING")
-    pair_hash = F.xxhash64(F.array(F.xxhash64("a"), F.xxhash64("b")))
-    order = dict(pairs.select(F.concat("a", "b"), pair_hash).collect())
+    order = dict(pairs.select(F.concat("a", "b"), F.xxhash64("a", "b")).collect())
     inner = [order["".join(words[at : at + 2])] for at in range(299)]
     expected = [at for at in range(294) if min(inner[at : at + 6]) in (inner[at], inner[at + 5])]
     (anchors,) = fingerprints(spark, [" ".join(words)])
