@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers, in Spark SQL alone.
 
-A k-mer, here a run of ``k`` words, is a closed syncmer if the least of its inner runs of ``s`` words
-is its first or its last (Edgar, "Syncmers are more sensitive than minimizers", 2021). That depends
-on the k-mer alone, so a passage has the same anchors wherever it stands. About two in ``k - s + 1``
-k-mers are anchors, and two texts that share ``2k - s - 1`` words in a row share one.
+A k-mer, here a run of ``k`` words, is a closed syncmer if the least of its inner runs of ``s``
+words is its first or its last (Edgar, "Syncmers are more sensitive than minimizers", 2021). That
+depends on the k-mer alone, so a passage has the same anchors wherever it stands. About two in ``k -
+s + 1`` k-mers are anchors, and two texts that share ``2k - s - 1`` words in a row share one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +71,9 @@ def likeness(one: Column, other: Column) -> Column:
         return F.coalesce(F.try_divide(2 * shared, F.size(mine) + F.size(theirs)), F.lit(1.0))
 
     return let(
-        let(one, _features), lambda mine: let(let(other, _features), lambda theirs: dice(mine, theirs))
+        let(one, _features), lambda mine: let(
+            let(other, _features), lambda theirs: dice(mine, theirs)
+        )
     )
 
 

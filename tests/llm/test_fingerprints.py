@@ -37,7 +37,9 @@ def test_anchors_are_the_runs_whose_least_inner_run_is_at_an_edge(spark, random)
 
 def test_a_passage_has_the_same_anchors_in_any_context(spark, random):
     passage = prose(random, 60)
-    alone, inside = fingerprints(spark, [passage, f"{prose(random, 17)}\n{passage} {prose(random, 9)}"])
+    alone, inside = fingerprints(
+        spark, [passage, f"{prose(random, 17)}\n{passage} {prose(random, 9)}"]
+    )
     assert [(at - 17, kmer) for at, kmer in inside if 17 <= at <= 17 + 60 - 7] == alone
 
 
@@ -63,15 +65,22 @@ def test_likeness_follows_the_shared_part(spark, random):
 
 def test_a_copied_passage_matches_at_a_constant_distance(spark, random):
     passage = prose(random, 80)
-    pairs = [(f"{prose(random, 5)} {passage}", f"{prose(random, 30)} {passage} {passage}"), (None, "a")]
+    pairs = [
+        (f"{prose(random, 5)} {passage}", f"{prose(random, 30)} {passage} {passage}"),
+        (None, "a"),
+    ]
     copied, nothing = compared(spark, matching_positions, pairs)
     assert len(copied) > 15 and {there - here for here, there in copied} == {25}
     assert nothing == []
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
-    rows = with_clashes(frame(spark, [(None, "a b")] * 2, COLUMNS), "fingerprint", "position", "hash")
-    first, second = tuples(with_fingerprint(rows).select("hash", fingerprint_text(F.col("fingerprint"))))
+    rows = with_clashes(
+        frame(spark, [(None, "a b")] * 2, COLUMNS), "fingerprint", "position", "hash"
+    )
+    first, second = tuples(
+        with_fingerprint(rows).select("hash", fingerprint_text(F.col("fingerprint")))
+    )
     assert first == second and first[0] == "extra" and first[1].startswith("0:")
     assert with_fingerprint(rows.limit(0)).isEmpty()
 
