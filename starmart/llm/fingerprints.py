@@ -66,15 +66,11 @@ def likeness(one: Column, other: Column) -> Column:
     same anchors in other places count half.
     """
 
-    def dice(mine: Column, theirs: Column) -> Column:
-        shared = F.size(F.array_intersect(mine, theirs))
-        return F.coalesce(F.try_divide(2 * shared, F.size(mine) + F.size(theirs)), F.lit(1.0))
-
-    return let(
-        let(one, _features), lambda mine: let(
-            let(other, _features), lambda theirs: dice(mine, theirs)
-        )
-    )
+    def dice(both: Column) -> Column:
+        shared = F.size(F.array_intersect(both[0], both[1]))
+        return F.coalesce(F.try_divide(2 * shared, F.size(both[0]) + F.size(both[1])), F.lit(1.0))
+
+    return let(F.transform(F.array(one, other), _features), dice)
 
 
 def matching_positions(one: Column, other: Column) -> Column:

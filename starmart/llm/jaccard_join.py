@@ -4,8 +4,8 @@ The two kinds of skipping follow Wang, Qin, Lin, Zhang and Chang, "Leveraging Se
 Set Similarity Join" (2017). No step samples or caps anything:
 
 1. A document with too many shingles that no other has cannot link, and is done.
-2. Equal sets become one, and each set's tokens are ordered from the rarest on. Twins, which differ
-   only in as many tokens of their own, take their answers from one of them.
+2. Equal sets become one, and each set's tokens are ordered from the rarest on. Twins, which have
+   one size and differ only in tokens that no other set has, take their answers from one of them.
 3. Each set joins the family of a pivot that shares a token of its prefix, and is stored as its
    difference from that pivot. A large group of near copies ends up in a few families.
 4. The prefix index lists families instead of sets. A token's list is cut into blocks by set size,
@@ -40,6 +40,9 @@ _SETTINGS = {
 # The size of a document that the first step could not settle.
 _OPEN = -1
 
+# The first step looks at so many times the share of tokens that it needs to find unique.
+_SCREEN_MARGIN = 1.7
+
 _MEMBER = ("set_id", "size", "copies", "added", "missing")
 
 # A member weighs this much plus the tokens of its difference, which bounds a block both ways.
@@ -126,7 +129,7 @@ def _screen(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
     rest rule it out. A fixed part of the hash values, somewhat above that rest, shows enough of
     them for most texts, which spares shuffling the other tokens. Whatever it leaves open goes on.
     """
-    low_tokens = shingle_sets(texts, words, hash_share=float(1.7 * (1 - share)))
+    low_tokens = shingle_sets(texts, words, hash_share=_SCREEN_MARGIN * float(1 - share))
     owner = (F.max(name).alias(name) for name in ("doc_id", "size"))
     tokens = low_tokens.select("doc_id", "size", F.explode("tokens").alias("token"))
     owners = tokens.groupBy("token").agg(F.count("*").alias("sets"), *owner)
@@ -201,9 +204,8 @@ def _form_families(sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _pivots(sets: DataFrame) -> DataFrame:
-    return sets.select("set_id", F.sort_array("tokens"), "size").toDF(
-        "family", "pivot", "pivot_size"
-    )
+    pivots = sets.select("set_id", F.sort_array("tokens"), "size")
+    return pivots.toDF("family", "pivot", "pivot_size")
 
 
 def _differences(
@@ -261,7 +263,7 @@ def _probe_index(prefixes: DataFrame, share: Fraction) -> DataFrame:
     left from that position on. Two sets whose first common token this is overlap by no more than
     either has left.
     """
-    left = (F.col("shared") - F.col("index")).alias("left")
+    left = F.col("shared") - F.col("index")
     entries = materialize(
         prefixes.groupBy("token", "family").agg(
             F.min("size").alias("size"), F.max(left).alias("left")
@@ -272,19 +274,14 @@ def _probe_index(prefixes: DataFrame, share: Fraction) -> DataFrame:
         entries.groupBy("token", F.col("size").alias("block_size")).agg(by_position.alias("block"))
     )
     needed = ceil_share(F.col("size") + F.col("block_size"), share / (1 + share))
-    reached = entries.join(index, "token").where(
-        (F.col("block_size") <= F.col("size")) & (
-            F.least("left", F.col("block")[0]["left"]) >= needed
-        )
-    )
+    # Each pair is found from its larger side. A block is skipped whole if its head cannot do.
+    can_overlap = F.least("left", F.col("block")[0]["left"]) >= needed
+    reached = entries.join(index, "token").where("block_size <= size").where(can_overlap)
     early_enough = count_leading(F.col("block"), lambda entry: entry["left"] >= needed)
     unskipped = F.slice("block", 1, early_enough)["family"]
     pairs = reached.select("family", F.explode(unskipped).alias("found")).where("family <> found")
-    return pairs.select(
-        F.least("family", "found").alias("family"), F.greatest("family", "found").alias(
-            "other_family"
-        )
-    ).distinct()
+    in_order = pairs.select(F.least("family", "found"), F.greatest("family", "found"))
+    return in_order.toDF("family", "other_family").distinct()
 
 
 def _pair_blocks(blocks: DataFrame, related: DataFrame) -> DataFrame:

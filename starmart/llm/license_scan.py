@@ -65,9 +65,10 @@ def scan_licenses(
     stride = max(len(_words(wording)) for _, wording in templates)
     matches = _join(_blocks(scanned, stride), sets, exact_share(containment))
     return scanned.join(_per_row(matches), "row", "left").select(
-        F.col("key").alias(key), "n_words", "phrases", F.coalesce("blocks", F.array()).alias(
-            "blocks"
-        )
+        F.col("key").alias(key),
+        "n_words",
+        "phrases",
+        F.coalesce("blocks", F.array()).alias("blocks"),
     )
 
 
