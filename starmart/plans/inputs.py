@@ -44,8 +44,7 @@ SCHEMAS = {
     ),
 }
 
-_STAR_TABLES = (tables.FACT, tables.DIM_DATE, tables.DIM_COUNTRY, tables.DIM_SOURCE)
-STAR_INPUTS = {table.name.removeprefix("dw."): table for table in _STAR_TABLES}
+STAR_INPUTS = {table.name.removeprefix("dw."): table for table in tables.STAR}
 _LOADED_INPUTS = {"energy_raw": tables.RAW, **STAR_INPUTS}
 
 
@@ -67,7 +66,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 def loaded_star(stored: StoredTables) -> Star:
     """The star of a load, or of a warehouse's snapshot."""
-    return _star(stored, map(stored.read, _STAR_TABLES))
+    return _star(stored, map(stored.read, tables.STAR))
 
 
 def _read_input(stored: StoredTables, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.energy import EXTRACT_COLUMNS, MISSING_TOKENS
 from starmart.plans.inputs import read_table
-from starmart.scratch import materialize, scratch_scope
-from starmart.sources.deliveries import OTHER_COLUMNS, DeliveredFiles, Delivery, read_records
+from starmart.scratch import scratch_scope
+from starmart.sources.deliveries import OTHER_COLUMNS, DeliveredFiles, Delivery
 from starmart.sources.warehouse import Load, Warehouse
 
 
@@ -35,15 +35,9 @@ def store_landed(load: Load, delivery: Delivery | DeliveredFiles, *more_columns:
 
 def delivered_files(
     spark: SparkSession, path: str, delimiter: str = ",", multiline: bool = False
-) -> Delivery | DeliveredFiles:
-    """The headed CSV files at a path, folder or glob.
-
-    With ``multiline``, quoted text may hold line breaks. One stray quote then spoils the rest of
-    its file rather than one line, so it is off unless a delivery needs it.
-    """
-    if multiline:
-        return Delivery(materialize(read_records(spark, path)), MISSING_TOKENS, delimiter)
-    return DeliveredFiles(spark, path, MISSING_TOKENS, delimiter)
+) -> DeliveredFiles:
+    """The headed CSV files of the extract at a path, folder or glob."""
+    return DeliveredFiles(spark, path, MISSING_TOKENS, delimiter, multiline)
 
 
 def land(

@@ -1,15 +1,19 @@
 """The whole refresh as a sequence of steps that can be stopped and resumed."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.operators.reshape import labeled_union
 from starmart.plans import tables
+from starmart.plans.audits.row_counts import (
+    ROW_COUNTS,
+    ROW_COUNTS_EXPORT,
+    control_totals,
+    store_row_counts,
+)
 from starmart.plans.energy import DEFAULT_LOAD_TIME
 from starmart.plans.inputs import loaded_star, read_extract
 from starmart.plans.load import landing, staging
@@ -20,30 +24,14 @@ from starmart.plans.reports.publishing import EXPORTS, REPORTS, store_reports
 from starmart.plans.reports.summary import store_summary
 from starmart.sources.deliveries import DeliveredFiles, Delivery
 from starmart.sources.exports import Export, write_exports
-from starmart.sources.warehouse import Load, Table, Warehouse
+from starmart.sources.warehouse import Load, Warehouse
 
 # Each step's actions are independent of each other, and run side by side.
 Steps = dict[str, list[Callable[[Load], None]]]
 
-ROW_COUNTS = Table("analytics.validation_row_counts")
-_ROW_COUNTS_EXPORT = Export(ROW_COUNTS, ("object_name",), single_file=True)
-
 REFRESHED = (*tables.LOADED_LAYERS, tables.ANNUAL_SUMMARY, *REPORTS)
 
 
-def control_totals(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each table's ``row_count``, and its ``total_twh`` if it has a generation column."""
-
-    def totals(rows: DataFrame) -> DataFrame:
-        generation = F.col("electricity_twh") if "electricity_twh" in rows.columns else F.lit(None)
-        return rows.agg(
-            F.count("*").alias("row_count"), F.sum(generation.cast("double")).alias("total_twh")
-        )
-
-    by_name = {table.name: totals(rows) for table, rows in contents.items()}
-    return labeled_union(by_name, "object_name")
-
-
 def star_steps(extract: Callable[[Load], DataFrame], loaded_at: datetime) -> Steps:
     """The steps from a text extract to a loaded star."""
     return {
@@ -63,7 +51,7 @@ def warehouse_steps(extract: Callable[[Load], DataFrame], loaded_at: datetime) -
     steps["screening"] += [store_metrics, store_observations]
     steps["reports"] = [
         lambda load: store_reports(load, loaded_star(load)),
-        lambda load: _store_row_counts(load, extract(load)),
+        lambda load: store_row_counts(load, extract(load)),
     ]
     return steps
 
@@ -119,7 +107,7 @@ def refresh_warehouse(
         "landing": [partial(_store_raw, source=source)],
         **warehouse_steps(lambda load: load.read(tables.RAW), loaded_at),
     }
-    run_steps(warehouse.load(run_id), steps, stop_after, (*EXPORTS, _ROW_COUNTS_EXPORT))
+    run_steps(warehouse.load(run_id), steps, stop_after, (*EXPORTS, ROW_COUNTS_EXPORT))
 
 
 def refresh_totals(warehouse: Warehouse) -> DataFrame:
@@ -170,8 +158,8 @@ def audit_row_counts(
     raw, warehouse = read_extract(spark, data_dir), Warehouse(spark, location)
     steps = star_steps(lambda _: raw, loaded_at)
     steps["screening"] += [store_metrics, store_observations]
-    steps["row_counts"] = [partial(_store_row_counts, raw=raw)]
-    run_steps(warehouse.load(), steps, exports=[_ROW_COUNTS_EXPORT])
+    steps["row_counts"] = [partial(store_row_counts, raw=raw)]
+    run_steps(warehouse.load(), steps, exports=[ROW_COUNTS_EXPORT])
     return warehouse.read(ROW_COUNTS)
 
 
@@ -180,8 +168,3 @@ def _store_raw(load: Load, source: Delivery | DeliveredFiles | DataFrame) -> Non
         load.write(tables.RAW, source)
     else:
         landing.store_landed(load, source)
-
-
-def _store_row_counts(load: Load, raw: DataFrame) -> None:
-    layers = {t: raw if t == tables.RAW else load.read(t) for t in tables.LOADED_LAYERS}
-    load.write(ROW_COUNTS, control_totals(layers).drop("total_twh"))

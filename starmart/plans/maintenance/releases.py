@@ -101,7 +101,7 @@ def apply_release(warehouse: Warehouse, raw: DataFrame, loaded_at: datetime) ->
     load.upsert(tables.COUNTRY_YEARS, COUNTRY_YEAR, accepted)
     merged, stored = load.read(tables.COUNTRY_YEARS), star.dimension("dim_country")
     countries = materialize(accepted.select(*COUNTRY).distinct())
-    snapshots = band_snapshots(lookup(merged, countries, COUNTRY, "left_semi"))
+    snapshots = band_snapshots(merged.join(countries, list(COUNTRY), "left_semi"))
     versions = materialize(scd2.restate_dimension(stored, snapshots, COUNTRY_HISTORY))
     concurrently(
         load.spark,

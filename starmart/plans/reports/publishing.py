@@ -13,6 +13,7 @@ from starmart.operators.star import Star
 from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.audits import integrity
+from starmart.plans.audits.row_counts import ROW_COUNTS, ROW_COUNTS_EXPORT, recount_star
 from starmart.plans.inputs import read_star
 from starmart.plans.reports import generation
 from starmart.plans.reports.adoption import solar_retention
@@ -98,8 +99,12 @@ def publish_with_reports(
 ) -> None:
     """Publish a load together with the star's summary and reports, then replace their exports."""
     store_reports(load, star, update_summary)
+    exports = EXPORTS
+    if ROW_COUNTS in load:
+        recount_star(load)
+        exports += (ROW_COUNTS_EXPORT,)
     load.publish()
-    write_exports(load.warehouse, *EXPORTS)
+    write_exports(load.warehouse, *exports)
 
 
 def export_totals(warehouse: Warehouse) -> DataFrame:

@@ -65,4 +65,5 @@ UNCHECKED_FACT = unchecked(FACT)
 
 ANNUAL_SUMMARY = Table("dw.fact_energy_generation_annual_grouped", partition_by="year")
 
+STAR = (FACT, DIM_DATE, DIM_COUNTRY, DIM_SOURCE)
 LOADED_LAYERS = (RAW, STAGED, METRICS, OBSERVATIONS, DIM_DATE, DIM_COUNTRY, DIM_SOURCE, FACT)

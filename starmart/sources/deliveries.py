@@ -149,15 +149,23 @@ class Delivery:
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """A ``Delivery`` that is landed straight from a path, without first numbering its lines."""
+    """A ``Delivery`` that is landed straight from a path, folder or glob.
+
+    With ``multiline``, quoted text may hold line breaks. That takes more passes, and one stray
+    quote then spoils the rest of its file rather than one line.
+    """
 
     spark: SparkSession
     path: str
     missing: Sequence[str] = ("",)
     delimiter: str = ","
+    multiline: bool = False
 
     def land(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """As ``Delivery.land``. The lines get their numbers from the one stored, parsed copy."""
+        if self.multiline:
+            whole_records = materialize(read_records(self.spark, self.path))
+            return Delivery(whole_records, self.missing, self.delimiter).land(columns)
         lines = locate_records(_scan(self.spark, self.path))
         first_lines = lines.where("_split = 0").groupBy("file_name")
         headers = first_lines.agg(F.min_by("line_text", "_place").alias("line_text"))

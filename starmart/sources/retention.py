@@ -1,6 +1,7 @@
 """Releasing the storage that loads leave behind in a warehouse."""
 
 import math
+import threading
 import time
 from collections.abc import Iterator
 from datetime import timedelta
@@ -19,6 +20,8 @@ from starmart.sources.warehouse import (
 
 DEFAULT_GRACE = timedelta(days=1)
 
+_expiring = threading.Lock()
+
 
 class Leftover(NamedTuple):
     """A ``path`` in a warehouse that is of no more use. Bookkeeping belongs to no ``table``."""
@@ -55,9 +58,10 @@ def expire(warehouse: Warehouse, grace: timedelta = DEFAULT_GRACE) -> list[Lefto
 
     Those of earlier processes stay listed, for the owner of the storage to remove.
     """
-    own = [found for found in leftovers(warehouse, grace) if warehouse.folder.owns(found.path)]
-    for found in own:
-        warehouse.folder.remove(found.path)
+    with _expiring:
+        own = [found for found in leftovers(warehouse, grace) if warehouse.folder.owns(found.path)]
+        for found in own:
+            warehouse.folder.remove(found.path)
     return own
 
 

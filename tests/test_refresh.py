@@ -186,6 +186,8 @@ def test_a_release_ends_with_the_values_of_a_full_rebuild(spark, loaded, tmp_pat
     for table in (*publishing.REPORTS, tables.ANNUAL_SUMMARY, tables.DIM_DATE):
         assert_same_rows(released.read(table), rebuilt.read(table))
     assert_same_rows(*(read_export(one, publishing.SHARES) for one in (released, rebuilt)))
+    counts = (read_export(one, refresh.ROW_COUNTS) for one in (released, rebuilt))
+    assert_same_rows(*(rows.where("object_name LIKE 'dw.%'") for rows in counts))
     columns = ("country_name", "year", "source_code", "electricity_twh", "start_year", "end_year")
     assert_same_rows(*(loaded_star(one).flatten(*columns) for one in (released, rebuilt)))
 

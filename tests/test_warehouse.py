@@ -130,9 +130,8 @@ def test_fifty_batches_leave_few_folders_and_the_right_rows(spark, warehouse, ro
         assert max(len(load.parts(PLAIN)), len(load.parts(log))) <= 6
     register_views(warehouse)
     assert len(warehouse.parts(PLAIN)) > 1 and warehouse.read(log).count() == 150
-    assert tuples(warehouse.read(PLAIN)) == tuples(spark.table(PLAIN.name)) == sorted(
-        expected.items()
-    )
+    for stored in (warehouse.read(PLAIN), spark.table(PLAIN.name)):
+        assert tuples(stored) == sorted(expected.items())
 
 
 def test_the_files_of_a_partition_are_sorted(shuffling_spark, tmp_path):
