@@ -40,9 +40,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the table can be read column by column and tells the optimizer its real size.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, spark, _scratch_folder(spark))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables made on the way."""
     folder = _scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope():
+        return _store(build(), spark, folder)
 
 
 @contextmanager
@@ -62,6 +67,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     if (scope := _scope.get()) is None:
         return new_folder(spark, "scratch")

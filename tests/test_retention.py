@@ -11,7 +11,7 @@ from starmart.parallel import concurrently
 from starmart.plans import tables
 from starmart.plans.load.refresh import run_steps
 from starmart.plans.maintenance.expiry import rows_on_storage, warehouse_expire
-from starmart.scratch import materialize, scratch_scope
+from starmart.scratch import materialize, materialize_result, scratch_scope
 from starmart.sources.retention import expire, leftovers
 from starmart.sources.warehouse import Table, Warehouse
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -87,6 +87,13 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert exists(outside) and not any(map(exists, inside))
 
 
+def test_a_result_outlives_the_scratch_tables_behind_it(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/scratch-*"))
+    result = materialize_result(spark, lambda: materialize(materialize(spark.range(3))))
+    assert (result.count(), len(set(scratch.glob("*/scratch-*")) - before)) == (3, 1)
+
+
 def test_a_whole_warehouse_keeps_one_copy_of_its_second_load(spark, odd_dir):
     report = warehouse_expire(spark, odd_dir, loaded_at=datetime(2027, 1, 1)).toArrow()
     expected = run_sql(statements()["warehouse_refresh"], odd_dir)
