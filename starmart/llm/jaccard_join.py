@@ -18,6 +18,7 @@ sides, so adaptive execution splits their large partitions, and families are cut
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from starmart.llm.expressions import ceil_share, count_leading, exact_share, or_
 from starmart.llm.set_blocks import compare_blocks
 from starmart.llm.shingles import shingle_sets
 from starmart.operators.components import component_roots
-from starmart.scratch import materialize
+from starmart.scratch import materialize, materialize_result
 from starmart.session import temporary_settings
 
 _SETTINGS = {
@@ -70,30 +71,11 @@ def similarity_groups(
     its texts. Each row with a null key is returned unlinked, with a null component. Other columns
     are ignored.
     """
-    share = exact_share(threshold)
+    spark, share = documents.sparkSession, exact_share(threshold)
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), or_empty(text).alias("text"))
-    named = texts.where(F.isnotnull("doc_id"))
-    with temporary_settings(documents.sparkSession, _SETTINGS):
-        screened = materialize(_screen(named, words, share))
-        still_open = named.join(screened.where(F.col("size") == _OPEN), "doc_id", "left_semi")
-        sets = materialize(shingle_sets(_one_per_key(still_open, "doc_id", "text"), words))
-        classes = materialize(_merge_equal(sets))
-        ordered = _order_tokens(classes, share)
-        families = _form_families(ordered, share)
-        members = _differences(ordered, families, share, count_links)
-        related = _probe_index(_prefixes(ordered, share).join(families, "set_id"), share)
-        block_pairs = _pair_blocks(_cut_blocks(members, ordered, block_sets), related)
-        links = materialize(compare_blocks(block_pairs, share).unionByName(_link_cores(members)))
-        answers = _answer_classes(classes, ordered, _answer_twins(families, links))
-    loners = screened.where(F.col("size") != _OPEN)
-    nameless = shingle_sets(texts.where(F.isnull("doc_id")), words).select("doc_id", "size")
-    answered = sets.drop("tokens").join(answers, "digest", "left")
-    groups = answered.unionByName(loners.union(nameless), allowMissingColumns=True).select(
-        F.col("doc_id").alias(key),
-        F.col("size").cast("long").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    with temporary_settings(spark, _SETTINGS):
+        join = partial(_join, texts, words, share, block_sets, count_links)
+        groups = materialize_result(spark, join).withColumnRenamed("doc_id", key)
     return groups if count_links else groups.drop("n_links")
 
 
@@ -114,6 +96,34 @@ def drop_near_duplicates(
     return documents.where(F.isnull(key)).unionByName(_one_per_key(kept, key, text))
 
 
+def _join(
+    texts: DataFrame, words: int, share: Fraction, block_sets: int, count_links: bool
+) -> DataFrame:
+    named = texts.where(F.isnotnull("doc_id"))
+    screened = materialize(_screen(named, words, share))
+    still_open = named.join(screened.where(F.col("size") == _OPEN), "doc_id", "left_semi")
+    sets = materialize(shingle_sets(_one_per_key(still_open, "doc_id", "text"), words))
+    classes = materialize(_merge_equal(sets))
+    ordered = _order_tokens(classes, share)
+
+    families = _form_families(ordered, share)
+    members = _differences(ordered, families, share, count_links)
+    related = _probe_index(_prefixes(ordered, share).join(families, "set_id"), share)
+    block_pairs = _pair_blocks(_cut_blocks(members, ordered, block_sets), related)
+    links = materialize(compare_blocks(block_pairs, share).unionByName(_link_cores(members)))
+
+    answers = _answer_classes(classes, ordered, _answer_twins(families, links))
+    answered = sets.drop("tokens").join(answers, "digest", "left")
+    loners = screened.where(F.col("size") != _OPEN)
+    nameless = shingle_sets(texts.where(F.isnull("doc_id")), words).select("doc_id", "size")
+    return answered.unionByName(loners.union(nameless), allowMissingColumns=True).select(
+        "doc_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("root", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
 def _one_per_key(rows: DataFrame, key: str, text: str) -> DataFrame:
     """The row with the greatest text of each key. Spark also applies this before the shuffle."""
     rank = "_" * max(map(len, rows.columns)) + "rank"
