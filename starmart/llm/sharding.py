@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from starmart.llm.ordering import with_total_before
-from starmart.scratch import materialize
+from starmart.scratch import materialize, materialize_result
 
 
 def assign_shards(
@@ -41,24 +41,19 @@ def assign_shards(
         raise ValueError("A k-d tree needs at least one dimension")
     columns = [F.col(one) if isinstance(one, str) else one for one in dimensions]
     types = [field.dataType for field in rows.select(*columns).schema]
-    points = materialize(
-        rows.select(
-            F.struct("*").alias("whole"),
-            F.array(*map(_coordinate, columns, types)).alias("point"),
-            F.greatest(F.col(size).cast("long"), F.lit(0)).alias("weight"),
-            F.col(key).alias("key"),
-            F.monotonically_increasing_id().alias("row"),
-            F.lit(0).alias("shard"),
-        )
+    points = rows.select(
+        F.struct("*").alias("whole"),
+        F.array(*map(_coordinate, columns, types)).alias("point"),
+        F.greatest(F.col(size).cast("long"), F.lit(0)).alias("weight"),
+        F.col(key).alias("key"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    total, ranges = points.agg(F.zeroifnull(F.sum("weight")), _widths(len(columns))).first()
-    shards = shards or max(1, -(-total // target_bytes))
 
-    # A node is the run of shards below it, from ``shard`` up to but without ``end``.
-    nodes = points.withColumn("end", F.lit(shards))
-    for _ in range((shards - 1).bit_length()):
-        nodes = _split(nodes, ranges, total / shards)
-    return _number_slots(nodes, rows.drop("shard", "slot").columns)
+    def assign() -> DataFrame:
+        leaves = _grow_tree(materialize(points), len(columns), target_bytes, shards)
+        return _number_slots(leaves, rows.drop("shard", "slot").columns)
+
+    return materialize_result(rows.sparkSession, assign)
 
 
 def write_shards(rows: DataFrame, assigned: DataFrame, path: str, key: str = "doc_id") -> None:
@@ -87,6 +82,24 @@ def _widths(dimensions: int) -> Column:
     return F.array(*(F.zeroifnull(F.max(along) - F.min(along)) for along in axes))
 
 
+def _grow_tree(
+    points: DataFrame, dimensions: int, target_bytes: int | None, shards: int | None
+) -> DataFrame:
+    """The points with the ``shard`` of their leaf. A level's tables go once the next is stored."""
+    total, ranges = points.agg(F.zeroifnull(F.sum("weight")), _widths(dimensions)).first()
+    leaves = shards or max(1, -(-total // target_bytes))
+
+    def level(depth: int) -> DataFrame:
+        if depth == 0:
+            # A node is the run of shards below it, from ``shard`` up to but without ``end``.
+            return points.withColumns({"shard": F.lit(0), "end": F.lit(leaves)})
+        return materialize_result(
+            points.sparkSession, lambda: _split(level(depth - 1), ranges, total / leaves)
+        )
+
+    return level((leaves - 1).bit_length())
+
+
 def _split(nodes: DataFrame, ranges: list[float], shard_bytes: float) -> DataFrame:
     """Halve each node's shards, and cut its rows where the bytes for the lower half run out.
 
@@ -106,7 +119,7 @@ def _split(nodes: DataFrame, ranges: list[float], shard_bytes: float) -> DataFra
         "shard": F.when(is_upper, middle).otherwise(first),
         "end": F.when(is_upper, end).otherwise(middle),
     }
-    return materialize(summed.withColumns(halves).select(*nodes.columns))
+    return summed.withColumns(halves).select(*nodes.columns)
 
 
 def _number_slots(leaves: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.queries import TOKENIZER_FILE
+from starmart.scratch import shared_folder
+from starmart.sources.files import Folder
 from tests.samples import frame
 
 COLUMNS = "doc_id BIGINT, text STRING"
@@ -28,22 +30,7 @@ ODD_TEXTS = [
     "line\nline\n\nline\r\n line\n \n ",
 ]
 
-_SYLLABLES = [
-    "an",
-    "ber",
-    "cor",
-    "du",
-    "el",
-    "fin",
-    "ga",
-    "ho",
-    "is",
-    "lum",
-    "no",
-    "ré",
-    "st",
-    "ti",
-]
+_SYLLABLES = "an ber cor du el fin ga ho is lum no ré st ti".split()
 
 
 def prose(random: Random, words: int) -> str:
@@ -115,3 +102,8 @@ def runs_python(rows: DataFrame) -> bool:
     """Whether computing the rows would start a Python worker."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|InArrow|InPandas|ExistingRDD", plan))
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the session's scratch tables that are on storage now."""
+    return set(Folder(spark, shared_folder(spark)).names("starmart/scratch-*"))

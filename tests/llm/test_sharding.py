@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm.queries import document_shards
 from starmart.llm.sharding import assign_shards, write_shards
 from tests.comparing import tuples
-from tests.llm.corpus import runs_python, stored_texts, with_clashes
+from tests.llm.corpus import runs_python, scratch_tables, stored_texts, with_clashes
 from tests.samples import frame
 
 ROWS = "doc_id BIGINT, size BIGINT, x DOUBLE, source STRING"
@@ -33,6 +33,13 @@ def test_a_grid_is_cut_into_squares(spark):
     assert tuples(cells) == [(shard, 16, 3, 3) for shard in range(16)]
 
 
+def test_only_the_result_stays_on_storage(spark):
+    before = scratch_tables(spark)
+    rows = spark.range(8).selectExpr("id AS doc_id", "1 AS size")
+    assert shard_bytes(assign_shards(rows, ["doc_id"], shards=4)) == dict.fromkeys(range(4), 2)
+    assert len(scratch_tables(spark) - before) == 1
+
+
 def test_medians_are_weighted_by_size(spark):
     rows = frame(spark, [(n, size, float(n), "a") for n, size in enumerate([6, 1, 2, 3])], ROWS)
     assigned = assign_shards(rows, ["source", "x"], shards=2).select("doc_id", "shard", "slot")
