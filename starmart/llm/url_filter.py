@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import constant, or_empty, with_fields
+from starmart.operators.joins import lookup
+from starmart.scratch import materialize
 
 BLOCKING_WEIGHT = 10
 
@@ -33,6 +35,7 @@ TERM_WEIGHTS = {
 }
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULES = "ARRAY<STRUCT<verdict STRING, host STRING, path STRING>>"
 _HITS = "strict_hits INT, soft_hits INT, term_weight INT, terms ARRAY<STRING>"
 
 
@@ -46,7 +49,7 @@ class Rule(NamedTuple):
 
 def judge_urls(
     rows: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     term_weights: Mapping[str, int] = TERM_WEIGHTS,
     url: str = "url",
 ) -> DataFrame:
@@ -57,6 +60,11 @@ def judge_urls(
     and through percent-encoding, but not inside a longer run of letters. ``strict_hits`` and
     ``soft_hits`` count every occurrence.
 
+    Every URL is tried against all rules of a sequence. A published blocklist is too long for that:
+    pass it as a table with the columns of ``Rule``, which is joined by host. A table has no first
+    row, so of equally long rules one that blocks wins. A null path there fits any path, and rows
+    without a host or a verdict are ignored.
+
     A URL without '://' has an empty host and path; a null one is also allowed. Every row is judged
     on its own, repeated or not, and the added columns replace any of the same names.
     """
@@ -68,7 +76,9 @@ def judge_urls(
         .withField("path", F.regexp_extract(address, _HOST_AND_PATH, 2))
     )
     by_terms = F.when(F.col("term_weight") >= BLOCKING_WEIGHT, "block").otherwise("allow")
-    ruled = with_fields(rows, parts).withColumn("rule", _longest_rule(rules))
+    attach_rules = _join_rules if isinstance(rules, DataFrame) else _list_rules
+    candidates = attach_rules(with_fields(rows, parts), rules)
+    ruled = candidates.withColumn("rule", F.get(F.filter("rule", _fits), 0))
     return ruled.withColumns(
         {
             "verdict": F.coalesce("rule.verdict", by_terms),
@@ -77,18 +87,40 @@ def judge_urls(
     )
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
+def _list_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add all rules as ``rule``, in their order of precedence."""
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = constant(
-        [rule._asdict() for rule in longest_first],
-        "ARRAY<STRUCT<verdict STRING, host STRING, path STRING>>",
+    return urls.withColumn("rule", constant([rule._asdict() for rule in longest_first], _RULES))
+
+
+def _join_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the rules for each URL's host and the domains above it as ``rule``, like ``_list_rules``.
+
+    Domains are looked up once per distinct host, and only to the depth of the deepest rule.
+    """
+    usable = rules.select("verdict", "host", or_empty("path").alias("path")).dropna()
+    labels = F.size(F.split("host", r"\."))
+    deepest = usable.agg(F.max(labels)).first()[0] or 1
+    precedence = F.struct(
+        F.length(F.concat("host", "path")).alias("length"),
+        (F.col("verdict") == "block").alias("blocks"),
+        *Rule._fields,
+    )
+    by_domain = usable.select(F.col("host").alias("domain"), precedence.alias("rule"))
+    depths = F.sequence(F.lit(1), F.least(labels, F.lit(deepest)))
+    above = F.transform(
+        depths, lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth)
     )
+    domains = urls.select("host").distinct().withColumn("domain", F.explode(above))
+    in_order = F.sort_array(F.collect_set("rule"), asc=False).alias("rule")
+    by_host = materialize(lookup(domains, by_domain, ["domain"]).groupBy("host").agg(in_order))
+    wrapped = urls.drop("rule").select("host", F.struct("*").alias("whole"))
+    return lookup(wrapped, by_host, ["host"], "left").select("whole.*", "rule")
 
-    def fits(rule: Column) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
-        return on_host & F.col("path").startswith(rule["path"])
 
-    return F.get(F.filter(listed, fits), 0)
+def _fits(rule: Column) -> Column:
+    on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
+    return on_host & F.col("path").startswith(rule["path"])
 
 
 def _count_terms(url: Column, term_weights: Mapping[str, int]) -> Column:

@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from starmart.llm.queries import URL_RULES, url_verdicts
 from starmart.llm.url_filter import BLOCKING_WEIGHT, TERM_WEIGHTS, Rule, judge_urls
 from tests.comparing import tuples
 from tests.llm.corpus import stored, with_clashes
 from tests.samples import frame
 
+VERDICTS = ["allow", "block"]
+
 
 def judged(spark, urls, *columns, **settings):
     rows = frame(spark, [(url,) for url in urls], "url STRING")
@@ -45,6 +49,26 @@ def test_of_equally_long_rules_the_first_decides(spark):
     assert judged(spark, ["x://b.org/ab"], "verdict", rules=rules) == {"x://b.org/ab": ("block",)}
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_table_of_rules_decides_like_a_list(request, session, random):
+    spark = request.getfixturevalue(session)
+    hosts = ["net", "a.net", "b.a.net", "ba.net", "c.b.a.net", "a.org", "", ".net", "a." * 9999]
+    paths = ["", "/", "/en", "/en/", "/en/x", "/de/"]
+    drawn = {Rule(verdict, *map(random.choice, (hosts[:4], paths))) for verdict in VERDICTS * 6}
+    blocks_first = sorted(drawn, reverse=True)
+    odd_rules = [("block", None, "/"), (None, "org", "/")]
+    rules = [(verdict, host, path or None) for verdict, host, path in drawn] * 2 + odd_rules
+    table = frame(spark, rules, "verdict STRING, host STRING, path STRING")
+    urls = [None, "casino", *(f"x://{host}{path}" for host in hosts for path in paths)]
+    rows = frame(spark, [(url,) for url in urls + ["x://a.net/en"] * 500], "url STRING")
+    rows = with_clashes(rows, "rule", "whole", "domain", "_salt")
+    joined, listed = judge_urls(rows, table), judge_urls(rows, blocks_first)
+    shown = ["url", "host", "rule", "verdict", "whole", "_salt"]
+    assert sorted(joined.columns) == sorted(listed.columns)
+    assert tuples(joined.select(*shown)) == tuples(listed.select(*shown))
+    assert judge_urls(rows, table.limit(0)).where("rule IS NOT NULL").isEmpty()
+
+
 def test_one_strict_or_several_distinct_soft_terms_block(spark):
     expected = {
         "http://a.org/CASINO24": (1, 0, "block"),
