@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import chain, permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import or_empty
-from starmart.scratch import materialize
+from starmart.parallel import concurrently
+from starmart.scratch import materialize, scratch_scope
 
 MIN_SCORE = 0.3
 
@@ -70,6 +72,7 @@ class QualityModel:
         return 1 / (1 + F.exp(-(logit + self.novelty_weight * found["novelty"])))
 
 
+@scratch_scope()
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -103,7 +106,8 @@ def fit_quality_model(
         found = QualityModel((pair,)).evidence(F.col("data").cast("string"))
         return pair, trying.select("label", found["difference"], found["novelty"]).collect()
 
-    pairs, points = zip(build_and_try(*halves), build_and_try(*reversed(halves)), strict=True)
+    both_ways = (partial(build_and_try, *roles) for roles in permutations(halves))
+    pairs, points = zip(*concurrently(documents.sparkSession, *both_ways), strict=True)
     table = np.array(sorted(chain(*points)), float).reshape(-1, 3)
     return QualityModel(pairs, *_calibrate(table[:, 1:], table[:, 0]))
 
