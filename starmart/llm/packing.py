@@ -79,9 +79,10 @@ def pack(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    if not stored.where(F.isnull("length") | ~F.col("length").between(1, capacity)).isEmpty():
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(stored.groupBy(valid_length).count().collect())
+    if None in counts:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    counts = dict(stored.groupBy("length").count().collect())
     slots = pieces.sparkSession.createDataFrame(_slots(counts, capacity))
 
     ranked = with_total_before(stored.drop("whole"), ["length", "lot", "row"], F.lit(1), "rank")
