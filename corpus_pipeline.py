@@ -1,18 +1,23 @@
 """From raw documents to packed training sequences.
 
 Two filters and the removal of near duplicates each keep whole rows of their input, and the last
-stage packs what is left. Every stage is stored as Parquet before the next one reads it, so a lost
-executor never sets the work back further than one stage.
+stage packs what is left. Every stage is stored as Parquet before the next one reads it, so neither
+a lost executor nor a stopped application sets the work back further than one stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.jaccard_join import drop_near_duplicates
-from starmart.llm.packing import pack
+from starmart.llm.packing import assemble, pack
 from starmart.llm.quality_classifier import keep_good
 from starmart.llm.quality_rules import keep_passing
-from starmart.llm.queries import PIECE_COLUMNS, checksummed_pieces, train_on_labels
-from starmart.scratch import materialize
+from starmart.llm.queries import PIECE_COLUMNS, checksummed_pieces, read_table, train_on_labels
+from starmart.llm.stages import run_stages
+from starmart.scratch import new_folder
+from starmart.session import build_session
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table in ``sf_dir`` through all stages, and return the pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Take the ``documents`` table in ``sf_dir`` through all stages, and return the pieces.
+
+    The stages are stored in ``folder``, by default a new one. Given the folder of a run that
+    stopped, only the unfinished stages are computed.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    return run_stages(documents, STAGES, sf_dir, folder or new_folder(spark, "corpus"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--stages", required=True, help="the folder for each stage's result")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble(run(build_session(), options.data, options.stages)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

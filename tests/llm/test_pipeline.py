@@ -41,11 +41,16 @@ def test_no_documents_pass_every_stage(spark, small_dir):
     assert docs.isEmpty()
 
 
-def test_a_run_packs_good_documents_whole_and_once(spark, medium_dir):
+def test_a_run_packs_good_documents_whole_and_once(spark, medium_dir, tmp_path, monkeypatch):
     texts, labels = stored_texts(medium_dir), stored(medium_dir, "labels", "doc_id", "quality")
-    ids = defaultdict(list)
-    for row in corpus_pipeline.run(spark, medium_dir).orderBy("doc_id", "piece").collect():
+    ids, stages, out = defaultdict(list), str(tmp_path / "stages"), str(tmp_path / "sequences")
+    for row in corpus_pipeline.run(spark, medium_dir, stages).orderBy("doc_id", "piece").collect():
         ids[row.doc_id] += np.frombuffer(row.token_ids, "<u4").tolist()
     assert ids == {doc_id: [*library_ids(texts[doc_id]), 0] for doc_id in ids}
     assert len({texts[doc_id] for doc_id in ids}) == len(ids) > 0.7 * len(texts)
     assert all(labels.get(doc_id, 1) for doc_id in ids)
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--data", medium_dir, "--stages", stages, "--out", out])
+    lengths = [len(row.token_ids) // 4 for row in spark.read.parquet(out).collect()]
+    assert sum(lengths) == sum(map(len, ids.values())) and max(lengths) == 2048
