@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_ITEMS = 4 << 20
+# A batch is held several times over, outside the heap: by the executor and by its Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_SLICE_ITEMS = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of a few million bytes or list items of ``column``, plus one row."""
+    """The rows in slices of a million bytes or list items of ``column``, plus one row."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.llm.batches import cut_bytes, offsets_of, slices
+from starmart.llm.batches import SMALL_BATCHES, cut_bytes, offsets_of, slices
 from starmart.llm.bpe import Vocabulary, valid_text
 from starmart.llm.ordering import with_total_before
 from starmart.scratch import materialize
+from starmart.session import temporary_settings
 
 SEQUENCE_TOKENS = 2048
 
@@ -70,15 +71,15 @@ def pack(
     and repeats from run to run. Every row is placed once, even with null or repeated keys. A length
     outside 1 to ``capacity`` is refused. The added columns replace any of the same names.
     """
-    whole = F.struct("*").alias("whole")
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            whole,
-            F.col("length").cast("long"),
-            F.xxhash64(*keys).alias("lot"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("whole"),
+        F.col("length").cast("long"),
+        F.xxhash64(*keys).alias("lot"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    # Storing the pieces is what runs the tokenizer behind them.
+    with temporary_settings(pieces.sparkSession, SMALL_BATCHES):
+        stored = materialize(numbered)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(valid_length).count().collect())
     if None in counts:
