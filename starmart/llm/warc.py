@@ -135,7 +135,8 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     """The chunks of all records in the plain or gzipped archives at each ``path``.
 
     ``record_no`` counts the records of a file from 0. Memory is bounded by the chunk size whatever
-    the records' size. A truncated or malformed archive raises an error rather than lose records.
+    the payloads' size: an HTTP message whose head does not end within a megabyte is all payload. A
+    truncated or malformed archive raises an error rather than lose records.
     """
     schema = StructType.fromDDL(_READ)
     layout = to_arrow_schema(schema)

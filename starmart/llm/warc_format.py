@@ -2,12 +2,14 @@
 
 import base64
 import hashlib
+import io
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 _LINE_END = b"\r\n"
 _LONGEST_LINE = 1 << 20
+_LONGEST_HTTP_HEAD = 1 << 20
 _GZIP_MEMBER = zlib.MAX_WBITS | 16
 
 
@@ -50,13 +52,14 @@ def _read_record(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     if not length.isdecimal():
         raise ValueError(f"Record {record_id} has no valid Content-Length")
     is_http = field("content-type", "").lower().startswith("application/http")
-    http_head = _read_http_head(source, int(length)) if is_http else b""
-    payload_bytes = int(length) - len(http_head)
+    http_head, read_ahead = _read_http_head(source, int(length)) if is_http else (b"", b"")
+    payload_bytes, pending = int(length) - len(http_head), io.BytesIO(read_ahead)
 
     first_only, digest = {"headers": list(headers.items()), "http_head": http_head}, hashlib.sha1()
     for chunk_no, start in enumerate(range(0, payload_bytes or 1, chunk_bytes)):
         wanted = min(chunk_bytes, payload_bytes - start)
-        data = source.read(wanted)
+        data = pending.read(wanted)
+        data += source.read(wanted - len(data))
         if len(data) < wanted:
             raise ValueError(f"The archive ends inside record {record_id}")
         digest.update(data)
@@ -83,10 +86,15 @@ def _read_headers(source: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _read_http_head(source: BinaryIO, block_bytes: int) -> bytes:
-    head = bytearray()
-    while line := source.readline(block_bytes - len(head)):
+def _read_http_head(source: BinaryIO, block_bytes: int) -> tuple[bytes, bytes]:
+    """A block's HTTP head, and any of its payload that was read in search of the head's end.
+
+    The head ends at a blank line or with the block. If it does neither within the length that a
+    head may have, the server sent none, and the whole block is payload.
+    """
+    head, most = bytearray(), min(block_bytes, _LONGEST_HTTP_HEAD)
+    while line := source.readline(most - len(head)):
         head += line
-        if not line.rstrip(_LINE_END):
-            break
-    return bytes(head)
+        if line in (_LINE_END, b"\n") or len(head) == block_bytes:
+            return bytes(head), b""
+    return b"", bytes(head)

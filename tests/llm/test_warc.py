@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import tracemalloc
 from datetime import UTC, datetime
 
@@ -70,11 +71,12 @@ def test_shuffled_chunks_make_a_standard_record_and_read_back_with_running_diges
     ]
 
 
-def test_a_huge_record_is_never_whole_in_memory(tmp_path):
+@pytest.mark.parametrize("content_type", ["video/mp4", "application/http; msgtype=response"])
+def test_a_huge_record_is_never_whole_in_memory(tmp_path, content_type):
     chunk, path = bytes(1 << 16), tmp_path / "huge.warc.gz"
     tracemalloc.start()
     with path.open("wb") as sink:
-        write_record(sink, {"WARC-Type": "resource"}, b"", 1 << 26, [chunk] * 1024, level=1)
+        write_record(sink, {"Content-Type": content_type}, b"", 1 << 26, [chunk] * 1024, level=1)
     with gzip.open(path) as source:
         read = sum(len(row["data"]) for row in read_chunks(source, len(chunk)))
     peak = tracemalloc.get_traced_memory()[1]
@@ -107,6 +109,27 @@ def test_files_roll_over_and_only_committed_ones_are_read(spark, tmp_path):
         warc.write_archives(chunks, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("head", "payload"),
+    [
+        (b"HTTP/1.1 200 OK\r\n\r\n", b"body\r\n\r\nmore"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\n", b"body"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b""),
+        (b"", b"a body without a head\n" * 100_000),
+        (b"", b""),
+    ],
+    ids=["usual", "line feeds", "unended head", "no head", "nothing"],
+)
+def test_an_http_message_is_split_into_head_and_payload_without_loss(head, payload):
+    sink = io.BytesIO()
+    for _ in range(2):
+        write_record(sink, {"Content-Type": "application/http"}, head, len(payload), [payload], 1)
+    chunks = list(read_chunks(io.BytesIO(gzip.decompress(sink.getvalue())), 300_000))
+    assert [chunk["http_head"] for chunk in chunks if chunk["chunk_no"] == 0] == [head] * 2
+    assert b"".join(chunk["data"] for chunk in chunks) == payload * 2
+    assert chunks[-1]["digest_so_far"] == sha1(payload)
+
+
 def test_foreign_archives_are_read_and_their_digests_checked(spark, tmp_path):
     revisit = b"WARC/1.1\nWARC-Type: revisit\nWARC-Refers-To: <urn:b>\nContent-Length: 0\n\n"
     (tmp_path / "a b%41.warc").write_bytes(FOREIGN + revisit)
