@@ -6,7 +6,6 @@ goes first. The order changes the work and which rule gets the blame, but never
 
 from __future__ import annotations
 
-import re
 import string
 import time
 from collections import Counter
@@ -28,7 +27,10 @@ _WINDOW_WORDS = 8
 _SYMBOLS = b"#*$%&|<>"
 _BULLETS = tuple(mark.encode() for mark in ("- ", "* ", "•"))
 _ELLIPSES = tuple(mark.encode() for mark in ("...", "…"))
-_LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
+_SPACES = string.whitespace.encode()
+_LETTERS = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
+_OTHER_BYTES = bytes(range(0x100)).translate(None, _LETTERS + _SPACES)
+_LETTER_OR_SPACE = bytes.maketrans(_LETTERS + _SPACES, b"a" * len(_LETTERS) + b" " * len(_SPACES))
 
 
 class Text:
@@ -58,7 +60,12 @@ class Text:
     @cached_property
     def word_chars(self) -> int:
         """Code points in words."""
-        return len(self.data.translate(None, string.whitespace.encode()).decode(errors="replace"))
+        return len(self.data.translate(None, _SPACES).decode(errors="replace"))
+
+    @cached_property
+    def n_letter_words(self) -> int:
+        """Words with a letter, where any character beyond ASCII counts as one."""
+        return (b" " + self.data.translate(_LETTER_OR_SPACE, _OTHER_BYTES)).count(b" a")
 
     @cached_property
     def n_symbols(self) -> int:
@@ -108,7 +115,7 @@ RULES: Rules = {
     "stuttering": lambda t: sum(a == b for a, b in pairwise(t.words)) > 0.3 * t.n_words,
     "odd_word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words,
     "too_many_symbols": lambda t: t.n_symbols > 0.25 * t.n_words,
-    "too_few_letters": lambda t: sum(map(bool, map(_LETTER.search, t.words))) < 0.6 * t.n_words,
+    "too_few_letters": lambda t: t.n_letter_words < 0.6 * t.n_words,
     "shouting": lambda t: t.count(string.ascii_uppercase.encode()) > 0.4 * t.word_chars,
     "bullet_list": lambda t: t.share_of_lines(lambda line: line.startswith(_BULLETS)) > 0.9,
     "cut_off_lines": lambda t: t.share_of_lines(lambda line: line.endswith(_ELLIPSES)) > 0.3,

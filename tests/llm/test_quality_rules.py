@@ -49,6 +49,13 @@ def test_measures_match_their_definitions(spark, random):
     assert tuples(measured) == [(at, *plain_measures(text)) for at, text in enumerate(texts)]
 
 
+def test_words_with_a_letter_match_their_definition(random):
+    mixed = ("".join(random.choices("aZé漢1$\x00 \t\n\x0b", k=30)) for _ in range(500))
+    for text in [*ODD_TEXTS, *mixed]:
+        lettered = [word for word in split_words(text) if re.search(r"[A-Za-z]|[^\0-\x7f]", word)]
+        assert Text((text or "").encode()).n_letter_words == len(lettered)
+
+
 @pytest.mark.parametrize(
     ("rule", "spoil"),
     [
