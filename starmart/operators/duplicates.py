@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import fits_broadcast
+from starmart.scratch import materialize
+
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of ``copies`` and whether they are ``conflicting``.
@@ -23,6 +26,25 @@ def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def collapse_rare_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``collapse_copies`` for wide rows that are cheap to read again and whose keys seldom repeat.
+
+    A row whose key has a hash of its own is alone, and passes without a shuffle. If the repeated
+    hashes are too many to broadcast, all rows are shuffled after all.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_hash")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("_hash"))
+    if not fits_broadcast(repeated):
+        return collapse_copies(rows, keys)
+    alone, others = (
+        rows.join(F.broadcast(repeated), key_hash == F.col("_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    single = alone.withColumns({"copies": F.lit(1).cast("bigint"), "conflicting": F.lit(False)})
+    return collapse_copies(others, keys).unionByName(single)
+
+
 def describe_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with several rows: ``row_count``, ``distinct_rows`` and ``differing_columns``."""
     values = [name for name in rows.columns if name not in keys]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.measures import Measure
+from starmart.operators.measures import Measure, row_count
 from starmart.operators.reshape import unpivot
-from starmart.operators.sizing import fits_broadcast
+from starmart.operators.sizing import fits_broadcast, gather
 from starmart.scratch import materialize
 
 _MAX_PUSHED_KEYS = 200
@@ -185,6 +185,32 @@ class Star:
         ]
         return unpivot(wide.repartition(together) if together else wide, by, branches)
 
+    def aggregate_for_storage(
+        self, by: Sequence[str], attribute: str, partition_by: str, **measures: Measure
+    ) -> DataFrame:
+        """The rows of ``aggregate`` for ``by`` and ``attribute``, gathered by ``partition_by``.
+
+        The attribute belongs to a fixed-size dimension. Groups that differ in it alone pass all
+        shuffles, the gathering included, as one wide row.
+        """
+        owner = self._owner(attribute)
+        if not owner.fixed_size:
+            raise ValueError(f"{owner.name} grows, so it cannot be spread over columns")
+        members = owner.rows.select(attribute).toArrow()[0].unique().to_pylist() or [None]
+        labels = [F.lit(member).cast(owner.rows.schema[attribute].dataType) for member in members]
+        counted = {**measures, "_facts": row_count()}
+        cells = {
+            f"_{name}_{index}": measure.where(F.col(attribute).eqNullSafe(label))
+            for index, label in enumerate(labels)
+            for name, measure in counted.items()
+        }
+        branches = [
+            {attribute: label, **{name: F.col(f"_{name}_{index}") for name in counted}}
+            for index, label in enumerate(labels)
+        ]
+        wide = gather(self.aggregate(by, **cells), partition_by)
+        return unpivot(wide, by, branches).where(F.col("_facts") > 0).drop("_facts")
+
     def flag_orphans(self) -> DataFrame:
         """Every fact row, with a column per dimension that is true where its key has no match.
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import null_tokens, parse_number, parse_year
-from starmart.operators.duplicates import collapse_copies
+from starmart.operators.duplicates import collapse_copies, collapse_rare_copies
 from starmart.operators.joins import lookup
 from starmart.plans import tables
 from starmart.plans.energy import COUNTRY_YEAR, EXTRACT_COLUMNS, MISSING_TOKENS, NUMBER_COLUMNS
 from starmart.plans.inputs import read_extract
+from starmart.scratch import scratch_scope
 from starmart.sources.warehouse import Load, Warehouse
 
 _COUNTRY_CODE_LENGTH = 3
@@ -46,6 +47,11 @@ def country_years(staged: DataFrame) -> DataFrame:
     return collapse_copies(country_rows(staged), COUNTRY_YEAR)
 
 
+def screened_years(staged: DataFrame) -> DataFrame:
+    """``country_years`` without shuffling those delivered once, at the price of two more scans."""
+    return collapse_rare_copies(country_rows(staged), COUNTRY_YEAR)
+
+
 def accepted_rows(years: DataFrame) -> DataFrame:
     """Of ``country_years``, those that were delivered once or as identical copies."""
     return years.where(~F.col("conflicting")).drop("copies", "conflicting")
@@ -66,9 +72,10 @@ def store_staged(load: Load, raw: DataFrame) -> None:
     load.write(tables.STAGED, staged_rows(raw))
 
 
+@scratch_scope()
 def store_country_years(load: Load, staged: DataFrame) -> None:
     """Store the country-years that the dimensions and the fact are built from."""
-    load.write(tables.COUNTRY_YEARS, country_years(staged))
+    load.write(tables.COUNTRY_YEARS, screened_years(staged))
 
 
 def quarantine_conflicts(load: Load, raw: DataFrame) -> None:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.changes import reconcile
+from starmart.operators.measures import total
 from starmart.operators.star import Star
 from starmart.plans import tables
 from starmart.plans.inputs import read_star
-from starmart.plans.reports.generation import group_totals
 from starmart.sources.warehouse import Load, StoredTables, Warehouse
 
 DRIFT_TOLERANCE_TWH = 1e-6
@@ -14,7 +14,13 @@ DRIFT_TOLERANCE_TWH = 1e-6
 
 def store_summary(load: Load, star: Star) -> None:
     """Store the star's generation by year, country and source group."""
-    load.write(tables.ANNUAL_SUMMARY, group_totals(star))
+    totals = star.aggregate_for_storage(
+        ["year", "country_name"],
+        "source_group",
+        tables.ANNUAL_SUMMARY.partition_by,
+        electricity_twh=total("electricity_twh"),
+    )
+    load.write(tables.ANNUAL_SUMMARY, totals, gathered=True)
 
 
 def latest_summary(warehouse: StoredTables) -> DataFrame:
