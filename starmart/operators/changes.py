@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.duplicates import last_per_key
-from starmart.operators.joins import null_safe_lookup
+from starmart.operators.joins import has_hot_keys, null_safe_lookup
+from starmart.operators.sizing import fits_broadcast, gather
+
+# The rows of one value are cut into slices of about this many, which a task can sort in memory.
+_SLICE_ROWS = 750_000
 
 
 def replace_keys(stored: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -20,6 +24,34 @@ def replace_keys(stored: DataFrame, keys: DataFrame, replacements: DataFrame) ->
     return kept.unionByName(replacements.select(*stored.columns))
 
 
+def replace_and_gather(
+    stored: DataFrame, keys: DataFrame, replacements: DataFrame, column: str
+) -> DataFrame:
+    """``replace_keys``, with the result gathered by ``column``, one of the key columns.
+
+    Keys that are too many to broadcast travel with the rows to the same slice of their value, so
+    one shuffle serves both to match and to gather. Only a hot key still takes a salted join.
+    """
+    key = [column, *(name for name in keys.columns if name != column)]
+    if fits_broadcast(keys.select(F.struct(*key).alias("_key"))) or has_hot_keys(stored, key):
+        return gather(replace_keys(stored, keys, replacements), column)
+    sizes = stored.select(column).union(keys.select(column)).groupBy(column).count()
+    slices = (sizes.agg(F.max("count")).first()[0] or 0) // _SLICE_ROWS + 1
+
+    rows = stored.withColumn("_is_new", F.lit(False)).unionByName(
+        replacements.select(*stored.columns, F.lit(True).alias("_is_new"))
+    )
+    is_replaced = F.bool_or(F.isnull("_is_new")).over(Window.partitionBy(*key, "_slice"))
+    return (
+        rows.unionByName(keys, allowMissingColumns=True)
+        .withColumn("_slice", F.pmod(F.xxhash64(*key), F.lit(slices)))
+        .repartition(column, "_slice")
+        .withColumn("_is_replaced", is_replaced)
+        .where(F.col("_is_new") | ~F.col("_is_replaced"))
+        .select(*(F.col(name).cast(rows.schema[name].dataType) for name in stored.columns))
+    )
+
+
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Each key's row from the last layer that has one. Keys are unique and not null in a layer.
 

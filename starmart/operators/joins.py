@@ -51,6 +51,11 @@ def with_group_size(rows: DataFrame, **keys: str) -> DataFrame:
     return counted.select(*rows.columns, *keys)
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by a sample, any key has enough rows to crowd a shuffle partition."""
+    return not _hot_keys(rows, keys).isEmpty()
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, copying only its rows of ``table``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starmart.operators.changes import overlay, replace_keys
+from starmart.operators.changes import overlay, replace_and_gather, replace_keys
 from starmart.operators.constraints import Constraints, enforce
 from starmart.operators.sizing import gather
 from starmart.parallel import concurrently
@@ -260,11 +260,15 @@ class Load(StoredTables):
         self._compact(table)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[int | None]
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int | None],
+        gathered: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of these partitions; the others keep their files."""
         kept = [part for part in self._parts_if_any(table) if part.value not in partitions]
-        self._write(table, rows, kept)
+        self._write(table, rows, kept, gathered)
 
     def merge(self, table: Table, keys: DataFrame, replacements: DataFrame) -> list[int | None]:
         """Swap the rows that match ``keys`` for the replacements, creating the table if need be.
@@ -279,8 +283,9 @@ class Load(StoredTables):
         if table not in self:
             self.write(table, replacements)
         elif table.partition_by:
-            merged = replace_keys(self.read(table, touched), keys, replacements)
-            self.replace_partitions(table, merged, touched)
+            stored = self.read(table, touched)
+            merged = replace_and_gather(stored, keys, replacements, table.partition_by)
+            self.replace_partitions(table, merged, touched, gathered=True)
         else:
             self.write(table, replace_keys(self.read(table), keys, replacements))
         return touched
