@@ -8,6 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import unpivot
@@ -76,6 +77,8 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 def enforce(table: str, rows: DataFrame, constraints: Constraints) -> None:
     """Raise ``ConstraintViolation`` unless the rows satisfy every constraint, as one pass shows."""
+    if _conforms_by_bits(rows, constraints):
+        return
     keys = [list(key) for _, key in constraints.keys]
     flagged = rows.withColumn("_has_null", _has_null(rows, constraints.not_null))
     columns = dict.fromkeys(chain.from_iterable(keys))
@@ -103,6 +106,22 @@ def conforming_rows(rows: DataFrame, constraints: Constraints) -> DataFrame:
     return kept.select(*rows.columns)
 
 
+def _conforms_by_bits(rows: DataFrame, constraints: Constraints) -> bool:
+    """Whether the rows conform and their only key ends in a whole number.
+
+    Keys that differ only in that number's lowest six bits are shuffled as one row with a bit for
+    each. A repeated key leaves fewer bits than rows.
+    """
+    *leading, last = constraints.primary_key
+    if constraints.unique or not isinstance(rows.select(last).schema[0].dataType, IntegralType):
+        return False
+    bit = F.expr(f"shiftleft(1L, CAST(`{last}` & 63 AS INT))")
+    bits = F.bit_or(F.when(_has_null(rows, constraints.not_null), 0).otherwise(bit))
+    words = rows.groupBy(*leading, F.shiftright(last, 6))
+    faulty = words.agg((F.bit_count(bits) < F.count("*")).alias("_faulty")).where("_faulty")
+    return faulty.count() == 0
+
+
 def _has_null(rows: DataFrame, names: Sequence[str]) -> Column:
     return reduce(or_, map(F.isnull, rows.columns if ALL_COLUMNS in names else names))
 

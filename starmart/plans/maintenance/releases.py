@@ -96,7 +96,7 @@ def apply_release(warehouse: Warehouse, raw: DataFrame, loaded_at: datetime) ->
     """
     load = warehouse.load()
     star = loaded_star(load)
-    years = materialize(staging.country_years(staging.staged_rows(raw)))
+    years = materialize(staging.screened_years(materialize(staging.staged_rows(raw))))
     accepted = years.where(~F.col("conflicting"))
     load.upsert(tables.COUNTRY_YEARS, COUNTRY_YEAR, accepted)
     merged, stored = load.read(tables.COUNTRY_YEARS), star.dimension("dim_country")
